@@ -1,0 +1,115 @@
+"""Ready-made post-load routines. Each takes the committed store and the configured interval.
+
+`tramyard.ingest.maintenance:expire_history` can be named as a routine too.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tramyard.analytics.alerts import affected_runs
+from tramyard.analytics.arrivals import IS_RUN, RUN, stop_rows
+from tramyard.analytics.vehicles import HAS_POSITION
+from tramyard.functions.fields import literal
+from tramyard.ingest.maintenance import expire_history
+from tramyard.operators.basics import latest, no_rows, summarize, union_all
+from tramyard.schemas import SCHEMAS
+from tramyard.session import cached
+from tramyard.storage.feed_store import FeedStore
+from tramyard.storage.merged_table import MergedTable
+from tramyard.storage.table_set import View
+
+_SUMMARY_SCHEMA = (
+    "source_id bigint, n_trip_updates bigint, latest_feed_time timestamp_ntz, "
+    "n_within_interval bigint"
+)
+
+# Both structs sort by time and then by key, so the greater of two is the newer.
+_STATUS_SCHEMA = """
+    source_id bigint, trip_id string, trip_start_date string,
+    last_update struct<
+        updated_at: timestamp_ntz, trip_oid: bigint, route_id: string, vehicle_id: string,
+        schedule_relationship: string, next_stop_id: string, next_arrival_time: bigint,
+        next_arrival_delay: int, n_alerts: bigint>,
+    last_position struct<
+        located_at: timestamp_ntz, position_oid: bigint,
+        position_latitude: double, position_longitude: double>"""
+
+
+def source_summary_table(store: FeedStore) -> MergedTable:
+    """The table that `summarize_sources` writes beside the store's own."""
+    return MergedTable(store.spark, str(store.root / "source_summary"), _SUMMARY_SCHEMA)
+
+
+def summarize_sources(store: FeedStore, interval: str) -> None:
+    """Per source: its trip updates, their newest feed time, and those within `interval` of it."""
+    snapshots = summarize(store.view().read("trip_updates"), ["source_id", "feed_time"], n="count(*)")
+    newest = summarize(snapshots, ["source_id"], latest_feed_time="max(feed_time)")
+    recent = f"feed_time >= latest_feed_time - INTERVAL {literal(interval)}"
+    summary = summarize(
+        snapshots.join(newest, "source_id"),
+        ["source_id", "latest_feed_time"],
+        n_trip_updates="sum(n)",
+        n_within_interval=f"sum(IF({recent}, n, 0))",
+    )
+    source_summary_table(store).overwrite(summary)
+
+
+def run_status_table(store: FeedStore) -> MergedTable:
+    """The table that `align_tables` keeps beside the store's own."""
+    return MergedTable(store.spark, str(store.root / "run_status"), _STATUS_SCHEMA)
+
+
+def align_tables(store: FeedStore, interval: str) -> None:
+    """Expire history older than `interval`, and line the three feeds up in one row per run.
+
+    The row holds the run's newest trip update with its next stop and the number of alerts that
+    affected it then, and the run's newest position. Keys rise from commit to commit, so each call
+    reads only the rows added since the last. Runs not heard of since the cutoff are dropped.
+    """
+    cutoff = expire_history(store, interval)
+    view, table = store.view(), run_status_table(store)
+    first_new_oid = table.last_batch_id()
+    is_new = "true" if first_new_oid is None else f"oid >= {first_new_oid}"
+
+    trips = view.read("trip_updates").where(f"{is_new} AND {IS_RUN}")
+    details = [column for column in trips.columns if column not in RUN]
+    positions = view.read("vehicle_positions").where(f"{is_new} AND {IS_RUN} AND {HAS_POSITION}")
+    position = "feed_time AS located_at, oid AS position_oid, position_latitude, position_longitude"
+    with cached(latest(trips, RUN, ["feed_time", "oid"], details)) as newest:
+        news = [
+            _described_updates(view, newest, is_new),
+            positions.selectExpr(*RUN, f"struct({position}) AS last_position"),
+        ]
+        status = summarize(
+            union_all([table.read(), *news]),
+            RUN,
+            last_update="max(last_update)",
+            last_position="max(last_position)",
+        )
+        if cutoff:
+            heard_of = F.greatest("last_update.updated_at", "last_position.located_at")
+            status = status.where(heard_of >= F.expr(f"TIMESTAMP_NTZ '{cutoff}'"))
+        table.overwrite(status, view.counters.get("next_oid"))
+
+
+def _described_updates(view: View, updates: DataFrame, is_new: str) -> DataFrame:
+    stops, alerts, selectors = (
+        view.read(table).where(is_new) for table in ("stop_time_updates", "alerts", "entity_selectors")
+    )
+    next_stops = latest(
+        stop_rows(updates, stops.where("arrival_time > 0")),
+        RUN,
+        ["~oid"],
+        [f"{name} AS next_{name}" for name in ("stop_id", "arrival_time", "arrival_delay")],
+    )
+    # The store has no timetable, so selectors that name a whole agency or mode match nothing.
+    no_routes = no_rows(updates.sparkSession, SCHEMAS["routes"])
+    matches = affected_runs(alerts, selectors, updates, stops, no_routes)
+    update = """feed_time AS updated_at, oid AS trip_oid, route_id, vehicle_id,
+        schedule_relationship, next_stop_id, next_arrival_time, next_arrival_delay,
+        coalesce(n_alerts, 0) AS n_alerts"""
+    return (
+        updates.join(next_stops, [*RUN], "left")
+        .join(summarize(matches, RUN, n_alerts="count(*)"), [*RUN], "left")
+        .selectExpr(*RUN, f"struct({update}) AS last_update")
+    )

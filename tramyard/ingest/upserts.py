@@ -1,0 +1,82 @@
+"""Tables of latest known values, kept up to date by merging new loads into them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tramyard.analytics.arrivals import CALL, NEWEST_PREDICTION, final_arrivals
+from tramyard.analytics.vehicles import HAS_POSITION, VEHICLE
+from tramyard.functions.times import LAST_SECOND
+from tramyard.ingest.flatten import FlattenOptions, flatten
+from tramyard.operators.basics import latest
+from tramyard.schemas import VEHICLE_POSITIONS
+from tramyard.storage.merged_table import MergedTable
+
+
+class LastPositions:
+    """Each vehicle's last valid position, with the `action` that the latest merge took on it."""
+
+    _POSITION = ("feed_time", "load_id", "position_latitude", "position_longitude")
+    _SCHEMA = (
+        "source_id bigint, vehicle_id string, action string, feed_time timestamp_ntz, "
+        "load_id bigint, position_latitude double, position_longitude double"
+    )
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = MergedTable(spark, folder, self._SCHEMA)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def merge_stored(self, positions: DataFrame) -> None:
+        """Merge rows of the `vehicle_positions` table."""
+        self._merge(positions, ["feed_time", "oid"])
+
+    def merge_messages(self, messages: DataFrame) -> None:
+        """Merge the vehicle feed of decoded snapshots, as far as they have a usable header time."""
+        dated = messages.where(f"header_time BETWEEN 1 AND {LAST_SECOND}")
+        positions = flatten(dated, VEHICLE_POSITIONS, FlattenOptions(keep_absent=True))
+        self._merge(positions, ["feed_time", "load_id", "entity_pos"])
+
+    def _merge(self, positions: DataFrame, order: list[str]) -> None:
+        usable = positions.where(f"vehicle_id <> '' AND {HAS_POSITION}")
+        self._table.merge(latest(usable, VEHICLE, order, self._POSITION), self._keep_newer)
+
+    def _keep_newer(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        position = f"struct({', '.join(self._POSITION)})"
+        both = stored.selectExpr(*VEHICLE, f"{position} AS old").join(
+            incoming.selectExpr(*VEHICLE, f"{position} AS new"), [*VEHICLE], "full"
+        )
+        action = """CASE WHEN old IS NULL THEN 'inserted'
+                         WHEN new.feed_time > old.feed_time THEN 'updated'
+                         ELSE 'unchanged' END"""
+        return both.selectExpr(
+            *VEHICLE, f"{action} AS action", f"IF({action} = 'unchanged', old, new) AS kept"
+        ).select(*VEHICLE, "action", "kept.*")
+
+
+class StopPredictions:
+    """The newest predicted arrival of each run at each stop sequence.
+
+    Merging picks the newest of old and new rows, so batches may come in any order, or twice. The
+    table is bucketed by service day, and a merge rewrites only the days that it has runs for.
+    """
+
+    _DETAILS = ("route_id", "stop_id", "arrival_delay", "feed_time", "oid")
+    _SCHEMA = (
+        "source_id bigint, trip_id string, trip_start_date string, stop_sequence bigint, "
+        "route_id string, stop_id string, arrival_time bigint, arrival_delay int, "
+        "feed_time timestamp_ntz, oid bigint"
+    )
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = MergedTable(spark, folder, self._SCHEMA, "trip_start_date")
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("oid")
+
+    def merge(self, trip_updates: DataFrame, stop_updates: DataFrame) -> None:
+        """Merge the given trip updates with those of `stop_updates` that belong to them."""
+        self._table.merge(final_arrivals(trip_updates, stop_updates, *self._DETAILS), self._newest)
+
+    def _newest(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        columns = ["arrival_time", *self._DETAILS]
+        return latest(stored.unionByName(incoming), CALL, NEWEST_PREDICTION, columns)

@@ -1,0 +1,54 @@
+"""The settings that drive ingestion."""
+
+import tomllib
+from collections.abc import Callable
+from dataclasses import dataclass
+from pathlib import Path
+from pkgutil import resolve_name
+
+from tramyard.ingest.flatten import FlattenOptions
+from tramyard.storage.archive import HOURLY
+from tramyard.storage.feed_store import FeedStore
+
+# Called after a commit with the store and the configured interval.
+Routine = Callable[[FeedStore, str], object]
+
+
+@dataclass(frozen=True)
+class Settings:
+    """How loads are treated and what is kept beside them. Folders that are left out are not written.
+
+    create_tables: create missing tables instead of stopping with an error.
+    replace: keep only each source's newest load instead of its whole history.
+    drop_bad_rows: set aside only faulty rows, instead of every load that has a fault.
+    flatten: how fields become column values.
+    routines, interval: what to call after a commit, and the interval to pass.
+    file_archive, log_archive, audit, quarantine: folders of the time-partitioned tables.
+    folder_template: their layout, made of %Y %m %d %H %M %S %f and plain text.
+    poll_seconds: the pause between two looks for new files, when running continuously.
+    parallel_writes: how many tables are written at the same time.
+    compact_after: how many small parts a partition may gather before they are merged.
+    """
+
+    create_tables: bool = False
+    replace: bool = False
+    drop_bad_rows: bool = False
+    flatten: FlattenOptions = FlattenOptions()
+    routines: tuple[Routine, ...] = ()
+    interval: str = "7 days"
+    file_archive: str | None = None
+    log_archive: str | None = None
+    audit: str | None = None
+    quarantine: str | None = None
+    folder_template: str = HOURLY
+    poll_seconds: float = 30
+    parallel_writes: int = 10
+    compact_after: int = 30
+
+    @classmethod
+    def from_toml(cls, path: str) -> "Settings":
+        """Read a TOML file with the same keys, in which a routine is 'module:function'."""
+        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        values["flatten"] = FlattenOptions(**values.get("flatten", {}))
+        values["routines"] = tuple(map(resolve_name, values.get("routines", ())))
+        return cls(**values)

@@ -1,0 +1,93 @@
+"""Small metadata operations on whichever file system Spark is configured to use."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._text = path.rstrip("/")
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self._text}/{name}")
+
+    @property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @property
+    def _system(self):
+        return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
+    def uri(self) -> str:
+        """The qualified path, percent-encoded."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The entries of this folder, leaving out hidden ones; none if it does not exist."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def make(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def make_temporary(self) -> None:
+        """Create this folder, which must be new, to be removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self._text)
+        self.make()
+        self._system.deleteOnExit(self._path)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename to `target`, which must not exist."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(str(target))
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create the file `name` in this folder so that it appears whole or not at all."""
+        draft = self / f"_{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self / name)
+
+
+class OwnFolders:
+    """The folders that this run has written, which are the only ones it may remove."""
+
+    def __init__(self) -> None:
+        self._folders: dict[str, Location] = {}
+
+    def add(self, folder: Location) -> None:
+        self._folders[str(folder)] = folder
+
+    def remove(self, path: str) -> None:
+        """Delete the folder at `path` if this run wrote it, and otherwise leave it alone."""
+        folder = self._folders.pop(path, None)
+        if folder is not None:
+            folder._system.delete(folder._path, True)
