@@ -12,41 +12,46 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tramyard.feeds import FEEDS
 from tramyard.functions.times import EPOCH
 from tramyard.session import default_conf
 from tramyard.storage.locations import Location
 
-_SCHEMA = (
-    "path string, modificationTime timestamp, length bigint, content binary, "
-    "source_id bigint, load_id bigint, feed string"
-)
-_COLUMNS = (
-    "load_id",
-    "source_id",
-    "feed",
-    "path",
-    f"{EPOCH} + unix_micros(modificationTime) * INTERVAL '0.000001' SECOND AS fetched_at",
-    "content",
-)
-
-
-def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-empty `.pb` file as a row of `feed_files`; `fetched_at` is when it was written."""
+_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_OPTIONS = {"pathGlobFilter": "*.pb", "recursiveFileLookup": "true"}
+_PLACE = rf"/source_id=(-?\d+)/load_id=(-?\d+)/feed=({'|'.join(FEEDS)})/[^/]+$"
+
+
+def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-empty `.pb` file as a row of `feed_files`; `fetched_at` is when it was written.
+
+    `folder` is the root or, to read just one source or load, a folder below it. Files that lie
+    outside the layout are passed over.
+    """
     # Left to itself, Spark lists with one task per folder, and every load is a folder.
     listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
     with default_conf(
         spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     ):
-        files = spark.read.load(root, "binaryFile", _SCHEMA, pathGlobFilter="*.pb")
-    return files.selectExpr(*_COLUMNS)
+        return _as_feed_files(spark.read.load(folder, "binaryFile", _SCHEMA, **_OPTIONS))
 
 
-def stream_landing(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
+def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The same rows as a stream, in which each path appears once."""
-    files = spark.readStream.load(
-        root, "binaryFile", _SCHEMA, pathGlobFilter="*.pb", maxFilesPerTrigger=files_per_batch
-    )
-    return files.selectExpr(*_COLUMNS)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _as_feed_files(reader.load(folder, "binaryFile", _SCHEMA, **_OPTIONS))
+
+
+def _as_feed_files(found: DataFrame) -> DataFrame:
+    source, load, feed = (f"regexp_extract(path, r'{_PLACE}', {group})" for group in (1, 2, 3))
+    return found.selectExpr(
+        f"try_cast({load} AS BIGINT) AS load_id",
+        f"try_cast({source} AS BIGINT) AS source_id",
+        f"{feed} AS feed",
+        "path",
+        f"{EPOCH} + unix_micros(modificationTime) * INTERVAL '0.000001' SECOND AS fetched_at",
+        "content",
+    ).where("load_id IS NOT NULL AND source_id IS NOT NULL")
 
 
 def write_landing(files: DataFrame, root: str) -> None:

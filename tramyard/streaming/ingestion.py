@@ -24,6 +24,7 @@ class IngestStream(StreamJob):
         self.settings = settings
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
+        self.store.ensure_tables(self.settings.create_tables)
         return files.writeStream.foreachBatch(self._ingest)
 
     def keep_polling(self, files: DataFrame) -> StreamingQuery:
