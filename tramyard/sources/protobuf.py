@@ -1,13 +1,11 @@
 """Decode protobuf snapshots into nested columns.
 
-This is the only step of a load that leaves the JVM. The protobuf runtime parses each payload, and
-the parsed messages are turned into Arrow arrays a field at a time rather than a row at a time.
+This is the only step of a load that leaves the JVM. The protobuf runtime parses and checks each
+payload, and array operations turn many parsed payloads at a time into Arrow columns.
 """
 
 import sys
 from collections.abc import Callable, Iterator
-from itertools import chain, compress
-from operator import attrgetter, methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +21,7 @@ from tramyard.feeds import ENUMERATIONS, MESSAGES, spark_type
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Parsed messages take many times the memory of their payloads, so few are held at once.
-_SLICE_BYTES = 1 << 18
+_SLICE_BYTES = 1 << 21
 
 
 def decode(files: DataFrame) -> DataFrame:
@@ -34,7 +32,7 @@ def decode(files: DataFrame) -> DataFrame:
     for a bigint become the largest bigint.
     """
     entities = ["array_size(_message.entity) AS n_entities", "_message.entity"]
-    return _decode(files, spark_type("Message"), _structs, entities)
+    return _decode(files, spark_type("Message"), _to_arrow, entities)
 
 
 def decode_headers(files: DataFrame) -> DataFrame:
@@ -54,9 +52,9 @@ def _decode(files: DataFrame, result: str, convert: Callable, columns: list[str]
             pieces = [pa.array([], arrow_type)]
             for payloads in _slices(batch):
                 messages = [parse(payload) for payload in payloads]
-                parsed = [message is not None for message in messages]
-                structs = convert(list(compress(messages, parsed)), arrow_type)
-                pieces.append(_with_nulls(structs, parsed))
+                parsed = [row for row, message in enumerate(messages) if message is not None]
+                structs = convert([messages[row] for row in parsed], arrow_type)
+                pieces.append(_spread(structs, parsed, len(messages)))
             yield pa.concat_arrays(pieces)
 
     return files.withColumn("_message", parse_snapshot("content")).selectExpr(
@@ -125,41 +123,95 @@ def _slices(batch: pa.Array) -> Iterator[list[bytes | None]]:
 
 def _outlines(messages: list, struct: pa.StructType) -> pa.Array:
     counts = pa.array([len(message.entity) for message in messages], pa.int32())
-    headers = _column(messages, struct.field("header"))
+    headers = _to_arrow([message.header for message in messages], struct.field("header").type)
     return pa.StructArray.from_arrays([headers, counts], fields=list(struct))
 
 
-def _structs(messages: list, struct: pa.StructType) -> pa.Array:
+def _to_arrow(messages: list, struct: pa.StructType) -> pa.Array:
+    """Parsed messages as an Arrow array, without a Python object for any entity or field.
+
+    The runtime writes the messages out again in their normal form: known fields only, in number
+    order, each behind a one-byte tag. There a field can be picked out of all messages at once.
+    """
     if not messages:
         return pa.array([], struct)
-    columns = [_column(messages, field) for field in struct]
-    return pa.StructArray.from_arrays(columns, fields=list(struct))
-
-
-def _column(messages: list, field: pa.Field) -> pa.Array:
-    """One field of many messages of the same type."""
-    value_of = attrgetter(field.name)
-    if pa.types.is_list(field.type):
-        lists = [value_of(message)[:] for message in messages]
-        offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-        elements = _structs(list(chain.from_iterable(lists)), field.type.value_type)
-        return pa.ListArray.from_arrays(offsets, elements, type=field.type)
-
-    present = list(map(methodcaller("HasField", field.name), messages))
-    values = list(map(value_of, compress(messages, present)))
-    if pa.types.is_struct(field.type):
-        array = _structs(values, field.type)
-    else:
-        try:
-            array = pa.array(values, field.type)
-        except OverflowError:
-            array = pa.array([min(value, 2**63 - 1) for value in values], field.type)
-    return _with_nulls(array, present)
-
-
-def _with_nulls(values: pa.Array, present: list[bool]) -> pa.Array:
-    """Spread `values` over the places where `present` is true, with nulls between them."""
-    if len(values) == len(present):
+    for message in messages:
+        message.DiscardUnknownFields()
+    normal = [message.SerializeToString(deterministic=True) for message in messages]
+    bounds = np.cumsum([0, *map(len, normal)])
+    # The extra byte lets the last message be asked for one more tag.
+    data = np.frombuffer(b"".join([*normal, b"\0"]), np.uint8)
+    return _structs(data, bounds[:-1], bounds[1:], messages[0].DESCRIPTOR, struct)
+
+
+def _structs(data, starts, ends, message_type, struct: pa.StructType) -> pa.Array:
+    """The messages at `data[starts[i]:ends[i]]`, read with one cursor each."""
+    cursor, every_row, columns = starts.copy(), np.arange(len(starts)), {}
+
+    def holding(field, rows: np.ndarray) -> np.ndarray:
+        at = cursor[rows]
+        return rows[(at < ends[rows]) & (data[at] >> 3 == field.number)]
+
+    for field in sorted(message_type.fields, key=lambda field: field.number):
+        kind, rows = struct.field(field.name).type, holding(field, every_row)
+        if pa.types.is_list(kind):
+            found = [rows[:0]]
+            while len(rows):
+                found.append(cursor[rows] + 1)
+                cursor[rows] = _spans(data, found[-1])[1]
+                rows = holding(field, rows)
+            places = np.sort(np.concatenate(found))
+            offsets = np.append(np.searchsorted(places, starts), len(places))
+            elements, _ = _values(data, places, field, kind.value_type)
+            columns[field.name] = pa.ListArray.from_arrays(offsets, elements, type=kind)
+        else:
+            values, cursor[rows] = _values(data, cursor[rows] + 1, field, kind)
+            columns[field.name] = _spread(values, rows, len(starts))
+    if not np.array_equal(cursor, ends):
+        raise RuntimeError("The protobuf runtime did not write fields in the order of their numbers")
+    return pa.StructArray.from_arrays([columns[f.name] for f in struct], fields=list(struct))
+
+
+def _values(data, places, field, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
+    """The values of `field` that begin at `places`, and where each of them ends."""
+    if pa.types.is_struct(kind):
+        starts, ends = _spans(data, places)
+        return _structs(data, starts, ends, field.message_type, kind), ends
+    if pa.types.is_string(kind):
+        starts, ends = _spans(data, places)
+        cuts = np.append(0, np.column_stack([starts, ends]))
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        return pieces.take(np.arange(1, len(pieces), 2)).cast(kind), ends
+    if pa.types.is_floating(kind):
+        return pa.array(data[places[:, None] + np.arange(4)].view("<f4").ravel()), places + 4
+    numbers, ends = _varints(data, places)
+    if field.type == field.TYPE_UINT64:
+        numbers[numbers < 0] = np.iinfo(np.int64).max
+    return pa.array(numbers, kind), ends
+
+
+def _spans(data, places) -> tuple[np.ndarray, np.ndarray]:
+    sizes, starts = _varints(data, places)
+    return starts, starts + sizes
+
+
+def _varints(data, places) -> tuple[np.ndarray, np.ndarray]:
+    """Integers of seven bits per byte, lowest first; a byte's top bit says that another follows."""
+    byte, ends = data[places], places + 1
+    numbers = (byte & 127).astype(np.int64)
+    unfinished, shift = np.flatnonzero(byte > 127), 7
+    while len(unfinished):
+        byte = data[ends[unfinished]]
+        ends[unfinished] += 1
+        numbers[unfinished] |= (byte & 127).astype(np.int64) << shift
+        unfinished, shift = unfinished[byte > 127], shift + 7
+    return numbers, ends
+
+
+def _spread(values: pa.Array, rows, length: int) -> pa.Array:
+    """An array of `length` that has `values` at `rows` and nulls elsewhere."""
+    if len(values) == length:
         return values
-    mask = np.array(present, bool)
-    return values.take(pa.array(np.cumsum(mask) - 1, mask=~mask))
+    index = np.full(length, -1)
+    index[rows] = np.arange(len(values))
+    return values.take(pa.array(index, mask=index < 0))
