@@ -24,8 +24,8 @@ class _Generator:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         self.tables: dict[str, list[dict]] = defaultdict(list)
-        self.oids: dict[str, int] = defaultdict(lambda: -40_000)
-        self.load_id = -30_000
+        self.oids: dict[str, int] = defaultdict(lambda: -400_000)
+        self.load_id = -900_000
         self.fault_rate = 0.0
         self.clock = datetime(2025, 3, 2, 23, 50)
 
@@ -42,7 +42,7 @@ class _Generator:
         return [make() for _ in range(self.pick(*counts))]
 
     def add(self, table: str, row: dict) -> int:
-        self.oids[table] += self.mostly(1, 9000)
+        self.oids[table] += self.mostly(1, 150_000)
         self.tables[table].append({"oid": self.oids[table], **row})
         return self.oids[table]
 
@@ -50,7 +50,7 @@ class _Generator:
         self.tables[table] += [row] * self.mostly(1, 0, 2, 5, chance=0.15)
 
     def next_load(self) -> dict:
-        self.load_id += self.pick(1, 1, 100, 7000, 40_000)
+        self.load_id += self.pick(1, 1, 100, 70_000, 600_000)
         self.clock += timedelta(seconds=self.mostly(self.pick(0, 30, 30, 60), 31, 91, 300, 3000))
         self.clock = self.clock.replace(microsecond=self.pick(0, 1, 999_999))
         return {"load_id": self.load_id, "source_id": self.pick(*_SOURCES)}
@@ -68,12 +68,13 @@ class _Generator:
         for route, agency, kind in zip([*_ROUTES, "r1"], ["A", "B", None, "A"], [3, 0, 3, 4]):
             names = {"route_id": route, "route_name": self.text("Line")}
             self.tables["routes"].append(names | {"agency_id": agency, "route_type": kind})
-            for n, sequence in enumerate([1, 2, 3, 5, 20_000, 40_000]):
+            for n, sequence in enumerate([1, 2, 3, 5, 300_000, 600_000]):
                 stop = {"stop_sequence": sequence, "stop_id": self.pick(*_STOPS)}
                 self.tables["route_stops"].append(names | stop | {"offset_seconds": 100 * n})
         for n, stop in enumerate(_STOPS):
             place = dict(zip(("stop_lat", "stop_lon"), self.position(n % 3)))
-            self.tables["stops"].append({"stop_id": stop, "stop_name": self.text("Square"), **place})
+            names = {"stop_id": stop, "stop_name": self.text("Square")}
+            self.tables["stops"].append(names | place)
 
     def run(self) -> dict:
         return {
@@ -94,7 +95,8 @@ class _Generator:
         if self.random.random() < 0.15:
             return
         self.tables["feed_loads"].append(load | {"loaded_at": self.clock})
-        for add_row, count in zip((self.trip_row, self.alert_row, self.vehicle_row), counts.values()):
+        makers = self.trip_row, self.alert_row, self.vehicle_row
+        for add_row, count in zip(makers, counts.values()):
             published = self.mostly(self.moment(0, 0, -30, -120, -121), 0, chance=0.05)
             snapshot = load | {"feed_time": datetime(1970, 1, 1) + timedelta(seconds=published)}
             for _ in range(count):
@@ -106,7 +108,8 @@ class _Generator:
         for noun, count in counts.items():
             stamp = self.mostly(f"{self.clock:%d/%m/%Y %H:%M:%S}", *stamps)
             number = self.mostly(count, "007", "9" * 18, "9" * 19)
-            lines.append(f"{stamp} - INFO:Adding {number} {noun}{self.mostly('', chr(13), 's', ' ')}")
+            ending = self.mostly("", "\r", "s", " ")
+            lines.append(f"{stamp} - INFO:Adding {number} {noun}{ending}")
             more = ["", "  à: é", f"{stamp} - info:x", f"{stamp} - ERROR:", f"INFO:Adding 1 {noun}"]
             lines += self.random.sample(more, self.pick(0, 0, 1, 2))
         text = self.mostly("\n".join(lines) + self.pick("", "\n", "\n\n"), None, "", "\n")
@@ -116,10 +119,10 @@ class _Generator:
         status = self.mostly("SCHEDULED", "CANCELED", "DELETED", "ADDED", None, chance=0.3)
         details = {"schedule_relationship": status, "vehicle_id": self.text("V0", "V1", "V4")}
         parent = self.add("trip_updates", snapshot | self.run() | details)
-        for sequence in sorted(self.some(lambda: self.pick(1, 2, 3, 4, 5, 20_000), 0, 1, 2, 5)):
+        for sequence in sorted(self.some(lambda: self.pick(1, 2, 3, 4, 5, 300_000), 0, 1, 2, 5)):
             row = {
                 "trip_update_id": parent,
-                "stop_sequence": self.mostly(sequence, 0, None, -1, 40_000),
+                "stop_sequence": self.mostly(sequence, 0, None, -1, 600_000),
                 "stop_id": self.mostly(self.text(*_STOPS), " s1", "X"),
             }
             for event in ("arrival", "departure"):

@@ -36,7 +36,8 @@ def test_each_table_holds_the_rows_of_the_good_loads(spark, data_dir, table):
         links = {((row["load_id"], row["entity_pos"]), row.pop(table.parent_key)) for row in rows}
         entities, parents = map(set, zip(*links))
         assert len(links) == len(entities) == len(parents - {None})
-    assert_same_rows(rows, [row for load in good_loads_in(data_dir) for row in load.rows[table.name]])
+    expected = [row for load in good_loads_in(data_dir) for row in load.rows[table.name]]
+    assert_same_rows(rows, expected)
 
 
 def test_quarantine_holds_all_files_of_the_rejected_loads(spark, data_dir, tmp_path):
@@ -98,7 +99,8 @@ def test_appending_keeps_the_history_and_adds_each_good_load_once(spark, data_di
     expected = [row | sizes[row["load_id"]] for row in duck(data_dir, old_loads)]
     for load in good_loads_in(data_dir):
         delay = sum(row["arrival_delay"] for row in load.rows["stop_time_updates"])
-        expected.append(identity(load) | load.sizes() | {"is_new": True, "arrival_delay_sum": delay})
+        facts = {"is_new": True, "arrival_delay_sum": delay}
+        expected.append(identity(load) | load.sizes() | facts)
 
     for _ in range(2):
         assert_same_rows(loading.ingest_append_history(spark, data_dir, str(tmp_path)), expected)
@@ -125,7 +127,8 @@ def test_replacing_leaves_each_source_its_newest_good_load(spark, data_dir, tmp_
 
     assert_same_rows(result, list(expected.values()))
     archived = FileArchive(spark, f"{tmp_path}/files").read().drop("archive_name", "folder")
-    assert_same_rows(archived, duck(data_dir, "SELECT DISTINCT * FROM feed_files WHERE content NOTNULL"))
+    arrived = duck(data_dir, "SELECT DISTINCT * FROM feed_files WHERE content NOTNULL")
+    assert_same_rows(archived, arrived)
     logs = LogArchive(spark, f"{tmp_path}/logs").read().drop("folder")
     assert_same_rows(logs, duck(data_dir, "SELECT DISTINCT * FROM run_logs WHERE log_text NOTNULL"))
 

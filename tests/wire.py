@@ -67,7 +67,8 @@ def encode(message: dict, fields: dict = _MESSAGE) -> bytes:
     for number, (name, kind) in fields.items():
         if message.get(name) is None:
             continue
-        values, kind = (message[name], kind[0]) if isinstance(kind, list) else ([message[name]], kind)
+        values = message[name] if isinstance(kind, list) else [message[name]]
+        kind = kind[0] if isinstance(kind, list) else kind
         for value in values:
             out += _varint(number << 3 | _wire_type(kind))
             if kind == "float":
@@ -90,7 +91,7 @@ def _read_varint(data: bytes, at: int) -> tuple[int, int]:
 
 
 def decode(data: bytes, fields: dict = _MESSAGE) -> dict:
-    """The present fields of a message as nested dicts. Raises ValueError if the bytes are broken."""
+    """The present fields of a message as nested dicts. Broken bytes raise ValueError."""
     message, at = {}, 0
     while at < len(data):
         tag, at = _read_varint(data, at)

@@ -4,6 +4,7 @@ A source lists an alert again in every load under the same `id_entity`; each suc
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tramyard.analytics.arrivals import IS_RUN, final_arrivals, stop_rows
 from tramyard.analytics.loads import transitions
@@ -11,7 +12,14 @@ from tramyard.functions.times import epoch_seconds
 from tramyard.ingest.maintenance import current_loads
 from tramyard.operators.basics import latest, summarize, union_all
 from tramyard.operators.components import connected_components
-from tramyard.operators.ordered import last_before, look_back, max_before, merge_spans, sum_before
+from tramyard.operators.ordered import (
+    TIME_BITS,
+    last_before,
+    look_back,
+    max_before,
+    merge_spans,
+    sum_before,
+)
 from tramyard.session import materialize
 
 ALERT = ("source_id", "id_entity")
@@ -25,16 +33,17 @@ _START = f"coalesce(nullif(active_start, 0), {_ALWAYS})"
 _END = f"coalesce(nullif(active_end, 0), {_FOREVER})"
 IN_FORCE = f"{_START} <= {epoch_seconds('feed_time')} AND {epoch_seconds('feed_time')} < {_END}"
 
-# What a selector can ask of a trip update; null where it does not ask.
-_CRITERIA = {
-    "stop_id": "nullif(stop_id, '')",
-    "route_id": "coalesce(nullif(route_id, ''), nullif(trip_route_id, ''))",
-    "trip_id": "nullif(trip_id, '')",
-    "trip_start_date": "nullif(trip_start_date, '')",
-    "trip_start_time": "nullif(trip_start_time, '')",
-    "agency_id": "nullif(agency_id, '')",
-    "route_type": "nullif(route_type, 0)",
+# What a selector can ask of a trip update, each with the value that means it does not ask.
+_WILDCARDS = {
+    "stop_id": "''",
+    "route_id": "''",
+    "trip_id": "''",
+    "trip_start_date": "''",
+    "trip_start_time": "''",
+    "agency_id": "''",
+    "route_type": "0",
 }
+_BITS = {field: 1 << place for place, field in enumerate(_WILDCARDS)}
 
 
 def latest_listings(alerts: DataFrame, *columns: str) -> DataFrame:
@@ -127,43 +136,50 @@ def affected_runs(
     update is blanked to each shape that occurs in its load, of which there can be at most 127, so
     that an equi-join yields the matches and nothing else.
     """
-    bits = {name: 1 << place for place, name in enumerate(_CRITERIA)}
-    shape = " + ".join(f"IF({value} IS NULL, 0, {bits[name]})" for name, value in _CRITERIA.items())
-    asked = ", ".join(f"{value} AS {name}" for name, value in _CRITERIA.items())
-    listings = alerts.where(f"id_entity IS NOT NULL AND {IN_FORCE}")
-    patterns = (
-        selectors.where("(nullif(route_id, '') <> nullif(trip_route_id, '')) IS NOT TRUE")
-        .selectExpr("alert_id AS oid", f"{shape} AS shape", f"struct({asked}) AS pattern")
-        .where("shape > 0")
-        .join(listings.select("oid", "load_id", *ALERT), "oid")
-    )
+    in_force = alerts.where(f"id_entity IS NOT NULL AND {IN_FORCE}")
+    listings = in_force.select("oid", "load_id", *ALERT)
+    patterns = materialize(_patterns(selectors).join(listings, "oid"))
 
-    shapes = summarize(patterns, ["load_id"], shapes="collect_set(shape)")
-    updates = trip_updates.where(IS_RUN).join(shapes, "load_id").join(routes, "route_id", "left")
-    named_stops = selectors.where("stop_id <> ''").select("stop_id").distinct()
-    calls = stop_updates.select("trip_update_id", "stop_id").join(named_stops, "stop_id", "semi")
-    itself = trip_updates.selectExpr("oid AS trip_update_id")
-    blanked = ", ".join(f"IF(shape & {bit} > 0, {name}, NULL) AS {name}" for name, bit in bits.items())
+    updates = trip_updates.where(IS_RUN)
+    named_stops = patterns.where("stop_id <> ''").select("load_id", "stop_id").distinct()
+    calls = stop_rows(updates, stop_updates).join(named_stops, ["load_id", "stop_id"], "semi")
+    at_stops = updates.join(calls.selectExpr("trip_update_id AS oid", "stop_id").distinct(), "oid")
+    blanked = (
+        f"IF(shape & {_BITS[field]} > 0, {field}, {wildcard}) AS {field}"
+        for field, wildcard in _WILDCARDS.items()
+    )
     offers = (
-        stop_rows(updates, union_all([calls, itself]))
+        union_all([updates, at_stops])
+        .join(summarize(patterns, ["load_id"], shapes="collect_set(shape)"), "load_id")
+        .join(routes, "route_id", "left")
         .selectExpr("*", "explode(shapes) AS shape")
-        .where(f"(shape & {bits['stop_id']} > 0) = (stop_id IS NOT NULL)")
-        .selectExpr(
-            "load_id", "shape", f"struct({blanked}) AS pattern", "trip_id", "trip_start_date"
-        )
+        .where(f"(shape & {_BITS['stop_id']} > 0) = (stop_id IS NOT NULL)")
+        .selectExpr("load_id", "shape", *blanked, "struct(trip_id, trip_start_date) AS run")
     )
 
-    match = ["load_id", "shape", "pattern"]
-    matches = patterns.select(*match, *ALERT).distinct().join(offers.distinct(), match)
+    match = ["load_id", "shape", *_WILDCARDS]
     return summarize(
-        matches,
-        [*ALERT, "trip_id", "trip_start_date"],
+        offers.join(patterns.select(*match, *ALERT).distinct(), match),
+        [*ALERT, "run.trip_id", "run.trip_start_date"],
         n_loads="count(DISTINCT load_id)",
         first_load_id="min(load_id)",
         last_load_id="max(load_id)",
     )
 
 
+def _patterns(selectors: DataFrame) -> DataFrame:
+    """The selectors that can match anything, with their `shape` and their listing's `oid`."""
+    values = (f"coalesce({field}, {blank}) AS {field}" for field, blank in _WILDCARDS.items())
+    bits = (f"IF({field} = {blank}, 0, {_BITS[field]})" for field, blank in _WILDCARDS.items())
+    return (
+        selectors.where("(nullif(route_id, '') <> nullif(trip_route_id, '')) IS NOT TRUE")
+        .withColumn("route_id", F.expr("coalesce(nullif(route_id, ''), trip_route_id)"))
+        .selectExpr("alert_id AS oid", *values)
+        .selectExpr("*", f"{' + '.join(bits)} AS shape")
+        .where("shape > 0")
+    )
+
+
 def _on_routes(listings: DataFrame, selectors: DataFrame) -> DataFrame:
     """Each listing once for every distinct route that its selectors name."""
     named = selectors.where("route_id <> ''").select("alert_id", "route_id").distinct()
@@ -201,9 +217,8 @@ def delay_impact(
             is_read="bool_or(arrival_delay IS NULL)",
         )
     )
-    totals = look_back(
-        timeline, route, ["moment"], n_before=sum_before("n"), delay_before=sum_before("delay")
-    )
+    running = {"n_before": sum_before("n"), "delay_before": sum_before("delay")}
+    totals = look_back(timeline, route, ["moment"], TIME_BITS, **running)
     per_alert = summarize(
         readings.join(totals.where("is_read"), [*route, "moment"]),
         [*ALERT, "effect"],
@@ -231,40 +246,47 @@ def disruption_spans(alerts: DataFrame, selectors: DataFrame) -> DataFrame:
             "alert_id",
             "active_start AS span_start",
             f"coalesce(nullif(active_end, 0), {epoch_seconds('feed_time')}) AS span_end",
-            "1 AS n_alerts",
         )
         .where("span_end > span_start")
     )
-    return merge_spans(_on_routes(periods, selectors), ["route_id"], n_alerts="sum")
+    by_start = summarize(
+        _on_routes(periods, selectors),
+        ["route_id", "span_start"],
+        span_end="max(span_end)",
+        n_alerts="count(*)",
+    )
+    return merge_spans(by_start, ["route_id"], n_alerts="sum")
 
 
 def incidents(alerts: DataFrame, selectors: DataFrame) -> DataFrame:
-    """Cluster each source's alerts that overlap in time at a shared route or stop, however distantly.
+    """Cluster a source's alerts that overlap in time at a route or stop, also through others."""
+    listings = materialize(latest_listings(alerts, "active_start", "active_end"))
+    components = connected_components(_overlap_links(listings, selectors), ["source_id"])
+    sizes = summarize(components, ["source_id", "component AS cluster_id"], n_others="count(*)")
+    return (
+        listings.join(components.withColumnRenamed("node", "id_entity"), [*ALERT], "left")
+        .selectExpr(*ALERT, "coalesce(component, id_entity) AS cluster_id")
+        .join(sizes, ["source_id", "cluster_id"], "left")
+        .selectExpr(*ALERT, "cluster_id", "coalesce(n_others, 0) + 1 AS cluster_size")
+    )
+
 
-    At each place an alert is linked only to the earlier alert that lasts longest. If it overlaps any
-    earlier alert it overlaps that one, so one link per alert and place connects the same clusters
-    as all overlapping pairs would.
+def _overlap_links(listings: DataFrame, selectors: DataFrame) -> DataFrame:
+    """One link per alert and place, connecting the same alerts as all overlapping pairs would.
+
+    An alert that overlaps any earlier one at a place overlaps the one that lasts longest, and is
+    linked to that. Otherwise it is linked to the longest of those that start together with it.
     """
-    listings = materialize(latest_listings(alerts, "active_start", "active_end"))
     places = selectors.selectExpr(
         "alert_id", "stack(2, 'route', route_id, 'stop', stop_id) AS (kind, place)"
     ).where("place <> ''")
     bounded = listings.where("0 < active_start AND active_start < active_end")
-    links = (
-        look_back(
-            bounded.join(places, "alert_id").distinct(),
-            ["source_id", "kind", "place"],
-            ["active_start", "id_entity"],
-            longest=max_before("struct(active_end, id_entity)"),
-        )
-        .where("active_start < longest.active_end")
-        .selectExpr("source_id", "id_entity AS a", "longest.id_entity AS b")
+    placed, place = bounded.join(places, "alert_id"), ["source_id", "kind", "place"]
+    starts = summarize(
+        placed, [*place, "active_start"], longest="max(struct(active_end, id_entity))"
     )
-    members = connected_components(links, ["source_id"]).withColumnRenamed("node", "id_entity")
-    sizes = summarize(members, ["source_id", "component AS cluster_id"], n_others="count(*)")
-    return (
-        listings.join(members, [*ALERT], "left")
-        .selectExpr(*ALERT, "coalesce(component, id_entity) AS cluster_id")
-        .join(sizes, ["source_id", "cluster_id"], "left")
-        .selectExpr(*ALERT, "cluster_id", "coalesce(n_others, 0) + 1 AS cluster_size")
+    anchors = look_back(starts, place, ["active_start"], TIME_BITS, earlier=max_before("longest"))
+    anchor = "IF(active_start < earlier.active_end, earlier, longest).id_entity"
+    return placed.join(anchors, [*place, "active_start"]).selectExpr(
+        "source_id", "id_entity AS a", f"{anchor} AS b"
     )

@@ -65,7 +65,10 @@ def entities(messages: DataFrame) -> DataFrame:
 def versions(messages: DataFrame) -> DataFrame:
     """Per source, feed and format version: how much was published with it, and in which loads."""
     snapshots = messages.selectExpr(
-        *_SNAPSHOT, "source_id", "coalesce(feed_version, '') AS feed_version", "size(entity.id) AS n"
+        *_SNAPSHOT,
+        "source_id",
+        "coalesce(feed_version, '') AS feed_version",
+        "size(entity.id) AS n",
     ).distinct()
     return summarize(
         snapshots,

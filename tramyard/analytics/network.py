@@ -24,11 +24,15 @@ BOARDING_SECONDS = 60
 def hub(route_stops: DataFrame) -> DataFrame:
     """The one `stop_id` that the timetable serves most often; the smallest if several tie."""
     served = summarize(route_stops, ["stop_id"], n_calls="count(*)")
-    return served.orderBy(["n_calls", "stop_id"], ascending=[False, True]).limit(1).select("stop_id")
+    busiest_first = served.orderBy(["n_calls", "stop_id"], ascending=[False, True])
+    return busiest_first.limit(1).select("stop_id")
 
 
 def fastest_times(
-    trip_updates: DataFrame, stop_updates: DataFrame, origin: DataFrame, block_rows: int = BLOCK_ROWS
+    trip_updates: DataFrame,
+    stop_updates: DataFrame,
+    origin: DataFrame,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The least riding time from `origin` to each stop, and the fewest links that achieve it.
 
@@ -66,7 +70,7 @@ def hourly_reach(
     horizon: int = 2 * HOUR,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """How soon each stop could be reached from the single stop `origin`, with any number of changes.
+    """How soon each stop could be reached from the one stop `origin`, with any number of changes.
 
     There is one journey for every hour with a load, setting out at that hour's first load and
     lasting at most `horizon` seconds. An arrival is sent only to the few hours it can matter to.
@@ -79,7 +83,7 @@ def hourly_reach(
         .where("stop_id <> ''")
         .selectExpr("*", f"explode(sequence({earliest}, {latest}, {HOUR})) AS search_id")
         .join(starts, "search_id")
-        .selectExpr("search_id", *RUN, "stop_sequence", "stop_id", "arrival_time - start AS seconds")
+        .selectExpr("* EXCEPT (arrival_time, start)", "arrival_time - start AS seconds")
         .where(f"seconds BETWEEN {BOARDING_SECONDS} AND {horizon}")
     )
     setting_out = starts.withColumn("stop_id", origin.scalar()).dropna()

@@ -9,6 +9,9 @@ from tramyard.operators.basics import summarize
 from tramyard.operators.ordered import last_before, look_back, sum_before, with_previous
 from tramyard.session import materialize
 
+# A placeholder vehicle id can be shared by any number of runs, so they are chunked by the minute.
+_MINUTE_BITS = 6
+
 
 def route_delay_ranking(trip_updates: DataFrame, stop_updates: DataFrame) -> DataFrame:
     """Routes ranked by the sum of their predicted arrival delays; ties share a rank."""
@@ -105,7 +108,9 @@ def prediction_accuracy(
         .join(observed, [*CALL])
         .where("feed_time < observed_at")
         .selectExpr(
-            "source_id", f"actual_time - {made_at} AS horizon", "arrival_time - actual_time AS error"
+            "source_id",
+            f"actual_time - {made_at} AS horizon",
+            "arrival_time - actual_time AS error",
         )
         .where(f"horizon >= 0 AND horizon < {60 * max_minutes}")
     )
@@ -135,6 +140,7 @@ def knock_on_delays(
         runs,
         ["source_id", "vehicle_id"],
         ["start.arrival_time", "trip_start_date", "trip_id"],
+        _MINUTE_BITS,
         previous=last_before("finish"),
     )
     return chained.selectExpr(

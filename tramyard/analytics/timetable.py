@@ -49,7 +49,9 @@ def unknown_ids(
     )
 
 
-def fill_stops(trip_updates: DataFrame, stop_updates: DataFrame, route_stops: DataFrame) -> DataFrame:
+def fill_stops(
+    trip_updates: DataFrame, stop_updates: DataFrame, route_stops: DataFrame
+) -> DataFrame:
     """Complete the stop rows that give a stop id or a stop sequence, but not both."""
     by_sequence, by_id = "concat('sequence ', stop_sequence)", "concat('id ', stop_id)"
     candidates = summarize(

@@ -59,7 +59,7 @@ def with_stop_lists(trip_updates: DataFrame, stop_updates: DataFrame) -> DataFra
 
 
 def run_changes(trip_updates: DataFrame, loads: DataFrame) -> DataFrame:
-    """The runs that each load added, removed or changed. A source's first load adds all it lists."""
+    """The runs that each load added, removed or changed. A source's first load adds all it has."""
     fields = ("route_id", "vehicle_id", "schedule_relationship")
     state = ", ".join(f"coalesce({field}, '') AS {field}" for field in fields)
     changes = transitions(trip_updates.where(IS_RUN), loads, RUN[1:], f"struct({state})")

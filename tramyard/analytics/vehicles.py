@@ -42,7 +42,7 @@ def _steps(positions: DataFrame, *columns: str) -> DataFrame:
     """Fixes with the `previous` one and the `metres` from it, null after a silence."""
     rows = fixes(positions, *columns)
     steps = with_previous(rows, VEHICLE, "second", LONGEST_STEP_SECONDS, ["lat", "lon", *columns])
-    return steps.selectExpr("*", f"IF(previous IS NULL, NULL, {STEP_METRES}) AS metres")
+    return steps.selectExpr("*", f"{STEP_METRES} AS metres")
 
 
 def daily_distance(positions: DataFrame) -> DataFrame:
@@ -119,10 +119,9 @@ def bunched_pairs(positions: DataFrame, radius: int = 150) -> DataFrame:
     in_service = located(positions.where("vehicle_id <> '' AND route_id <> ''"))
     seen = latest(in_service, [*VEHICLE, "load_id"], ["oid"], ["route_id", "lat", "lon"])
     meeting = ["load_id", "source_id", "route_id", "cell"]
-    first, second = (
-        grid(seen, "lat", "lon", radius).selectExpr(*meeting, f"struct(vehicle_id, lat, lon) AS {side}")
-        for grid, side in ((in_cell, "a"), (in_nearby_cells, "b"))
-    )
+    vehicle = "struct(vehicle_id, lat, lon)"
+    first = in_cell(seen, "lat", "lon", radius).selectExpr(*meeting, f"{vehicle} AS a")
+    second = in_nearby_cells(seen, "lat", "lon", radius).selectExpr(*meeting, f"{vehicle} AS b")
     close = (
         first.join(second, meeting)
         .where("a.vehicle_id < b.vehicle_id")
@@ -154,7 +153,7 @@ def positions_as_of(trip_updates: DataFrame, positions: DataFrame, max_age: int
 
 
 def speed_grid(positions: DataFrame, cells_per_degree: int = 200) -> DataFrame:
-    """Speeds of vehicles in service by map cell and hour. A speed of 0 may mean that none was sent."""
+    """Speeds of vehicles in service by map cell and hour. A speed of 0 may mean none was sent."""
     in_service = fixes(positions, "trip_id", "position_speed").where(
         f"trip_id <> '' AND position_speed BETWEEN 0 AND {TOP_SPEED}"
     )

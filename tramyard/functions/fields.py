@@ -1,11 +1,13 @@
 """Conversions of single feed fields: ids, enumerations and translated texts."""
 
+import re
+
 from tramyard.feeds import Enumeration
 
 
 def literal(text: str) -> str:
-    """`text` as a SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """`text` as a SQL string literal, safe also from Spark's substitution of `${variables}`."""
+    escaped = re.sub(r"[\\'{]", r"\\\g<0>", text)
     return f"'{escaped}'"
 
 

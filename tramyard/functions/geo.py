@@ -17,7 +17,8 @@ def metres_between(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
         f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a})) "
         f"* cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
     )
-    return f"({2 * EARTH_RADIUS} * asin(sqrt(least({haversine}, 1))))"
+    # For opposite points the haversine can come out a hair above 1, where asin has no value.
+    return f"({2 * EARTH_RADIUS} * nanvl(asin(sqrt({haversine})), pi() / 2))"
 
 
 def cartesian(latitude: str, longitude: str) -> tuple[str, str, str]:

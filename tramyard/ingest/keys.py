@@ -1,62 +1,85 @@
 """Primary keys that need no central sequence and come out the same on every retry.
 
-Each load gets a block of numbers, and blocks are laid end to end in `load_id` order. Within its
-block a row's key follows from its position: every entity takes `key_stride` numbers, enough for
-itself and the most children that any entity of the snapshot has. So keys rise in file order, a
-child knows its parent's key without a join, and no limit is placed on load ids or snapshot sizes.
+The new loads of a batch are numbered in `load_id` order, and each gets a block of keys. Within the
+block, a snapshot's rows are counted in file order, every entity followed by its children. So a key
+is known from the load's own row, a child knows its parent's, and load ids may be anything.
 """
 
 from pyspark.sql import DataFrame
 
-from tramyard.ingest.flatten import CHILDREN
-from tramyard.operators.basics import summarize
+from tramyard.feeds import ENTITY_KINDS, FEEDS
+from tramyard.functions.times import feed_time
+from tramyard.ingest.flatten import CHILDREN, FlattenOptions, flatten
 from tramyard.operators.ordered import look_back, sum_before
-from tramyard.schemas import FEED_TABLES
+from tramyard.schemas import FEED_TABLES, FeedTable
 
-_N_CHILDREN = " ".join(f"WHEN '{feed}' THEN array_size({path})" for feed, path in CHILDREN.items())
-_CHILD_COUNTS = f"transform(entity, e -> coalesce(CASE feed {_N_CHILDREN} END, 0))"
+# More rows than a snapshot can have: it is one Spark row of at most 2 GiB, at over 32 bytes each.
+BLOCK_SIZE = 2**26
 
-# On a snapshot: the distance between the keys of neighbouring entities.
-KEY_STRIDE = f"1L + coalesce(array_max({_CHILD_COUNTS}), 0)"
-# Over a load's snapshots, which fill different tables and so can share a block.
-BLOCK_SIZE = "coalesce(max(n_entities * key_stride), 0)"
-# On an exploded row.
-ENTITY_OID = "first_oid + entity_pos * key_stride"
-ROW_OID = f"{ENTITY_OID} + child_pos + 1"
+_ENTITY_OID = "first_oid + e.key_offset"
+_ROW_OID = f"{_ENTITY_OID} + child_pos + 1"
 
 
-def allocate_blocks(loads: DataFrame, start: int) -> DataFrame:
-    """Add `first_oid`: where the `block_size` numbers of each load begin, counting from `start`."""
-    return look_back(loads, [], ["load_id"], taken=sum_before("block_size")).selectExpr(
-        *loads.columns, f"{start}L + coalesce(taken, 0) AS first_oid"
-    )
+def key_blocks(load_ids: DataFrame, start: int = 1) -> DataFrame:
+    """Each distinct `load_id` with the `first_oid` of its block, the first block at `start`."""
+    ids = load_ids.select("load_id").distinct()
+    numbered = look_back(ids, [], ["load_id"], n_before=sum_before("1"))
+    first_oid = f"{start}L + coalesce(n_before, 0) * {BLOCK_SIZE} AS first_oid"
+    return numbered.selectExpr("load_id", first_oid)
 
 
-def row_keys(messages: DataFrame, start: int = 1) -> DataFrame:
-    """The `oid` and `parent_oid` of every row that `messages` give in the five tables."""
-    outlines = messages.selectExpr(
+def _n_children(feed: str) -> str:
+    return f"coalesce(array_size({CHILDREN[feed]}), 0)" if feed in CHILDREN else "0"
+
+
+def _key_offsets(child_counts: str) -> str:
+    """Where each entity falls when all rows are put in a line: a running sum in linear time."""
+    line = f"flatten(transform({child_counts}, n -> sequence(0, n)))"
+    return f"array_compact(transform({line}, (slot, place) -> IF(slot = 0, place, NULL)))"
+
+
+def keyed_rows(
+    loads: DataFrame, table: FeedTable, options: FlattenOptions, *extra: str
+) -> DataFrame:
+    """The rows that decoded loads with a `first_oid` give in `table`, with keys and positions."""
+    feed, kind = table.feed, ENTITY_KINDS[table.feed]
+    offsets = _key_offsets(f"transform({feed}.entity, e -> {_n_children(feed)})")
+    snapshots = loads.selectExpr("*", f"{offsets} AS key_offset").selectExpr(
         "load_id",
-        "feed",
-        "size(entity) AS n_entities",
-        f"{KEY_STRIDE} AS key_stride",
-        f"{_CHILD_COUNTS} AS child_counts",
+        "source_id",
+        "first_oid",
+        f"'{feed}' AS feed",
+        f"{feed}.header_time",
+        f"arrays_zip({feed}.entity.id, {feed}.entity.{kind}, key_offset) AS entity",
     )
-    blocks = allocate_blocks(summarize(outlines, ["load_id"], block_size=BLOCK_SIZE), start)
+    columns = [f"{_ROW_OID} AS oid", *extra]
+    if table.parent:
+        columns.append(f"{_ENTITY_OID} AS {table.parent_key}")
+        columns.append(f"{feed_time('header_time')} AS feed_time")
+    return flatten(snapshots, table, options, *columns)
+
+
+def row_keys(messages: DataFrame, start: int = 1) -> DataFrame:
+    """Just the `oid` and `parent_oid` of the rows that `messages` give, all tables in one pass."""
+    n_children = " ".join(f"WHEN '{feed}' THEN {_n_children(feed)}" for feed in FEEDS)
+    child_counts = f"transform(entity, e -> CASE feed {n_children} END)"
     table_names = " ".join(
         f"WHEN feed = '{t.feed}' AND child_pos {'>=' if t.parent else '<'} 0 THEN '{t.name}'"
         for t in FEED_TABLES
     )
     return (
-        outlines.dropDuplicates(["load_id", "feed"])
-        .join(blocks, "load_id")
-        .selectExpr("*", "posexplode(child_counts) AS (entity_pos, n_children)")
-        .selectExpr("*", "explode(sequence(-1, n_children - 1)) AS child_pos")
+        messages.selectExpr("load_id", "feed", f"{child_counts} AS n")
+        .dropDuplicates(["load_id", "feed"])
+        .join(key_blocks(messages, start), "load_id")
+        .selectExpr("*", f"{_key_offsets('n')} AS key_offset")
+        .selectExpr("*", "posexplode(arrays_zip(n, key_offset)) AS (entity_pos, e)")
+        .selectExpr("*", "explode(sequence(-1, e.n - 1)) AS child_pos")
         .selectExpr(
             f"CASE {table_names} END AS table_name",
             "load_id",
             "entity_pos",
             "child_pos",
-            f"{ROW_OID} AS oid",
-            f"IF(child_pos >= 0, {ENTITY_OID}, NULL) AS parent_oid",
+            f"{_ROW_OID} AS oid",
+            f"IF(child_pos >= 0, {_ENTITY_OID}, NULL) AS parent_oid",
         )
     )

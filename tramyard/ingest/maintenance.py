@@ -46,8 +46,10 @@ def remove_snapshots(change: Change, policy: Policy, until: datetime | None = No
     with cached(policy(union_all(parents).distinct())) as inventory:
         losing, keeping = defaultdict(set), defaultdict(set)
         known_parts = {table: set(parts) for table, parts in base.tables.items()}
-        for table, part, keep in inventory.select("table_name", "part", "keep").distinct().collect():
-            (keeping if keep else losing)[table].add(part if part in known_parts[table] else ADOPTED)
+        outcomes = inventory.select("table_name", "part", "keep").distinct()
+        for table, name, keep in outcomes.collect():
+            part = name if name in known_parts[table] else ADOPTED
+            (keeping if keep else losing)[table].add(part)
 
         rewrites = []
         for table in FEED_TABLES:

@@ -42,7 +42,8 @@ def source_summary_table(store: FeedStore) -> MergedTable:
 
 def summarize_sources(store: FeedStore, interval: str) -> None:
     """Per source: its trip updates, their newest feed time, and those within `interval` of it."""
-    snapshots = summarize(store.view().read("trip_updates"), ["source_id", "feed_time"], n="count(*)")
+    updates = store.view().read("trip_updates")
+    snapshots = summarize(updates, ["source_id", "feed_time"], n="count(*)")
     newest = summarize(snapshots, ["source_id"], latest_feed_time="max(feed_time)")
     recent = f"feed_time >= latest_feed_time - INTERVAL {literal(interval)}"
     summary = summarize(
@@ -94,7 +95,8 @@ def align_tables(store: FeedStore, interval: str) -> None:
 
 def _described_updates(view: View, updates: DataFrame, is_new: str) -> DataFrame:
     stops, alerts, selectors = (
-        view.read(table).where(is_new) for table in ("stop_time_updates", "alerts", "entity_selectors")
+        view.read(table).where(is_new)
+        for table in ("stop_time_updates", "alerts", "entity_selectors")
     )
     next_stops = latest(
         stop_rows(updates, stops.where("arrival_time > 0")),

@@ -4,32 +4,37 @@ from pyspark.sql import DataFrame
 
 from tramyard.feeds import ENTITY_KINDS, FEEDS
 from tramyard.operators.basics import summarize
+from tramyard.sources.protobuf import decoder
 
+HAS_ALL_FEEDS = " AND ".join(f"{feed} IS NOT NULL" for feed in FEEDS)
 
-def three_per_load(delivered: DataFrame) -> DataFrame:
-    """Exactly one row per load and feed, with nulls for a feed that was not delivered.
 
-    Adds two facts about the load: `n_delivered` feeds and the `first_fetched_at` of any. Copies
-    collapse before the shuffle, and the result is partitioned by `load_id`, so the steps that
-    check and key whole loads move no payload a second time.
+def by_load(delivered: DataFrame) -> DataFrame:
+    """One row per load, with a struct column per feed that is null if the feed was not delivered.
+
+    Copies collapse before the shuffle. From here on a load is checked, keyed and flattened within
+    its own row, so its snapshots are never shuffled once decoding has made them large.
     """
-    details = ", ".join(c for c in delivered.columns if c not in ("load_id", "source_id", "feed"))
-    loads = summarize(
+    details = ", ".join(name for name in delivered.columns if name not in ("load_id", "source_id"))
+    return summarize(
         delivered,
         ["load_id"],
         source_id="min(source_id)",
         first_fetched_at="min(fetched_at)",
+        loaded_at="max(fetched_at)",
         **{feed: f"first(struct({details})) FILTER (WHERE feed = '{feed}')" for feed in FEEDS},
     )
-    n_delivered = " + ".join(f"int({feed} IS NOT NULL)" for feed in FEEDS)
-    per_feed = ", ".join(f"struct('{feed}' AS feed, {feed} AS details)" for feed in FEEDS)
-    return loads.selectExpr(
-        "load_id",
-        "source_id",
-        "first_fetched_at",
-        f"{n_delivered} AS n_delivered",
-        f"array({per_feed}) AS feeds",
-    ).selectExpr("* EXCEPT (feeds)", "inline(feeds)").selectExpr("* EXCEPT (details)", "details.*")
+
+
+def decode_feeds(loads: DataFrame, with_entities: bool = True) -> DataFrame:
+    """Decode the feeds of loads of files. The files as delivered move to the array `files`."""
+    decode = decoder(with_entities)
+    decoded = loads.withColumns({f"decoded_{feed}": decode(f"{feed}.content") for feed in FEEDS})
+    return decoded.selectExpr(
+        *(name for name in loads.columns if name not in FEEDS),
+        *(f"decoded_{feed} AS {feed}" for feed in FEEDS),
+        f"array_compact(array({', '.join(FEEDS)})) AS files",
+    )
 
 
 def snapshots_of(messages: DataFrame, feed: str) -> DataFrame:

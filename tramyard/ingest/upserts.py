@@ -12,7 +12,10 @@ from tramyard.storage.merged_table import MergedTable
 
 
 class LastPositions:
-    """Each vehicle's last valid position, with the `action` that the latest merge took on it."""
+    """Each vehicle's last valid position, with the `action` that the latest merge took on it.
+
+    Nearly every vehicle reports in every batch, so a merge writes the whole table anew.
+    """
 
     _POSITION = ("feed_time", "load_id", "position_latitude", "position_longitude")
     _SCHEMA = (
@@ -38,7 +41,8 @@ class LastPositions:
 
     def _merge(self, positions: DataFrame, order: list[str]) -> None:
         usable = positions.where(f"vehicle_id <> '' AND {HAS_POSITION}")
-        self._table.merge(latest(usable, VEHICLE, order, self._POSITION), self._keep_newer)
+        incoming = latest(usable, VEHICLE, order, self._POSITION)
+        self._table.overwrite(self._keep_newer(self.read(), incoming))
 
     def _keep_newer(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         position = f"struct({', '.join(self._POSITION)})"

@@ -14,12 +14,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tramyard.feeds import EXPECTED_VERSION
+from tramyard.feeds import EXPECTED_VERSION, FEEDS
 from tramyard.functions.fields import labels_where
 from tramyard.functions.times import FIRST_SECOND, LAST_SECOND, feed_time, hour_start
 from tramyard.ingest.flatten import CHILDREN, FlattenOptions, column_values, explode_rows
 from tramyard.ingest.snapshots import snapshots_of
-from tramyard.operators.basics import summarize, union_all
+from tramyard.operators.basics import union_all
 from tramyard.schemas import ALERTS, FEED_TABLES, FeedTable
 
 _BAD_HEADER = f"header_time NOT BETWEEN {FIRST_SECOND} AND {LAST_SECOND}"
@@ -88,59 +88,66 @@ def violations(messages: DataFrame, options: FlattenOptions = FlattenOptions())
     return union_all(per_table).where("broken").drop("broken")
 
 
-def with_faults(snapshots: DataFrame, options: FlattenOptions) -> DataFrame:
-    """Add `faults`: the snapshot's `status` unless it was decoded, else the rules it breaks."""
-    broken_in = defaultdict(list)
+def with_verdicts(loads: DataFrame, options: FlattenOptions, lenient: bool = False) -> DataFrame:
+    """Add each load's sorted 'feed:fault' `reasons`; it is `accepted` if `lenient` or it has none.
+
+    Besides breaking the rules above, a feed can be 'missing' or 'undecodable'. Raw `files` are kept
+    only for the rejected loads.
+    """
+    faults = {}
+    for feed in FEEDS:
+        from_file = "status" in loads.schema[feed].dataType.names
+        status = f"{feed}.status" if from_file else f"IF({feed} IS NULL, 'missing', 'decoded')"
+        conditions = {name: f"{status} = '{name}'" for name in ("missing", "undecodable")}
+        conditions |= _broken_rules(feed, options)
+        faults |= {f"{feed}:{fault}": condition for fault, condition in conditions.items()}
+    checked = loads.selectExpr("*", f"{labels_where(dict(sorted(faults.items())))} AS reasons")
+    decided = checked.selectExpr("*", f"{lenient} OR size(reasons) = 0 AS accepted")
+    if "files" in loads.columns:
+        return decided.selectExpr("* EXCEPT (files)", "IF(accepted, NULL, files) AS files")
+    return decided
+
+
+def _broken_rules(feed: str, options: FlattenOptions) -> dict[str, str]:
+    """Per rule, whether any row of the snapshot in the column `feed` breaks it."""
+    per_entity = defaultdict(list)
     for table in FEED_TABLES:
-        found = checks(table, options)
-        for rule in sorted({check.rule for check in found}):
+        found = checks(table, options) if table.feed == feed else []
+        for rule in {check.rule for check in found}:
             broken = _any_broken([check for check in found if check.rule == rule])
-            if table.parent:
-                broken = f"exists({CHILDREN[table.feed]}, c -> {broken})"
-            broken_in[rule].append(f"(feed = '{table.feed}' AND exists(entity, e -> {broken}))")
-    rules = {rule: " OR ".join(tables) for rule, tables in broken_in.items()}
+            in_children = f"exists({CHILDREN.get(feed)}, c -> {broken})"
+            per_entity[rule].append(in_children if table.parent else broken)
+    rules = {
+        rule: f"exists({feed}.entity, e -> {' OR '.join(conditions)})"
+        for rule, conditions in per_entity.items()
+    }
     # A snapshot that cannot be dated is unusable even if it has no rows.
-    rules["header_time"] = _BAD_HEADER
-    return snapshots.selectExpr(
-        "*", f"IF(status = 'decoded', {labels_where(rules)}, array(status)) AS faults"
-    )
-
+    return rules | {"header_time": f"{feed}.{_BAD_HEADER}"}
 
-def verdicts(snapshots: DataFrame, **more: str) -> DataFrame:
-    """Per load its sorted 'feed:fault' `reasons`, and the aggregates `more`.
-
-    `snapshots` has `faults` and three rows per load.
-    """
-    reasons = "transform(faults, fault -> concat(feed, ':', fault))"
-    return summarize(
-        snapshots,
-        ["load_id"],
-        source_id="min(source_id)",
-        reasons=f"sort_array(flatten(collect_list({reasons})))",
-        **more,
-    )
 
+def rejected_files(loads: DataFrame) -> DataFrame:
+    """All `files` of the loads that are not `accepted`, each with its load's `reasons`."""
+    rejected = loads.where("NOT accepted")
+    return rejected.selectExpr("load_id", "source_id", "reasons", "inline(files)")
 
-def rejected_files(files: DataFrame, loads: DataFrame) -> DataFrame:
-    """All files of the `loads` that are not `accepted`, each with its load's `reasons`."""
-    return files.join(loads.where("NOT accepted").select("load_id", "reasons"), "load_id")
 
-
-def audit_rows(snapshots: DataFrame) -> DataFrame:
+def audit_rows(loads: DataFrame) -> DataFrame:
     """Size, version, header time and entity count of each feed, under its load's first hour."""
-    version = "coalesce(feed_version, '')"
-    if_decoded = {
-        "feed_version": version,
-        "version_warning": f"{version} <> '{EXPECTED_VERSION}'",
-        "feed_time": feed_time("header_time"),
-        "n_entities": "bigint(n_entities)",
-    }
-    return snapshots.selectExpr(
+    feeds = (
+        f"struct('{f}' AS feed, {f}.n_bytes, {f}.status, {f}.feed_version, {f}.header_time, "
+        f"{f}.n_entities)"
+        for f in FEEDS
+    )
+    version = "IF(status = 'decoded', coalesce(feed_version, ''), NULL)"
+    return loads.selectExpr("*", f"inline(array({', '.join(feeds)}))").selectExpr(
         "load_id",
         "feed",
         "source_id",
         f"{hour_start('first_fetched_at')} AS audit_hour",
         "n_bytes",
         "status",
-        *(f"IF(status = 'decoded', {value}, NULL) AS {name}" for name, value in if_decoded.items()),
+        f"{version} AS feed_version",
+        f"{version} <> '{EXPECTED_VERSION}' AS version_warning",
+        f"IF(status = 'decoded', {feed_time('header_time')}, NULL) AS feed_time",
+        "n_entities",
     )

@@ -33,7 +33,8 @@ class CauseModel:
             NaiveBayes(),
             IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=causes.labels),
         ]
-        return cls(Pipeline(stages=stages).fit(causes.transform(alerts).selectExpr("label", _WORDS)))
+        examples = causes.transform(alerts).selectExpr("label", _WORDS)
+        return cls(Pipeline(stages=stages).fit(examples))
 
     def predict(self, alerts: DataFrame) -> DataFrame:
         """Add `predicted_cause`, going by `header_text` and `description_text` alone."""

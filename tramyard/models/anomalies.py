@@ -80,7 +80,7 @@ def score_loads(measured: DataFrame, baselines: DataFrame, threshold: float = 4.
     """Add how far each load is from its baseline, in standard deviations, and in what.
 
     `reasons` holds entries such as 'n_trips:low' for the measures beyond `threshold`. A load falls
-    back on its source's whole-day baseline; without that either, it has no score and is not flagged.
+    back on its source's whole-day baseline; without that too, it has no score and is not flagged.
     """
     by_band = summarize(
         baselines, ["source_id"], bands="map_from_entries(collect_list(struct(band, usual)))"

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 
 from tramyard.operators.basics import summarize, union_all
 
-# A chunk spans 2 ** CHUNK_BITS values of the sort column: 16,384 ids, or 4.5 hours of seconds.
-CHUNK_BITS = 14
+# A chunk spans 2 ** bits values of the sort column, which bounds its rows if they are distinct:
+# about a quarter of a million ids, or four and a half hours of seconds.
+ID_BITS = 18
+TIME_BITS = 14
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -55,12 +57,17 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"{partition}ORDER BY {', '.join(order)}"
 
 
-def _chunk(value: str) -> str:
-    return f"shiftright({value}, {CHUNK_BITS})"
+def _chunk(value: str, bits: int = TIME_BITS) -> str:
+    return f"shiftright({value}, {bits})"
 
 
 def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk_bits: int = ID_BITS,
+    /,
+    **measures: Running,
 ) -> DataFrame:
     """Add aggregates over all the earlier rows of the same key; null where there are none.
 
@@ -69,7 +76,8 @@ def look_back(
     every chunk, and that result is put in front of the chunk as if it were one more row.
     """
     values = (f"{measure.value} AS {name}" for name, measure in measures.items())
-    chunked = rows.selectExpr("*", f"{_chunk(order[0])} AS _chunk", "true AS _is_row", *values)
+    chunk = _chunk(order[0], chunk_bits)
+    chunked = rows.selectExpr("*", f"{chunk} AS _chunk", "true AS _is_row", *values)
     chunk_keys = [*keys, "_chunk"]
 
     def running(window: str) -> list[str]:

@@ -13,7 +13,7 @@ def store_with_history(spark: SparkSession, data_dir: str, root: str) -> FeedSto
     if not store.view().number:
         data = Dataset(spark, data_dir)
         names = ["feed_loads", *(table.name for table in FEED_TABLES)]
-        store.adopt({name: data.path(name) for name in names})
+        store.adopt({name: data.paths(name) for name in names})
     return store
 
 

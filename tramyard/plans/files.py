@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.ingest import validation
 from tramyard.ingest.flatten import FlattenOptions
-from tramyard.ingest.snapshots import three_per_load
+from tramyard.ingest.snapshots import by_load, decode_feeds
 from tramyard.plans.common import written
-from tramyard.session import scratch_folder
+from tramyard.session import cached, scratch_folder
 from tramyard.sources.dataset import Dataset
 from tramyard.sources.landing import read_landing, write_landing
-from tramyard.sources.protobuf import decode, decode_headers
+from tramyard.sources.protobuf import decode
 from tramyard.storage.archive import HOURLY, AuditArchive, FileArchive, LogArchive, Quarantine
 
 
@@ -29,7 +29,6 @@ def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every file, sound load or not, and count its entities by kind and their children."""
     files = Dataset(spark, data_dir)["feed_files"].dropDuplicates(["load_id", "feed"])
     counted = {
-        "n_entities": "entity",
         "n_trip_updates": "array_compact(entity.trip_update)",
         "n_stop_updates": "flatten(array_compact(entity.trip_update.stop_time_update))",
         "n_alerts": "array_compact(entity.alert)",
@@ -43,6 +42,7 @@ def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         "status",
         "feed_version",
         "header_time",
+        "n_entities",
         *(f"bigint(array_size({items})) AS {name}" for name, items in counted.items()),
     )
 
@@ -72,8 +72,8 @@ def log_archive(
 def load_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Record by hour what each feed of each load held, or that it was missing or broken."""
     audit = AuditArchive(spark, output or scratch_folder(spark, "audit"))
-    snapshots = decode_headers(three_per_load(Dataset(spark, data_dir)["feed_files"]))
-    audit.add(validation.audit_rows(snapshots))
+    loads = decode_feeds(by_load(Dataset(spark, data_dir)["feed_files"]), with_entities=False)
+    audit.add(validation.audit_rows(loads))
     return audit.read().drop("folder")
 
 
@@ -83,11 +83,8 @@ def load_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
     Returns each load with its 'feed:fault' reasons; it is accepted if it has none.
     """
     folder = output or scratch_folder(spark, "quarantine")
-    files = Dataset(spark, data_dir)["feed_files"]
-    checked = validation.with_faults(decode(three_per_load(files)), FlattenOptions())
-    verdicts = validation.verdicts(checked).selectExpr(
-        "load_id", "source_id", "size(reasons) = 0 AS accepted", "reasons"
-    )
-    loads = written(verdicts, f"{folder}/verdicts")
-    Quarantine(spark, f"{folder}/files").add(validation.rejected_files(files, loads))
-    return loads
+    decoded = decode_feeds(by_load(Dataset(spark, data_dir)["feed_files"]))
+    verdicts = validation.with_verdicts(decoded, FlattenOptions())
+    with cached(verdicts.select("load_id", "source_id", "accepted", "reasons", "files")) as loads:
+        Quarantine(spark, f"{folder}/files").add(validation.rejected_files(loads))
+        return written(loads.drop("files"), f"{folder}/verdicts")

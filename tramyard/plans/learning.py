@@ -58,7 +58,8 @@ def route_shape_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path that each route is driven along, as a point about every 50 metres."""
     data = Dataset(spark, data_dir)
     legs = route_shapes.route_legs(data["route_stops"], data["stops"])
-    return route_shapes.learn_shapes(route_shapes.place_fixes(data["vehicle_positions"], legs), legs)
+    placed = route_shapes.place_fixes(data["vehicle_positions"], legs)
+    return route_shapes.learn_shapes(placed, legs)
 
 
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tramyard.ingest import keys, validation
 from tramyard.ingest.flatten import FlattenOptions
 from tramyard.ingest.job import ingest, replay_archive
-from tramyard.ingest.loader import Loader, prepare
+from tramyard.ingest.loader import Loader
 from tramyard.ingest.maintenance import current_loads
 from tramyard.ingest.routines import summarize_sources
-from tramyard.ingest.snapshots import three_per_load
+from tramyard.ingest.snapshots import by_load, decode_feeds
 from tramyard.operators.basics import summarize, union_all
 from tramyard.plans.common import store_with_history, written
 from tramyard.schemas import (
@@ -22,7 +22,6 @@ from tramyard.schemas import (
 from tramyard.session import scratch_folder
 from tramyard.settings import Settings
 from tramyard.sources.dataset import Dataset
-from tramyard.sources.protobuf import decode
 from tramyard.storage.archive import FileArchive
 from tramyard.storage.feed_store import FeedStore, row_counts, with_table_sizes
 from tramyard.storage.table_set import View
@@ -51,7 +50,8 @@ def ingest_replace_current(
     view = store.view()
     sources = union_all(data[name].select("source_id") for name in ("feed_files", "feed_loads"))
     replacing = current_loads(view.read("feed_loads")).join(data["feed_loads"], "load_id", "anti")
-    return with_table_sizes(sources.distinct().join(replacing, "source_id", "left"), view, "source_id")
+    outcomes = sources.distinct().join(replacing, "source_id", "left")
+    return with_table_sizes(outcomes, view, "source_id")
 
 
 def ingest_append_history(
@@ -68,9 +68,9 @@ def ingest_append_history(
     view = store.view()
     known = data["feed_loads"].selectExpr("load_id", "true AS known")
     loads = view.read("feed_loads").join(known, "load_id", "left")
-    return with_table_sizes(
-        loads.selectExpr("load_id", "source_id", "known IS NULL AS is_new"), view, "load_id"
-    ).join(_delay_per_load(view), "load_id", "left").fillna({"arrival_delay_sum": 0})
+    marked = loads.selectExpr("load_id", "source_id", "known IS NULL AS is_new")
+    sized = with_table_sizes(marked, view, "load_id")
+    return sized.join(_delay_per_load(view), "load_id", "left").fillna({"arrival_delay_sum": 0})
 
 
 def _delay_per_load(view: View) -> DataFrame:
@@ -145,7 +145,9 @@ def archive_replay(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
-def ingest_drop_bad_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_drop_bad_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load leniently: set faulty rows and their children aside, and store the rest of each load.
 
     Returns per load and table how many rows were kept and how many were dropped.
@@ -205,13 +207,14 @@ def _load_table(
     origin: str,
     options: FlattenOptions = FlattenOptions(),
 ) -> DataFrame:
-    """One table on its own, led by the columns that say where each row came from."""
-    folder = output or scratch_folder(spark, "load")
-    snapshots = decode(three_per_load(Dataset(spark, data_dir)["feed_files"]))
+    """One table on its own, in a single pass, led by columns that say where each row came from."""
+    files, folder = Dataset(spark, data_dir)["feed_files"], output or scratch_folder(spark, "load")
+    loads = decode_feeds(by_load(files).join(keys.key_blocks(files), "load_id"))
+    accepted = validation.with_verdicts(loads, options).where("accepted")
     values = [name for name in table.column_names if name not in ("load_id", "source_id")]
-    with prepare(snapshots, options) as batch:
-        rows = batch.rows(table).selectExpr("load_id", "entity_pos", origin, *values)
-        return written(rows, f"{folder}/{table.name}")
+    columns = ["load_id", "entity_pos", origin, *values]
+    rows = keys.keyed_rows(accepted, table, options).selectExpr(*columns)
+    return written(rows, f"{folder}/{table.name}")
 
 
 def row_violations(spark: SparkSession, data_dir: str) -> DataFrame:

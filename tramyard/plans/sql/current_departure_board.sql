@@ -2,7 +2,7 @@ WITH departures AS (
     SELECT s.oid, source_id, stop_id, trip_id, route_id, departure_time, departure_delay
     FROM trip_updates t JOIN stop_time_updates s ON s.trip_update_id = t.oid
     WHERE load_id IN {current_loads}
-      AND (t.schedule_relationship IS NULL OR t.schedule_relationship NOT IN ('CANCELED', 'DELETED'))
+      AND (t.schedule_relationship IN ('CANCELED', 'DELETED')) IS NOT TRUE
       AND stop_id <> '' AND departure_time > 0 AND departure_time >= epoch(feed_time)
     QUALIFY s.oid = min(s.oid) OVER (PARTITION BY source_id, stop_id, trip_id, departure_time)
 )

@@ -4,7 +4,8 @@ WITH stored AS (
     QUALIFY row_number() OVER (PARTITION BY source_id, vehicle_id
                                ORDER BY feed_time DESC, oid DESC) = 1
 ), sent AS (
-    SELECT *, e.vehicle.vehicle.id AS vehicle_id, make_timestamp(header_time * 1000000) AS feed_time,
+    SELECT *, e.vehicle.vehicle.id AS vehicle_id,
+           make_timestamp(header_time * 1000000) AS feed_time,
            e.vehicle.position.latitude::DOUBLE AS lat, e.vehicle.position.longitude::DOUBLE AS lon
     FROM {entities} WHERE feed = 'vehicle' AND header_time BETWEEN 1 AND 253402300799
 ), incoming AS (

@@ -16,7 +16,7 @@ Routine = Callable[[FeedStore, str], object]
 
 @dataclass(frozen=True)
 class Settings:
-    """How loads are treated and what is kept beside them. Folders that are left out are not written.
+    """How loads are treated and what is kept beside them. Folders left out are not written.
 
     create_tables: create missing tables instead of stopping with an error.
     replace: keep only each source's newest load instead of its whole history.

@@ -16,6 +16,15 @@ from tramyard.storage.locations import Location
 
 _STAGING_ATTEMPTS = 3
 
+# Derby's defaults suit small transactions, not bulk inserts.
+_DERBY_TUNING = {
+    "derby.storage.rowLocking": "false",
+    "derby.storage.logBufferSize": str(1 << 20),
+    "derby.storage.logSwitchInterval": str(1 << 26),
+    "derby.storage.checkpointInterval": str(1 << 27),
+    "derby.storage.fileSyncTransactionLog": "true",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -37,6 +46,7 @@ class Database:
         return {
             "batchsize": "10000",
             "fetchsize": "10000",
+            "preferTimestampNTZ": "true",
             **self.properties,
             "url": self.url,
             "dbtable": f"{self.schema}.{table}",
@@ -164,7 +174,8 @@ def embedded_database(spark: SparkSession, schema: str) -> Iterator[Database]:
     if not is_local(spark):
         raise ValueError("Executors cannot reach an embedded database; pass a real one")
     folder = unquote(urlparse(Location(spark, scratch_folder(spark, "database")).uri()).path)
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    for key, value in {**_DERBY_TUNING, "derby.stream.error.file": f"{folder}/derby.log"}.items():
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(key, value)
     url = f"jdbc:derby:{folder}/data"
     try:
         # Derby's writers to one table wait for each other, so more connections are slower.

@@ -18,10 +18,13 @@ class Dataset:
         self._folder = folder.rstrip("/")
         self._stored = FeedStore(spark, folder).view()
 
-    def path(self, table: str) -> str:
-        return f"{self._folder}/{table}.parquet"
+    def paths(self, table: str) -> list[str]:
+        """Where the files of a table are."""
+        if table in self._stored.tables:
+            return self._stored.folders(table)
+        return [f"{self._folder}/{table}.parquet"]
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in self._stored.tables:
             return self._stored.read(table)
-        return self._spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return self._spark.read.schema(SCHEMAS[table]).parquet(*self.paths(table))

@@ -10,10 +10,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 from tramyard.feeds import ENUMERATIONS, MESSAGES, spark_type
 
@@ -23,50 +23,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Parsed messages take many times the memory of their payloads, so few are held at once.
 _SLICE_BYTES = 1 << 21
 
+_OUTLINE = (
+    "n_bytes bigint, status string, feed_version string, header_time bigint, n_entities bigint"
+)
 
-def decode(files: DataFrame) -> DataFrame:
-    """Replace `content` by `n_bytes`, `status`, the header, `n_entities` and the `entity` array.
 
-    `status` is 'missing' for null or empty content, 'undecodable' for a broken wire format or text
-    that is not UTF-8, and otherwise 'decoded'. Absent fields are null. Unsigned values too large
-    for a bigint become the largest bigint.
-    """
-    entities = ["array_size(_message.entity) AS n_entities", "_message.entity"]
-    return _decode(files, spark_type("Message"), _to_arrow, entities)
+def decoder(with_entities: bool = True) -> Callable[[Column | str], Column]:
+    """A function from a binary column to a struct that describes the snapshot in it.
 
+    The struct has `n_bytes` and a `status`: 'missing' for null or empty content, 'undecodable' for
+    a broken wire format or text that is not UTF-8, and otherwise 'decoded'. Only then does it have
+    `feed_version`, `header_time`, `n_entities` and the `entity` array, which is most of the cost.
+    Absent fields are null, and unsigned values too large for a bigint become the largest bigint.
+    """
+    entities = f", entity {spark_type('Entity', repeated=True)}" if with_entities else ""
+    result = StructType.fromDDL(_OUTLINE + entities)
+    struct, descriptor = to_arrow_type(result), _descriptor()
 
-def decode_headers(files: DataFrame) -> DataFrame:
-    """Like `decode` without the `entity` array, which is most of the cost."""
-    result = f"struct<header: {spark_type('Header')}, n_entities: int>"
-    return _decode(files, result, _outlines, ["_message.n_entities"])
+    @F.arrow_udf(result)
+    def decode_snapshot(contents: pa.Array) -> pa.Array:
+        parse = _parser(descriptor)
+        return pa.concat_arrays([_snapshots(part, parse, struct) for part in _slices(contents)])
 
+    # It is deterministic, but saying otherwise stops Spark from running it again inside filters.
+    return decode_snapshot.asNondeterministic()
 
-def _decode(files: DataFrame, result: str, convert: Callable, columns: list[str]) -> DataFrame:
-    result_type = DataType.fromDDL(result)
-    arrow_type, descriptor = to_arrow_type(result_type), _descriptor()
 
-    @F.arrow_udf(result_type)
-    def parse_snapshot(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parse = _parser(descriptor)
-        for batch in batches:
-            pieces = [pa.array([], arrow_type)]
-            for payloads in _slices(batch):
-                messages = [parse(payload) for payload in payloads]
-                parsed = [row for row, message in enumerate(messages) if message is not None]
-                structs = convert([messages[row] for row in parsed], arrow_type)
-                pieces.append(_spread(structs, parsed, len(messages)))
-            yield pa.concat_arrays(pieces)
-
-    return files.withColumn("_message", parse_snapshot("content")).selectExpr(
-        "* EXCEPT (content, _message)",
-        "bigint(coalesce(length(content), 0)) AS n_bytes",
-        """CASE WHEN _message IS NOT NULL THEN 'decoded'
-                WHEN length(content) > 0 THEN 'undecodable'
-                ELSE 'missing' END AS status""",
-        "_message.header.version AS feed_version",
-        "_message.header.time AS header_time",
-        *columns,
-    )
+def decode(files: DataFrame, with_entities: bool = True) -> DataFrame:
+    """Replace the column `content` by the fields that `decoder` gives it."""
+    decoded = files.withColumn("content", decoder(with_entities)("content"))
+    return decoded.selectExpr("* EXCEPT (content)", "content.*")
 
 
 def _descriptor() -> bytes:
@@ -117,14 +103,29 @@ def _slices(batch: pa.Array) -> Iterator[list[bytes | None]]:
         if size >= _SLICE_BYTES:
             yield payloads
             payloads, size = [], 0
-    if payloads:
-        yield payloads
+    yield payloads
+
+
+def _snapshots(payloads: list[bytes | None], parse: Callable, struct: pa.StructType) -> pa.Array:
+    attempts = [parse(payload) for payload in payloads]
+    rows = [row for row, message in enumerate(attempts) if message is not None]
+    messages = [attempts[row] for row in rows]
 
+    header = pa.struct({"version": struct.field("feed_version").type, "time": pa.int64()})
+    version, time = _to_arrow([message.header for message in messages], header).flatten()
+    found = [version, time, pa.array([len(message.entity) for message in messages], pa.int64())]
+    if struct.get_field_index("entity") >= 0:
+        whole = pa.struct([pa.field("header", header), struct.field("entity")])
+        found.append(_to_arrow(messages, whole).field("entity"))
 
-def _outlines(messages: list, struct: pa.StructType) -> pa.Array:
-    counts = pa.array([len(message.entity) for message in messages], pa.int32())
-    headers = _to_arrow([message.header for message in messages], struct.field("header").type)
-    return pa.StructArray.from_arrays([headers, counts], fields=list(struct))
+    sizes = [len(payload or b"") for payload in payloads]
+    statuses = [
+        "decoded" if message is not None else "undecodable" if size else "missing"
+        for message, size in zip(attempts, sizes)
+    ]
+    columns = [pa.array(sizes, pa.int64()), pa.array(statuses, version.type)]
+    columns += [_spread(values, rows, len(payloads)) for values in found]
+    return pa.StructArray.from_arrays(columns, fields=list(struct))
 
 
 def _to_arrow(messages: list, struct: pa.StructType) -> pa.Array:
@@ -168,7 +169,7 @@ def _structs(data, starts, ends, message_type, struct: pa.StructType) -> pa.Arra
             values, cursor[rows] = _values(data, cursor[rows] + 1, field, kind)
             columns[field.name] = _spread(values, rows, len(starts))
     if not np.array_equal(cursor, ends):
-        raise RuntimeError("The protobuf runtime did not write fields in the order of their numbers")
+        raise RuntimeError("The protobuf runtime did not write fields in number order")
     return pa.StructArray.from_arrays([columns[f.name] for f in struct], fields=list(struct))
 
 

@@ -4,7 +4,6 @@ Payloads are rows of Parquet files rather than files of their own. A year of pol
 otherwise leave millions of tiny files per source, and equal names would collide.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 from itertools import takewhile
 

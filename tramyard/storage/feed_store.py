@@ -40,14 +40,14 @@ class FeedStore(TableSet):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, STORE_SCHEMAS)
 
-    def adopt(self, folders: Mapping[str, str]) -> View:
-        """Start a new store from existing Parquet tables, given by name, without copying them.
+    def adopt(self, folders: Mapping[str, Sequence[str]]) -> View:
+        """Start a new store from the `folders` of existing Parquet tables, without copying them.
 
         Their files are never modified. Removing rows writes the rest to the store's own folders.
         """
         change = self.begin(create=True)
-        for table, folder in folders.items():
-            change.adopt(table, folder)
+        for table in folders:
+            change.adopt(table, folders[table])
         return change.commit()
 
 

@@ -27,7 +27,8 @@ class AlertRegister(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         # Sources tend to number alerts in sequence, so the live ones share a few ranges of ids.
-        self.table = MergedTable(spark, self.table_folder, self._SCHEMA, "shiftright(id_entity, 12)")
+        id_range = "shiftright(id_entity, 12)"
+        self.table = MergedTable(spark, self.table_folder, self._SCHEMA, id_range)
 
     def writer(self, alerts: DataFrame) -> DataStreamWriter:
         listings = alerts.where("id_entity IS NOT NULL").selectExpr(

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tramyard.session import default_conf
 
-# State lives on disk rather than on the heap, and only its changes are checkpointed.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Unless the session names a state store, state is kept on disk and only changes are checkpointed.
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _COPY_LANES = 64
@@ -41,7 +43,8 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(poll_seconds * 1000)} milliseconds")
-        with default_conf(self.spark, _STATE_DEFAULTS):
+        state_conf = {} if self.spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK
+        with default_conf(self.spark, state_conf):
             return writer.start()
 
 
@@ -53,5 +56,6 @@ def first_copies(stream: DataFrame, key: Sequence[str], forget: bool = False) ->
     """
     rows = stream.selectExpr("*", f"spark_partition_id() % {_COPY_LANES} AS _lane")
     for columns in ([*key, "_lane"], [*key]):
-        rows = rows.dropDuplicatesWithinWatermark(columns) if forget else rows.dropDuplicates(columns)
+        drop_copies = rows.dropDuplicatesWithinWatermark if forget else rows.dropDuplicates
+        rows = drop_copies(columns)
     return rows.drop("_lane")

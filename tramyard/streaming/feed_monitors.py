@@ -33,7 +33,8 @@ class DistinctSnapshots(StreamJob):
         if self.remember:
             snapshots = snapshots.withWatermark("event_time", self.remember)
         new = first_copies(snapshots, ["source_id", "feed", "sha256"], forget=bool(self.remember))
-        return new.drop("event_time").writeStream.format("parquet").option("path", self.table_folder)
+        sink = new.drop("event_time").writeStream.format("parquet")
+        return sink.option("path", self.table_folder)
 
     def read(self) -> DataFrame:
         schema = f"{SCHEMAS['feed_files']}, sha256 string, n_bytes bigint"

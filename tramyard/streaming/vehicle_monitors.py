@@ -96,9 +96,9 @@ class TripVehicleMatches(StreamJob):
             f"p.event_time >= t.event_time - {lag}",
             f"p.event_time <= t.event_time + {lag}",
         ]
-        pairs = self._in_slots(trip_updates, self.max_lag).alias("t").join(
-            self._in_slots(positions, 0).alias("p"), F.expr(" AND ".join(conditions))
-        )
+        updates = self._in_slots(trip_updates, self.max_lag).alias("t")
+        reports = self._in_slots(positions, 0).alias("p")
+        pairs = updates.join(reports, F.expr(" AND ".join(conditions)))
         matches = pairs.selectExpr(
             "t.oid AS trip_oid",
             "p.oid AS position_oid",
