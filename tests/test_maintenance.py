@@ -79,6 +79,17 @@ def test_compaction_keeps_children_beside_their_parents(spark, loader):
     assert_holds(store, 3)
 
 
+def test_merged_parts_are_merged_again_only_with_their_equals(loader):
+    n_parts = []
+    for load_id in range(4):
+        load(loader, messages(load_id))
+        for _ in range(2):
+            maintenance.compact(loader.store)
+        n_parts.append(len(loader.store.view().parts("stop_time_updates")))
+    assert n_parts == [1, 1, 2, 1]
+    assert_holds(loader.store, 0, 1, 2, 3)
+
+
 def test_jobs_on_a_store_work_on_a_copy_of_it(spark, loader):
     load(loader, messages(1, at=after(-9 * DAY)) + messages(2))
     report = upkeep.history_retention(spark, str(loader.store.root))

@@ -10,7 +10,7 @@ from tramyard.analytics.arrivals import IS_RUN, final_arrivals, stop_rows
 from tramyard.analytics.loads import transitions
 from tramyard.functions.times import epoch_seconds
 from tramyard.ingest.maintenance import current_loads
-from tramyard.operators.basics import latest, summarize, union_all
+from tramyard.operators.basics import latest, summarize, union_all, with_children
 from tramyard.operators.components import connected_components
 from tramyard.operators.ordered import (
     TIME_BITS,
@@ -58,8 +58,7 @@ def with_selectors(
     """Each listing beside each thing it affects, or beside nulls, with the timetable's names."""
     affected = selectors.withColumnsRenamed({"oid": "selector_oid", "alert_id": "alert_oid"})
     return (
-        alerts.withColumnRenamed("oid", "alert_oid")
-        .join(affected, "alert_oid", "left")
+        with_children(alerts.withColumnRenamed("oid", "alert_oid"), affected, "alert_oid")
         .join(routes.select("route_id", "route_name"), "route_id", "left")
         .join(stops, "stop_id", "left")
         .select(
@@ -87,7 +86,7 @@ def active_now(loads: DataFrame, alerts: DataFrame, selectors: DataFrame) -> Dat
     named = selectors.selectExpr("alert_id AS oid", "route_id", "trip_route_id", "stop_id")
     routes = "array_union(collect_set(route_id), collect_set(trip_route_id))"
     return summarize(
-        active.join(named, "oid", "left"),
+        with_children(active, named, "oid"),
         shown,
         route_ids=f"sort_array(array_remove({routes}, ''))",
         stop_ids="sort_array(array_remove(collect_set(stop_id), ''))",

@@ -7,7 +7,7 @@ from tramyard.analytics.loads import transitions
 from tramyard.functions.fields import labels_where
 from tramyard.functions.times import epoch_seconds
 from tramyard.ingest.maintenance import current_loads
-from tramyard.operators.basics import latest, summarize, union_all
+from tramyard.operators.basics import latest, summarize, union_all, with_children
 from tramyard.operators.ordered import last_before, look_back
 
 _NOT_RUNNING = "('CANCELED', 'DELETED')"
@@ -16,24 +16,21 @@ _NOT_RUNNING = "('CANCELED', 'DELETED')"
 def with_stops(trip_updates: DataFrame, stop_updates: DataFrame) -> DataFrame:
     """Each trip update beside each of its stop rows, or beside nulls if it has none."""
     stops = stop_updates.withColumnsRenamed({"oid": "stop_oid", "trip_update_id": "trip_oid"})
-    return (
-        trip_updates.withColumnRenamed("oid", "trip_oid")
-        .join(stops, "trip_oid", "left")
-        .select(
-            "trip_oid",
-            "stop_oid",
-            "source_id",
-            "trip_id",
-            "route_id",
-            "vehicle_id",
-            "feed_time",
-            "stop_sequence",
-            "stop_id",
-            "arrival_delay",
-            "arrival_time",
-            "departure_delay",
-            "departure_time",
-        )
+    updates = trip_updates.withColumnRenamed("oid", "trip_oid").drop("schedule_relationship")
+    return with_children(updates, stops, "trip_oid").select(
+        "trip_oid",
+        "stop_oid",
+        "source_id",
+        "trip_id",
+        "route_id",
+        "vehicle_id",
+        "feed_time",
+        "stop_sequence",
+        "stop_id",
+        "arrival_delay",
+        "arrival_time",
+        "departure_delay",
+        "departure_time",
     )
 
 

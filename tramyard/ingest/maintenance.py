@@ -5,8 +5,9 @@ that lose nothing are not touched, parts that lose everything are dropped withou
 children, and only the rest are written again.
 """
 
+import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import partial
 
@@ -18,13 +19,11 @@ from tramyard.operators.basics import summarize, union_all
 from tramyard.schemas import FEED_TABLES, PARENT_TABLES, FeedTable
 from tramyard.session import cached, run_all
 from tramyard.storage.feed_store import FEED_DATE, SNAPSHOT, FeedStore
-from tramyard.storage.table_set import ADOPTED, PART_NAME, Change, View
+from tramyard.storage.table_set import ADOPTED, PART_NAME, Change, View, partition_value
 
 # Adds the boolean `keep` to an inventory of `table_name`, `source_id`, `load_id` and `feed_time`.
 Policy = Callable[[DataFrame], DataFrame]
 
-_MERGED = "merged"
-
 
 def remove_snapshots(change: Change, policy: Policy, until: datetime | None = None) -> None:
     """Take the snapshots that `policy` does not keep, with their children, out of the five tables.
@@ -119,30 +118,36 @@ def decided_loads(view: View) -> DataFrame:
 
 
 def compact(store: FeedStore, min_parts: int = 2) -> None:
-    """Merge the parts of each partition that has gathered `min_parts` since its last compaction.
+    """Merge a partition's parts wherever `min_parts` of them have been merged equally often.
 
-    A row is rewritten at most once. Waiting files whose load has since been decided are let go.
+    So the number of parts, and of times that a row is rewritten, grows only with the logarithm of
+    the number of commits. Waiting files whose load has since been decided are let go.
     """
     change = store.begin()
+    base, writes = change.base, []
     parents = {table.name: table.parent for table in FEED_TABLES if table.parent}
     partition = f"substring_index({PART_NAME}, '=', -1) AS partition_value"
-    writes = []
     for table in store.schemas:
-        crowded = _crowded_parts(change.base.parts(parents.get(table, table)), min_parts)
-        if parts := crowded.intersection(change.base.parts(table)):
-            rows = change.base.read(table, parts).selectExpr("*", partition)
-            if table == "waiting_files":
-                rows = rows.join(decided_loads(change.base), "load_id", "anti")
-            change.drop(table, parts)
-            writes.append(partial(change.append, table, rows, "partition_value", _MERGED))
+        for merges, crowded in _crowded_parts(base.parts(parents.get(table, table)), min_parts):
+            if parts := crowded.intersection(base.parts(table)):
+                rows = base.read(table, parts).selectExpr("*", partition)
+                if table == "waiting_files":
+                    rows = rows.join(decided_loads(base), "load_id", "anti")
+                change.drop(table, parts)
+                label = f"merged{merges + 1}"
+                writes.append(partial(change.append, table, rows, "partition_value", label))
     if writes:
         run_all(store.spark, writes)
         change.commit()
 
 
-def _crowded_parts(parts: list[str], min_parts: int) -> set[str]:
-    by_partition = defaultdict(list)
-    for part in parts:
-        if part != ADOPTED and not part.startswith(_MERGED):
-            by_partition[part.rpartition("=")[2]].append(part)
-    return {part for group in by_partition.values() if len(group) >= min_parts for part in group}
+def _crowded_parts(parts: list[str], min_parts: int) -> Iterable[tuple[int, set[str]]]:
+    """The parts that are due to be merged, by the number of merges they have been through."""
+    peers, crowded = defaultdict(set), defaultdict(set)
+    for part in set(parts) - {ADOPTED}:
+        merged = re.match(r"merged(\d+)-", part)
+        peers[int(merged[1]) if merged else 0, partition_value(part)].add(part)
+    for (merges, _), group in peers.items():
+        if len(group) >= min_parts:
+            crowded[merges] |= group
+    return crowded.items()

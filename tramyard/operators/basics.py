@@ -1,4 +1,4 @@
-"""Everyday aggregations and unions."""
+"""Everyday aggregations, joins and unions."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -35,6 +35,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """A left join in which one parent may have most of the children.
+
+    Spark splits a hot key on either side of an inner join, but not on the right of a left join. So
+    the childless parents are found separately.
+    """
+    childless = parents.join(children.select(key).distinct(), key, "anti")
+    return union_all([parents.join(children, key), childless])
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS r) LIMIT 0")

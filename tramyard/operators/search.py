@@ -48,7 +48,7 @@ def least_costs(
     block = f"pmod(xxhash64({', '.join(keep_together)}), n_blocks) AS block"
     assigned = network.join(sizes, "search_id").selectExpr("*", block)
 
-    with cached(assigned.repartition(*_BLOCK)) as blocks:
+    with cached(assigned.repartition(*_BLOCK), keep_partitioning=True) as blocks:
         entrances = blocks.selectExpr(*_LABEL, "block AS entrance").distinct()
         best = frontier = origins
         while True:

@@ -99,18 +99,22 @@ def ingest_once_restart(spark: SparkSession, data_dir: str, output: str | None =
 def ingest_continuous(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep polling while files arrive, so that the tables always hold each source's newest load.
 
-    Returns the vehicle positions that are current once all files are in, in file order.
+    The stream is restarted once on the way. Returns the vehicle positions that are current at the
+    end, each with its position in its file.
     """
     folder = output or scratch_folder(spark, "continuous")
     store = FeedStore(spark, f"{folder}/store")
     settings = Settings(create_tables=True, replace=True, poll_seconds=0.1)
-    replay = Replay([Dataset(spark, data_dir)["feed_files"]], ["load_id", "feed"])
-    query = IngestStream(store, settings, folder).keep_polling(*replay.streams)
-    try:
-        for _ in replay.deliveries():
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    replay = Replay([Dataset(spark, data_dir)["feed_files"]], ["load_id", "feed"], n_deliveries=3)
+    before_restart, after_restart = (0, 1), (2,)
+    for deliveries in (before_restart, after_restart):
+        query = IngestStream(store, settings, folder).keep_polling(*replay.streams)
+        try:
+            for number in deliveries:
+                replay.deliver(number)
+                query.processAllAvailable()
+        finally:
+            query.stop()
 
     # Vehicle rows have no children, so the keys of a snapshot are consecutive.
     positions = store.view().read("vehicle_positions")

@@ -1,6 +1,7 @@
 """The Spark session and what jobs need from it: shared scratch space, caching, parallel actions."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_RESIZE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CONF_LOCK = threading.RLock()
+
 
 def get_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Every job also runs on a session of your own."""
@@ -76,31 +80,40 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for a block, unless they already are. Lost partitions are computed again."""
+def temporary_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` to the session for the length of a block."""
+    with _CONF_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+@contextmanager
+def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
+    """Cache `rows` for a block, unless they already are. Lost partitions are computed again.
+
+    Without `keep_partitioning`, a small batch is cached in few partitions instead of in as many as
+    the session would shuffle a large one into.
+    """
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    with temporary_conf(rows.sparkSession, {_RESIZE_CACHES: str(not keep_partitioning)}):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-@contextmanager
-def default_conf(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of `defaults` that the session has not set."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def run_all(spark: SparkSession, actions: Sequence[Action], at_once: int = 8) -> list:
     """Run independent Spark actions side by side, so that short jobs share the executors.
 

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.feeds import FEEDS
 from tramyard.functions.times import EPOCH
-from tramyard.session import default_conf
+from tramyard.session import temporary_conf
 from tramyard.storage.locations import Location
 
 _SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _OPTIONS = {"pathGlobFilter": "*.pb", "recursiveFileLookup": "true"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PLACE = rf"/source_id=(-?\d+)/load_id=(-?\d+)/feed=({'|'.join(FEEDS)})/[^/]+$"
 
 
@@ -29,10 +30,8 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     outside the layout are passed over.
     """
     # Left to itself, Spark lists with one task per folder, and every load is a folder.
-    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
-    with default_conf(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    ):
+    tasks = spark.conf.get(_LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism))
+    with temporary_conf(spark, {_LISTING_TASKS: tasks}):
         return _as_feed_files(spark.read.load(folder, "binaryFile", _SCHEMA, **_OPTIONS))
 
 

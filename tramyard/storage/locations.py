@@ -66,15 +66,16 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create the file `name` in this folder so that it appears whole or not at all."""
-        draft = self / f"_{name}.{uuid.uuid4().hex}"
+    def publish_text(self, text: str) -> None:
+        """Create this file, which must be new, so that it appears whole or not at all."""
+        folder = Location(self.spark, self._text.rpartition("/")[0])
+        draft = folder / f"_draft-{uuid.uuid4().hex}"
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self / name)
+        draft.move_to(self)
 
 
 class OwnFolders:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tramyard.session import default_conf
+from tramyard.session import is_local, temporary_conf
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -43,11 +43,18 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(poll_seconds * 1000)} milliseconds")
-        state_conf = {} if self.spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK
-        with default_conf(self.spark, state_conf):
+        with temporary_conf(self.spark, _state_conf(self.spark)):
             return writer.start()
 
 
+def _state_conf(spark: SparkSession) -> dict[str, str]:
+    conf = {} if spark.conf.get(_STATE_STORE, None) else dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every state partition writes files in every batch, so one machine wants one per core.
+        conf["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return conf
+
+
 def first_copies(stream: DataFrame, key: Sequence[str], forget: bool = False) -> DataFrame:
     """Pass on the first row of each `key`; with `forget`, remember keys only until the watermark.
 

@@ -1,6 +1,6 @@
 """Play stored tables to a streaming job, to backfill it or to try it on past data."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,16 +30,15 @@ class Replay:
             self.streams.append(reader.parquet(str(folder / "inbox"), recursiveFileLookup=True))
         run_all(spark, writes)
 
-    def deliveries(self) -> Iterator[int]:
-        """Make one delivery after another appear in the streams, pausing after each."""
-        for number in range(self._n_deliveries):
-            for folder in self._folders:
-                ready = folder / "outbox" / f"delivery={number}"
-                if ready.exists():
-                    ready.move_to(folder / "inbox" / str(number))
-            yield number
+    def deliver(self, number: int) -> None:
+        """Make a delivery, counted from 0, appear in the streams."""
+        for folder in self._folders:
+            ready = folder / "outbox" / f"delivery={number}"
+            if ready.exists():
+                ready.move_to(folder / "inbox" / str(number))
 
     def run(self, job: StreamJob) -> None:
         """After each delivery, start `job` from its saved progress and let it catch up and stop."""
-        for _ in self.deliveries():
+        for number in range(self._n_deliveries):
+            self.deliver(number)
             job.start(*self.streams).awaitTermination()
