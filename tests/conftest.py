@@ -13,9 +13,8 @@ from tramyard.session import local_session
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session whose time zone changes its clocks within the test data, which must not matter."""
-    session = local_session(
-        4, {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "2g"}
-    )
+    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "2g"}
+    session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

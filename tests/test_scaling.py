@@ -13,10 +13,11 @@ from tramyard.ingest.keys import key_blocks, keyed_rows
 from tramyard.ingest.snapshots import by_load, decode_feeds
 from tramyard.ingest.validation import with_verdicts
 from tramyard.operators import ordered
+from tramyard.operators.basics import summarize_for_join, with_children
 from tramyard.plans import alerts, quality, service, trips, vehicles
 from tramyard.plans.catalog import JOBS
 from tramyard.schemas import STOP_TIME_UPDATES
-from tramyard.session import scratch_folder, shared_folder
+from tramyard.session import scratch_folder, shared_folder, temporary_conf
 from tramyard.sources.dataset import Dataset
 
 REPORTS = [
@@ -28,17 +29,16 @@ REPORTS = [
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for tables too large to broadcast, and keep shuffle partitions apart."""
+    """Plan as for tables too large to broadcast, whose shuffle partitions are all full."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.maxMetadataStringLength": "10000",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with temporary_conf(spark, settings):
+        yield
 
 
 def plan(rows: DataFrame) -> str:
@@ -96,6 +96,22 @@ def test_a_single_key_is_spread_over_all_tasks(spark, as_if_large, operator):
     assert max(per_task) < 0.4 * sum(per_task)
 
 
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda hot, unique: with_children(unique.select("k"), hot, "k"),
+        lambda hot, unique: ordered.as_of_join(hot, unique, ["k"], "t", 60),
+        lambda hot, unique: hot.join(summarize_for_join(hot, ["k"], n="count(*)"), "k"),
+    ],
+    ids=["with_children", "as_of_join", "summarize_for_join"],
+)
+def test_spark_can_split_the_hot_key_of_a_join(spark, as_if_large, join):
+    hot = spark.range(100_000).selectExpr("IF(id < 1000, id, 0) AS k", "0 AS t", "hash(id) AS load")
+    joined = join(hot, spark.range(1000).selectExpr("id AS k", "0 AS t"))
+    assert len(joined.collect()) == 100_000
+    assert "skew=true" in plan(joined)
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.sparkContext.getCheckpointDir())
 

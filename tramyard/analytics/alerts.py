@@ -10,7 +10,13 @@ from tramyard.analytics.arrivals import IS_RUN, final_arrivals, stop_rows
 from tramyard.analytics.loads import transitions
 from tramyard.functions.times import epoch_seconds
 from tramyard.ingest.maintenance import current_loads
-from tramyard.operators.basics import latest, summarize, union_all, with_children
+from tramyard.operators.basics import (
+    latest,
+    summarize,
+    summarize_for_join,
+    union_all,
+    with_children,
+)
 from tramyard.operators.components import connected_components
 from tramyard.operators.ordered import (
     TIME_BITS,
@@ -149,7 +155,7 @@ def affected_runs(
     )
     offers = (
         union_all([updates, at_stops])
-        .join(summarize(patterns, ["load_id"], shapes="collect_set(shape)"), "load_id")
+        .join(summarize_for_join(patterns, ["load_id"], shapes="collect_set(shape)"), "load_id")
         .join(routes, "route_id", "left")
         .selectExpr("*", "explode(shapes) AS shape")
         .where(f"(shape & {_BITS['stop_id']} > 0) = (stop_id IS NOT NULL)")
@@ -261,10 +267,11 @@ def incidents(alerts: DataFrame, selectors: DataFrame) -> DataFrame:
     """Cluster a source's alerts that overlap in time at a route or stop, also through others."""
     listings = materialize(latest_listings(alerts, "active_start", "active_end"))
     components = connected_components(_overlap_links(listings, selectors), ["source_id"])
-    sizes = summarize(components, ["source_id", "component AS cluster_id"], n_others="count(*)")
+    members = components.withColumnsRenamed({"node": "id_entity", "component": "cluster_id"})
+    sizes = summarize_for_join(members, ["source_id", "cluster_id"], n_others="count(*)")
     return (
-        listings.join(components.withColumnRenamed("node", "id_entity"), [*ALERT], "left")
-        .selectExpr(*ALERT, "coalesce(component, id_entity) AS cluster_id")
+        listings.join(members, [*ALERT], "left")
+        .selectExpr(*ALERT, "coalesce(cluster_id, id_entity) AS cluster_id")
         .join(sizes, ["source_id", "cluster_id"], "left")
         .selectExpr(*ALERT, "cluster_id", "coalesce(n_others, 0) + 1 AS cluster_size")
     )

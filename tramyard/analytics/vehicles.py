@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tramyard.functions.geo import metres_between, valid_position
 from tramyard.functions.times import epoch_seconds, hour_of_day, utc_time
-from tramyard.operators.basics import latest, summarize
+from tramyard.operators.basics import latest, summarize, summarize_for_join
 from tramyard.operators.ordered import as_of_join, merge_spans, with_previous
 from tramyard.operators.proximity import in_cell, in_nearby_cells
 
@@ -95,7 +95,7 @@ def nearest_stops(positions: DataFrame, stops: DataFrame, radius: int = 200) ->
         ["stop_lat", "stop_lon"],
         stop_id="min(stop_id)",
     )
-    cells = summarize(
+    cells = summarize_for_join(
         in_nearby_cells(places, "stop_lat", "stop_lon", radius),
         ["cell"],
         stops="collect_list(struct(stop_id, stop_lat, stop_lon))",

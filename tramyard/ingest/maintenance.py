@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tramyard.functions.fields import literal
 from tramyard.functions.times import EPOCH
-from tramyard.operators.basics import summarize, union_all
+from tramyard.operators.basics import summarize, summarize_for_join, union_all
 from tramyard.schemas import FEED_TABLES, PARENT_TABLES, FeedTable
 from tramyard.session import cached, run_all
 from tramyard.storage.feed_store import FEED_DATE, SNAPSHOT, FeedStore
@@ -104,7 +104,7 @@ def deduplicate_history(store: FeedStore) -> None:
 
     def keep_first(inventory: DataFrame) -> DataFrame:
         same_snapshot = ["table_name", "source_id", "feed_time"]
-        firsts = summarize(inventory, same_snapshot, first_load_id="min(load_id)")
+        firsts = summarize_for_join(inventory, same_snapshot, first_load_id="min(load_id)")
         original = f"load_id = first_load_id OR feed_time = {EPOCH}"
         return _keep_current_or(inventory.join(firsts, same_snapshot), change.base, original)
 

@@ -11,7 +11,7 @@ from tramyard.analytics.arrivals import IS_RUN, RUN, stop_rows
 from tramyard.analytics.vehicles import HAS_POSITION
 from tramyard.functions.fields import literal
 from tramyard.ingest.maintenance import expire_history
-from tramyard.operators.basics import latest, no_rows, summarize, union_all
+from tramyard.operators.basics import latest, no_rows, summarize, summarize_for_join, union_all
 from tramyard.schemas import SCHEMAS
 from tramyard.session import cached
 from tramyard.storage.feed_store import FeedStore
@@ -44,7 +44,7 @@ def summarize_sources(store: FeedStore, interval: str) -> None:
     """Per source: its trip updates, their newest feed time, and those within `interval` of it."""
     updates = store.view().read("trip_updates")
     snapshots = summarize(updates, ["source_id", "feed_time"], n="count(*)")
-    newest = summarize(snapshots, ["source_id"], latest_feed_time="max(feed_time)")
+    newest = summarize_for_join(snapshots, ["source_id"], latest_feed_time="max(feed_time)")
     recent = f"feed_time >= latest_feed_time - INTERVAL {literal(interval)}"
     summary = summarize(
         snapshots.join(newest, "source_id"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tramyard.analytics.arrivals import PLAUSIBLE_DELAY
 from tramyard.functions.fields import labels_where
 from tramyard.functions.times import EPOCH, epoch_seconds
-from tramyard.operators.basics import summarize, union_all
+from tramyard.operators.basics import summarize, summarize_for_join, union_all
 
 # The measures of a load, each with the least spread assumed for it. Without one, any change at all
 # in a source that has always been steady would count as an anomaly.
@@ -82,7 +82,7 @@ def score_loads(measured: DataFrame, baselines: DataFrame, threshold: float = 4.
     `reasons` holds entries such as 'n_trips:low' for the measures beyond `threshold`. A load falls
     back on its source's whole-day baseline; without that too, it has no score and is not flagged.
     """
-    by_band = summarize(
+    by_band = summarize_for_join(
         baselines, ["source_id"], bands="map_from_entries(collect_list(struct(band, usual)))"
     )
     usual = f"coalesce(try_element_at(bands, {_BAND}), try_element_at(bands, {_ALL_DAY}L)) AS usual"

@@ -61,11 +61,13 @@ def place_fixes(positions: DataFrame, legs: DataFrame) -> DataFrame:
     along = f"({x} * leg.east + {y} * leg.north)"
     offset = f"({y} * leg.east - {x} * leg.north)"
     overshoot = f"greatest(abs({along} - leg.metres / 2) - leg.metres / 2, 0)"
-    nearest = f"array_min(transform(legs, leg -> struct(hypot({offset}, {overshoot}), leg))).leg"
+    squares = f"transform(legs, leg -> pow({offset}, 2) + pow({overshoot}, 2))"
+    nearest = "element_at(legs, int(array_position(squares, array_min(squares))))"
     in_slices = f"int({along} / leg.metres * leg.n_slices)"
     return (
         run_fixes.join(routes, "route_id")
-        .selectExpr("* EXCEPT (legs)", f"{nearest} AS leg")
+        .selectExpr("*", f"{squares} AS squares")
+        .selectExpr("* EXCEPT (legs, squares)", f"{nearest} AS leg")
         .selectExpr(
             "* EXCEPT (leg)",
             "leg.stop_sequence",

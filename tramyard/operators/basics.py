@@ -13,21 +13,26 @@ def summarize(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataF
     return rows.groupBy(*map(F.expr, by)).agg(*measures)
 
 
+def summarize_for_join(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Like `summarize`, for a result that will be joined on `keys` to rows with a hot key.
+
+    Spark splits a join's hot key only if both sides come straight out of a shuffle, and it skips
+    the shuffle after an aggregate on the join's own keys. Grouping by their hash as well keeps it.
+    """
+    hashed = [f"xxhash64({', '.join(keys)}) AS _hash", *keys]
+    return summarize(rows, hashed, **aggregates).drop("_hash")
+
+
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Per key, the `columns` of the row that sorts last by `order`.
 
     As an aggregate it keeps one row per key and task ahead of the shuffle, so a hot key costs no
-    more than any other. Spark groups these rows by sorting them; a leading hash of the key settles
-    nearly every comparison without looking at the key's strings.
+    more than any other.
     """
-    winners = summarize(
-        rows,
-        [f"xxhash64({', '.join(keys)})", *keys],
-        _winner=f"max_by(struct({', '.join(columns)}), struct({', '.join(order)}))",
-    )
-    return winners.selectExpr(*keys, "_winner.*")
+    winner = f"max_by(struct({', '.join(columns)}), struct({', '.join(order)}))"
+    return summarize_for_join(rows, keys, _winner=winner).selectExpr(*keys, "_winner.*")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
-grows with the logarithm of a component's size, not with the length of its chains, and the number of
+depends on the logarithm of a component's size, not on the length of its chains, and the number of
 edges never grows. Each step is an aggregate and an equi-join, so no component needs to fit a task.
 """
 
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tramyard.operators.basics import summarize
+from tramyard.operators.basics import summarize, summarize_for_join
 from tramyard.session import materialize
 
 _BOTH_WAYS = "stack(2, high, low, low, high) AS (node, neighbour)"
@@ -33,14 +33,14 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hand each node's larger neighbours to the smallest node it knows, which may be itself."""
     ends = links.selectExpr(*scope, _BOTH_WAYS)
-    smallest = summarize(ends, [*scope, "node"], low="min(least(node, neighbour))")
+    smallest = summarize_for_join(ends, [*scope, "node"], low="min(least(node, neighbour))")
     larger = ends.where("neighbour > node").join(smallest, [*scope, "node"])
     return larger.selectExpr(*scope, "neighbour AS high", "low")
 
 
 def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
-    smallest = summarize(links, [*scope, "high"], smallest="min(low)")
+    smallest = summarize_for_join(links, [*scope, "high"], smallest="min(low)")
     return (
         links.join(smallest, [*scope, "high"])
         .selectExpr(*scope, "IF(low = smallest, high, low) AS high", "smallest AS low")

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tramyard.operators.basics import summarize, union_all
+from tramyard.operators.basics import summarize, summarize_for_join, union_all
 
 # A chunk spans 2 ** bits values of the sort column, which bounds its rows if they are distinct:
 # about a quarter of a million ids, or four and a half hours of seconds.
@@ -155,7 +155,7 @@ def as_of_join(
     """
     stretch = f"floor({order} / {reach})"
     entry = [order, *(name for name in history.columns if name not in (*keys, order))]
-    lists = summarize(
+    lists = summarize_for_join(
         history.selectExpr("*", f"explode(array({stretch}, {stretch} + 1)) AS _stretch"),
         [*keys, "_stretch"],
         _entries=f"collect_list(struct({', '.join(entry)}))",

@@ -5,7 +5,7 @@ payload, and array operations turn many parsed payloads at a time into Arrow col
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -145,7 +145,9 @@ def _to_arrow(messages: list, struct: pa.StructType) -> pa.Array:
     return _structs(data, bounds[:-1], bounds[1:], messages[0].DESCRIPTOR, struct)
 
 
-def _structs(data, starts, ends, message_type, struct: pa.StructType) -> pa.Array:
+def _structs(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, message_type, struct: pa.StructType
+) -> pa.Array:
     """The messages at `data[starts[i]:ends[i]]`, read with one cursor each."""
     cursor, every_row, columns = starts.copy(), np.arange(len(starts)), {}
 
@@ -173,7 +175,9 @@ def _structs(data, starts, ends, message_type, struct: pa.StructType) -> pa.Arra
     return pa.StructArray.from_arrays([columns[f.name] for f in struct], fields=list(struct))
 
 
-def _values(data, places, field, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
+def _values(
+    data: np.ndarray, places: np.ndarray, field, kind: pa.DataType
+) -> tuple[pa.Array, np.ndarray]:
     """The values of `field` that begin at `places`, and where each of them ends."""
     if pa.types.is_struct(kind):
         starts, ends = _spans(data, places)
@@ -191,12 +195,13 @@ def _values(data, places, field, kind: pa.DataType) -> tuple[pa.Array, np.ndarra
     return pa.array(numbers, kind), ends
 
 
-def _spans(data, places) -> tuple[np.ndarray, np.ndarray]:
+def _spans(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the texts or messages start and end whose lengths stand at `places`."""
     sizes, starts = _varints(data, places)
     return starts, starts + sizes
 
 
-def _varints(data, places) -> tuple[np.ndarray, np.ndarray]:
+def _varints(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Integers of seven bits per byte, lowest first; a byte's top bit says that another follows."""
     byte, ends = data[places], places + 1
     numbers = (byte & 127).astype(np.int64)
@@ -209,7 +214,7 @@ def _varints(data, places) -> tuple[np.ndarray, np.ndarray]:
     return numbers, ends
 
 
-def _spread(values: pa.Array, rows, length: int) -> pa.Array:
+def _spread(values: pa.Array, rows: Sequence[int], length: int) -> pa.Array:
     """An array of `length` that has `values` at `rows` and nulls elsewhere."""
     if len(values) == length:
         return values
