@@ -23,6 +23,21 @@ def stored_sizes(folder: str, key: str) -> dict[int, dict[str, int]]:
     return sizes
 
 
+def with_positions_for_keys(view, table):
+    """A stored table with its keys turned back into positions in the file."""
+
+    def place(within: str, name: str) -> str:
+        return f"row_number() OVER (PARTITION BY {within} ORDER BY oid) - 1 AS {name}"
+
+    parents = view.read(table.parent or table.name).selectExpr("*", place("load_id", "entity_pos"))
+    if not table.parent:
+        return parents.drop("oid")
+    key, name = table.parent_key, {"trip": "stop_pos", "alert": "selector_pos"}[table.feed]
+    children = view.read(table.name).selectExpr("*", place(key, name))
+    origins = parents.selectExpr(f"oid AS {key}", "load_id", "entity_pos")
+    return children.join(origins, key).drop("oid", key)
+
+
 def identity(load) -> dict:
     return {"load_id": load.load_id, "source_id": load.source_id}
 
@@ -147,7 +162,7 @@ def test_continuous_ingestion_ends_with_each_sources_newest_good_load(spark, dat
     assert_same_rows(result, [{name: row[name] for name in result.columns} for row in positions])
 
 
-def test_the_archive_alone_rebuilds_the_history(spark, data_dir):
+def test_the_archive_alone_rebuilds_the_history(spark, data_dir, tmp_path):
     n_rows, n_loads = Counter(), Counter()
     for load in good_loads_in(data_dir):
         for table in FEED_TABLES:
@@ -155,10 +170,15 @@ def test_the_archive_alone_rebuilds_the_history(spark, data_dir):
                 key = table.name, load.source_id, header_time(load.messages[table.feed]).date()
                 n_rows[key] += len(rows)
                 n_loads[key] += 1
-    result = loading.archive_replay(spark, data_dir)
+    result = loading.archive_replay(spark, data_dir, str(tmp_path))
     expected = [dict(zip(result.columns, [*key, n_rows[key], n_loads[key]])) for key in n_rows]
     assert_same_rows(result, expected)
 
+    view = FeedStore(spark, f"{tmp_path}/store").view()
+    for table in FEED_TABLES:
+        expected = [row for load in good_loads_in(data_dir) for row in load.rows[table.name]]
+        assert_same_rows(with_positions_for_keys(view, table), expected)
+
 
 def test_the_stream_passes_on_each_distinct_snapshot_once(spark, data_dir):
     loads = defaultdict(set)

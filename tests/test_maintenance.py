@@ -11,6 +11,7 @@ from tramyard.ingest.loader import Loader
 from tramyard.ingest.upserts import LastPositions, StopPredictions
 from tramyard.plans import upkeep
 from tramyard.plans.statements import statement
+from tramyard.schemas import FEED_TABLES
 from tramyard.settings import Settings
 from tramyard.sources.dataset import Dataset
 from tramyard.storage.feed_store import FeedStore
@@ -64,6 +65,20 @@ def test_deduplication_finds_repeats_across_commits(loader):
         assert_holds(loader.store, 1, 2, 4, 5)
 
 
+@pytest.mark.parametrize("job", [upkeep.history_retention, upkeep.history_deduplicate])
+def test_removal_leaves_the_other_rows_unchanged_and_no_orphans(spark, awkward_dir, tmp_path, job):
+    job(spark, awkward_dir, str(tmp_path))
+    assert tuples(job(spark, awkward_dir, str(tmp_path)), "sum(n_removed)") == [(0,)]
+
+    original, view = Dataset(spark, awkward_dir), FeedStore(spark, str(tmp_path)).view()
+    for name, _, _, parent, parent_key in FEED_TABLES:
+        assert all(folder.startswith(str(tmp_path)) for folder in view.folders(name))
+        assert view.read(name).exceptAll(original[name]).isEmpty()
+        if parent:
+            parent_oids = view.read(parent).select("oid")
+            assert view.read(name).select(parent_key).subtract(parent_oids).isEmpty()
+
+
 def test_compaction_keeps_children_beside_their_parents(spark, loader):
     store = loader.store
     deliveries = files(1) + files(2)[:1], files(2)[1:] + files(9)[:1], files(3, at=after(60))

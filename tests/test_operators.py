@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, duck, tuples
 from tramyard.analytics import network
 from tramyard.functions.geo import metres_between
 from tramyard.operators import ordered
-from tramyard.operators.basics import latest
+from tramyard.operators.basics import latest, near_keys
 from tramyard.operators.components import connected_components
 from tramyard.operators.proximity import in_cell, in_nearby_cells
 from tramyard.plans.statements import statement
@@ -99,6 +99,14 @@ def test_latest_keeps_the_winners_nulls(spark):
     assert tuples(latest(rows, ["k"], ["t"], ["v"])) == [(None, 7), ("a", None)]
 
 
+def test_near_keys_keeps_every_wanted_key_and_little_else(spark):
+    wanted = frame(spark, "id bigint", [(key,) for key in (-4000, None, 4990, 4993, 2**62)])
+    assert tuples(near_keys(spark.range(-5000, 5000), wanted.where("id < 5000"), "id")) == [
+        (key,) for key in (-4000, 4990, 4991, 4992, 4993)
+    ]
+    assert near_keys(wanted, wanted, "id").count() == 4
+
+
 @pytest.mark.parametrize("centre", [(43.0, 8.0), (89.998, 0.0), (0.0, 180.0)])
 def test_grid_cells_pair_all_close_points_exactly_once(spark, centre):
     chance = random.Random(3)

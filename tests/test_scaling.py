@@ -69,6 +69,14 @@ def test_scans_skip_the_fields_that_are_not_needed(spark, sample_dir, as_if_larg
     assert unread not in "".join(schemas)
 
 
+@pytest.mark.parametrize(
+    ("name", "parent_key"),
+    [("current_departure_board", "trip_update_id"), ("current_active_alerts", "alert_id")],
+)
+def test_the_current_state_is_read_by_key_ranges(spark, sample_dir, as_if_large, name, parent_key):
+    assert f"GreaterThanOrEqual({parent_key}," in plan(JOBS[name](spark, sample_dir))
+
+
 def test_snapshots_are_decoded_once_and_not_shuffled_afterwards(spark, awkward_dir, as_if_large):
     files, options = Dataset(spark, awkward_dir)["feed_files"], FlattenOptions()
     loads = with_verdicts(decode_feeds(by_load(files).join(key_blocks(files), "load_id")), options)

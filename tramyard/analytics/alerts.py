@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramyard.analytics.arrivals import IS_RUN, final_arrivals, stop_rows
-from tramyard.analytics.loads import transitions
+from tramyard.analytics.loads import in_current_loads, transitions
 from tramyard.functions.times import epoch_seconds
-from tramyard.ingest.maintenance import current_loads
 from tramyard.operators.basics import (
     latest,
+    near_keys,
     summarize,
     summarize_for_join,
     union_all,
@@ -88,11 +88,11 @@ def with_selectors(
 def active_now(loads: DataFrame, alerts: DataFrame, selectors: DataFrame) -> DataFrame:
     """The listings in force in each source's current load, with the routes and stops they name."""
     shown = ["oid", "source_id", "id_entity", "cause", "effect", "header_text"]
-    active = alerts.join(current_loads(loads), "load_id", "semi").where(IN_FORCE)
+    active = materialize(in_current_loads(alerts, loads).where(IN_FORCE).selectExpr(*shown))
     named = selectors.selectExpr("alert_id AS oid", "route_id", "trip_route_id", "stop_id")
     routes = "array_union(collect_set(route_id), collect_set(trip_route_id))"
     return summarize(
-        with_children(active, named, "oid"),
+        with_children(active, near_keys(named, active, "oid"), "oid"),
         shown,
         route_ids=f"sort_array(array_remove({routes}, ''))",
         stop_ids="sort_array(array_remove(collect_set(stop_id), ''))",

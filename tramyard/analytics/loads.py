@@ -5,8 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tramyard.functions.times import epoch_seconds
-from tramyard.operators.basics import summarize, union_all
+from tramyard.ingest.maintenance import current_loads
+from tramyard.operators.basics import near_keys, summarize, union_all
 from tramyard.operators.ordered import last_before, look_back, sum_before
+from tramyard.session import materialize
+
+
+def in_current_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """The rows of each source's current load, without scanning the history in between."""
+    current = materialize(current_loads(loads))
+    return near_keys(rows, current, "load_id").join(current, "load_id", "semi")
 
 
 def transitions(rows: DataFrame, loads: DataFrame, keys: Sequence[str], state: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tramyard.analytics.arrivals import IS_RUN, RUN, stop_rows
-from tramyard.analytics.loads import transitions
+from tramyard.analytics.arrivals import IS_RUN, RUN
+from tramyard.analytics.loads import in_current_loads, transitions
 from tramyard.functions.fields import labels_where
 from tramyard.functions.times import epoch_seconds
-from tramyard.ingest.maintenance import current_loads
-from tramyard.operators.basics import latest, summarize, union_all, with_children
+from tramyard.operators.basics import latest, near_keys, summarize, union_all, with_children
 from tramyard.operators.ordered import last_before, look_back
+from tramyard.session import materialize
 
 _NOT_RUNNING = "('CANCELED', 'DELETED')"
 
@@ -78,11 +78,16 @@ def departure_board(
     lines: int = 3,
 ) -> DataFrame:
     """The next `lines` departures at every stop, by each source's current load."""
-    running = trip_updates.join(current_loads(loads), "load_id", "semi").where(
-        f"coalesce(schedule_relationship, '') NOT IN {_NOT_RUNNING}"
+    running = materialize(
+        in_current_loads(trip_updates, loads)
+        .where(f"coalesce(schedule_relationship, '') NOT IN {_NOT_RUNNING}")
+        .selectExpr("oid AS trip_update_id", "source_id", "trip_id", "route_id", "feed_time")
     )
-    coming = stop_rows(running, stop_updates.where("stop_id <> '' AND departure_time > 0")).where(
-        f"departure_time >= {epoch_seconds('feed_time')}"
+    coming = (
+        near_keys(stop_updates, running, "trip_update_id")
+        .where("stop_id <> '' AND departure_time > 0")
+        .join(running, "trip_update_id")
+        .where(f"departure_time >= {epoch_seconds('feed_time')}")
     )
     departure = ["source_id", "stop_id", "trip_id", "departure_time"]
     first_listed = latest(coming, departure, ["~oid"], ["oid", "route_id", "departure_delay"])

@@ -5,7 +5,7 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from tramyard.ingest.job import replay_archive
@@ -45,8 +45,8 @@ def _ingest(args: argparse.Namespace) -> None:
 
 def _replay(args: argparse.Namespace) -> None:
     """Load archived files into a store."""
-    store = FeedStore(get_session(), args.store)
-    replay_archive(store, Settings.from_toml(args.settings), args.first, args.last)
+    store, step = FeedStore(get_session(), args.store), timedelta(hours=args.hours_per_commit)
+    replay_archive(store, Settings.from_toml(args.settings), args.first, args.last, step)
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -89,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     replay = command(_replay, "settings", "store")
     replay.add_argument("--first", type=_utc_time, help="earliest fetch time, ISO format, UTC")
     replay.add_argument("--last", type=_utc_time, help="latest fetch time, ISO format, UTC")
+    replay.add_argument("--hours-per-commit", type=int, default=24, help="0 for a single commit")
     export = command(_export, "data_dir", "url", "schema")
     export.add_argument("--connections", type=int, default=8, help="per table")
     export.add_argument("--properties", type=Path, help="TOML file with user, password and so on")

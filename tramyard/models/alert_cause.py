@@ -30,7 +30,7 @@ class CauseModel:
             return cls(None)
         stages = [
             CountVectorizer(inputCol="words", outputCol="features"),
-            NaiveBayes(),
+            NaiveBayes(smoothing=0.3),
             IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=causes.labels),
         ]
         examples = causes.transform(alerts).selectExpr("label", _WORDS)

@@ -50,6 +50,20 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     return union_all([parents.join(children, key), childless])
 
 
+def near_keys(rows: DataFrame, wanted: DataFrame, key: str, n_ranges: int = 32) -> DataFrame:
+    """The `rows` in a few tight ranges of the integer `key` that cover all its values in `wanted`.
+
+    Put this ahead of a join that picks a little out of a long history. Unlike the join, ranges
+    reach the scan, which then skips files by their statistics. `wanted` is read twice.
+    """
+    low, high = wanted.selectExpr(f"min({key})", f"max({key})").first()
+    if low is None:
+        return rows.where("false")
+    stretch = f"{key} DIV {(high - low) // n_ranges + 1}"
+    ranges = summarize(wanted, [stretch], low=f"min({key})", high=f"max({key})").dropna().collect()
+    return rows.where(" OR ".join(f"{key} BETWEEN {r.low} AND {r.high}" for r in ranges))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS r) LIMIT 0")

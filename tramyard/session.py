@@ -57,12 +57,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not is_local(spark):
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir() or ""
+    if named and not in_use.startswith(f"{Location(spark, named).qualified()}/"):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tramyard-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tramyard-"))
     return context.getCheckpointDir()
 
 

@@ -174,8 +174,9 @@ def embedded_database(spark: SparkSession, schema: str) -> Iterator[Database]:
     if not is_local(spark):
         raise ValueError("Executors cannot reach an embedded database; pass a real one")
     folder = unquote(urlparse(Location(spark, scratch_folder(spark, "database")).uri()).path)
-    for key, value in {**_DERBY_TUNING, "derby.stream.error.file": f"{folder}/derby.log"}.items():
-        spark._jvm.java.lang.System.getProperties().putIfAbsent(key, value)
+    settings = {**_DERBY_TUNING, "derby.stream.error.file": f"{folder}/derby.log"}
+    properties = spark._jvm.java.lang.System.getProperties()
+    added = [key for key, value in settings.items() if properties.putIfAbsent(key, value) is None]
     url = f"jdbc:derby:{folder}/data"
     try:
         # Derby's writers to one table wait for each other, so more connections are slower.
@@ -184,3 +185,5 @@ def embedded_database(spark: SparkSession, schema: str) -> Iterator[Database]:
         # Derby reports a successful shutdown as an error.
         with suppress(Py4JJavaError):
             Connection(spark, Database(f"{url};shutdown=true", schema))
+        for key in added:
+            properties.remove(key)

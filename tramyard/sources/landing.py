@@ -36,7 +36,11 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The same rows as a stream, in which each path appears once."""
+    """The same rows as a stream, in which each path appears once.
+
+    Spark takes a file for seen if it is dated over a week before the newest one it has read, so
+    load old files that are copied in with their dates through `read_landing`.
+    """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return _as_feed_files(reader.load(folder, "binaryFile", _SCHEMA, **_OPTIONS))
 

@@ -4,14 +4,14 @@ Payloads are rows of Parquet files rather than files of their own. A year of pol
 otherwise leave millions of tiny files per source, and equal names would collide.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.functions.fields import file_stem
-from tramyard.functions.times import fill_template
-from tramyard.operators.basics import no_rows
+from tramyard.functions.times import epoch_seconds, fill_template
+from tramyard.operators.basics import no_rows, summarize
 from tramyard.schemas import SCHEMAS
 from tramyard.storage.locations import Location
 
@@ -101,6 +101,19 @@ class Archive:
         levels = ", ".join(self._levels)
         return rows.selectExpr(f"* EXCEPT ({levels})", f"concat_ws('/', {levels}) AS folder")
 
+    def stretches(
+        self, step: timedelta, first: datetime | None = None, last: datetime | None = None
+    ) -> list[tuple[datetime, datetime]]:
+        """The first and last time in every `step` of the range that has rows, in order."""
+        time, seconds = self.time_column, int(step.total_seconds())
+        spans = summarize(
+            self.read(first, last),
+            [f"{epoch_seconds(time)} DIV {seconds}"],
+            earliest=f"min({time})",
+            latest=f"max({time})",
+        )
+        return sorted((span.earliest, span.latest) for span in spans.collect())
+
 
 def _calendar(time: datetime) -> list[str]:
     return [f"{time.year:04d}", *(f"{part:02d}" for part in time.timetuple()[1:6])]
