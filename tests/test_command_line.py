@@ -39,7 +39,7 @@ def test_ingest_twice_then_replay_and_report(spark, tmp_path):
         f"""
         create_tables = true
         file_archive = "{tmp_path}/archive"
-        routines = ["tramyard.ingest.routines:summarize_sources"]
+        routines = ["tramyard.derived.routines:summarize_sources"]
         flatten.keep_absent = true
         """
     )
@@ -56,6 +56,13 @@ def test_ingest_twice_then_replay_and_report(spark, tmp_path):
         assert tuples(stops, "arrival_delay", "departure_delay") == [(60, None)] * 2
 
 
+def test_a_job_keeps_its_tables_in_the_output_folder(awkward_dir, tmp_path):
+    cli.main(["run", "log_archive", awkward_dir, "--output", str(tmp_path)])
+    assert (tmp_path / "year=2025").is_dir()
+    with pytest.raises(SystemExit, match="no tables to keep"):
+        cli.main(["run", "speed_grid", awkward_dir, "--output", str(tmp_path)])
+
+
 def test_a_missing_table_is_a_plain_message(tmp_path):
     (tmp_path / "settings.toml").touch()
     with pytest.raises(SystemExit, match="lacks the tables"):

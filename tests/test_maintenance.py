@@ -6,13 +6,14 @@ import pytest
 
 from tests.builders import after, alert, files, messages, table, trip, vehicle
 from tests.compare import assert_same_rows, duck, tuples
-from tramyard.ingest import maintenance, routines
+from tramyard.derived import routines
+from tramyard.derived.upserts import LastPositions, StopPredictions
+from tramyard.ingest import maintenance
 from tramyard.ingest.loader import Loader
-from tramyard.ingest.upserts import LastPositions, StopPredictions
+from tramyard.ingest.settings import Settings
 from tramyard.plans import upkeep
 from tramyard.plans.statements import statement
 from tramyard.schemas import FEED_TABLES
-from tramyard.settings import Settings
 from tramyard.sources.dataset import Dataset
 from tramyard.storage.feed_store import FeedStore
 

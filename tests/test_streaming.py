@@ -6,8 +6,8 @@ import pytest
 
 from tests.builders import NOON, after, files, messages, trip, write_table
 from tests.compare import tuples
+from tramyard.ingest.settings import Settings
 from tramyard.schemas import SCHEMAS
-from tramyard.settings import Settings
 from tramyard.storage.archive import FileArchive
 from tramyard.storage.feed_store import FeedStore
 from tramyard.streaming.alert_monitors import AlertRegister

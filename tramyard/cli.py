@@ -6,13 +6,14 @@ import logging
 import tomllib
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from tramyard.ingest.job import replay_archive
+from tramyard.ingest.settings import Settings
 from tramyard.plans.catalog import JOBS
 from tramyard.plans.upkeep import database_export
 from tramyard.session import get_session
-from tramyard.settings import Settings
 from tramyard.sources.database import Database
 from tramyard.sources.landing import stream_landing
 from tramyard.storage.feed_store import FeedStore
@@ -28,7 +29,12 @@ def _jobs(_args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run a job on a data folder or a store, and show or save its result."""
-    result = JOBS[args.job](get_session(), args.data_dir)
+    job = JOBS[args.job]
+    if args.output:
+        if "output" not in inspect.signature(job).parameters:
+            raise SystemExit(f"tramyard: {args.job} has no tables to keep; use --save")
+        job = partial(job, output=args.output)
+    result = job(get_session(), args.data_dir)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -84,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet")
+    run.add_argument("--output", metavar="FOLDER", help="keep the tables that the job writes here")
     ingest = command(_ingest, "settings", "landing", "store")
     ingest.add_argument("--watch", action="store_true", help="keep polling instead of stopping")
     replay = command(_replay, "settings", "store")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from tramyard.operators.basics import summarize, summarize_for_join, union_all
 
 # A chunk spans 2 ** bits values of the sort column, which bounds its rows if they are distinct:
-# about a quarter of a million ids, or four and a half hours of seconds.
-ID_BITS = 18
+# 65,536 ids, or four and a half hours of seconds.
+ID_BITS = 16
 TIME_BITS = 14
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

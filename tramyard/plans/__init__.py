@@ -1,8 +1,8 @@
 """Ready-to-run jobs. Each takes a session and a data folder, and returns a DataFrame.
 
-The folder holds Parquet tables by name, or is the root of a feed store. A job that writes takes an
-`output` folder; without one it writes to a scratch folder that lasts as long as the application.
-No job changes the data folder.
+The folder holds Parquet tables by name, or is the root of a feed store. No job changes it.
+Most jobs that write take an `output` folder; without one they write to a scratch folder that lasts
+as long as the application.
 
 `sql/` states, as plain DuckDB SQL, what many of the jobs must return. The tests hold each job
 against its statement.

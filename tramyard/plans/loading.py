@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tramyard.derived.routines import summarize_sources
 from tramyard.ingest import keys, validation
 from tramyard.ingest.flatten import FlattenOptions
 from tramyard.ingest.job import ingest, replay_archive
 from tramyard.ingest.loader import Loader
 from tramyard.ingest.maintenance import current_loads
-from tramyard.ingest.routines import summarize_sources
+from tramyard.ingest.settings import Settings
 from tramyard.ingest.snapshots import by_load, decode_feeds
 from tramyard.operators.basics import summarize, union_all
 from tramyard.plans.common import store_with_history, written
@@ -20,7 +21,6 @@ from tramyard.schemas import (
     FeedTable,
 )
 from tramyard.session import scratch_folder
-from tramyard.settings import Settings
 from tramyard.sources.dataset import Dataset
 from tramyard.storage.archive import FileArchive
 from tramyard.storage.feed_store import FeedStore, row_counts, with_table_sizes
@@ -32,8 +32,9 @@ from tramyard.streaming.replay import Replay
 def ingest_replace_current(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Make each source's newest good load its only rows, then archive the files and the logs.
+    """Make each source's newest good load its only rows, and archive the files and the logs.
 
+    After the commit, a post-load routine summarizes the sources.
     Returns per source the load that replaced its rows, if any did, and its rows in each table.
     """
     data, folder = Dataset(spark, data_dir), output or scratch_folder(spark, "replace")
@@ -90,7 +91,7 @@ def ingest_once_restart(spark: SparkSession, data_dir: str, output: str | None =
     store = FeedStore(spark, f"{folder}/store")
     settings = Settings(create_tables=True, file_archive=f"{folder}/files")
     replay = Replay([Dataset(spark, data_dir)["feed_files"]], ["load_id", "feed"], n_deliveries=2)
-    replay.run(IngestStream(store, settings, folder))
+    replay.run(IngestStream(store, settings, scratch_folder(spark, "progress")))
 
     view = store.view()
     return with_table_sizes(view.read("feed_loads").drop("loaded_at"), view, "load_id")
@@ -106,9 +107,10 @@ def ingest_continuous(spark: SparkSession, data_dir: str, output: str | None = N
     store = FeedStore(spark, f"{folder}/store")
     settings = Settings(create_tables=True, replace=True, poll_seconds=0.1)
     replay = Replay([Dataset(spark, data_dir)["feed_files"]], ["load_id", "feed"], n_deliveries=3)
+    job = IngestStream(store, settings, scratch_folder(spark, "progress"))
     before_restart, after_restart = (0, 1), (2,)
     for deliveries in (before_restart, after_restart):
-        query = IngestStream(store, settings, folder).keep_polling(*replay.streams)
+        query = job.keep_polling(*replay.streams)
         try:
             for number in deliveries:
                 replay.deliver(number)

@@ -1,3 +1,4 @@
+-- Each text of each decoded alert, with the translation chosen for each language.
 SELECT load_id, entity_pos, lang, t.field, t.texts,
        CASE WHEN len(t.texts) = 1 THEN coalesce(t.texts[1].text, '')
             ELSE [coalesce(x.text, '') FOR x IN t.texts IF x.language = lang][1] END AS chosen

@@ -1,3 +1,4 @@
+-- The sorted travel times between each two neighbouring stops.
 SELECT from_stop_id, to_stop_id, list(seconds ORDER BY seconds) AS times, count(*) AS n
 FROM (SELECT lag(stop_id) OVER run AS from_stop_id, stop_id AS to_stop_id,
              arrival_time - lag(arrival_time) OVER run AS seconds

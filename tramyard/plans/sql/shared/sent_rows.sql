@@ -1,3 +1,4 @@
+-- The table and position of every row that the decoded snapshots give.
 SELECT CASE feed WHEN 'trip' THEN 'trip_updates' WHEN 'alert' THEN 'alerts'
                  ELSE 'vehicle_positions' END AS table_name,
        load_id, feed, entity_pos, -1 AS child_pos

@@ -1,3 +1,4 @@
+-- Every row of the five tables, children under their parent's snapshot.
 SELECT 'trip_updates' AS table_name, 'trip' AS feed, source_id, load_id, feed_time FROM trip_updates
 UNION ALL SELECT 'alerts', 'alert', source_id, load_id, feed_time FROM alerts
 UNION ALL SELECT 'vehicle_positions', 'vehicle', source_id, load_id, feed_time

@@ -1,3 +1,5 @@
+-- The values of the decoded snapshots that cannot be stored.
+-- The trip relationships 2, 5 and 6 are those whose names have more than nine letters.
 WITH parents AS (
     SELECT *, -1 AS child_pos,
            if(feed = 'trip', e.trip_update.trip, e.vehicle.trip) AS trip,

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tramyard.storage.locations import Location
+from tramyard.locations import Location
 
 Action = Callable[[], object]
 

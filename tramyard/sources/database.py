@@ -11,8 +11,8 @@ from urllib.parse import unquote, urlparse
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from tramyard.locations import Location
 from tramyard.session import is_local, run_all, scratch_folder
-from tramyard.storage.locations import Location
 
 _STAGING_ATTEMPTS = 3
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.feeds import FEEDS
 from tramyard.functions.times import EPOCH
+from tramyard.locations import Location
 from tramyard.session import temporary_conf
-from tramyard.storage.locations import Location
 
 _SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _OPTIONS = {"pathGlobFilter": "*.pb", "recursiveFileLookup": "true"}

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.functions.fields import file_stem
 from tramyard.functions.times import epoch_seconds, fill_template
+from tramyard.locations import Location
 from tramyard.operators.basics import no_rows, summarize
 from tramyard.schemas import SCHEMAS
-from tramyard.storage.locations import Location
 
 HOURLY = "%Y/%m/%d/%H"
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tramyard.ingest.job import ingest
+from tramyard.ingest.settings import Settings
 from tramyard.session import cached
-from tramyard.settings import Settings
 from tramyard.storage.feed_store import FeedStore
 from tramyard.streaming.base import StreamJob
 

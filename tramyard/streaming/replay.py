@@ -5,8 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tramyard.locations import Location
 from tramyard.session import run_all, scratch_folder
-from tramyard.storage.locations import Location
 from tramyard.streaming.base import StreamJob
 
 
