@@ -150,6 +150,11 @@ def test_components_of_a_long_chain_a_hub_and_a_sparse_graph(spark):
     assert tuples(found) == sorted((*node, c) for node, c in expected.items() if node[1] != c)
 
 
+def test_a_chain_that_takes_many_passes_still_finishes(spark):
+    chain = spark.range(50_000).selectExpr("id AS a", "id + 1 AS b")
+    assert tuples(connected_components(chain).groupBy("component").count()) == [(0, 50_000)]
+
+
 def test_fastest_times_do_not_depend_on_how_the_network_is_cut(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     tables = data["trip_updates"], data["stop_time_updates"], network.hub(data["route_stops"])

@@ -6,11 +6,12 @@ edges never grows. Each step is an aggregate and an equi-join, so no component n
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from tramyard.operators.basics import summarize, summarize_for_join
-from tramyard.session import materialize
+from tramyard.session import scratch_folder, written
 
 _BOTH_WAYS = "stack(2, high, low, low, high) AS (node, neighbour)"
 
@@ -21,11 +22,11 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     Nodes are compared within equal `scope` columns. The smallest node of a component has no row,
     and neither has a node without edges.
     """
-    links = materialize(
-        edges.where("a <> b").selectExpr(*scope, "greatest(a, b) AS high", "least(a, b) AS low")
-    )
-    while True:
-        links = materialize(_small_star(_large_star(links, scope), scope))
+    folder = scratch_folder(edges.sparkSession, "components")
+    ends = edges.where("a <> b").selectExpr(*scope, "greatest(a, b) AS high", "least(a, b) AS low")
+    links = written(ends, f"{folder}/0")
+    for n_passes in count(1):
+        links = written(_small_star(_large_star(links, scope), scope), f"{folder}/{n_passes}")
         if _only_stars(links, scope):
             return links.selectExpr(*scope, "high AS node", "low AS component")
 

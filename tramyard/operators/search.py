@@ -7,12 +7,13 @@ nothing improves, so the result is exact however the network is cut.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from tramyard.operators.basics import summarize
-from tramyard.session import cached, materialize
+from tramyard.session import cached, scratch_folder, written
 
 BLOCK_ROWS = 500_000
 
@@ -43,7 +44,8 @@ def least_costs(
         found = labels if labels.empty else search(rows, labels).assign(search_id=key[0])
         return found[label_columns]
 
-    network = materialize(network)
+    folder = scratch_folder(network.sparkSession, "search")
+    network = written(network, f"{folder}/network")
     sizes = summarize(network, ["search_id"], n_blocks=f"ceil(count(*) / {block_rows})")
     block = f"pmod(xxhash64({', '.join(keep_together)}), n_blocks) AS block"
     assigned = network.join(sizes, "search_id").selectExpr("*", block)
@@ -51,7 +53,7 @@ def least_costs(
     with cached(assigned.repartition(*_BLOCK), keep_partitioning=True) as blocks:
         entrances = blocks.selectExpr(*_LABEL, "block AS entrance").distinct()
         best = frontier = origins
-        while True:
+        for n_passes in count(1):
             offered = frontier.join(entrances, [*_LABEL])
             paired = blocks.groupBy(*_BLOCK).cogroup(offered.groupBy("search_id", "entrance"))
             found = paired.applyInPandas(search_block, best.schema)
@@ -59,9 +61,8 @@ def least_costs(
                 found.selectExpr("*", "true AS improved")
             )
             cheapest = f"min(struct({', '.join(costs)}, improved))"
-            labels = materialize(
-                summarize(candidates, _LABEL, label=cheapest).select(*_LABEL, "label.*")
-            )
+            winners = summarize(candidates, _LABEL, label=cheapest).select(*_LABEL, "label.*")
+            labels = written(winners, f"{folder}/{n_passes}")
             best = labels.drop("improved")
             # A search with a single block has nothing to learn from another pass.
             divided = sizes.where("n_blocks > 1")

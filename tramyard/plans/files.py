@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tramyard.ingest import validation
 from tramyard.ingest.flatten import FlattenOptions
 from tramyard.ingest.snapshots import by_load, decode_feeds
-from tramyard.plans.common import written
-from tramyard.session import cached, scratch_folder
+from tramyard.session import cached, scratch_folder, written
 from tramyard.sources.dataset import Dataset
 from tramyard.sources.landing import read_landing, write_landing
 from tramyard.sources.protobuf import decode

@@ -11,7 +11,7 @@ from tramyard.ingest.maintenance import current_loads
 from tramyard.ingest.settings import Settings
 from tramyard.ingest.snapshots import by_load, decode_feeds
 from tramyard.operators.basics import summarize, union_all
-from tramyard.plans.common import store_with_history, written
+from tramyard.plans.common import store_with_history
 from tramyard.schemas import (
     ALERTS,
     ENTITY_SELECTORS,
@@ -20,7 +20,7 @@ from tramyard.schemas import (
     VEHICLE_POSITIONS,
     FeedTable,
 )
-from tramyard.session import scratch_folder
+from tramyard.session import scratch_folder, written
 from tramyard.sources.dataset import Dataset
 from tramyard.storage.archive import FileArchive
 from tramyard.storage.feed_store import FeedStore, row_counts, with_table_sizes

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.analytics import arrivals, network, service, sketches
-from tramyard.plans.common import written
-from tramyard.session import scratch_folder
+from tramyard.session import scratch_folder, written
 from tramyard.sources.dataset import Dataset
 
 

@@ -81,6 +81,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` to a new Parquet table at `folder`, and read that table.
+
+    Loops use this rather than `materialize`. A checkpoint inherits Spark's estimate of its size,
+    which joins multiply from pass to pass until computing it takes longer than the pass itself.
+    """
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def temporary_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` to the session for the length of a block."""

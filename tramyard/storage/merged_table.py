@@ -8,20 +8,21 @@ from tramyard.session import cached
 from tramyard.storage.table_set import KEEP_COMMITS, Change, TableSet, View
 
 _TABLE = "rows"
-_BUCKETS = 4096
 
 
 class MergedTable:
     """A table whose merges rewrite only the buckets they touch, and become visible at once.
 
     `locality` is an expression that is the same for all versions of a row. Choose one, such as a
-    date, that takes few values in any one batch; the cost of a merge then does not grow with the
-    table's history. Its values are hashed into a fixed number of buckets.
+    date, that takes few values in any one batch; a merge then leaves most of the history alone.
+    Its values are hashed into `n_buckets`, which must stay the same for the life of the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, locality: str = "0"):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, locality: str = "0", n_buckets: int = 256
+    ):
         self._tables = TableSet(spark, root, {_TABLE: schema})
-        self._bucket = f"pmod(xxhash64({locality}), {_BUCKETS})"
+        self._bucket = f"pmod(xxhash64({locality}), {n_buckets})"
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows, or only the buckets that the rows of `near` would go to."""
