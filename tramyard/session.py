@@ -42,6 +42,7 @@ def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSes
         "spark.sql.shuffle.partitions": str(cores),
         "spark.buffer.pageSize": "2m",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     return get_session({**local, **(conf or {})})

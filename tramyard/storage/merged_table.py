@@ -42,11 +42,15 @@ class MergedTable:
         """Replace the buckets that `incoming` touches by `combine(their rows, incoming)`.
 
         Pass a stream's `batch_id` if merging twice would count twice: it is committed with the
-        rows, and a batch that the table already holds is skipped.
+        rows, and a repeat of the last batch is skipped. An earlier id means that the stream lost
+        its progress, and is an error rather than a reason to skip new data.
         """
         change = self._tables.begin(create=True)
-        if batch_id is not None and batch_id <= change.counters.get("batch_id", -1):
+        last_batch_id = change.counters.get("batch_id", -1)
+        if batch_id == last_batch_id:
             return
+        if batch_id is not None and batch_id < last_batch_id:
+            raise ValueError(f"{self._tables.root} is at batch {last_batch_id}, past {batch_id}")
         with cached(incoming):
             touched = self._touched_parts(change.base, incoming)
             merged = combine(change.base.read(_TABLE, touched), incoming)
