@@ -4,12 +4,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramyard.llm.boilerplate import remove_boilerplate
+from tramyard.llm.decontamination import find_contamination
 from tramyard.llm.frames import read_table, stored
+from tramyard.llm.packing import cut_pieces, pack
 from tramyard.llm.secret_scan import BASE_RULES, scan_secrets
 from tramyard.llm.sharding import assign_shards, shard_of
+from tramyard.llm.token_files import read_token_files, write_token_files
+from tramyard.llm.tokens import load_vocabulary
 from tramyard.session import scratch_folder
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_layout(read_table(spark, data_dir, "documents"))
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack `docs` as byte-level tokens, with a checksum of each piece in place of its ids."""
+    vocabulary = load_vocabulary("byte_bpe_50k.json", end_id=0, folder=tokenizer_dir)
+    return pack(_with_checksum(cut_pieces(docs, vocabulary)))
+
+
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that many sources share."""
     cleaned = remove_boilerplate(read_table(spark, data_dir, "documents"))
@@ -55,3 +70,32 @@ def shard_plan(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFra
     )
     assigned = assign_shards(stored(entries, "entries"), n_shards, ties=["size", "text_crc32"])
     return assigned.withColumn("grown_shard", shard_of("doc_id", n_shards + 1))
+
+
+def token_index(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' token ids to Arrow files in `folder`, and list what these then hold."""
+    folder = folder or scratch_folder(spark, "tokens")
+    vocabulary = load_vocabulary("word_bpe_49k.json", end_id=2, folder=tokenizer_dir)
+    write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary)
+    return _with_checksum(read_token_files(spark, folder))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, from which items, and the spans to remove."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end))
+    return find_contamination(docs.select("doc_id", "text"), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
