@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tramyard.llm.boilerplate import remove_boilerplate
 from tramyard.llm.decontamination import find_contamination
 from tramyard.llm.frames import read_table, stored
+from tramyard.llm.near_duplicates import duplicate_classes
 from tramyard.llm.packing import cut_pieces, pack
 from tramyard.llm.secret_scan import BASE_RULES, scan_secrets
 from tramyard.llm.sharding import assign_shards, shard_of
@@ -56,6 +57,11 @@ def secret_report(spark: SparkSession, data_dir: str, ledger: str | None = None)
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named after its smallest id."""
+    return duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def shard_plan(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
     """Each document's shard and slot, and the shard it would have if one more were added.
 
