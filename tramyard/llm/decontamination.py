@@ -67,6 +67,12 @@ def find_contamination(
     return unpacked(found, **columns, contaminated=(n_hit > 0) & (words_per_hit * n_hit >= n_words))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of `docs` that `find_contamination` does not call contaminated, unchanged."""
+    found = find_contamination(docs.select(whole_row(), "text"), benchmark)
+    return unpacked(found.where("NOT contaminated"))
+
+
 def remove_spans(found: DataFrame, filler: str = "\n") -> DataFrame:
     """Put `filler` in the place of each of a text's `spans`. Texts without any stay as they are."""
 

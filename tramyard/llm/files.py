@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.locations import Location
 
@@ -22,6 +22,11 @@ def new_folder(spark: SparkSession, folder: str) -> str:
     return location.uri()
 
 
+def one_task_each(files: DataFrame, name: str) -> DataFrame:
+    """Deal out a table with one row per file. Its few bytes would otherwise all go to one task."""
+    return files.repartitionByRange(max(files.count(), 1), name)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     system, path = FileSystem.from_uri(uri)
     return system.open_input_file(path)

@@ -1,7 +1,9 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
+import pickle
 from collections.abc import Sequence
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return written(rows, f"{scratch_folder(spark, purpose)}/rows")
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its code, which executors may not have."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def with_position(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each `group` from 0, in the order of a hash of their `identity` columns.
 

@@ -7,11 +7,13 @@ from tramyard.llm.boilerplate import remove_boilerplate
 from tramyard.llm.decontamination import find_contamination
 from tramyard.llm.frames import read_table, stored
 from tramyard.llm.near_duplicates import duplicate_classes
+from tramyard.llm.neighbours import build_index, search
 from tramyard.llm.packing import cut_pieces, pack
 from tramyard.llm.secret_scan import BASE_RULES, scan_secrets
 from tramyard.llm.sharding import assign_shards, shard_of
 from tramyard.llm.token_files import read_token_files, write_token_files
 from tramyard.llm.tokens import load_vocabulary
+from tramyard.llm.toxicity import fit_toxicity, score_toxicity
 from tramyard.session import scratch_folder
 
 
@@ -78,6 +80,31 @@ def shard_plan(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFra
     return assigned.withColumn("grown_shard", shard_of("doc_id", n_shards + 1))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is and where, by a model that has not seen the `held_out` labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    passages = F.transform("passages", lambda span: F.concat_ws(":", span.start, span.end))
+    return scored.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        "predicted",
+        F.array_join(passages, ",").alias("passages"),
+    )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from. A fixed fifth is held out to measure them."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product found."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def token_index(
     spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -105,3 +132,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramyard.llm.arrays import binary_column, bounds_of, list_column, text_slices
-from tramyard.llm.files import new_folder, open_file, published
+from tramyard.llm.files import new_folder, one_task_each, open_file, published
 from tramyard.llm.frames import stored, text_or_empty
 from tramyard.llm.tokens import ID_TYPE, Encoder, Vocabulary
 from tramyard.locations import Location
@@ -101,8 +101,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 raise ValueError(f"{entry['file']} does not hold what the manifest says")
 
     files = spark.read.parquet(f"{folder}/manifest").select("file", "first_token", "n_tokens")
-    one_each = files.repartitionByRange(max(files.count(), 1), "file")
-    return one_each.mapInArrow(read_files, _DOCUMENTS)
+    return one_task_each(files, "file").mapInArrow(read_files, _DOCUMENTS)
 
 
 class TokenFile:
