@@ -1,8 +1,10 @@
 """Files that tasks read and write themselves, on a file system that all executors share."""
 
+import string
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -28,7 +30,8 @@ def one_task_each(files: DataFrame, name: str) -> DataFrame:
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(uri)
+    # Spark leaves letters beyond ASCII unescaped in the URIs of the files that it lists.
+    system, path = FileSystem.from_uri(quote(uri, safe=string.punctuation))
     return system.open_input_file(path)
 
 
