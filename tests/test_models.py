@@ -3,6 +3,8 @@
 import math
 import random
 from collections import Counter
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 
@@ -17,6 +19,7 @@ from tramyard.sources.dataset import Dataset
 
 BANDS = ["morning_delay", "midday_delay", "evening_delay", "night_delay"]
 METRES_PER_DEGREE = 111_195
+RARE_WORDS = "nevischio grandine bufera gelicidio burrasca nebbia alluvione temporale"
 
 
 def test_delay_model_covers_exactly_the_recent_completed_runs(spark, data_dir):
@@ -62,6 +65,28 @@ def test_delay_model_copes_with_runs_that_are_all_alike(spark):
     assert predicted.first().predicted_delay == pytest.approx(40)
 
 
+def test_delay_model_learns_from_twenty_runs_and_from_one(spark):
+    schema = "route_id string, arrival_time bigint, to_go double, first_delay int, actual_delay int"
+    rows = [(f"R{n % 3}", 4000 * n, n % 7 / 2, n, n + 50 * (n % 7)) for n in range(40)]
+    held_out = frame(spark, schema, rows[20:])
+
+    def error(training: list[tuple]) -> float:
+        predicted = DelayModel.fit(frame(spark, schema, training)).predict(held_out)
+        return tuples(predicted, "avg(abs(predicted_delay - actual_delay))")[0][0]
+
+    assert 3 * error(rows[:20]) < error(rows[3:4]) < error([])
+
+
+def test_cause_model_knows_the_rarest_of_very_many_words(spark):
+    spelled = ("".join(letters) for letters in product(ascii_lowercase, repeat=4))
+    common = " ".join(islice(spelled, 270_000))
+    known = [{"cause": cause, "description_text": common} for cause in ("STRIKE", "WEATHER")]
+    known += [{"cause": "STRIKE"}] * 2 + [{"cause": "WEATHER", "header_text": RARE_WORDS}]
+    asked = table(spark, "alerts", [{"header_text": RARE_WORDS}])
+    predicted = CauseModel.fit(table(spark, "alerts", known)).predict(asked)
+    assert tuples(predicted, "predicted_cause") == [("WEATHER",)]
+
+
 def test_cause_model_covers_the_recent_and_the_unlabelled_alerts(spark, data_dir):
     expected = f"""
         SELECT source_id, id_entity, cause,
@@ -116,6 +141,9 @@ def test_profiles_are_right_and_cluster_at_least_as_tightly_as_quartiles(spark,
 
     assert set(routes.cluster_id) <= {0, 1, 2, 3}
     assert scatter("cluster_id") <= scatter("quartile")
+    centres = routes.groupby("cluster_id")[BANDS].mean()
+    for _, route in routes.iterrows():
+        assert ((centres - route[BANDS].astype(float)) ** 2).sum(axis=1).idxmin() == route.cluster_id
 
 
 def test_equal_profiles_share_a_cluster(spark):
@@ -144,14 +172,17 @@ def test_anomalies_are_measured_against_the_source_and_the_time_of_day(spark, tm
         (add(1, night + 2000, 40), ["n_trips:high"]),
         (add(2, 2000, 2, age=900), ["feed_age:high"]),
     ]
-    newcomer = add(3, 0, 500)
+    add(3, 0, 500)
+    for n in range(9):
+        add(4, 30 * n, 300 + n)
+    expected.append((add(4, 300, 300, age=600), ["feed_age:high"]))
 
     folder = write_dataset(tmp_path, feed_loads=loads, trip_updates=trips)
     scored = learning.feed_anomaly_detection(spark, folder)
 
     assert scored.count() == len(loads)
     assert tuples(scored.where("is_anomaly"), "load_id", "reasons") == expected
-    assert tuples(scored.where("anomaly_score IS NULL"), "load_id") == [(newcomer,)]
+    assert scored.where("anomaly_score IS NULL").isEmpty()
 
 
 def test_few_of_the_sample_loads_are_anomalies(spark, large_sample_dir):
@@ -160,31 +191,31 @@ def test_few_of_the_sample_loads_are_anomalies(spark, large_sample_dir):
     assert 0 < share < 0.1
 
 
-def test_a_curved_path_is_learned_and_a_detour_is_told_from_a_glitch(spark, tmp_path):
-    def bulge(east: float) -> float:
-        return 300 * math.sin(math.pi * east / 2000)
+def bulge(east: float) -> float:
+    return 300 * math.sin(math.pi * east / 2000)
+
 
+def curved_route(folder, trips: dict[str, dict[int, float]], steps: range = range(10)) -> str:
+    """Runs along a bulge between two stops, each pushed north by so many metres at some steps."""
     chance, positions = random.Random(2), []
-    mishaps = {"detour": {4: -400, 5: -450, 6: -400}, "glitch": {3: 6000, 4: -5000, 8: 500}}
-    for trip_id in [*mishaps, *(f"T{n}" for n in range(60))]:
-        for step in range(10):
-            east = 200 * (step + chance.random())
-            north = bulge(east) + chance.gauss(0, 4) + mishaps.get(trip_id, {}).get(step, 0)
-            positions.append(
-                {
-                    "oid": len(positions),
-                    "source_id": 1,
-                    "trip_id": trip_id,
-                    "trip_start_date": "20250310",
-                    "route_id": "R1",
-                    "feed_time": after(30 * step),
-                    "position_latitude": north / METRES_PER_DEGREE,
-                    "position_longitude": 8 + east / METRES_PER_DEGREE,
-                }
-            )
+    for (trip_id, mishaps), step in product(trips.items(), steps):
+        east = 200 * (step + chance.random())
+        north = bulge(east) + chance.gauss(0, 4) + mishaps.get(step, 0)
+        positions.append(
+            {
+                "oid": len(positions),
+                "source_id": 1,
+                "trip_id": trip_id,
+                "trip_start_date": "20250310",
+                "route_id": "R9" if trip_id == "unknown" else "R1",
+                "feed_time": after(30 * step),
+                "position_latitude": north / METRES_PER_DEGREE,
+                "position_longitude": 8 + east / METRES_PER_DEGREE,
+            }
+        )
     places = {"A": 8.0, "unplaced": None, "B": 8 + 2000 / METRES_PER_DEGREE}
-    folder = write_dataset(
-        tmp_path,
+    return write_dataset(
+        folder,
         vehicle_positions=positions,
         stops=[{"stop_id": s, "stop_lat": 0.0, "stop_lon": lon} for s, lon in places.items()],
         route_stops=[
@@ -192,13 +223,30 @@ def test_a_curved_path_is_learned_and_a_detour_is_told_from_a_glitch(spark, tmp_
         ],
     )
 
-    points = tuples(learning.route_shape_points(spark, folder), "longitude", "latitude")
+
+def worst_point(spark, folder: str) -> float:
+    points = tuples(learning.route_shape_points(spark, folder), "longitude - 8", "latitude")
     assert len(points) == 40
-    for longitude, latitude in points:
-        on_curve = bulge((longitude - 8) * METRES_PER_DEGREE)
-        assert latitude * METRES_PER_DEGREE == pytest.approx(on_curve, abs=15)
+    return max(abs(y * METRES_PER_DEGREE - bulge(x * METRES_PER_DEGREE)) for x, y in points)
+
+
+@pytest.mark.parametrize(("n_clean", "metres"), [(60, 15), (8, 75)])
+def test_a_curved_path_is_learned_and_a_detour_is_told_from_a_glitch(
+    spark, tmp_path, n_clean, metres
+):
+    mishaps = {"detour": {4: -400, 5: -450, 6: -400}, "glitch": {3: 6000, 4: -5000, 8: 500}}
+    folder = curved_route(tmp_path, mishaps | {f"T{n}": {} for n in range(n_clean)} | {"unknown": {}})
+    assert worst_point(spark, folder) <= metres
+
+    runs = learning.route_shape_inference(spark, folder)
+    *clean, detour, glitch, unknown = tuples(runs, "trip_id", "n_off_path", "left_route")
+    assert [run[1:] for run in clean] == [(0, False)] * n_clean
+    assert (detour, glitch) == (("detour", 3, True), ("glitch", 3, False))
+    assert unknown == ("unknown", 0, None)
+
 
+def test_gaps_in_a_path_are_interpolated_and_a_lone_run_gets_no_verdict(spark, tmp_path):
+    folder = curved_route(tmp_path, {"lone": {}}, steps=range(1, 10, 3))
+    assert worst_point(spark, folder) <= 75
     runs = learning.route_shape_inference(spark, folder)
-    assert runs.count() == 62
-    strayed = tuples(runs.where("n_off_path > 0"), "trip_id", "n_off_path", "left_route")
-    assert strayed == [("detour", 3, True), ("glitch", 3, False)]
+    assert tuples(runs, "n_fixes", "n_judged", "left_route") == [(3, 0, None)]

@@ -1,10 +1,10 @@
-"""Learn an alert's cause from its wording, with naive Bayes over the words it uses."""
+"""Learn an alert's cause from its wording, with naive Bayes over the hashes of all its words."""
 
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VarianceThresholdSelector
 from pyspark.sql import DataFrame
 
 from tramyard.functions.fields import ascii_upper
@@ -12,8 +12,7 @@ from tramyard.functions.fields import ascii_upper
 HAS_CAUSE = "coalesce(cause, '') NOT IN ('', 'UNKNOWN_CAUSE')"
 
 _TEXT = ascii_upper("concat_ws(' ', header_text, description_text)")
-# Every alert also gets the empty word, so that there is a vocabulary even if none has a text.
-_WORDS = rf"array_union(regexp_extract_all({_TEXT}, r'\p{{L}}{{2,}}', 0), array('')) AS words"
+_WORDS = rf"regexp_extract_all({_TEXT}, r'\p{{L}}{{2,}}', 0) AS words"
 
 
 @dataclass(frozen=True)
@@ -29,7 +28,9 @@ class CauseModel:
         if not causes.labels:
             return cls(None)
         stages = [
-            CountVectorizer(inputCol="words", outputCol="features"),
+            HashingTF(inputCol="words", outputCol="hashed", binary=True),
+            # Hashes that no word has would soak up most of the smoothing.
+            VarianceThresholdSelector(featuresCol="hashed", outputCol="features"),
             NaiveBayes(smoothing=0.3),
             IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=causes.labels),
         ]

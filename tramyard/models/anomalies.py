@@ -20,6 +20,10 @@ _SIGMAS_IN_MIDDLE_80 = 2.563
 
 _BAND = "hour(loaded_at) DIV 3"
 _ALL_DAY = -1
+_ALL_SOURCES = -2
+
+# A baseline counts as much as the wider one behind it once it has seen this many loads.
+_PRIOR_LOADS = 3
 
 
 def measure_loads(
@@ -60,48 +64,60 @@ def measure_loads(
     )
 
 
-def learn_baselines(measured: DataFrame, min_loads: int = 30) -> DataFrame:
-    """The `usual` quantiles of each measure per source, in three-hour bands and over the whole day.
-
-    A band, or a source, with fewer than `min_loads` loads has no baseline.
-    """
-    quantiles = ", ".join(
-        f"percentile_approx(double({name}), array(0.1, 0.5, 0.9), 1000) AS {name}"
-        for name in MEASURES
-    )
-    banded = measured.selectExpr("*", f"explode(array({_BAND}, {_ALL_DAY})) AS band")
-    baselines = summarize(
-        banded, ["source_id", "band"], n_loads="count(*)", usual=f"struct({quantiles})"
-    )
-    return baselines.where(f"n_loads >= {min_loads}").drop("n_loads")
+def learn_baselines(measured: DataFrame) -> DataFrame:
+    """What is `usual` for each measure: per source and three-hour band, per source, and overall."""
+    baselines = []
+    for name in MEASURES:
+        deciles = f"percentile_approx(double({name}), array(0.1, 0.5, 0.9), 1000)"
+        spread = f"({deciles}[2] - {deciles}[0]) / {_SIGMAS_IN_MIDDLE_80} AS spread"
+        baselines.append(f"struct(count({name}) AS n, {deciles}[1] AS centre, {spread}) AS {name}")
+    levels = f"source_id, {_BAND}, source_id, {_ALL_DAY}L, NULL, {_ALL_SOURCES}L"
+    stacked = measured.selectExpr(*MEASURES, f"stack(3, {levels}) AS (source_id, band)")
+    return summarize(stacked, ["source_id", "band"], usual=f"struct({', '.join(baselines)})")
 
 
 def score_loads(measured: DataFrame, baselines: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Add how far each load is from its baseline, in standard deviations, and in what.
 
-    `reasons` holds entries such as 'n_trips:low' for the measures beyond `threshold`. A load falls
-    back on its source's whole-day baseline; without that too, it has no score and is not flagged.
+    `reasons` holds entries such as 'n_trips:low' for the measures beyond `threshold`. A band's
+    baseline is shrunk towards its source's, and that towards the overall one, so every load has a
+    score. Only with no baselines at all are `anomaly_score` and `is_anomaly` null.
     """
+    overall = baselines.where(f"band = {_ALL_SOURCES}").select("usual").scalar()
     by_band = summarize_for_join(
         baselines, ["source_id"], bands="map_from_entries(collect_list(struct(band, usual)))"
     )
-    usual = f"coalesce(try_element_at(bands, {_BAND}), try_element_at(bands, {_ALL_DAY}L)) AS usual"
+    ever_closer = f"array(try_element_at(bands, {_ALL_DAY}L), try_element_at(bands, {_BAND}))"
     scores, reasons = {}, {}
     for name, least_spread in MEASURES.items():
-        low, median, high = (f"usual.{name}[{index}]" for index in range(3))
-        spread = f"greatest(({high} - {low}) / {_SIGMAS_IN_MIDDLE_80}, {least_spread})"
-        scores[f"z_{name}"] = f"({name} - {median}) / {spread}"
+        scores[f"z_{name}"] = f"""aggregate(
+            filter({ever_closer}.{name}, own -> own.n > 0), overall.{name},
+            (wider, own) -> {_shrunk("own", "wider")},
+            usual -> ({name} - usual.centre) / greatest(usual.spread, {least_spread}))"""
         reasons[f"{name}:low"] = f"z_{name} < -{threshold}"
         reasons[f"{name}:high"] = f"z_{name} > {threshold}"
     worst = f"greatest({', '.join(f'abs({score})' for score in scores)})"
     return (
         measured.join(by_band, "source_id", "left")
-        .selectExpr("*", usual)
+        .withColumn("overall", overall)
         .selectExpr("*", *(f"{value} AS {score}" for score, value in scores.items()))
         .selectExpr(
             *measured.columns,
             f"{worst} AS anomaly_score",
-            f"coalesce({worst} > {threshold}, false) AS is_anomaly",
+            f"{worst} > {threshold} AS is_anomaly",
             f"{labels_where(reasons)} AS reasons",
         )
     )
+
+
+def _shrunk(own: str, wider: str) -> str:
+    """A baseline moved towards a wider one, the further the fewer loads it has seen.
+
+    Its spread grows by the distance moved, so a new source is not flagged for merely being unlike
+    the others.
+    """
+    doubt = f"({_PRIOR_LOADS} / ({own}.n + {_PRIOR_LOADS}))"
+    shift = f"{doubt} * ({wider}.centre - {own}.centre)"
+    variance = f"(1 - {doubt}) * pow({own}.spread, 2) + {doubt} * pow({wider}.spread, 2)"
+    spread = f"sqrt({variance} + pow({shift}, 2))"
+    return f"struct({own}.n AS n, {own}.centre + {shift} AS centre, {spread} AS spread)"

@@ -17,6 +17,9 @@ _BANDS = {
     "night_delay": "hour NOT BETWEEN 6 AND 20",
 }
 
+# Means of the same profiles differ by less than this, in whatever order they are summed.
+_ROUNDING = 1e-8
+
 
 def delay_profiles(trip_updates: DataFrame, stop_updates: DataFrame) -> DataFrame:
     """Each route's mean delay in four bands of the day; its overall mean where a band is empty."""
@@ -31,10 +34,8 @@ def delay_profiles(trip_updates: DataFrame, stop_updates: DataFrame) -> DataFram
     return summarize(delays, ["route_id"], **means)
 
 
-def cluster_profiles(
-    profiles: DataFrame, n_clusters: int = 4, tolerance: float = 5.0, max_passes: int = 30
-) -> DataFrame:
-    """Add `cluster_id` by k-means, run until no centre moves more than `tolerance` seconds.
+def cluster_profiles(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
+    """Add `cluster_id` by k-means, run until no centre moves any more.
 
     It starts from equal-sized groups in order of total delay, not from random centres. So the
     result is repeatable, and, as no pass can make it worse, at least as tight as that grouping.
@@ -47,14 +48,13 @@ def cluster_profiles(
     clustered = ranked.selectExpr(*profiles.columns, f"{group} AS cluster_id")
 
     centres: dict[int, list[float]] = {}
-    for _ in range(max_passes):
+    while True:
         means = clustered.groupBy("cluster_id").avg(*_BANDS).collect()
         moved = {cluster: centre for cluster, *centre in means}
-        if all(c in centres and dist(centres[c], moved[c]) <= tolerance for c in moved):
-            break
+        if all(c in centres and dist(centres[c], moved[c]) <= _ROUNDING for c in moved):
+            return clustered
         centres = moved
         clustered = profiles.selectExpr("*", f"{_nearest(centres)} AS cluster_id")
-    return clustered
 
 
 def _nearest(centres: dict[int, list[float]]) -> str:

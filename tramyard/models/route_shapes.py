@@ -3,6 +3,7 @@
 The timetable gives only a chain of straight legs between stops. Every fix is placed on its route's
 nearest leg: in which short slice of the leg, and how far to its left. The learned path is the
 median of that offset over runs, slice by slice, so neither noise nor a few detours can move it.
+Slices that few runs were seen in lean on their neighbours, and those beyond reach are interpolated.
 """
 
 from math import radians
@@ -12,10 +13,14 @@ from pyspark.sql import DataFrame
 from tramyard.analytics.arrivals import IS_RUN, RUN
 from tramyard.analytics.vehicles import LONGEST_STEP_SECONDS, STEP_METRES, TOP_SPEED, located
 from tramyard.functions.geo import EARTH_RADIUS, valid_position
-from tramyard.operators.basics import latest, summarize
+from tramyard.operators.basics import latest, summarize, summarize_for_join, union_all
 from tramyard.operators.ordered import with_previous
 
 SLICE_METRES = 50
+TOLERANCE_METRES = 75
+
+# How many slices on either side a slice leans on.
+_REACH = 2
 
 _SLICE = ["route_id", "stop_sequence", "slice"]
 _METRES_PER_DEGREE = f"{radians(EARTH_RADIUS)}D"
@@ -49,12 +54,15 @@ def route_legs(route_stops: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def place_fixes(positions: DataFrame, legs: DataFrame) -> DataFrame:
-    """The fixes of runs on known routes, each on its route's nearest leg.
+    """The fixes of runs, each on its route's nearest leg, or on none if the route has no legs.
 
     `offset` is the metres to the left of the leg, and `overshoot` those beyond either of its ends.
+    `drivable` says whether a vehicle could have come from the fix before, if there is a recent one.
     """
     in_runs = located(positions.where(IS_RUN))
     run_fixes = latest(in_runs, [*RUN, "second"], ["oid"], ["route_id", "lat", "lon"])
+    drivable = f"{STEP_METRES} <= {TOP_SPEED} * (second - previous.second) AS drivable"
+    steps = with_previous(run_fixes, RUN, "second", LONGEST_STEP_SECONDS, ["lat", "lon"])
     routes = summarize(legs, ["route_id"], legs="collect_list(struct(* EXCEPT (route_id)))")
 
     x, y = "(lon - leg.lon) * leg.scale", f"(lat - leg.lat) * {_METRES_PER_DEGREE}"
@@ -65,7 +73,8 @@ def place_fixes(positions: DataFrame, legs: DataFrame) -> DataFrame:
     nearest = "element_at(legs, int(array_position(squares, array_min(squares))))"
     in_slices = f"int({along} / leg.metres * leg.n_slices)"
     return (
-        run_fixes.join(routes, "route_id")
+        steps.selectExpr(*run_fixes.columns, drivable)
+        .join(routes, "route_id", "left")
         .selectExpr("*", f"{squares} AS squares")
         .selectExpr("* EXCEPT (legs, squares)", f"{nearest} AS leg")
         .selectExpr(
@@ -78,46 +87,91 @@ def place_fixes(positions: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
-def learn_shapes(placed: DataFrame, legs: DataFrame, min_runs: int = 3) -> DataFrame:
+def learn_shapes(placed: DataFrame, legs: DataFrame) -> DataFrame:
     """One point of the driven path per slice, in order of `stop_sequence` and `slice`.
 
-    Each run has one vote per slice, however long it lingered. A slice that fewer than `min_runs`
-    runs were seen in stays on the straight leg.
+    `n_runs` counts the runs seen near a slice. With none, it lies between the learned slices or the
+    stops on either side. It `is_confirmed` if several runs were seen and they are not evenly split.
     """
-    votes = summarize(placed.where("overshoot = 0"), [*_SLICE, *RUN], offset="avg(offset)")
-    medians = summarize(votes, _SLICE, n_runs="count(*)", median="percentile_approx(offset, 0.5)")
+
+    def nearest(function: str, rows: str, stop_at: str) -> str:
+        learned = "IF(offset IS NULL, NULL, struct(double(slice) AS at, offset))"
+        window = f"PARTITION BY route_id, stop_sequence ORDER BY slice ROWS BETWEEN {rows}"
+        stop = f"struct({stop_at} AS at, 0D AS offset)"
+        return f"coalesce({function}({learned}, true) OVER ({window}), {stop})"
+
     along = "(slice + 0.5D) / n_slices * metres"
-    offset = f"IF(n_runs >= {min_runs}, median, 0)"
+    between = "a.offset + (b.offset - a.offset) * (slice - a.at) / (b.at - a.at)"
     return (
         legs.selectExpr("*", "explode(sequence(0, n_slices - 1)) AS slice")
-        .join(medians, _SLICE, "left")
+        .join(_offsets(placed), _SLICE, "left")
+        .selectExpr(
+            "*",
+            f"{nearest('last', 'UNBOUNDED PRECEDING AND 1 PRECEDING', '-0.5D')} AS a",
+            f"{nearest('first', '1 FOLLOWING AND UNBOUNDED FOLLOWING', 'n_slices - 0.5D')} AS b",
+        )
+        .selectExpr("*", f"coalesce(offset, {between}) AS offset_metres")
         .selectExpr(
             *_SLICE,
-            f"lat + ({along} * north + {offset} * east) / {_METRES_PER_DEGREE} AS latitude",
-            f"lon + ({along} * east - {offset} * north) / scale AS longitude",
-            f"{offset} AS offset_metres",
+            f"lat + ({along} * north + offset_metres * east) / {_METRES_PER_DEGREE} AS latitude",
+            f"lon + ({along} * east - offset_metres * north) / scale AS longitude",
+            "offset_metres",
             "coalesce(n_runs, 0) AS n_runs",
+            "coalesce(is_confirmed, false) AS is_confirmed",
         )
     )
 
 
-def route_departures(placed: DataFrame, shapes: DataFrame, tolerance: int = 75) -> DataFrame:
+def _offsets(placed: DataFrame) -> DataFrame:
+    """The `offset` of each slice that runs were seen in or near.
+
+    Each run has one vote per slice, however long it lingered. The median of the neighbourhood has
+    two, which outvote a lone run but yield to many.
+    """
+    sound = placed.where("overshoot = 0 AND drivable IS NOT FALSE")
+    votes = summarize(sound, [*_SLICE, *RUN], offset="avg(offset)")
+    nearby = summarize(
+        votes.selectExpr("*", f"explode(sequence(-{_REACH}, {_REACH})) AS shift"),
+        [*_SLICE[:-1], "slice + shift AS slice", *RUN],
+        offset="min_by(offset, struct(abs(shift), shift))",
+    )
+    # Of an even number of votes, these are the two in the middle.
+    middle = "percentile_approx(offset, array(0.5, 0.5001))"
+    pooled = summarize(nearby, _SLICE, n_runs="count(*)", middle=middle).selectExpr(
+        *_SLICE,
+        "n_runs",
+        f"n_runs > 1 AND middle[1] - middle[0] <= {TOLERANCE_METRES} AS is_confirmed",
+        "explode(array_repeat(middle[int(abs(middle[1]) < abs(middle[0]))], 2)) AS offset",
+    )
+    return summarize_for_join(
+        union_all([votes, pooled]),
+        _SLICE,
+        offset="percentile_approx(offset, 0.5)",
+        n_runs="max(n_runs)",
+        is_confirmed="max(is_confirmed)",
+    )
+
+
+def route_departures(
+    placed: DataFrame, shapes: DataFrame, tolerance: int = TOLERANCE_METRES
+) -> DataFrame:
     """Per run and route, how far it strayed from the learned path and whether it `left_route`.
 
     A lone fix more than `tolerance` metres off is a glitch. A run left its route only if two fixes
-    in a row are that far off and a vehicle could have driven from the one to the other.
+    in a row are that far off and a vehicle could have driven from the one to the other. Fixes are
+    judged only where the path is confirmed; a run without any such fix has a null verdict.
     """
-    measured = placed.join(shapes, _SLICE).selectExpr(
-        *RUN, "route_id", "second", "lat", "lon", "hypot(offset - offset_metres, overshoot) AS off"
+    measured = placed.join(shapes.where("is_confirmed"), _SLICE, "left").selectExpr(
+        *RUN, "route_id", "second", "drivable", "hypot(offset - offset_metres, overshoot) AS off"
     )
-    steps = with_previous(measured, RUN, "second", LONGEST_STEP_SECONDS, ["lat", "lon", "off"])
-    drivable = f"{STEP_METRES} <= {TOP_SPEED} * (second - previous.second)"
+    strayed = f"off > {tolerance} AND previous.off > {tolerance} AND drivable"
     return summarize(
-        steps,
+        with_previous(measured, RUN, "second", LONGEST_STEP_SECONDS, ["off"]),
         [*RUN, "route_id"],
         n_fixes="count(*)",
+        n_judged="count(off)",
         n_off_path=f"count_if(off > {tolerance})",
         mean_metres_off=f"avg(off) FILTER (WHERE off <= {tolerance})",
         max_metres_off="max(off)",
-        left_route=f"count_if(off > {tolerance} AND previous.off > {tolerance} AND {drivable}) > 0",
+        left_route=f"IF(count(off) > 0, count_if({strayed}) > 0, NULL)",
     )

@@ -17,10 +17,7 @@ from tramyard.functions.times import DAY, epoch_seconds
 from tramyard.operators.basics import summarize
 from tramyard.session import materialize
 
-# With fewer runs than this nothing is learned, and the first delay is predicted to last.
-MIN_TRAINING_RUNS = 50
-
-# A route's own pace is trusted as much as the overall pace after about this many runs.
+# What is learned, of a route or of a feature, is trusted as much as the prior after so many runs.
 _PRIOR_RUNS = 3
 
 _DAY_ANGLE = f"pmod(arrival_time, {DAY}) * {2 * pi / DAY}D"
@@ -69,14 +66,16 @@ class DelayModel:
         """Learn from completed runs. Each fit is one pass that sums up the normal equations.
 
         Refits weigh each run by the inverse of its error, which moves the fit from least squares
-        towards least absolute error, so that a few breakdowns do not pull every prediction up.
+        towards least absolute error, so that a few breakdowns do not pull every prediction up. The
+        fewer the runs, the more the weights shrink. With none, the first delay is predicted to last.
         """
         runs = runs.selectExpr("*", "double(actual_delay - first_delay) AS drift")
         sums = {"gain": "sum(drift * to_go)", "exposure": "sum(to_go * to_go)"}
         route_totals = summarize(runs, ["route_id"], **sums)
-        n_runs, gain, exposure = runs.selectExpr("count(*)", *sums.values()).first()
+        totals = runs.selectExpr("count(*)", "stddev_pop(drift)", *sums.values())
+        n_runs, spread, gain, exposure = totals.first()
         overall_pace = gain / exposure if exposure else 0.0
-        if n_runs < MIN_TRAINING_RUNS:
+        if not n_runs:
             return cls(overall_pace, route_totals, None)
 
         # A run is left out of its own route's pace, or the pace would give away its answer.
@@ -84,8 +83,9 @@ class DelayModel:
             {"gain": F.expr("gain - drift * to_go"), "exposure": F.expr("exposure - to_go * to_go")}
         )
         examples = materialize(_with_features(others, overall_pace).select("features", "drift"))
+        penalty = spread * _PRIOR_RUNS / n_runs
         learner = LinearRegression(
-            labelCol="drift", weightCol="weight", solver="normal", regParam=0.01
+            labelCol="drift", weightCol="weight", solver="normal", regParam=penalty
         )
         regression = learner.fit(examples.withColumn("weight", F.lit(1.0)))
         for _ in range(refits):

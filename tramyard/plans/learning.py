@@ -51,14 +51,14 @@ def feed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     tables = ("feed_loads", "trip_updates", "stop_time_updates", "alerts", "vehicle_positions")
     measured = materialize(anomalies.measure_loads(*(data[table] for table in tables)))
-    return anomalies.score_loads(measured, anomalies.learn_baselines(measured))
+    return anomalies.score_loads(measured, materialize(anomalies.learn_baselines(measured)))
 
 
 def route_shape_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path that each route is driven along, as a point about every 50 metres."""
     data = Dataset(spark, data_dir)
     legs = route_shapes.route_legs(data["route_stops"], data["stops"])
-    placed = route_shapes.place_fixes(data["vehicle_positions"], legs)
+    placed = materialize(route_shapes.place_fixes(data["vehicle_positions"], legs))
     return route_shapes.learn_shapes(placed, legs)
 
 
