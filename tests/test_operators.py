@@ -11,11 +11,13 @@ from hypothesis import strategies as st
 from tests.builders import frame
 from tests.compare import assert_same_rows, duck, tuples
 from tramyard.analytics import network
+from tramyard.analytics.arrivals import segment_travel_times
 from tramyard.functions.geo import metres_between
 from tramyard.operators import ordered
 from tramyard.operators.basics import latest, near_keys
 from tramyard.operators.components import connected_components
 from tramyard.operators.proximity import in_cell, in_nearby_cells
+from tramyard.operators.search import shortest_paths
 from tramyard.plans.statements import statement
 from tramyard.sources.dataset import Dataset
 
@@ -155,11 +157,14 @@ def test_a_chain_that_takes_many_passes_still_finishes(spark):
     assert tuples(connected_components(chain).groupBy("component").count()) == [(0, 50_000)]
 
 
-def test_fastest_times_do_not_depend_on_how_the_network_is_cut(spark, awkward_dir):
+def test_shortest_paths_do_not_depend_on_the_length_of_a_pass(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
-    tables = data["trip_updates"], data["stop_time_updates"], network.hub(data["route_stops"])
+    links = segment_travel_times(data["trip_updates"], data["stop_time_updates"]).selectExpr(
+        "from_stop_id AS stop_id", "to_stop_id", "median_seconds AS cost"
+    )
+    found = shortest_paths(links, network.hub(data["route_stops"]), links_per_pass=1)
     expected = duck(awkward_dir, statement("fastest_times_from_hub"))
-    assert_same_rows(network.fastest_times(*tables, block_rows=5), expected)
+    assert_same_rows(found.withColumnRenamed("cost", "travel_seconds"), expected)
 
 
 def test_hourly_reach_does_not_depend_on_how_the_network_is_cut(spark, sample_dir):

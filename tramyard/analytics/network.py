@@ -1,8 +1,6 @@
 """Travel across the network, by the times that runs really took."""
 
-import heapq
 import sys
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -12,7 +10,7 @@ from pyspark.sql import DataFrame
 from tramyard.analytics.arrivals import RUN, final_arrivals, segment_travel_times
 from tramyard.functions.times import HOUR, epoch_seconds, floor_to, utc_time
 from tramyard.operators.basics import summarize
-from tramyard.operators.search import BLOCK_ROWS, least_costs
+from tramyard.operators.search import BLOCK_ROWS, least_costs, shortest_paths
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,38 +26,15 @@ def hub(route_stops: DataFrame) -> DataFrame:
     return busiest_first.limit(1).select("stop_id")
 
 
-def fastest_times(
-    trip_updates: DataFrame,
-    stop_updates: DataFrame,
-    origin: DataFrame,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
+def fastest_times(trip_updates: DataFrame, stop_updates: DataFrame, origin: DataFrame) -> DataFrame:
     """The least riding time from `origin` to each stop, and the fewest links that achieve it.
 
     A link costs the median of the times observed on it. Waiting is not counted.
     """
     links = segment_travel_times(trip_updates, stop_updates).selectExpr(
-        "0L AS search_id", "from_stop_id AS stop_id", "to_stop_id", "median_seconds"
+        "from_stop_id AS stop_id", "to_stop_id", "median_seconds AS cost"
     )
-    start = origin.selectExpr("0L AS search_id", "stop_id", "0L AS travel_seconds", "0 AS n_links")
-    reached = least_costs(links, start, _follow_links, ["stop_id", "to_stop_id"], block_rows)
-    return reached.drop("search_id")
-
-
-def _follow_links(links: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra's algorithm on one block."""
-    onward = defaultdict(list)
-    for stop, next_stop, seconds in zip(links.stop_id, links.to_stop_id, links.median_seconds):
-        onward[stop].append((next_stop, seconds))
-    queue = sorted(zip(labels.travel_seconds, labels.n_links, labels.stop_id))
-    settled = {}
-    while queue:
-        total, n_links, stop = label = heapq.heappop(queue)
-        if stop not in settled:
-            settled[stop] = label
-            for next_stop, seconds in onward[stop]:
-                heapq.heappush(queue, (total + seconds, n_links + 1, next_stop))
-    return pd.DataFrame(settled.values(), columns=["travel_seconds", "n_links", "stop_id"])
+    return shortest_paths(links, origin).withColumnRenamed("cost", "travel_seconds")
 
 
 def hourly_reach(

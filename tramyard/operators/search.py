@@ -1,10 +1,4 @@
-"""Least-cost searches over networks of any size.
-
-Advancing one link per Spark job would take as many jobs as the longest path has links. Instead each
-network is cut into blocks of bounded size. In a pass, every block follows its own links as far as
-they lead from the stops that got cheaper, and the cheapest label per stop wins. Passes repeat until
-nothing improves, so the result is exact however the network is cut.
-"""
+"""Least-cost searches over networks of any size, in passes that repeat until nothing improves."""
 
 from collections.abc import Callable, Sequence
 from itertools import count
@@ -24,6 +18,32 @@ _BLOCK = ("search_id", "block")
 _LABEL = ("search_id", "stop_id")
 
 
+def shortest_paths(links: DataFrame, origins: DataFrame, links_per_pass: int = 8) -> DataFrame:
+    """Each `stop_id` that `origins` lead to, its least `cost`, and the fewest `n_links` at that cost.
+
+    `links` go from `stop_id` to `to_stop_id` at a `cost` that is not negative. A pass follows them
+    from the stops that have just got cheaper, with one join and one aggregate per link.
+    """
+    folder = scratch_folder(links.sparkSession, "paths")
+    links = written(links, f"{folder}/links")
+    # Staying put is a free step, so that a pass also keeps the paths that need fewer links.
+    stops = links.selectExpr("to_stop_id AS stop_id").unionByName(origins).distinct()
+    stays = stops.selectExpr("stop_id", "stop_id AS to_stop_id", "0L AS price", "0 AS n_more")
+    moves = links.selectExpr("stop_id", "to_stop_id", "cost AS price", "1 AS n_more")
+    steps = written(moves.unionByName(stays), f"{folder}/steps")
+
+    best = frontier = origins.selectExpr("stop_id", "0L AS cost", "0 AS n_links")
+    onward = "min(struct(cost + price AS cost, n_links + n_more AS n_links))"
+    for n_passes in count(1):
+        for _ in range(links_per_pass):
+            ends = summarize(frontier.join(steps, "stop_id"), ["to_stop_id AS stop_id"], way=onward)
+            frontier = ends.select("stop_id", "way.*")
+        labels = written(_cheapest(best, frontier, ["stop_id"]), f"{folder}/{n_passes}")
+        best, frontier = labels.drop("improved"), labels.where("improved").drop("improved")
+        if frontier.isEmpty():
+            return best
+
+
 def least_costs(
     network: DataFrame,
     origins: DataFrame,
@@ -33,11 +53,12 @@ def least_costs(
 ) -> DataFrame:
     """The cheapest label of every stop that can be reached, for many searches at once.
 
-    A label has `search_id`, `stop_id` and then cost columns, which compare in their order.
+    Each search's network is cut into blocks of bounded size. In a pass, every block follows its own
+    rows as far as they lead from the stops that got cheaper, so the result is exact however it is
+    cut. A label has `search_id`, `stop_id` and then cost columns, which compare in their order.
     `origins` holds the starting labels. `network` has `search_id`, the `stop_id` at which a row can
     be entered, and whatever `search` needs; rows equal in `keep_together` share a block.
     """
-    costs = [column for column in origins.columns if column not in _LABEL]
     label_columns = origins.columns
 
     def search_block(key: tuple, rows: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
@@ -57,15 +78,19 @@ def least_costs(
             offered = frontier.join(entrances, [*_LABEL])
             paired = blocks.groupBy(*_BLOCK).cogroup(offered.groupBy("search_id", "entrance"))
             found = paired.applyInPandas(search_block, best.schema)
-            candidates = best.selectExpr("*", "false AS improved").unionByName(
-                found.selectExpr("*", "true AS improved")
-            )
-            cheapest = f"min(struct({', '.join(costs)}, improved))"
-            winners = summarize(candidates, _LABEL, label=cheapest).select(*_LABEL, "label.*")
-            labels = written(winners, f"{folder}/{n_passes}")
+            labels = written(_cheapest(best, found, _LABEL), f"{folder}/{n_passes}")
             best = labels.drop("improved")
             # A search with a single block has nothing to learn from another pass.
             divided = sizes.where("n_blocks > 1")
             frontier = labels.where("improved").drop("improved").join(divided, "search_id", "semi")
             if frontier.isEmpty():
                 return best
+
+
+def _cheapest(best: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cheapest label per key, and whether it `improved` on the one in `best`."""
+    candidates = best.selectExpr("*", "false AS improved").unionByName(
+        found.selectExpr("*", "true AS improved")
+    )
+    order = ", ".join(column for column in candidates.columns if column not in keys)
+    return summarize(candidates, keys, label=f"min(struct({order}))").select(*keys, "label.*")
