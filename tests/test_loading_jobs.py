@@ -99,7 +99,10 @@ def test_decoding_counts_what_each_file_holds(spark, data_dir):
         if row["status"] == "decoded":
             entities = load.messages[row["feed"]].get("entity", [])
             updates = [entity["trip_update"] for entity in entities if "trip_update" in entity]
+            alerts = [entity["alert"] for entity in entities if "alert" in entity]
             assert row["n_entities"] == len(entities)
+            assert (row["n_trip_updates"], row["n_alerts"]) == (len(updates), len(alerts))
+            assert row["n_selectors"] == sum(len(a.get("informed_entity", [])) for a in alerts)
             assert row["n_vehicles"] == sum("vehicle" in entity for entity in entities)
             assert row["n_stop_updates"] == sum(len(u.get("stop_time_update", [])) for u in updates)
 

@@ -1,5 +1,6 @@
 """The part of the GTFS-Realtime format that is read: its feeds, messages and enumerations."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 FEEDS = ("trip", "alert", "vehicle")
@@ -162,11 +163,15 @@ _SCALAR_TYPES = {
 }
 
 
-def spark_type(wire_type: str, repeated: bool = False) -> str:
-    """The Spark type, as DDL, that a scalar, enumeration or message decodes to."""
+def spark_type(wire_type: str, repeated: bool = False, without: Collection[str] = ()) -> str:
+    """The Spark type, as DDL, that a scalar, enumeration or message decodes to.
+
+    `without` names the fields to leave out, each as 'Message.field'.
+    """
     if repeated:
-        return f"array<{spark_type(wire_type)}>"
+        return f"array<{spark_type(wire_type, without=without)}>"
     if wire_type in MESSAGES:
-        fields = (f"`{f.name}`: {spark_type(f.type, f.repeated)}" for f in MESSAGES[wire_type])
+        kept = (f for f in MESSAGES[wire_type] if f"{wire_type}.{f.name}" not in without)
+        fields = (f"`{f.name}`: {spark_type(f.type, f.repeated, without)}" for f in kept)
         return f"struct<{', '.join(fields)}>"
     return "int" if wire_type in ENUMERATIONS else _SCALAR_TYPES[wire_type]

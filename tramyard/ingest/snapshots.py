@@ -1,5 +1,7 @@
 """Bring delivered rows, which may repeat or be missing, into a regular shape."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tramyard.feeds import ENTITY_KINDS, FEEDS
@@ -8,6 +10,9 @@ from tramyard.sources.protobuf import decoder
 
 HAS_ALL_FEEDS = " AND ".join(f"{feed} IS NOT NULL" for feed in FEEDS)
 
+# The fields of which any value can be stored, so that validation never looks at them.
+_NEVER_FAULTY = ("Event.delay", "Event.uncertainty", "VehiclePosition.position", "Selector.route_type")
+
 
 def by_load(delivered: DataFrame) -> DataFrame:
     """One row per load, with a struct column per feed that is null if the feed was not delivered.
@@ -26,10 +31,20 @@ def by_load(delivered: DataFrame) -> DataFrame:
     )
 
 
-def decode_feeds(loads: DataFrame, with_entities: bool = True) -> DataFrame:
-    """Decode the feeds of loads of files. The files as delivered move to the array `files`."""
-    decode = decoder(with_entities)
-    decoded = loads.withColumns({f"decoded_{feed}": decode(f"{feed}.content") for feed in FEEDS})
+def decode_feeds(
+    loads: DataFrame, with_entities: bool = True, in_full: Collection[str] = FEEDS
+) -> DataFrame:
+    """Decode the feeds of loads of files. The files as delivered move to the array `files`.
+
+    Entities keep only their id and the field of their feed's kind. Feeds that are not wanted
+    `in_full` keep only what it takes to validate them.
+    """
+    columns = {}
+    for feed in FEEDS:
+        without = [f"Entity.{kind}" for other, kind in ENTITY_KINDS.items() if other != feed]
+        without += () if feed in in_full else _NEVER_FAULTY
+        columns[f"decoded_{feed}"] = decoder(with_entities, without)(f"{feed}.content")
+    decoded = loads.withColumns(columns)
     return decoded.selectExpr(
         *(name for name in loads.columns if name not in FEEDS),
         *(f"decoded_{feed} AS {feed}" for feed in FEEDS),
@@ -37,6 +52,11 @@ def decode_feeds(loads: DataFrame, with_entities: bool = True) -> DataFrame:
     )
 
 
+def without_entities(loads: DataFrame) -> DataFrame:
+    """Decoded loads with only the outline of each feed, which takes next to no memory."""
+    return loads.withColumns({feed: loads[feed].dropFields("entity") for feed in FEEDS})
+
+
 def snapshots_of(messages: DataFrame, feed: str) -> DataFrame:
     """The distinct snapshots of one feed, read without the entity fields of the other feeds."""
     kind = ENTITY_KINDS[feed]

@@ -1,11 +1,13 @@
 """Decode protobuf snapshots into nested columns.
 
 This is the only step of a load that leaves the JVM. The protobuf runtime parses and checks each
-payload, and array operations turn many parsed payloads at a time into Arrow columns.
+payload, and the parsed messages are then read field by field into Arrow columns.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
+from itertools import chain, compress, repeat
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +23,27 @@ from tramyard.feeds import ENUMERATIONS, MESSAGES, spark_type
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Parsed messages take many times the memory of their payloads, so few are held at once.
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 20
+
+_LARGEST_BIGINT = 2**63 - 1
 
 _OUTLINE = (
     "n_bytes bigint, status string, feed_version string, header_time bigint, n_entities bigint"
 )
 
 
-def decoder(with_entities: bool = True) -> Callable[[Column | str], Column]:
+def decoder(
+    with_entities: bool = True, without: Collection[str] = ()
+) -> Callable[[Column | str], Column]:
     """A function from a binary column to a struct that describes the snapshot in it.
 
     The struct has `n_bytes` and a `status`: 'missing' for null or empty content, 'undecodable' for
     a broken wire format or text that is not UTF-8, and otherwise 'decoded'. Only then does it have
     `feed_version`, `header_time`, `n_entities` and the `entity` array, which is most of the cost.
     Absent fields are null, and unsigned values too large for a bigint become the largest bigint.
+    The fields in `without`, each as 'Message.field', are checked but not converted.
     """
-    entities = f", entity {spark_type('Entity', repeated=True)}" if with_entities else ""
+    entities = f", entity {spark_type('Entity', True, without)}" if with_entities else ""
     result = StructType.fromDDL(_OUTLINE + entities)
     struct, descriptor = to_arrow_type(result), _descriptor()
 
@@ -108,116 +115,51 @@ def _slices(batch: pa.Array) -> Iterator[list[bytes | None]]:
 
 def _snapshots(payloads: list[bytes | None], parse: Callable, struct: pa.StructType) -> pa.Array:
     attempts = [parse(payload) for payload in payloads]
-    rows = [row for row, message in enumerate(attempts) if message is not None]
-    messages = [attempts[row] for row in rows]
+    is_decoded = np.array([message is not None for message in attempts], bool)
+    messages = list(compress(attempts, is_decoded))
 
     header = pa.struct({"version": struct.field("feed_version").type, "time": pa.int64()})
-    version, time = _to_arrow([message.header for message in messages], header).flatten()
+    version, time = _column(messages, "header", header).flatten()
     found = [version, time, pa.array([len(message.entity) for message in messages], pa.int64())]
     if struct.get_field_index("entity") >= 0:
-        whole = pa.struct([pa.field("header", header), struct.field("entity")])
-        found.append(_to_arrow(messages, whole).field("entity"))
+        found.append(_column(messages, "entity", struct.field("entity").type))
 
     sizes = [len(payload or b"") for payload in payloads]
     statuses = [
-        "decoded" if message is not None else "undecodable" if size else "missing"
-        for message, size in zip(attempts, sizes)
+        "decoded" if decoded else "undecodable" if size else "missing"
+        for decoded, size in zip(is_decoded, sizes)
     ]
     columns = [pa.array(sizes, pa.int64()), pa.array(statuses, version.type)]
-    columns += [_spread(values, rows, len(payloads)) for values in found]
+    columns += [_spread(values, is_decoded) for values in found]
     return pa.StructArray.from_arrays(columns, fields=list(struct))
 
 
-def _to_arrow(messages: list, struct: pa.StructType) -> pa.Array:
-    """Parsed messages as an Arrow array, without a Python object for any entity or field.
-
-    The runtime writes the messages out again in their normal form: known fields only, in number
-    order, each behind a one-byte tag. There a field can be picked out of all messages at once.
-    """
+def _column(messages: list, name: str, kind: pa.DataType) -> pa.Array:
+    """The field `name` of many messages of one type, null where it is absent."""
     if not messages:
-        return pa.array([], struct)
-    for message in messages:
-        message.DiscardUnknownFields()
-    normal = [message.SerializeToString(deterministic=True) for message in messages]
-    bounds = np.cumsum([0, *map(len, normal)])
-    # The extra byte lets the last message be asked for one more tag.
-    data = np.frombuffer(b"".join([*normal, b"\0"]), np.uint8)
-    return _structs(data, bounds[:-1], bounds[1:], messages[0].DESCRIPTOR, struct)
-
-
-def _structs(
-    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, message_type, struct: pa.StructType
-) -> pa.Array:
-    """The messages at `data[starts[i]:ends[i]]`, read with one cursor each."""
-    cursor, every_row, columns = starts.copy(), np.arange(len(starts)), {}
-
-    def holding(field, rows: np.ndarray) -> np.ndarray:
-        at = cursor[rows]
-        return rows[(at < ends[rows]) & (data[at] >> 3 == field.number)]
-
-    for field in sorted(message_type.fields, key=lambda field: field.number):
-        kind, rows = struct.field(field.name).type, holding(field, every_row)
-        if pa.types.is_list(kind):
-            found = [rows[:0]]
-            while len(rows):
-                found.append(cursor[rows] + 1)
-                cursor[rows] = _spans(data, found[-1])[1]
-                rows = holding(field, rows)
-            places = np.sort(np.concatenate(found))
-            offsets = np.append(np.searchsorted(places, starts), len(places))
-            elements, _ = _values(data, places, field, kind.value_type)
-            columns[field.name] = pa.ListArray.from_arrays(offsets, elements, type=kind)
-        else:
-            values, cursor[rows] = _values(data, cursor[rows] + 1, field, kind)
-            columns[field.name] = _spread(values, rows, len(starts))
-    if not np.array_equal(cursor, ends):
-        raise RuntimeError("The protobuf runtime did not write fields in number order")
-    return pa.StructArray.from_arrays([columns[f.name] for f in struct], fields=list(struct))
-
-
-def _values(
-    data: np.ndarray, places: np.ndarray, field, kind: pa.DataType
-) -> tuple[pa.Array, np.ndarray]:
-    """The values of `field` that begin at `places`, and where each of them ends."""
-    if pa.types.is_struct(kind):
-        starts, ends = _spans(data, places)
-        return _structs(data, starts, ends, field.message_type, kind), ends
-    if pa.types.is_string(kind):
-        starts, ends = _spans(data, places)
-        cuts = np.append(0, np.column_stack([starts, ends]))
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
-        return pieces.take(np.arange(1, len(pieces), 2)).cast(kind), ends
-    if pa.types.is_floating(kind):
-        return pa.array(data[places[:, None] + np.arange(4)].view("<f4").ravel()), places + 4
-    numbers, ends = _varints(data, places)
+        return pa.array([], kind)
+    value_of, has = attrgetter(name), type(messages[0]).HasField
+    if pa.types.is_list(kind):
+        lists = [value_of(message)[:] for message in messages]
+        elements = _structs(list(chain.from_iterable(lists)), kind.value_type)
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, lists)]), elements, type=kind)
+
+    is_present = bytes(map(has, messages, repeat(name)))
+    values = list(map(value_of, compress(messages, is_present)))
+    field = messages[0].DESCRIPTOR.fields_by_name[name]
     if field.type == field.TYPE_UINT64:
-        numbers[numbers < 0] = np.iinfo(np.int64).max
-    return pa.array(numbers, kind), ends
+        values = [min(value, _LARGEST_BIGINT) for value in values]
+    present = _structs(values, kind) if pa.types.is_struct(kind) else pa.array(values, kind)
+    return _spread(present, np.frombuffer(is_present, bool))
 
 
-def _spans(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the texts or messages start and end whose lengths stand at `places`."""
-    sizes, starts = _varints(data, places)
-    return starts, starts + sizes
-
-
-def _varints(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Integers of seven bits per byte, lowest first; a byte's top bit says that another follows."""
-    byte, ends = data[places], places + 1
-    numbers = (byte & 127).astype(np.int64)
-    unfinished, shift = np.flatnonzero(byte > 127), 7
-    while len(unfinished):
-        byte = data[ends[unfinished]]
-        ends[unfinished] += 1
-        numbers[unfinished] |= (byte & 127).astype(np.int64) << shift
-        unfinished, shift = unfinished[byte > 127], shift + 7
-    return numbers, ends
+def _structs(messages: list, struct: pa.StructType) -> pa.Array:
+    columns = [_column(messages, field.name, field.type) for field in struct]
+    return pa.StructArray.from_arrays(columns, fields=list(struct))
 
 
-def _spread(values: pa.Array, rows: Sequence[int], length: int) -> pa.Array:
-    """An array of `length` that has `values` at `rows` and nulls elsewhere."""
-    if len(values) == length:
+def _spread(values: pa.Array, is_present: np.ndarray) -> pa.Array:
+    """An array that has `values` in turn where `is_present`, and nulls elsewhere."""
+    if len(values) == len(is_present):
         return values
-    index = np.full(length, -1)
-    index[rows] = np.arange(len(values))
-    return values.take(pa.array(index, mask=index < 0))
+    return values.take(pa.array(np.cumsum(is_present) - 1, mask=~is_present))
