@@ -12,10 +12,22 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.locations import Location
+from tramyard.schemas import FEED_TABLES, FeedTable
 from tramyard.session import is_local, run_all, scratch_folder
 
 _STAGING_ATTEMPTS = 3
 
+_DEFINITIONS = {table.name: table for table in FEED_TABLES}
+_SQL_TYPES = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE PRECISION",
+    "timestamp_ntz": "TIMESTAMP",
+}
+
+# The name of a primary key starts with this if an export made its table.
+_OWN_KEY = "tramyard_"
+
 # Derby's defaults suit small transactions, not bulk inserts.
 _DERBY_TUNING = {
     "derby.storage.rowLocking": "false",
@@ -62,6 +74,7 @@ class Connection:
         for key, value in database.properties.items():
             properties.setProperty(key, value)
         self._jdbc = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+        self.spark = spark
         self._schema = database.schema
         self._is_derby = database.url.startswith("jdbc:derby:")
 
@@ -88,6 +101,22 @@ class Connection:
         listing = self._jdbc.getMetaData().getTables(None, self._as_stored(self._schema), "%", None)
         return _names(listing, "TABLE_NAME")
 
+    def is_own(self, table: str) -> bool:
+        """Whether an export made this table."""
+        stored = map(self._as_stored, (self._schema, table))
+        keys = _names(self._jdbc.getMetaData().getPrimaryKeys(None, *stored), "PK_NAME")
+        return any(name.startswith(_OWN_KEY) for name in keys)
+
+    def create(self, name: str, definition: FeedTable) -> None:
+        """Create a table with the widths of `definition`, but for now without keys."""
+        columns = []
+        for column in definition.columns:
+            # Derby counts UTF-16 units, and refuses the nulls that Spark sends to a VARCHAR.
+            layout, units = ("CLOB({})", 2) if self._is_derby else ("VARCHAR({})", 1)
+            kind = layout.format(units * column.width) if column.width else _SQL_TYPES[column.type]
+            columns.append(f'"{column.name}" {kind}' + " NOT NULL" * (column.name == "oid"))
+        self.execute(f"CREATE TABLE {self._schema}.{name} ({', '.join(columns)})")
+
     def rename(self, table: str, name: str) -> None:
         layout = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
         self.execute(layout.format(f"{self._schema}.{table}", name))
@@ -115,44 +144,84 @@ def _names(listing, column: str) -> set[str]:
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database: Database) -> None:
     """Make the tables of these names hold exactly these rows, all of them or none.
 
-    Executors fill staging tables in parallel. One transaction then refills the tables that exist,
-    which keeps their indexes and grants, and turns the other staging tables into the missing ones.
-    List parents before their children, so that foreign keys hold throughout.
+    Executors fill staging tables in parallel, and one transaction renames them into place, so each
+    row is written once. The five feed tables get their widths and keys. If some table was not made
+    by an export, the existing ones are refilled instead, which keeps their indexes and grants. List
+    parents before their children, so that foreign keys hold throughout.
     """
-    schema, suffix = database.schema, uuid.uuid4().hex[:12]
-    staging = {name: f"{name}_{suffix}" for name in tables}
     with closing(Connection(spark, database)) as connection:
-        connection.ensure_schema()
-        try:
-            run_all(spark, [partial(_stage, tables[n], database, staging[n]) for n in tables])
-            existing = connection.tables()
-            with connection.transaction():
-                for name in reversed([*tables]):
-                    if name in existing:
-                        connection.execute(f"DELETE FROM {schema}.{name}")
-                for name, rows in tables.items():
-                    if name in existing:
-                        columns = ", ".join(f'"{column}"' for column in rows.columns)
-                        connection.execute(
-                            f"INSERT INTO {schema}.{name} ({columns}) "
-                            f"SELECT {columns} FROM {schema}.{staging[name]}"
-                        )
-                    else:
-                        connection.rename(staging[name], name)
-        finally:
-            for name in connection.tables().intersection(staging.values()):
-                connection.execute(f"DROP TABLE {schema}.{name}")
+        with _staged(connection, tables, database) as staging, connection.transaction():
+            existing = [name for name in tables if name in connection.tables()]
+            clear = "DROP TABLE" if all(map(connection.is_own, existing)) else "DELETE FROM"
+            for name in reversed(existing):
+                connection.execute(f"{clear} {database.schema}.{name}")
+            _publish(connection, tables, staging, database.schema)
+
+
+def append_new_rows(
+    spark: SparkSession, tables: Mapping[str, DataFrame], database: Database
+) -> None:
+    """Add to the tables of these names the rows above their highest `oid`, all of them or none."""
+    with closing(Connection(spark, database)) as connection:
+        new = dict(tables)
+        for name in connection.tables().intersection(tables):
+            highest = f'SELECT coalesce(max("oid"), {-(2**63)}) FROM {database.schema}.{name}'
+            new[name] = tables[name].where(f"oid > {connection.number(highest)}")
+        with _staged(connection, new, database) as staging, connection.transaction():
+            _publish(connection, new, staging, database.schema)
+
+
+@contextmanager
+def _staged(
+    connection: Connection, tables: Mapping[str, DataFrame], database: Database
+) -> Iterator[dict[str, str]]:
+    """Fill a staging table for each of `tables`, and drop those that are still there afterwards."""
+    suffix = uuid.uuid4().hex[:12]
+    staging = {name: f"{name}_{suffix}" for name in tables}
+    defined = {staging[name]: _DEFINITIONS[name] for name in tables if name in _DEFINITIONS}
+    connection.ensure_schema()
+    try:
+        for name, definition in defined.items():
+            connection.create(name, definition)
+        run_all(connection.spark, [partial(_fill, tables[n], database, staging[n]) for n in tables])
+        for name in defined:
+            key = f'CONSTRAINT {_OWN_KEY}{name} PRIMARY KEY ("oid")'
+            connection.execute(f"ALTER TABLE {database.schema}.{name} ADD {key}")
+        yield staging
+    finally:
+        for name in connection.tables().intersection(staging.values()):
+            connection.execute(f"DROP TABLE {database.schema}.{name}")
 
 
-def _stage(rows: DataFrame, database: Database, table: str) -> None:
+def _fill(rows: DataFrame, database: Database, table: str) -> None:
     """Write and count. A task lost just after its commit runs again and leaves its rows twice."""
-    expected = rows.count()
-    for _ in range(_STAGING_ATTEMPTS):
-        rows.write.save(format="jdbc", mode="overwrite", **database.options(table))
-        with closing(Connection(rows.sparkSession, database)) as connection:
-            if connection.number(f"SELECT count(*) FROM {database.schema}.{table}") == expected:
-                return
-    raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+    expected, target = rows.count(), f"{database.schema}.{table}"
+    with closing(Connection(rows.sparkSession, database)) as connection:
+        for _ in range(_STAGING_ATTEMPTS):
+            rows.write.save(format="jdbc", mode="append", **database.options(table))
+            if connection.number(f"SELECT count(*) FROM {target}") == expected:
+                break
+            connection.execute(f"TRUNCATE TABLE {target}")
+        else:
+            raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+
+
+def _publish(
+    connection: Connection, tables: Mapping[str, DataFrame], staging: Mapping[str, str], schema: str
+) -> None:
+    """Copy the staged rows into the tables that exist, and turn the others into the missing ones."""
+    existing = connection.tables()
+    for name, rows in tables.items():
+        if name in existing:
+            columns = ", ".join(f'"{column}"' for column in rows.columns)
+            staged = f"SELECT {columns} FROM {schema}.{staging[name]}"
+            connection.execute(f"INSERT INTO {schema}.{name} ({columns}) {staged}")
+            continue
+        connection.rename(staging[name], name)
+        if name in _DEFINITIONS and (table := _DEFINITIONS[name]).parent in tables:
+            link = f'FOREIGN KEY ("{table.parent_key}") REFERENCES {schema}.{table.parent}'
+            if connection.is_own(table.parent):
+                connection.execute(f"ALTER TABLE {schema}.{name} ADD {link}")
 
 
 def read_table(spark: SparkSession, database: Database, table: str, key: str = "oid") -> DataFrame:
