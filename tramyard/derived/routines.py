@@ -3,17 +3,19 @@
 `tramyard.ingest.maintenance:expire_history` can be named as a routine too.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tramyard.analytics.alerts import affected_runs
 from tramyard.analytics.arrivals import IS_RUN, RUN, stop_rows
 from tramyard.analytics.vehicles import HAS_POSITION
 from tramyard.functions.fields import literal
-from tramyard.ingest.maintenance import expire_history
+from tramyard.ingest.maintenance import expire_history, last_cutoff
 from tramyard.operators.basics import latest, no_rows, summarize, summarize_for_join, union_all
-from tramyard.schemas import SCHEMAS
+from tramyard.schemas import FEED_TABLES, SCHEMAS
 from tramyard.session import cached
+from tramyard.sources.database import Database, append_new_rows, export_tables
 from tramyard.storage.feed_store import FeedStore
 from tramyard.storage.merged_table import MergedTable
 from tramyard.storage.table_set import View
@@ -35,6 +37,19 @@ _STATUS_SCHEMA = """
         position_latitude: double, position_longitude: double>"""
 
 
+def delivery(database: Database, replace: bool = False) -> Callable[[FeedStore, str], None]:
+    """A routine that sends a database the loads it lacks or, with `replace`, the current tables.
+
+    The database itself tells what it has, so a delivery that fails is made up for by the next.
+    """
+
+    def deliver(store: FeedStore, _interval: str) -> None:
+        view, send = store.view(), export_tables if replace else append_new_rows
+        send(store.spark, {table.name: view.read(table.name) for table in FEED_TABLES}, database)
+
+    return deliver
+
+
 def source_summary_table(store: FeedStore) -> MergedTable:
     """The table that `summarize_sources` writes beside the store's own."""
     return MergedTable(store.spark, str(store.root / "source_summary"), _SUMMARY_SCHEMA)
@@ -57,7 +72,17 @@ def summarize_sources(store: FeedStore, interval: str) -> None:
 
 def run_status_table(store: FeedStore) -> MergedTable:
     """The table that `align_tables` keeps beside the store's own."""
-    return MergedTable(store.spark, str(store.root / "run_status"), _STATUS_SCHEMA)
+    since = f">= TIMESTAMP_NTZ '{last_cutoff(store.view())}'"
+
+    def newest(versions: DataFrame) -> DataFrame:
+        return summarize(
+            versions,
+            RUN,
+            last_update=f"max(last_update) FILTER (WHERE last_update.updated_at {since})",
+            last_position=f"max(last_position) FILTER (WHERE last_position.located_at {since})",
+        ).where("last_update IS NOT NULL OR last_position IS NOT NULL")
+
+    return MergedTable(store.spark, str(store.root / "run_status"), _STATUS_SCHEMA, newest)
 
 
 def align_tables(store: FeedStore, interval: str) -> None:
@@ -65,9 +90,9 @@ def align_tables(store: FeedStore, interval: str) -> None:
 
     The row holds the run's newest trip update with its next stop and the number of alerts that
     affected it then, and the run's newest position. Keys rise from commit to commit, so each call
-    reads only the rows added since the last. Runs not heard of since the cutoff are dropped.
+    reads and writes only what was added since the last. What has expired leaves this table too.
     """
-    cutoff = expire_history(store, interval)
+    expire_history(store, interval)
     view, table = store.view(), run_status_table(store)
     first_new_oid = table.last_batch_id()
     is_new = "true" if first_new_oid is None else f"oid >= {first_new_oid}"
@@ -81,16 +106,7 @@ def align_tables(store: FeedStore, interval: str) -> None:
             _described_updates(view, newest, is_new),
             positions.selectExpr(*RUN, f"struct({position}) AS last_position"),
         ]
-        status = summarize(
-            union_all([table.read(), *news]),
-            RUN,
-            last_update="max(last_update)",
-            last_position="max(last_position)",
-        )
-        if cutoff:
-            heard_of = F.greatest("last_update.updated_at", "last_position.located_at")
-            status = status.where(heard_of >= F.expr(f"TIMESTAMP_NTZ '{cutoff}'"))
-        table.overwrite(status, view.counters.get("next_oid"))
+        table.merge(union_all(news), view.counters.get("next_oid"))
 
 
 def _described_updates(view: View, updates: DataFrame, is_new: str) -> DataFrame:

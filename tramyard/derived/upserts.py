@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramyard.analytics.arrivals import CALL, NEWEST_PREDICTION, final_arrivals
+from tramyard.analytics.arrivals import CALL, NEWEST_PREDICTION, predictions
 from tramyard.analytics.vehicles import HAS_POSITION, VEHICLE
 from tramyard.functions.times import LAST_SECOND
 from tramyard.ingest.flatten import FlattenOptions, flatten
@@ -60,8 +60,7 @@ class LastPositions:
 class StopPredictions:
     """The newest predicted arrival of each run at each stop sequence.
 
-    Merging picks the newest of old and new rows, so batches may come in any order, or twice. The
-    table is bucketed by service day, and a merge rewrites only the days that it has runs for.
+    The newest of a row's versions wins, so batches may come in any order, or twice.
     """
 
     _DETAILS = ("route_id", "stop_id", "arrival_delay", "feed_time", "oid")
@@ -72,15 +71,14 @@ class StopPredictions:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergedTable(spark, folder, self._SCHEMA, "trip_start_date")
+        self._table = MergedTable(spark, folder, self._SCHEMA, self._newest, "trip_start_date")
 
     def read(self) -> DataFrame:
         return self._table.read().drop("oid")
 
     def merge(self, trip_updates: DataFrame, stop_updates: DataFrame) -> None:
         """Merge the given trip updates with those of `stop_updates` that belong to them."""
-        self._table.merge(final_arrivals(trip_updates, stop_updates, *self._DETAILS), self._newest)
+        self._table.merge(predictions(trip_updates, stop_updates))
 
-    def _newest(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        columns = ["arrival_time", *self._DETAILS]
-        return latest(stored.unionByName(incoming), CALL, NEWEST_PREDICTION, columns)
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest(versions, CALL, NEWEST_PREDICTION, ["arrival_time", *self._DETAILS])

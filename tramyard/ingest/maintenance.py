@@ -8,7 +8,7 @@ children, and only the rest are written again.
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -91,10 +91,16 @@ def expire_history(store: FeedStore, interval: str = "7 days") -> datetime | Non
     if cutoff:
         recent = f"feed_time >= TIMESTAMP_NTZ '{cutoff}'"
         remove_snapshots(change, lambda rows: _keep_current_or(rows, change.base, recent), cutoff)
+        change.counters["expired_before"] = (cutoff - datetime.min) // timedelta.resolution
         change.commit()
     return cutoff
 
 
+def last_cutoff(view: View) -> datetime:
+    """The time before which history has been expired; the earliest there is if it never was."""
+    return datetime.min + view.counters.get("expired_before", 0) * timedelta.resolution
+
+
 def deduplicate_history(store: FeedStore) -> None:
     """Remove snapshots that an earlier load of the source stored with the same header time.
 

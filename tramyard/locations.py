@@ -1,6 +1,7 @@
 """Small metadata operations on whichever file system Spark is configured to use."""
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,14 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def modified_at(self) -> datetime:
+        milliseconds = self._system.getFileStatus(self._path).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
     def make(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -4,6 +4,7 @@ Payloads are rows of Parquet files rather than files of their own. A year of pol
 otherwise leave millions of tiny files per source, and equal names would collide.
 """
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from itertools import takewhile
 
@@ -76,20 +77,14 @@ class Archive:
     def read(self, first: datetime | None = None, last: datetime | None = None) -> DataFrame:
         """The rows from `first` to `last`, both included and in UTC, with their `folder`.
 
-        As far as the template starts year, month, day and so on, folders outside the range are not
-        read, and only the deepest folder that holds the whole range is listed.
+        As far as the template starts year, month, day and so on, folders outside the range are
+        neither listed nor read.
         """
-        folder = self.root
-        if first and last:
-            for name, low, high in zip(self._calendar, _calendar(first), _calendar(last)):
-                if low != high:
-                    break
-                folder = folder / f"{name}={low}"
-
+        low, high = (_calendar(end)[: len(self._calendar)] if end else [] for end in (first, last))
         schema = ", ".join([self.schema, *(f"{name} string" for name in self._levels)])
-        if folder.names():
-            rows = self.spark.read.schema(schema).option("basePath", str(self.root))
-            rows = rows.parquet(str(folder))
+        if self.root.names() and (folders := list(_folders_between(self.root, low, high))):
+            reader = self.spark.read.schema(schema).option("basePath", str(self.root))
+            rows = reader.parquet(*folders)
         else:
             rows = no_rows(self.spark, schema)
 
@@ -115,6 +110,18 @@ class Archive:
         return sorted((span.earliest, span.latest) for span in spans.collect())
 
 
+def _folders_between(folder: Location, low: list[str], high: list[str]) -> Iterator[str]:
+    """The fewest folders that cover the partition values from `low` to `high`; [] is no bound."""
+    if not low and not high:
+        yield str(folder)
+        return
+    for name in folder.names():
+        value = [name.partition("=")[2]]
+        if low[:1] <= value <= (high[:1] or value):
+            inner = (bound[1:] if bound[:1] == value else [] for bound in (low, high))
+            yield from _folders_between(folder / name, *inner)
+
+
 def _calendar(time: datetime) -> list[str]:
     return [f"{time.year:04d}", *(f"{part:02d}" for part in time.timetuple()[1:6])]
 

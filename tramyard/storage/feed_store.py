@@ -51,26 +51,29 @@ class FeedStore(TableSet):
         return change.commit()
 
 
-def row_counts(view: View, by: Sequence[str]) -> DataFrame:
+def row_counts(view: View, by: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """`n_rows` per `table_name` and the expressions `by`, which may use the snapshot columns.
 
-    Child rows count under their parent's source, load and feed time.
+    Child rows count under their parent's source, load and feed time. The columns in `summed` are
+    added up in the same pass.
     """
     counts = []
     for table in FEED_TABLES:
+        sums = {name: f"sum({name})" for name in summed if name in table.column_names}
+        rows = view.read(table.name).selectExpr("*", "1L AS n_rows")
         if table.parent:
-            per_parent = summarize(
-                view.read(table.name), [f"{table.parent_key} AS oid"], n_rows="count(*)"
-            )
+            per_parent = summarize(rows, [f"{table.parent_key} AS oid"], n_rows="count(*)", **sums)
             rows = view.read(table.parent).join(per_parent, "oid")
-        else:
-            rows = view.read(table.name).selectExpr("*", "1L AS n_rows")
-        counts.append(rows.selectExpr(f"'{table.name}' AS table_name", *SNAPSHOT, "n_rows"))
-    return summarize(union_all(counts), ["table_name", *by], n_rows="sum(n_rows)")
+        counts.append(rows.selectExpr(f"'{table.name}' AS table_name", *SNAPSHOT, "n_rows", *sums))
+    totals = {name: f"sum({name})" for name in ("n_rows", *summed)}
+    return summarize(union_all(counts), ["table_name", *by], **totals)
 
 
-def with_table_sizes(rows: DataFrame, view: View, key: str) -> DataFrame:
-    """Add a column `n_<table>` for each of the five tables: its rows under the same `key`."""
+def with_table_sizes(
+    rows: DataFrame, view: View, key: str, summed: Sequence[str] = ()
+) -> DataFrame:
+    """Add `n_<table>` for each of the five tables and `<column>_sum`, under the same `key`."""
     sizes = {f"n_{t.name}": f"sum(IF(table_name = '{t.name}', n_rows, 0))" for t in FEED_TABLES}
-    per_key = summarize(row_counts(view, [key]), [key], **sizes)
+    sizes |= {f"{name}_sum": f"sum({name})" for name in summed}
+    per_key = summarize(row_counts(view, [key], summed), [key], **sizes)
     return rows.join(per_key, key, "left").fillna(0, list(sizes))

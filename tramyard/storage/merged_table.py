@@ -1,83 +1,100 @@
 """A Parquet table that batches are merged into."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramyard.session import cached
-from tramyard.storage.table_set import KEEP_COMMITS, Change, TableSet, View
+from tramyard.storage.table_set import KEEP_COMMITS, Change, TableSet, View, partition_value
 
 _TABLE = "rows"
 
+# Parts are compacted this many at a time or more, and only if that makes each of them at least
+# `_LEAST_GROWTH` times as large. So a row is rewritten only a few times in its life.
+_FAN_IN = 8
+_LEAST_GROWTH = 4
+
 
 class MergedTable:
-    """A table whose merges rewrite only the buckets they touch, and become visible at once.
+    """A table whose merges only append their own rows. Versions of a row are resolved on reading.
+
+    `resolve` reduces any set of versions to what they amount to, and must not care how they were
+    grouped or ordered before. It is applied to each batch, to the small parts that are compacted
+    now and then, and to the whole when it is read.
 
     `locality` is an expression that is the same for all versions of a row. Choose one, such as a
-    date, that takes few values in any one batch; a merge then leaves most of the history alone.
-    Its values are hashed into `n_buckets`, which must stay the same for the life of the table.
+    date, that takes few values in any one batch. Its values are hashed into `n_buckets`, which must
+    stay the same for the life of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, locality: str = "0", n_buckets: int = 256
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        locality: str = "0",
+        n_buckets: int = 256,
     ):
         self._tables = TableSet(spark, root, {_TABLE: schema})
+        self._resolve = resolve
         self._bucket = f"pmod(xxhash64({locality}), {n_buckets})"
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All rows, or only the buckets that the rows of `near` would go to."""
+    def read(self) -> DataFrame:
+        return self._resolve(self.versions())
+
+    def versions(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are stored: all, or the buckets that the rows of `near` would go to."""
         view = self._tables.begin(create=True).base
-        return view.read(_TABLE, None if near is None else self._touched_parts(view, near))
+        if near is None:
+            return view.read(_TABLE)
+        buckets = near.selectExpr(f"string({self._bucket})").distinct().collect()
+        return view.read(_TABLE, view.parts(_TABLE, lambda bucket: (bucket,) in buckets))
 
     def last_batch_id(self) -> int | None:
         """The `batch_id` of the last merge that had one."""
         return self._tables.view().counters.get("batch_id")
 
-    def merge(
-        self,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Replace the buckets that `incoming` touches by `combine(their rows, incoming)`.
+    def merge(self, incoming: DataFrame, batch_id: int | None = None) -> None:
+        """Add the versions in `incoming`, which become visible at once.
 
         Pass a stream's `batch_id` if merging twice would count twice: it is committed with the
         rows, and a repeat of the last batch is skipped. An earlier id means that the stream lost
         its progress, and is an error rather than a reason to skip new data.
         """
         change = self._tables.begin(create=True)
-        last_batch_id = change.counters.get("batch_id", -1)
-        if batch_id == last_batch_id:
-            return
-        if batch_id is not None and batch_id < last_batch_id:
-            raise ValueError(f"{self._tables.root} is at batch {last_batch_id}, past {batch_id}")
-        with cached(incoming):
-            touched = self._touched_parts(change.base, incoming)
-            merged = combine(change.base.read(_TABLE, touched), incoming)
-            self._replace(change, touched, merged, batch_id)
-
-    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        if batch_id is not None:
+            last = change.counters.get("batch_id", -1)
+            if batch_id == last:
+                return
+            if batch_id < last:
+                raise ValueError(f"{self._tables.root} is at batch {last}, past {batch_id}")
+            change.counters["batch_id"] = batch_id
+        view = self._replace(change, [], self._resolve(incoming))
+        if due := self._due_for_compaction(change.base, view):
+            self._replace(self._tables.begin(), due, self._resolve(view.read(_TABLE, due)))
+
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by `rows`, which may be computed from it."""
         change = self._tables.begin(create=True)
-        self._replace(change, change.base.parts(_TABLE), rows, batch_id)
-
-    def upsert(self, incoming: DataFrame, key: Sequence[str]) -> None:
-        """Store `incoming` in place of the rows that have the same `key`."""
-        self.merge(incoming, lambda stored, new: stored.join(new, [*key], "anti").unionByName(new))
+        self._replace(change, change.base.parts(_TABLE), rows)
 
-    def _replace(
-        self, change: Change, parts: list[str], rows: DataFrame, batch_id: int | None
-    ) -> None:
+    def _replace(self, change: Change, parts: Iterable[str], rows: DataFrame) -> View:
         change.drop(_TABLE, parts)
         change.append(_TABLE, rows, self._bucket)
-        if batch_id is not None:
-            change.counters["batch_id"] = batch_id
-        change.commit()
+        view = change.commit()
         self._tables.free_space(KEEP_COMMITS)
-
-    def _touched_parts(self, view: View, rows: DataFrame) -> list[str]:
-        if not view.parts(_TABLE):
-            return []
-        buckets = rows.selectExpr(f"string({self._bucket})").distinct().collect()
-        touched = {bucket for (bucket,) in buckets}
-        return view.parts(_TABLE, lambda bucket: bucket in touched)
+        return view
+
+    def _due_for_compaction(self, before: View, after: View) -> list[str]:
+        """The small parts of the buckets that have just grown, where there are enough of them."""
+        by_bucket, due, old = defaultdict(set), [], set(before.parts(_TABLE))
+        for part in after.parts(_TABLE):
+            by_bucket[partition_value(part)].add(part)
+        for parts in by_bucket.values():
+            if len(parts) >= _FAN_IN and not parts <= old:
+                sizes = {part: (self._tables.root / _TABLE / part).size() for part in parts}
+                while sizes and _LEAST_GROWTH * max(sizes.values()) > sum(sizes.values()):
+                    del sizes[max(sizes, key=sizes.get)]
+                due += sizes if len(sizes) >= _FAN_IN else []
+        return due

@@ -14,7 +14,7 @@ _WORDING = ("cause", "effect", "active_end", "header_text", "feed_time")
 class AlertRegister(StreamJob):
     """One row per alert: its first and last load, how often it was listed, and its newest wording.
 
-    A listing has the same form as a register row, so one aggregate folds a batch into the table.
+    A listing has the same form as a register row, so one aggregate folds any of them together.
     It compares loads, not arrival order, and so a late listing never overwrites a newer one.
     """
 
@@ -26,9 +26,7 @@ class AlertRegister(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        # Sources tend to number alerts in sequence, so the live ones share a few ranges of ids.
-        id_range = "shiftright(id_entity, 12)"
-        self.table = MergedTable(spark, self.table_folder, self._SCHEMA, id_range)
+        self.table = MergedTable(spark, self.table_folder, self._SCHEMA, self._combine)
 
     def writer(self, alerts: DataFrame) -> DataStreamWriter:
         listings = alerts.where("id_entity IS NOT NULL").selectExpr(
@@ -39,14 +37,12 @@ class AlertRegister(StreamJob):
             *_WORDING,
             "oid",
         )
-        return listings.writeStream.foreachBatch(
-            lambda batch, batch_id: self.table.merge(batch, self._combine, batch_id)
-        )
+        return listings.writeStream.foreachBatch(self.table.merge)
 
     @staticmethod
-    def _combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def _combine(versions: DataFrame) -> DataFrame:
         return summarize(
-            stored.unionByName(batch),
+            versions,
             ALERT,
             first_load_id="min(first_load_id)",
             last_load_id="max(last_load_id)",

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tramyard.analytics.arrivals import IS_RUN, RUN
 from tramyard.functions.times import utc_time
-from tramyard.operators.basics import summarize
+from tramyard.operators.basics import latest, summarize, summarize_for_join
 from tramyard.operators.ordered import last_before, look_back, sum_before
 from tramyard.session import cached
 from tramyard.storage.merged_table import MergedTable
@@ -32,7 +32,7 @@ class RouteDelayWindows(StreamJob):
         super().__init__(spark, folder)
         self.late = late
         self.lateness = lateness
-        self.table = MergedTable(spark, self.table_folder, self._SCHEMA, "date(window_start)")
+        self.table = MergedTable(spark, self.table_folder, self._SCHEMA, self._newest)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         trip = f"struct(coalesce(e.trip_update.trip.route_id, '') AS route_id, {_DELAYS} AS delays)"
@@ -59,9 +59,13 @@ class RouteDelayWindows(StreamJob):
         )
         start = utc_time("unix_seconds(window.start)")
         changed = windows.selectExpr(f"{start} AS window_start", "* EXCEPT (window)")
-        return changed.writeStream.outputMode("update").foreachBatch(
-            lambda batch, _: self.table.upsert(batch, ["window_start", "route_id"])
-        )
+        return changed.writeStream.outputMode("update").foreachBatch(self.table.merge)
+
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
+        """A window only ever gains predictions, so its newest version is the one with the most."""
+        measures = ["n_predictions", "n_late", "mean_delay", "max_delay"]
+        return latest(versions, ["window_start", "route_id"], ["n_predictions"], measures)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -102,14 +106,14 @@ class LateRunAlarms(StreamJob):
     _RUN_SCHEMA = "source_id bigint, trip_id string, trip_start_date string"
     _ALARM_SCHEMA = (
         f"{_RUN_SCHEMA}, opened_load_id bigint, cleared_load_id bigint, n_readings bigint, "
-        "peak_delay int"
+        "peak_delay int, batch_id bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        reading_schema = f"{self._RUN_SCHEMA}, load_id bigint, delay int"
-        self.readings = MergedTable(spark, f"{folder}/readings", reading_schema, "trip_start_date")
-        self.alarms = MergedTable(spark, self.table_folder, self._ALARM_SCHEMA, "trip_start_date")
+        schema, day = f"{self._RUN_SCHEMA}, load_id bigint, delay int", "trip_start_date"
+        self.readings = MergedTable(spark, f"{folder}/readings", schema, _distinct, day)
+        self.alarms = MergedTable(spark, self.table_folder, self._ALARM_SCHEMA, self._newest, day)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         listed = (
@@ -127,12 +131,20 @@ class LateRunAlarms(StreamJob):
 
     def _update(self, listed: DataFrame, batch_id: int) -> None:
         with cached(summarize(listed, [*RUN, "load_id"], delay="min_by(delay, entity_pos)")) as new:
-            self.readings.merge(new, lambda old, rows: old.unionByName(rows).distinct(), batch_id)
-            self.alarms.merge(new.select(*RUN).distinct(), self._with_fresh_alarms, batch_id)
+            self.readings.merge(new, batch_id)
+            readings = self.readings.versions(near=new).join(new, [*RUN], "semi")
+            alarms = late_run_alarms(_distinct(readings))
+            self.alarms.merge(alarms.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
-    def _with_fresh_alarms(self, alarms: DataFrame, runs: DataFrame) -> DataFrame:
-        readings = self.readings.read(near=runs).join(runs, [*RUN], "semi")
-        return alarms.join(runs, [*RUN], "anti").unionByName(late_run_alarms(readings))
+    @staticmethod
+    def _newest(alarms: DataFrame) -> DataFrame:
+        """Each run's alarms as they were last worked out. A run that had any always keeps some."""
+        last = summarize_for_join(alarms, RUN, batch_id="max(batch_id)")
+        return alarms.join(last, [*RUN, "batch_id"], "semi")
 
     def read(self) -> DataFrame:
-        return self.alarms.read()
+        return self.alarms.read().drop("batch_id")
+
+
+def _distinct(readings: DataFrame) -> DataFrame:
+    return readings.distinct()

@@ -44,8 +44,7 @@ class DistinctSnapshots(StreamJob):
 class LoadCompleteness(StreamJob):
     """Tracks, per load, when each of its feeds arrived with any content.
 
-    The table is the only state, so a feed may be arbitrarily late. It is bucketed by ranges of load
-    ids, and a batch rewrites only the ranges it has news for.
+    The table is the only state, so a feed may be arbitrarily late.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_after: int = 60):
@@ -53,22 +52,20 @@ class LoadCompleteness(StreamJob):
         self.late_after = late_after
         arrivals = ", ".join(f"{feed}_at timestamp_ntz" for feed in FEEDS)
         schema = f"load_id bigint, source_id bigint, {arrivals}"
-        self.table = MergedTable(spark, self.table_folder, schema, "shiftright(load_id, 20)")
+        self.table = MergedTable(spark, self.table_folder, schema, self._combine)
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         arrivals = (
             f"IF(feed = '{feed}' AND length(content) > 0, fetched_at, NULL) AS {feed}_at"
             for feed in FEEDS
         )
-        return files.selectExpr("load_id", "source_id", *arrivals).writeStream.foreachBatch(
-            lambda batch, batch_id: self.table.merge(batch, self._combine, batch_id)
-        )
+        news = files.selectExpr("load_id", "source_id", *arrivals)
+        return news.writeStream.foreachBatch(self.table.merge)
 
     @staticmethod
-    def _combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def _combine(versions: DataFrame) -> DataFrame:
         earliest = {f"{feed}_at": f"min({feed}_at)" for feed in FEEDS}
-        rows = stored.unionByName(batch)
-        return summarize(rows, ["load_id"], source_id="min(source_id)", **earliest)
+        return summarize(versions, ["load_id"], source_id="min(source_id)", **earliest)
 
     def read(self) -> DataFrame:
         """Each load as 'incomplete', 'late' if its feeds came too far apart, or 'complete'."""

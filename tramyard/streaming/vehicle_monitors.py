@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tramyard.analytics.arrivals import IS_RUN, RUN
 from tramyard.analytics.vehicles import VEHICLE
-from tramyard.functions.times import DAY, EPOCH, epoch_seconds, utc_time
+from tramyard.functions.times import EPOCH, epoch_seconds, utc_time
 from tramyard.operators.basics import summarize
 from tramyard.operators.ordered import merge_spans
 from tramyard.storage.merged_table import MergedTable
@@ -19,19 +19,19 @@ class VehicleSessions(StreamJob):
     """Each vehicle's spells of reporting without a silence of more than `max_gap` seconds.
 
     A late report can join two sessions however old they are, which a watermarked session window
-    would refuse. Sessions are stored cut at midnight, so a batch rewrites only the days it touches,
-    and the pieces are put together when the table is read.
+    would refuse. So each batch stores its own pieces of sessions, and these are put together when
+    the table is compacted or read.
     """
 
     _SCHEMA = (
-        "source_id bigint, vehicle_id string, day bigint, span_start bigint, span_end bigint, "
+        "source_id bigint, vehicle_id string, span_start bigint, span_end bigint, "
         "n_reports bigint, n_in_service bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = 300):
         super().__init__(spark, folder)
         self.max_gap = max_gap
-        self.table = MergedTable(spark, self.table_folder, self._SCHEMA, "day")
+        self.table = MergedTable(spark, self.table_folder, self._SCHEMA, self._sessions)
 
     def writer(self, positions: DataFrame) -> DataStreamWriter:
         reports = positions.where(f"vehicle_id <> '' AND feed_time > {EPOCH}").selectExpr(
@@ -43,24 +43,19 @@ class VehicleSessions(StreamJob):
         # Reports in the same stretch of max_gap seconds always share a session.
         pieces = summarize(
             reports,
-            [*VEHICLE, f"second DIV {DAY} AS day", f"second DIV {self.max_gap} AS stretch"],
+            [*VEHICLE, f"second DIV {self.max_gap} AS stretch"],
             span_start="min(second)",
             span_end="max(second)",
             n_reports="count(*)",
             n_in_service="count_if(in_service)",
         )
-        self.table.merge(
-            pieces.drop("stretch"),
-            lambda stored, new: self._sessions(stored.unionByName(new), "day"),
-            batch_id,
-        )
+        self.table.merge(pieces, batch_id)
 
-    def _sessions(self, pieces: DataFrame, *within: str) -> DataFrame:
-        keys = [*VEHICLE, *within]
-        return merge_spans(pieces, keys, self.max_gap, n_reports="sum", n_in_service="sum")
+    def _sessions(self, pieces: DataFrame) -> DataFrame:
+        return merge_spans(pieces, VEHICLE, self.max_gap, n_reports="sum", n_in_service="sum")
 
     def read(self) -> DataFrame:
-        return self._sessions(self.table.read()).selectExpr(
+        return self.table.read().selectExpr(
             *VEHICLE,
             f"{utc_time('span_start')} AS started_at",
             f"{utc_time('span_end')} AS ended_at",
