@@ -77,6 +77,20 @@ def test_the_current_state_is_read_by_key_ranges(spark, sample_dir, as_if_large,
     assert f"GreaterThanOrEqual({parent_key}," in plan(JOBS[name](spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "n_shuffles"),
+    [
+        ("prediction_accuracy", "stop_time_updates", 5),
+        ("row_violations", "feed_messages", 1),
+        ("ingest_append_history", "stop_time_updates", 8),
+    ],
+)
+def test_the_largest_table_is_scanned_once(spark, awkward_dir, as_if_large, name, table, n_shuffles):
+    steps = plan(JOBS[name](spark, awkward_dir))
+    assert len(re.findall(rf"FileScan .*/{table}\.parquet", steps)) == 1
+    assert steps.count("Exchange") <= n_shuffles
+
+
 def test_snapshots_are_decoded_once_and_not_shuffled_afterwards(spark, awkward_dir, as_if_large):
     files, options = Dataset(spark, awkward_dir)["feed_files"], FlattenOptions()
     loads = with_verdicts(decode_feeds(by_load(files).join(key_blocks(files), "load_id")), options)

@@ -96,31 +96,36 @@ def headways(
 def prediction_accuracy(
     trip_updates: DataFrame, stop_updates: DataFrame, band_minutes: int = 5, max_minutes: int = 30
 ) -> DataFrame:
-    """The error of earlier predictions against observed arrivals, by source and by horizon."""
-    made_at = epoch_seconds("feed_time")
-    observed = (
-        final_arrivals(trip_updates, stop_updates, "feed_time")
-        .where(f"arrival_time <= {made_at} + {OBSERVED_WITHIN}")
-        .selectExpr(*CALL, "arrival_time AS actual_time", "feed_time AS observed_at")
+    """The error of earlier predictions against observed arrivals, by source and by horizon.
+
+    Equal predictions are counted first, so a stop of a run brings about one row per poll together.
+    """
+    said = summarize(
+        predictions(trip_updates, stop_updates),
+        [*CALL, "feed_time", "arrival_time"],
+        n="count(*)",
+        oid="max(oid)",
     )
+    final = f"max(struct(feed_time, oid, arrival_time)) OVER (PARTITION BY {', '.join(CALL)})"
     errors = (
-        predictions(trip_updates, stop_updates)
-        .join(observed, [*CALL])
-        .where("feed_time < observed_at")
+        said.selectExpr("*", f"{final} AS final")
+        .where(f"final.arrival_time <= {epoch_seconds('final.feed_time')} + {OBSERVED_WITHIN}")
+        .where("feed_time < final.feed_time")
         .selectExpr(
             "source_id",
-            f"actual_time - {made_at} AS horizon",
-            "arrival_time - actual_time AS error",
+            "n",
+            f"final.arrival_time - {epoch_seconds('feed_time')} AS horizon",
+            "double(arrival_time - final.arrival_time) AS error",
         )
         .where(f"horizon >= 0 AND horizon < {60 * max_minutes}")
     )
     return summarize(
         errors,
         ["source_id", f"int(horizon DIV {60 * band_minutes}) * {band_minutes} AS horizon_minutes"],
-        n_predictions="count(*)",
-        mean_error="avg(error)",
-        mean_abs_error="avg(abs(error))",
-        within_minute_share="count_if(abs(error) <= 60) / count(*)",
+        n_predictions="sum(n)",
+        mean_error="sum(n * error) / sum(n)",
+        mean_abs_error="sum(n * abs(error)) / sum(n)",
+        within_minute_share="sum(IF(abs(error) <= 60, n, 0)) / sum(n)",
     )
 
 

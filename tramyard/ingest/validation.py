@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame
 from tramyard.feeds import EXPECTED_VERSION, FEEDS
 from tramyard.functions.fields import labels_where
 from tramyard.functions.times import FIRST_SECOND, LAST_SECOND, feed_time, hour_start
-from tramyard.ingest.flatten import CHILDREN, FlattenOptions, column_values, explode_rows
-from tramyard.ingest.snapshots import snapshots_of
-from tramyard.operators.basics import union_all
+from tramyard.ingest.flatten import CHILDREN, FlattenOptions, column_values
 from tramyard.schemas import ALERTS, FEED_TABLES, FeedTable
 
 _BAD_HEADER = f"header_time NOT BETWEEN {FIRST_SECOND} AND {LAST_SECOND}"
@@ -66,26 +64,31 @@ def row_faults(table: FeedTable, options: FlattenOptions) -> str:
 
 
 def violations(messages: DataFrame, options: FlattenOptions = FlattenOptions()) -> DataFrame:
-    """One row for every value of `messages` that its column would refuse."""
-    per_table = []
-    for table in FEED_TABLES:
-        found = checks(table, options)
-        outcomes = ", ".join(
-            f"struct('{c.column}' AS column_name, '{c.rule}' AS rule, {c.broken} AS broken)"
-            for c in found
-        )
-        per_table.append(
-            explode_rows(snapshots_of(messages, table.feed), table)
-            .where(_any_broken(found))
-            .selectExpr(
-                "load_id",
-                f"'{table.name}' AS table_name",
-                "entity_pos",
-                "child_pos",
-                f"inline(array({outcomes}))",
-            )
-        )
-    return union_all(per_table).where("broken").drop("broken")
+    """One row for every value of `messages` that its column would refuse, in one pass over them.
+
+    Repeated snapshots are not weeded out first, since their few violations are cheaper to shuffle.
+    """
+    refused = ", ".join(_refused_values(table, options) for table in FEED_TABLES)
+    return (
+        messages.selectExpr("load_id", "feed", "header_time", "posexplode(entity) AS (entity_pos, e)")
+        .selectExpr("load_id", "entity_pos", f"inline(concat({refused}))")
+        .select("load_id", "table_name", "entity_pos", "child_pos", "column_name", "rule")
+        .distinct()
+    )
+
+
+def _refused_values(table: FeedTable, options: FlattenOptions) -> str:
+    """An array of the violations in the rows that the entity `e` gives in `table`."""
+    found = checks(table, options)
+    place = f"'{table.name}' AS table_name, {'n' if table.parent else -1} AS child_pos"
+    outcomes = ", ".join(
+        f"IF({c.broken}, struct({place}, '{c.column}' AS column_name, '{c.rule}' AS rule), NULL)"
+        for c in found
+    )
+    listed = f"IF({_any_broken(found)}, array_compact(array({outcomes})), array())"
+    if table.parent:
+        listed = f"flatten(transform({CHILDREN[table.feed]}, (c, n) -> {listed}))"
+    return f"coalesce(IF(feed = '{table.feed}', {listed}, NULL), array())"
 
 
 def with_verdicts(loads: DataFrame, options: FlattenOptions, lenient: bool = False) -> DataFrame:

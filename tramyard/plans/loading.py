@@ -24,7 +24,6 @@ from tramyard.session import scratch_folder, written
 from tramyard.sources.dataset import Dataset
 from tramyard.storage.archive import FileArchive
 from tramyard.storage.feed_store import FeedStore, row_counts, with_table_sizes
-from tramyard.storage.table_set import View
 from tramyard.streaming.ingestion import IngestStream
 from tramyard.streaming.replay import Replay
 
@@ -70,16 +69,7 @@ def ingest_append_history(
     known = data["feed_loads"].selectExpr("load_id", "true AS known")
     loads = view.read("feed_loads").join(known, "load_id", "left")
     marked = loads.selectExpr("load_id", "source_id", "known IS NULL AS is_new")
-    sized = with_table_sizes(marked, view, "load_id")
-    return sized.join(_delay_per_load(view), "load_id", "left").fillna({"arrival_delay_sum": 0})
-
-
-def _delay_per_load(view: View) -> DataFrame:
-    per_update = summarize(
-        view.read("stop_time_updates"), ["trip_update_id AS oid"], delay="sum(arrival_delay)"
-    )
-    updates = view.read("trip_updates").join(per_update, "oid")
-    return summarize(updates, ["load_id"], arrival_delay_sum="sum(delay)")
+    return with_table_sizes(marked, view, "load_id", summed=["arrival_delay"])
 
 
 def ingest_once_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -215,7 +205,8 @@ def _load_table(
 ) -> DataFrame:
     """One table on its own, in a single pass, led by columns that say where each row came from."""
     files, folder = Dataset(spark, data_dir)["feed_files"], output or scratch_folder(spark, "load")
-    loads = decode_feeds(by_load(files).join(keys.key_blocks(files), "load_id"))
+    keyed = by_load(files).join(keys.key_blocks(files), "load_id")
+    loads = decode_feeds(keyed, in_full=[table.feed])
     accepted = validation.with_verdicts(loads, options).where("accepted")
     values = [name for name in table.column_names if name not in ("load_id", "source_id")]
     columns = ["load_id", "entity_pos", origin, *values]
