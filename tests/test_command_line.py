@@ -1,6 +1,7 @@
 """From real files in a landing folder to a store and a report."""
 
 import os
+import time
 from datetime import UTC
 
 import pytest
@@ -10,6 +11,7 @@ from tests.compare import tuples
 from tramyard import cli
 from tramyard.plans.catalog import JOBS
 from tramyard.sources.landing import read_landing, write_landing
+from tramyard.storage.archive import AuditArchive, FileArchive, LogArchive
 from tramyard.storage.feed_store import FeedStore
 
 
@@ -56,6 +58,47 @@ def test_ingest_twice_then_replay_and_report(spark, tmp_path):
         assert tuples(stops, "arrival_delay", "departure_delay") == [(60, None)] * 2
 
 
+def test_a_load_dated_a_month_back_is_committed_and_archived_once(spark, tmp_path):
+    settings, landing = tmp_path / "settings.toml", tmp_path / "landing"
+    settings.write_text(f'create_tables = true\nfile_archive = "{tmp_path}/archive"')
+    for arriving in (files(9), files(1, source_id=2), []):
+        write_landing(table(spark, "feed_files", arriving), str(landing))
+        for path in landing.glob("source_id=2/**/*.pb"):
+            os.utime(path, (0, time.time() - 30 * 86400))
+        cli.main(["ingest", str(settings), str(landing), f"{tmp_path}/store"])
+
+    stored = FeedStore(spark, f"{tmp_path}/store").view().read("trip_updates")
+    archived = FileArchive(spark, f"{tmp_path}/archive").read()
+    assert tuples(stored, "load_id") == [(1,), (9,)]
+    assert tuples(archived.groupBy("load_id").count()) == [(1, 3), (9, 3)]
+
+
+def test_ingest_archives_logs_audits_pending_loads_and_moves_finished_files(spark, tmp_path):
+    settings, source = tmp_path / "settings.toml", tmp_path / "landing/source_id=1"
+    folders = (f'{name} = "{tmp_path}/{name}"' for name in ("log_archive", "audit", "move_landed_to"))
+    settings.write_text("\n".join(["create_tables = true", *folders]))
+    source.mkdir(parents=True)
+    (source / "load_id=1.run.log").write_text("made-up log, già", encoding="utf-8")
+
+    def ingest(arriving: list[dict]) -> list[tuple]:
+        for file in arriving:
+            name = f"load_id={file['load_id']}.feed={file['feed']}.pb"
+            (source / name).write_bytes(file["content"])
+        cli.main(["ingest", str(settings), str(source.parent), f"{tmp_path}/store"])
+        audit = AuditArchive(spark, f"{tmp_path}/audit").read()
+        return tuples(audit.where("load_id = 2"), "status", "feed")
+
+    came, missed = [("decoded", "alert"), ("decoded", "trip")], [("missing", "vehicle")]
+    assert ingest(files(1) + files(2)[:2]) == came + missed
+    assert ingest(files(2)[2:]) == [*came, ("decoded", "vehicle"), *missed]
+
+    logs = LogArchive(spark, f"{tmp_path}/log_archive").read()
+    assert tuples(logs, "load_id", "log_text") == [(1, "made-up log, già")]
+    assert [path.name for path in source.iterdir()] == ["load_id=2.feed=vehicle.pb"]
+    assert len(list((tmp_path / "move_landed_to").rglob("load_id=*"))) == 6
+    assert FeedStore(spark, f"{tmp_path}/store").view().read("feed_loads").count() == 2
+
+
 def test_a_job_keeps_its_tables_in_the_output_folder(awkward_dir, tmp_path):
     cli.main(["run", "log_archive", awkward_dir, "--output", str(tmp_path)])
     assert (tmp_path / "year=2025").is_dir()

@@ -7,8 +7,10 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import frame
+from tests.builders import alert, files, frame, table
 from tests.compare import tuples
+from tramyard.ingest.job import ingest
+from tramyard.ingest.settings import Settings
 from tramyard.sources.database import (
     Connection,
     Database,
@@ -16,6 +18,7 @@ from tramyard.sources.database import (
     export_tables,
     read_table,
 )
+from tramyard.storage.feed_store import FeedStore
 
 SCHEMA = "oid bigint, note string, speed double, seen timestamp_ntz"
 
@@ -64,6 +67,45 @@ def test_other_tables_and_constraints_are_left_alone(spark, database, connection
     assert contents == {"parents": [(2,)], "children": [(2,)], "timetable": [(9,)]}
 
 
+def test_feed_tables_get_keys_and_widths_and_are_swapped_in(spark, database, connection, monkeypatch):
+    execute, statements = Connection.execute, []
+    monkeypatch.setattr(Connection, "execute", lambda *call: statements.append(call) or execute(*call))
+    for oid in (1, 2):
+        rows = {
+            "alerts": [{"oid": oid, "cause": "🚋" * 20, "effect": ""}],
+            "entity_selectors": [{"oid": 5, "alert_id": oid}],
+        }
+        export_tables(spark, {name: table(spark, name, rows[name]) for name in rows}, database)
+
+    exported = read_table(spark, database, "alerts")
+    assert tuples(exported, "oid", "cause", "effect", "url") == [(2, "🚋" * 20, "", None)]
+    assert connection.tables() == set(rows)
+    assert not [sql for _, sql in statements if sql.startswith(("INSERT", "DELETE"))]
+    refused = {
+        "duplicate key": 'alerts ("oid") VALUES (2)',
+        "foreign key": 'entity_selectors ("oid", "alert_id") VALUES (6, 1)',
+        "truncation": f"""alerts ("oid", "cause") VALUES (3, '{"🚋" * 21}')""",
+    }
+    for complaint, insert in refused.items():
+        with pytest.raises(Py4JJavaError, match=complaint):
+            connection.execute(f"INSERT INTO transit.{insert}")
+
+
+@pytest.mark.parametrize(("replacing", "expected"), [(False, [1, 2, 3]), (True, [3])])
+def test_each_commit_is_delivered_and_a_failure_made_up_for(
+    spark, database, tmp_path, replacing, expected
+):
+    store, unreachable = FeedStore(spark, str(tmp_path)), replace(database, url="jdbc:none")
+    for load_id, target in enumerate([database, unreachable, database], 1):
+        settings = Settings(create_tables=True, replace=replacing, database=target)
+        ingest(store, settings, table(spark, "feed_files", files(load_id, alert=[alert()] * 2)))
+
+    delivered = read_table(spark, database, "alerts").groupBy("load_id").count()
+    assert tuples(delivered) == [(load_id, 2) for load_id in expected]
+    assert read_table(spark, database, "stop_time_updates").count() == len(expected)
+    assert tuples(store.view().read("routine_failures"), "routine") == [("deliver",)]
+
+
 def test_rows_that_a_repeated_task_wrote_twice_are_not_delivered(spark, database, monkeypatch):
     count_rows, doubled = Connection.number, []
 

@@ -76,6 +76,21 @@ def test_a_load_is_committed_when_its_last_file_comes_and_only_then(spark, tmp_p
     assert FileArchive(spark, settings.file_archive).read().count() == 9
 
 
+@pytest.mark.parametrize("lenient", [False, True])
+def test_a_load_is_decided_without_a_file_that_takes_too_long(spark, tmp_path, lenient):
+    store = FeedStore(spark, f"{tmp_path}/store")
+    settings = Settings(create_tables=True, drop_bad_rows=lenient, wait_at_most="1 hour")
+    feeder = Feeder(IngestStream(store, settings, str(tmp_path)), tmp_path, "feed_files")
+
+    feeder.feed(files(1)[:2] + files(2, at=after(1))[:2])
+    feeder.feed(files(3, at=after(3600)))
+    feeder.repeat_last_batch()
+
+    view = store.view()
+    assert tuples(view.read("faulty_loads")) == [(1, 1, lenient, ["vehicle:missing"])]
+    assert tuples(view.read("trip_updates"), "load_id") == [(1,)] * lenient + [(3,)]
+
+
 @pytest.mark.parametrize(("remember", "expected"), [(None, [1, 3]), ("1 hour", [1, 3, 4])])
 def test_distinct_snapshots(spark, tmp_path, remember, expected):
     monitor = DistinctSnapshots(spark, str(tmp_path), remember)

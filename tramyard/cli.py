@@ -15,7 +15,6 @@ from tramyard.plans.catalog import JOBS
 from tramyard.plans.upkeep import database_export
 from tramyard.session import get_session
 from tramyard.sources.database import Database
-from tramyard.sources.landing import stream_landing
 from tramyard.storage.feed_store import FeedStore
 from tramyard.storage.table_set import ConcurrentWriteError, MissingTableError
 from tramyard.streaming.ingestion import IngestStream
@@ -45,7 +44,7 @@ def _ingest(args: argparse.Namespace) -> None:
     """Load the files that are new in a landing folder into a store."""
     store = FeedStore(get_session(), args.store)
     job = IngestStream(store, Settings.from_toml(args.settings), str(store.root / "_ingest"))
-    files = stream_landing(store.spark, args.landing)
+    files = job.landed(args.landing)
     (job.keep_polling(files) if args.watch else job.start(files)).awaitTermination()
 
 
@@ -63,8 +62,9 @@ def _export(args: argparse.Namespace) -> None:
 
 
 def _unused(args: argparse.Namespace) -> None:
-    """List the folders of a store that no table uses any more."""
-    for folder in FeedStore(get_session(), args.store).unused_folders():
+    """List the folders of a store that no table has used for a while, and that can be deleted."""
+    store, grace = FeedStore(get_session(), args.store), timedelta(hours=args.grace_hours)
+    for folder in store.unused_folders(grace):
         print(folder)
 
 
@@ -100,7 +100,8 @@ def _parser() -> argparse.ArgumentParser:
     export = command(_export, "data_dir", "url", "schema")
     export.add_argument("--connections", type=int, default=8, help="per table")
     export.add_argument("--properties", type=Path, help="TOML file with user, password and so on")
-    command(_unused, "store")
+    unused = command(_unused, "store")
+    unused.add_argument("--grace-hours", type=float, default=24, help="longer than any job takes")
     return parser
 
 

@@ -16,14 +16,22 @@ from tramyard.schemas import FEED_TABLES, FeedTable
 # More rows than a snapshot can have: it is one Spark row of at most 2 GiB, at over 32 bytes each.
 BLOCK_SIZE = 2**26
 
+_N_RANGES = 4096
+
 _ENTITY_OID = "first_oid + e.key_offset"
 _ROW_OID = f"{_ENTITY_OID} + child_pos + 1"
 
 
-def key_blocks(load_ids: DataFrame, start: int = 1) -> DataFrame:
-    """Each distinct `load_id` with the `first_oid` of its block, the first block at `start`."""
-    ids = load_ids.select("load_id").distinct()
-    numbered = look_back(ids, [], ["load_id"], n_before=sum_before("1"))
+def key_blocks(delivered: DataFrame, start: int = 1, known: DataFrame | None = None) -> DataFrame:
+    """Each distinct `load_id` that is not `known`, with the `first_oid` of its block, from `start`.
+
+    The ids are numbered in a fixed number of ranges at once, however far apart they lie.
+    """
+    low, high = delivered.selectExpr("min(load_id)", "max(load_id)").first()
+    range_bits = 0 if low is None else ((high - low) // _N_RANGES).bit_length()
+    ids = delivered.select("load_id").distinct()
+    new = ids if known is None else ids.join(known, "load_id", "anti")
+    numbered = look_back(new, [], ["load_id"], range_bits, n_before=sum_before("1"))
     first_oid = f"{start}L + coalesce(n_before, 0) * {BLOCK_SIZE} AS first_oid"
     return numbered.selectExpr("load_id", first_oid)
 

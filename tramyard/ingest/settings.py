@@ -7,6 +7,7 @@ from pathlib import Path
 from pkgutil import resolve_name
 
 from tramyard.ingest.flatten import FlattenOptions
+from tramyard.sources.database import Database
 from tramyard.storage.archive import HOURLY
 from tramyard.storage.feed_store import FeedStore
 
@@ -25,6 +26,9 @@ class Settings:
     routines, interval: what to call after a commit, and the interval to pass.
     file_archive, log_archive, audit, quarantine: folders of the time-partitioned tables.
     folder_template: their layout, made of %Y %m %d %H %M %S %f and plain text.
+    database: where to deliver the five tables after each commit, if anywhere.
+    move_landed_to: where to move landed files once they are loaded and archived, if anywhere.
+    wait_at_most: an interval after which a stream decides on a load without its missing feeds.
     poll_seconds: the pause between two looks for new files, when running continuously.
     parallel_writes: how many tables are written at the same time.
     compact_after: how many small parts a partition may gather before they are merged.
@@ -41,6 +45,9 @@ class Settings:
     audit: str | None = None
     quarantine: str | None = None
     folder_template: str = HOURLY
+    database: Database | None = None
+    move_landed_to: str | None = None
+    wait_at_most: str | None = None
     poll_seconds: float = 30
     parallel_writes: int = 10
     compact_after: int = 30
@@ -51,4 +58,5 @@ class Settings:
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         values["flatten"] = FlattenOptions(**values.get("flatten", {}))
         values["routines"] = tuple(map(resolve_name, values.get("routines", ())))
+        values["database"] = Database(**values["database"]) if "database" in values else None
         return cls(**values)

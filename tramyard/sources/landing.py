@@ -1,8 +1,11 @@
 """The landing folder, where pollers drop one file per snapshot.
 
     <root>/source_id=<n>/load_id=<n>/feed=<trip|alert|vehicle>/<name>.pb
+    <root>/source_id=<n>/load_id=<n>/<name>.log
 
-A poller writes under another name and renames to `.pb` when the file is whole.
+The slashes after a load's number may be dots instead, as in `load_id=7.feed=trip.snapshot.pb`. A
+load then needs no folders, which makes polling cheaper. A poller writes under another name and
+renames to `.pb` or `.log` when the file is whole.
 """
 
 from collections.abc import Iterator
@@ -20,7 +23,14 @@ from tramyard.session import temporary_conf
 _SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _OPTIONS = {"pathGlobFilter": "*.pb", "recursiveFileLookup": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_PLACE = rf"/source_id=(-?\d+)/load_id=(-?\d+)/feed=({'|'.join(FEEDS)})/[^/]+$"
+_LOG = "log"
+_PLACE = (
+    r"/source_id=(-?\d+)/load_id=(-?\d+)[/.]"
+    rf"(?:feed=({'|'.join(FEEDS)})[/.][^/]*pb|[^/]*\.{_LOG})$"
+)
+
+# Left to itself, Spark passes over files that are dated a week before the newest one it has read.
+_ANY_AGE = "3650000d"
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,14 +45,37 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
         return _as_feed_files(spark.read.load(folder, "binaryFile", _SCHEMA, **_OPTIONS))
 
 
-def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The same rows as a stream, in which each path appears once.
+def stream_landing(
+    spark: SparkSession,
+    folder: str,
+    with_logs: bool = False,
+    move_to: str | None = None,
+    files_per_batch: int = 100_000,
+) -> DataFrame:
+    """The same rows as a stream, in which each path appears once, however old its file is.
 
-    Spark takes a file for seen if it is dated over a week before the newest one it has read, so
-    load old files that are copied in with their dates through `read_landing`.
+    `with_logs` adds the log files as rows that `split_logs` takes out again. With `move_to`, a
+    folder elsewhere on the same file system, Spark moves the files of a finished batch there when
+    the next batch starts.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _as_feed_files(reader.load(folder, "binaryFile", _SCHEMA, **_OPTIONS))
+    options = _OPTIONS | {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    if with_logs:
+        options["pathGlobFilter"] = f"*.{{pb,{_LOG}}}"
+    if move_to:
+        options |= {"cleanSource": "archive", "sourceArchiveDir": move_to}
+    return _as_feed_files(spark.readStream.load(folder, "binaryFile", _SCHEMA, **options))
+
+
+def split_logs(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `feed_files` and of `run_logs` among landed files."""
+    logs = landed.where(f"feed = '{_LOG}'").selectExpr(
+        "load_id",
+        "source_id",
+        "substring_index(path, '/', -1) AS log_name",
+        "fetched_at AS closed_at",
+        "make_valid_utf8(string(content)) AS log_text",
+    )
+    return landed.where(f"feed <> '{_LOG}'"), logs
 
 
 def _as_feed_files(found: DataFrame) -> DataFrame:
@@ -50,7 +83,7 @@ def _as_feed_files(found: DataFrame) -> DataFrame:
     return found.selectExpr(
         f"try_cast({load} AS BIGINT) AS load_id",
         f"try_cast({source} AS BIGINT) AS source_id",
-        f"{feed} AS feed",
+        f"coalesce(nullif({feed}, ''), '{_LOG}') AS feed",
         "path",
         f"{EPOCH} + unix_micros(modificationTime) * INTERVAL '0.000001' SECOND AS fetched_at",
         "content",

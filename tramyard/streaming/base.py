@@ -18,6 +18,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# Spark would move finished files in the background, where a run-once job can end before it does.
+_MOVE_FILES_IN_STEP = {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}
+
 _COPY_LANES = 64
 
 
@@ -43,7 +46,7 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(poll_seconds * 1000)} milliseconds")
-        with temporary_conf(self.spark, _state_conf(self.spark)):
+        with temporary_conf(self.spark, _state_conf(self.spark) | _MOVE_FILES_IN_STEP):
             return writer.start()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tramyard.ingest.job import ingest
 from tramyard.ingest.settings import Settings
 from tramyard.session import cached
+from tramyard.sources.landing import split_logs, stream_landing
 from tramyard.storage.feed_store import FeedStore
 from tramyard.streaming.base import StreamJob
 
@@ -23,6 +24,11 @@ class IngestStream(StreamJob):
         self.store = store
         self.settings = settings
 
+    def landed(self, landing: str) -> DataFrame:
+        """The stream of a landing folder, with logs and moving as the settings ask."""
+        with_logs = bool(self.settings.log_archive)
+        return stream_landing(self.spark, landing, with_logs, self.settings.move_landed_to)
+
     def writer(self, files: DataFrame) -> DataStreamWriter:
         self.store.ensure_tables(self.settings.create_tables)
         return files.writeStream.foreachBatch(self._ingest)
@@ -31,6 +37,6 @@ class IngestStream(StreamJob):
         """Start without an end, looking for new files as often as the settings say."""
         return self.start(files, poll_seconds=self.settings.poll_seconds)
 
-    def _ingest(self, files: DataFrame, _batch_id: int) -> None:
-        with cached(files):
-            ingest(self.store, self.settings, files, wait_for_feeds=True)
+    def _ingest(self, landed: DataFrame, _batch_id: int) -> None:
+        with cached(landed):
+            ingest(self.store, self.settings, *split_logs(landed), wait_for_feeds=True)
