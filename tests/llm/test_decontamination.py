@@ -59,9 +59,10 @@ def test_the_index_locates_every_occurrence(text, phrase, sample_rate):
 
 def test_the_sample(spark, sample_dir):
     rows = tuples(read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    items = tuples(read_table(spark, sample_dir, "benchmark"))
     expected = [
         (*counts, ids.count(",") + bool(ids), hashlib.sha256(ids.encode()).hexdigest(), verdict)
-        for *counts, ids, verdict in overlaps(rows, tuples(read_table(spark, sample_dir, "benchmark")))
+        for *counts, ids, verdict in overlaps(rows, items)
     ]
     assert any(verdict for *_, verdict in expected)
     assert tuples(jobs.contamination_report(spark, sample_dir).drop("spans")) == expected

@@ -30,7 +30,8 @@ def assert_gapless(places: list[tuple]) -> None:
 @pytest.mark.parametrize("n_shards", [1, 2, 8, 9, 1000, 2**31 - 1])
 def test_shards_equal_those_of_the_published_algorithm(spark, n_shards):
     chance = random.Random(n_shards)
-    keys = sorted([0, -1, 2**63 - 1, -(2**63), *(chance.getrandbits(64) - 2**63 for _ in range(500))])
+    drawn = (chance.getrandbits(64) - 2**63 for _ in range(500))
+    keys = sorted([0, -1, 2**63 - 1, -(2**63), *drawn])
     rows = frame(spark, "key bigint", [(key,) for key in keys])
     found = rows.withColumn("shard", jump_hash(F.col("key"), n_shards))
     assert tuples(found) == [(key, published(key, n_shards)) for key in keys]

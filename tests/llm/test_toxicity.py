@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ INSULTS = ["zorgle", "blatherskite", "quaxx"]
 
 def best_segments(scores: list[int], start: int, end: int) -> list[tuple]:
     """The best segment, the shortest on ties, and then the same on either side of it."""
-    options = [(-sum(scores[a:b]), b - a, a) for a in range(start, end) for b in range(a + 1, end + 1)]
+    options = [(-sum(scores[a:b]), b - a, a) for a, b in combinations(range(start, end + 1), 2)]
     loss, length, first = min(options, default=(0, 0, 0))
     if loss >= 0:
         return []

@@ -1,4 +1,4 @@
-"""Converting hand-written ARC files. All captures, the damaged ones too, are made up for the test."""
+"""Converting hand-written ARC files. All captures, damaged or not, are made up for the test."""
 
 import base64
 import gzip
@@ -9,9 +9,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import DataFrame
 
 from tests.compare import tuples
-from tramyard.llm.web_archives import convert_arc, read_warc
+from tramyard.llm.files import list_files
+from tramyard.llm.web_archives import convert_arc, read_warc, with_originals
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
 # A payload that looks like the end of a record and the header of another.
@@ -32,9 +34,10 @@ VERSION_1 = [
 ]
 VERSION_2 = [
     record("filedesc://two.arc 0.0.0.0 19950101000000 text/plain 200 - - 0 two.arc", b"2 0 Test\n"),
-    record("http://example.org/b 192.0.2.2 19950102030405 text/html 200 - - 9 two.arc", HEAD + TRICKY),
+    record("http://example.org/b 192.0.2.2 19950102030405 text/html 200 - - 9 two", HEAD + TRICKY),
     record("ftp://example.org/g 192.0.2.2 19950103000000 image/gif 200 - - 99 two.arc", b"GIF"),
-    b"http://example.org/cut 192.0.2.2 19950104000000 text/html 200 - - 1 two.arc 9999999999\n" + HEAD,
+    b"http://example.org/cut 192.0.2.2 19950104000000 text/html 200 - - 1 two.arc 9999999999\n"
+    + HEAD,
 ]
 
 
@@ -60,16 +63,16 @@ def members(folder: Path) -> list[dict]:
 
 
 @pytest.fixture(scope="module")
-def crawl(tmp_path_factory) -> str:
+def crawl(spark, tmp_path_factory) -> DataFrame:
     folder = tmp_path_factory.mktemp("crawl") / "città 100%"
     (folder / "more").mkdir(parents=True)
     (folder / "crawl.arc").write_bytes(b"".join(VERSION_1))
     (folder / "more/crawl.arc.gz").write_bytes(b"".join(map(gzip.compress, VERSION_2)))
-    return str(folder)
+    return list_files(spark, str(folder))
 
 
 def test_both_versions_become_equivalent_records(spark, crawl, tmp_path):
-    report = convert_arc(spark, crawl, str(tmp_path))
+    report = convert_arc(crawl, str(tmp_path))
     assert tuples(report, "n_records", "n_revisits", "n_skipped_bytes") == [(4, 0, 0), (5, 1, 11)]
 
     written = members(tmp_path)
@@ -93,7 +96,10 @@ def test_both_versions_become_equivalent_records(spark, crawl, tmp_path):
     assert by_uri["http://example.org/cut"]["WARC-Truncated"] == "unspecified"
     assert by_uri[None]["WARC-Type"] == "warcinfo"
 
-    read_back = tuples(read_warc(spark, str(tmp_path)), "record_id", "binary(http_head) || payload")
+    records = read_warc(list_files(spark, str(tmp_path)))
+    resolved = with_originals(records).where("original.record_id <> record_id")
+    assert tuples(resolved, "date", "original.payload") == [(revisit["WARC-Date"], TRICKY)]
+    read_back = tuples(records, "record_id", "binary(http_head) || payload")
     assert read_back == sorted((fields["WARC-Record-ID"], fields["block"]) for fields in written)
 
 
@@ -105,24 +111,24 @@ def test_both_versions_become_equivalent_records(spark, crawl, tmp_path):
         ({"min_revisit_bytes": len(TRICKY) + 1}, []),
     ],
 )
-def test_which_captures_become_revisits(spark, crawl, tmp_path, options, revisits):
-    convert_arc(spark, crawl, str(tmp_path), **options)
+def test_which_captures_become_revisits(crawl, tmp_path, options, revisits):
+    convert_arc(crawl, str(tmp_path), **options)
     assert [r["WARC-Target-URI"] for r in members(tmp_path) if "WARC-Refers-To" in r] == revisits
 
 
 def test_converting_again_gives_the_same_bytes_and_damage_is_noticed(spark, crawl, tmp_path):
     contents = []
     for name in ("first", "second"):
-        convert_arc(spark, crawl, f"{tmp_path}/{name}")
+        convert_arc(crawl, f"{tmp_path}/{name}")
         contents.append({path.name: path.read_bytes() for path in (tmp_path / name).iterdir()})
     assert contents[0] == contents[1]
 
     plain = b"".join(map(gzip.decompress, contents[0].values()))
     (tmp_path / "first/damaged.warc").write_bytes(plain.replace(b"\nGIF", b"\nGIT"))
     with pytest.raises(PythonException, match="is damaged"):
-        read_warc(spark, f"{tmp_path}/first").collect()
+        read_warc(list_files(spark, f"{tmp_path}/first")).collect()
 
 
 def test_no_files_give_no_files(spark, tmp_path):
-    assert convert_arc(spark, str(tmp_path), f"{tmp_path}/warc").isEmpty()
-    assert read_warc(spark, f"{tmp_path}/warc").isEmpty()
+    assert convert_arc(list_files(spark, str(tmp_path)), f"{tmp_path}/warc").isEmpty()
+    assert read_warc(list_files(spark, f"{tmp_path}/warc")).isEmpty()

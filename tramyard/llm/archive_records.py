@@ -26,7 +26,7 @@ _ARC_HEADERS = {
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _VISIBLE_ASCII = bytes(range(ord("!"), ord("~") + 1))
-_LINE_BYTES = 1 << 16
+_LINE_BYTES = 1 << 24
 _READ_BYTES = 1 << 20
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -46,9 +46,9 @@ class Capture(NamedTuple):
 
     @property
     def record_type(self) -> str:
-        if self.fields["url"].startswith("filedesc:"):
-            return "warcinfo"
-        return "response" if self.http_head or self.fields["url"].startswith("dns:") else "resource"
+        if self.http_head or self.fields["url"].startswith("dns:"):
+            return "response"
+        return "warcinfo" if self.fields["url"].startswith("filedesc:") else "resource"
 
     @property
     def target_uri(self) -> str:
@@ -65,7 +65,7 @@ class Capture(NamedTuple):
 
     @property
     def date(self) -> str:
-        """The capture time in ISO 8601. Missing digits are zeros, and an impossible date is 1970."""
+        """The capture time in ISO 8601. Missing digits are zeros; an impossible date is 1970."""
         digits = self.fields["date"].ljust(14, "0")
         try:
             return f"{datetime.fromisoformat(f'{digits[:8]}T{digits[8:]}').isoformat()}Z"

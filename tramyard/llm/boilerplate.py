@@ -23,14 +23,19 @@ def remove_boilerplate(
     site: Column | str = "source",
     sketch_bits: int = 10,
     count_as: str | None = "n_lines_removed",
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Take every line that occurs on `min_sites` or more sites out of all the texts.
 
-    Returns each row of `docs`, repeated ones too, with the remaining `text` and, if `count_as` names
-    a column for it, the number of lines removed. Other columns are kept. Lines end at line feeds and
-    are compared without the spaces, tabs and carriage returns around them; blank lines always stay.
-    A null text stays null, and a text of nothing but boilerplate becomes empty. A row with a null
-    site adds to no line's count, but is cleaned like any other. Ids may be null or repeat.
+    Returns each row of `docs`, repeated ones too, with the remaining `text` and, if `count_as`
+    names a column for it, the number of lines removed. Other columns are kept. Lines end at line
+    feeds and are compared without the spaces, tabs and carriage returns around them; blank lines
+    always stay. A null text stays null, and a text of nothing but boilerplate becomes empty. A row
+    with a null site adds to no line's count, but is cleaned like any other. Ids may be null or
+    repeat.
+
+    An article that many sites copy whole has only widespread lines too. `spare_copies` leaves texts
+    alone of which nothing would remain, so that deduplicating documents can keep one of each.
     """
     lines = stored(line_occurrences(docs, site), "lines")
     widespread = stored(widespread_lines(lines, min_sites, sketch_bits), "boilerplate")
@@ -44,8 +49,9 @@ def remove_boilerplate(
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
     remainder = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
-    text = F.when(F.isnull("cut"), F.col("row.text")).otherwise(remainder)
-    count = {count_as: F.coalesce(F.array_size("cut"), F.lit(0)).cast("long")} if count_as else {}
+    is_cut = F.isnotnull("cut") & (remainder.rlike(r"[^ \t\r\n]") if spare_copies else True)
+    text = F.when(is_cut, remainder).otherwise(F.col("row.text"))
+    count = {count_as: F.when(is_cut, F.size("cut")).otherwise(0).cast("long")} if count_as else {}
     return with_text(unpacked(marked, text=text, **count), F.col("text"))
 
 

@@ -1,8 +1,8 @@
 """Find and remove benchmark passages in training texts, with an FM-index per shard.
 
 Each task indexes its texts a shard at a time and searches the index for every window of every
-benchmark item. The corpus is never shuffled. The benchmark is neither collected nor broadcast: tasks
-stream it in blocks from the shared folder, so it may be of any size. Matching is exact.
+benchmark item. The corpus is never shuffled. The benchmark is neither collected nor broadcast:
+tasks stream it in blocks from the shared folder, so it may be of any size. Matching is exact.
 """
 
 from collections.abc import Iterator, Sequence
@@ -49,8 +49,8 @@ def find_contamination(
     - `spans`: the `start` and `end` of each run of hit words, in code points with the end excluded;
     - `contaminated`: whether some words are hit, and at least one in `words_per_hit`.
 
-    A null or empty text has no words, on either side. Each row is judged by itself, whatever its id.
-    An item without an id hits words, but is not listed.
+    A null or empty text has no words, on either side. Each row is judged by itself, whatever its
+    id. An item without an id hits words, but is not listed.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
     item_files = stored(items.hint("rebalance"), "benchmark").inputFiles()

@@ -24,6 +24,12 @@ def new_folder(spark: SparkSession, folder: str) -> str:
     return location.uri()
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The URI of each `file` under `folder`, dealt to tasks by size. Their content is not read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return listing.selectExpr("_metadata.file_path AS file")
+
+
 def one_task_each(files: DataFrame, name: str) -> DataFrame:
     """Deal out a table with one row per file. Its few bytes would otherwise all go to one task."""
     return files.repartitionByRange(max(files.count(), 1), name)

@@ -62,6 +62,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return written(rows, f"{scratch_folder(spark, purpose)}/rows")
 
 
+def fixed_sample(rows: DataFrame, draw: Column, n_rows: int) -> DataFrame:
+    """At most `n_rows` rows: those with the smallest `draw`, a 64-bit hash.
+
+    Rows far beyond them are dropped first, or every task would send its own `n_rows` to one task.
+    """
+    reach = min((2 * n_rows + 100) * 2**64 // max(rows.count(), 1), 2**64 - 1)
+    return rows.where(draw <= reach - 2**63).orderBy(draw).limit(n_rows)
+
+
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size together with its code, which executors may not have."""
 

@@ -16,6 +16,23 @@ from tramyard.llm.tokens import load_vocabulary
 from tramyard.llm.toxicity import fit_toxicity, score_toxicity
 from tramyard.session import scratch_folder
 
+# What `cleaned_lines` returns, in DuckDB SQL and with exact counts throughout.
+CLEANED_LINES_SQL = """
+    WITH lines AS (
+        SELECT source, trim(unnest(string_split(text, chr(10))), e' \\t\\r') AS line
+        FROM documents),
+    widespread AS (
+        SELECT coalesce(list(line), []) AS lines
+        FROM (SELECT line FROM lines WHERE line <> ''
+              GROUP BY line HAVING count(DISTINCT source) >= 8))
+    SELECT doc_id,
+           if(text IS NULL, NULL, coalesce(array_to_string(kept, chr(10)), '')) AS text,
+           coalesce(len(own) - len(kept), 0) AS n_lines_removed
+    FROM (SELECT doc_id, text, string_split(text, chr(10)) AS own,
+                 [line FOR line IN own IF NOT list_contains(lines, trim(line, e' \\t\\r'))] AS kept
+          FROM documents, widespread)
+"""
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
@@ -47,7 +64,7 @@ def secret_report(spark: SparkSession, data_dir: str, ledger: str | None = None)
         return F.filter("findings", lambda found: found.kind.isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
     base = [rule.kind for rule in BASE_RULES]

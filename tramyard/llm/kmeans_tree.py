@@ -26,7 +26,7 @@ class KMeansTree(NamedTuple):
 
     @classmethod
     def fit(cls, sample: np.ndarray, branching: int, leaf_size: int) -> "KMeansTree":
-        """Split `sample` until no leaf holds more than `leaf_size` vectors, unless they are equal."""
+        """Split `sample` until no leaf holds over `leaf_size` vectors, unless they are equal."""
         random = np.random.default_rng(0)
         centres, reach, firsts, waiting = [], [], [1], deque([sample])
         while waiting:
@@ -76,7 +76,9 @@ class KMeansTree(NamedTuple):
         return range(self.firsts[node], self.firsts[node + 1])
 
 
-def _clusters(vectors: np.ndarray, n_clusters: int, random: np.random.Generator) -> list[np.ndarray]:
+def _clusters(
+    vectors: np.ndarray, n_clusters: int, random: np.random.Generator
+) -> list[np.ndarray]:
     """The non-empty clusters that Lloyd's algorithm finds from k-means++ seeds."""
     centres = vectors[random.integers(len(vectors), size=1)]
     distances = np.square(vectors - centres[0]).sum(axis=1)

@@ -175,17 +175,18 @@ def _tile_links(bucketed: DataFrame, vectors: DataFrame, similarity: Similarity)
     outsiders with any later chunk; insiders are one component, and need not meet each other.
     """
     members = stored(_neighbourhoods(bucketed), "neighbourhoods")
-    half_tile = similarity.tile_entries / 2
+
+    def n_chunks(side: str) -> str:
+        by_size = f"ceil(2 * sum(IF({side}, size, 0)) / {similarity.tile_entries})"
+        return f"int(least({by_size}, count_if({side})))"
+
     chunk_counts = summarize_for_join(
-        members,
-        ["anchor"],
-        n_outer=f"least(ceil(sum(IF(is_insider, 0, size)) / {half_tile}), count_if(NOT is_insider))",
-        n_inner=f"least(ceil(sum(IF(is_insider, size, 0)) / {half_tile}), count_if(is_insider))",
+        members, ["anchor"], n_outer=n_chunks("NOT is_insider"), n_inner=n_chunks("is_insider")
     )
     chunk = "IF(is_insider, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer))"
     partners = "sequence(0, n_outer + IF(is_insider, 0, n_inner) - 1)"
     tiled = (
-        members.join(chunk_counts.selectExpr("anchor", "int(n_outer)", "int(n_inner)"), "anchor")
+        members.join(chunk_counts, "anchor")
         .join(vectors.select("node", "vector"), "node")
         .selectExpr("*", f"{chunk} AS chunk", f"explode({partners}) AS partner")
         .where("chunk <> partner")

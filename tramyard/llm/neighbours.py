@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and then gives every vector a leaf. A query visits leaves best
-bin first. How many is calibrated: the visits of some trial queries are widened until they reach the
-wanted share of their true neighbours, which brute force finds among all the vectors.
+The tree is fitted on a bounded sample and then gives every vector a leaf. A query visits leaves
+best bin first. How many is calibrated: the visits of some trial queries are widened until they
+reach the wanted share of their true neighbours, which brute force finds among all the vectors.
 
 Neither vectors nor queries are broadcast. Neighbouring leaves make up **blocks** of bounded size,
 and a **tile** joins a block with a bounded share of the queries that visit it.
@@ -19,8 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramyard.llm.arrays import bounds_of, cut_by_size, list_column, ragged_range, run_starts
-from tramyard.llm.frames import broadcast_model, stored
+from tramyard.llm.arrays import cut_by_size, ragged_range, run_starts
+from tramyard.llm.frames import broadcast_model, fixed_sample, stored
 from tramyard.llm.kmeans_tree import KMeansTree
 from tramyard.operators.basics import summarize_for_join
 
@@ -29,6 +29,9 @@ _HITS = "query bigint, query_id bigint, vec_id bigint, leaf int, is_same boolean
 # The most numbers in one working array of a task.
 _CELLS = 1 << 21
 
+# Positions of queries, each time with the positions of the rows that they are to be compared with.
+_Pairings = list[tuple[np.ndarray, np.ndarray]]
+
 
 class VectorIndex(NamedTuple):
     """The `tree`, the stored `rows` with their `leaf`, and the number of rows by node."""
@@ -50,7 +53,7 @@ def build_index(
     """
     usable = _usable(vectors)
     width = usable.selectExpr("coalesce(max(size(embedding)), 1)").first()[0]
-    drawn = usable.orderBy("identity").limit(max(sample_values // width, 1)).toArrow()
+    drawn = fixed_sample(usable, F.col("identity"), max(sample_values // width, 1)).toArrow()
     sample = _matrix(drawn["embedding"], width) if len(drawn) else np.zeros((1, width))
     tree = broadcast_model(vectors.sparkSession, KMeansTree.fit(sample, branching, leaf_size))
 
@@ -72,12 +75,12 @@ def search(
     n_trials: int = 256,
     tile_values: int = 1 << 22,
 ) -> DataFrame:
-    """The `k` nearest rows found for each query, as `query_id`, `rank` from 1, `vec_id` and `score`.
+    """The `k` nearest rows found per query, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Queries have the columns of the indexed rows and take part by the same rules; repeated ones are
-    each answered. A query's own row is left out, but not a repeat of it. With fewer than `k` others,
-    all are returned. Scores are exact inner products in double precision, and ties go to the smaller
-    id. At most `n_trials` queries calibrate the search. Either side of a tile has about
+    each answered. A query's own row is left out, but not a repeat of it. With fewer than `k`
+    others, all are returned. Scores are exact inner products in double precision, and ties go to
+    the smaller id. At most `n_trials` queries calibrate the search. Either side of a tile has about
     `tile_values` components at most, however many rows or queries fall into one leaf.
     """
     asked = stored(_usable(queries), "queries")
@@ -109,7 +112,7 @@ def search(
 
 
 def calibrate(index: VectorIndex, trials: pa.Table, k: int, recall: float) -> int:
-    """The fewest leaf visits with which `trials` reach a share `recall` of their true neighbours."""
+    """The fewest leaf visits with which `trials` find a share `recall` of their neighbours."""
 
     def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (pa.table(batch) for batch in batches):
@@ -170,7 +173,7 @@ def _dealt(n_ways: str) -> Column:
 def _visits(
     index: VectorIndex, queries: DataFrame, blocks: _Blocks, n_visits: int, n_rows: int
 ) -> DataFrame:
-    """Each query once per `block` with the `leaves` that it visits there, `n_rows` rows at least."""
+    """Each query once per `block` with the `leaves` it visits there, `n_rows` rows at least."""
     tree, sizes = index.tree, index.sizes
 
     def route(vector: np.ndarray) -> list[dict]:
@@ -190,14 +193,8 @@ def _visits(
     return queries.select("*", F.inline_outer(routes("embedding")))
 
 
-def _hits(
-    queries: pa.Table, rows: pa.Table, pairings: list[tuple[np.ndarray, np.ndarray]], n_best: int
-) -> pa.Table:
-    """Each query's `n_best` rows among those that it is paired with.
-
-    Matrix products round in an order that depends on their shape, so they only make a short list.
-    Its pairs are then scored one way, which gives equal vectors equal scores in every task.
-    """
+def _hits(queries: pa.Table, rows: pa.Table, pairings: _Pairings, n_best: int) -> pa.Table:
+    """Each query's `n_best` rows among those that it is paired with."""
     width = pc.max(pc.list_value_length(rows["embedding"])).as_py() or 1
     asked, held = _matrix(queries["embedding"], width), _matrix(rows["embedding"], width)
     ids = rows["vec_id"].to_numpy()
@@ -205,30 +202,39 @@ def _hits(
     can_win = np.isin(np.arange(len(held)), _firsts(copy_of, [ids], n_best))
     pairings = [(visitors, members[can_win[members]]) for visitors, members in pairings]
 
-    query, row = _short_list(asked, held, pairings, n_best)
-    score = np.empty(len(query))
-    for part in cut_by_size(np.full(len(query), width), _CELLS):
-        score[part] = (asked[query[part]] * held[row[part]]).cumsum(axis=1)[:, -1]
-    best = _firsts(query, [-score, ids[row]], n_best)
-    query, row = query[best], row[best]
+    query, row, score = _best_pairs(asked, held, ids, pairings, n_best)
     columns = {
         "query": queries["serial"].take(query),
         "query_id": queries["vec_id"].take(query),
         "vec_id": ids[row],
         "leaf": rows["leaf"].take(row),
         "is_same": pc.equal(queries["identity"].take(query), rows["identity"].take(row)),
-        "score": score[best],
+        "score": score,
     }
     return pa.table(columns)
 
 
-def _short_list(
-    asked: np.ndarray, held: np.ndarray, pairings: list[tuple[np.ndarray, np.ndarray]], n_best: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of query and row that are within rounding error of a query's `n_best`."""
+def _best_pairs(
+    asked: np.ndarray, held: np.ndarray, ids: np.ndarray, pairings: _Pairings, n_best: int
+) -> tuple[np.ndarray, ...]:
+    """The query, row and score of each query's `n_best` pairs.
+
+    Matrix products round in an order that depends on their shape, so they only make a short list.
+    Its pairs are then scored one way, which gives equal vectors equal scores in every task.
+    """
     slack = 1e-12 * np.linalg.norm(asked, axis=1) * np.linalg.norm(held, axis=1).max(initial=0)
     leaders = np.full((len(asked), n_best), -np.inf)
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+
+    def settled(listed: list[tuple]) -> tuple[np.ndarray, ...]:
+        query, row, score = map(np.concatenate, zip(*listed))
+        kept = score >= (leaders[:, 0] - slack)[query]
+        query, row, score = query[kept], row[kept], score[kept]
+        for part in cut_by_size(np.full(len(query), held.shape[1]), _CELLS):
+            score[part] = (asked[query[part]] * held[row[part]]).cumsum(axis=1)[:, -1]
+        best = _firsts(query, [-score, ids[row]], n_best)
+        return query[best], row[best], score[best]
+
+    listed, n_listed = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
     for visitors, members in pairings:
         vectors = held[members].T
         for part in cut_by_size(np.full(len(visitors), len(members)), _CELLS):
@@ -236,19 +242,20 @@ def _short_list(
             scores = asked[some] @ vectors
             leaders[some] = np.partition(np.hstack([leaders[some], scores]), -n_best)[:, -n_best:]
             query, row = np.nonzero(scores >= (leaders[some, 0] - slack[some])[:, None])
-            found.append((some[query], members[row], scores[query, row]))
-    query, row, score = map(np.concatenate, zip(*found))
-    kept = score >= (leaders[:, 0] - slack)[query]
-    return query[kept], row[kept]
+            listed.append((some[query], members[row], scores[query, row]))
+            if (n_listed := n_listed + len(query)) > _CELLS:
+                listed, n_listed = [settled(listed)], 0
+    return settled(listed)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     """Each query's best `k` hits but for its own row. Spark trims them ahead of the shuffle."""
     nearest_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "is_same")
     so_far = nearest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    leading = hits.withColumn("place", F.row_number().over(nearest_first)).where(f"place <= {k + 1}")
     return (
-        leading.withColumn("n_same", F.count_if("is_same").over(so_far))
+        hits.withColumn("place", F.row_number().over(nearest_first))
+        .where(f"place <= {k + 1}")
+        .withColumn("n_same", F.count_if("is_same").over(so_far))
         .where("NOT (is_same AND n_same = 1)")
         .withColumn("rank", F.expr("place - int(n_same > 0)"))
         .where(f"rank <= {k}")

@@ -1,7 +1,7 @@
 """Pack documents into training sequences by minimum bin slack.
 
-See Gupta and Ho, "A new heuristic algorithm for the one-dimensional bin-packing problem" (1999), and
-Fleszar and Hindi (2002), who start each bin with the longest item. Pieces of equal length are
+See Gupta and Ho, "A new heuristic algorithm for the one-dimensional bin-packing problem" (1999),
+and Fleszar and Hindi (2002), who start each bin with the longest item. Pieces of equal length are
 interchangeable, so the plan is made from the count of each length: at most `capacity` numbers for a
 corpus of any size. It therefore combines pieces from the whole corpus, not from one partition.
 """
@@ -85,7 +85,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per sequence: `ids`, and the `doc_ids` and `offsets` in it."""
+    """Join packed pieces into one row per sequence: `ids`, with its `doc_ids` and `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(
@@ -116,8 +116,8 @@ def plan_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counte
 def fullest_bin(stock: Mapping[int, int], capacity: int) -> Counter:
     """The longest piece of `stock`, which runs from long to short, and what best fills the rest.
 
-    Bit `s` of `sums` says that some of the pieces tried so far add up to `s`. The search ends at the
-    first exact fit, which saves short pieces for the bins that cannot do without them.
+    Bit `s` of `sums` says that some of the pieces tried so far add up to `s`. The search ends at
+    the first exact fit, which saves short pieces for the bins that cannot do without them.
     """
     longest = next(iter(stock))
     room = capacity - longest

@@ -91,7 +91,7 @@ def map_postings(
 
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and 64-bit hash of every run of `shingle_words` words, or of all if there are fewer."""
+    """The text and 64-bit hash of every run of `shingle_words` words, or of all if fewer."""
     words = unicode_words(texts)
     word_hashes = words.hashes()
     text, shift = ragged_range(np.maximum(words.counts - shingle_words + 1, words.counts > 0))
@@ -107,7 +107,7 @@ def _texts_of(block: pa.Table) -> pa.Array:
 
 
 def _sorted_postings(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, ...]:
-    """Text, shingle and number of occurrences, ordered by shingle whatever the order of the texts."""
+    """Text, shingle and number of occurrences, ordered by shingle."""
     text, shingle = shingle_hashes(texts, shingle_words)
     order = np.argsort(shingle, kind="stable")
     text, shingle = text[order], shingle[order]

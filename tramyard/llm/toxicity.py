@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramyard.llm.arrays import list_column, scramble, text_slices
-from tramyard.llm.frames import broadcast_model, row_key, stored, text_or_empty, unpacked, whole_row
+from tramyard.llm.frames import (
+    broadcast_model,
+    fixed_sample,
+    row_key,
+    stored,
+    text_or_empty,
+    unpacked,
+    whole_row,
+)
 from tramyard.llm.segments import ChanceLaw, Segments, maximal_segments
 from tramyard.llm.shingles import shingle_hashes
 from tramyard.llm.words import Words, unicode_words
@@ -85,7 +93,7 @@ class Lexicon(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """Word statistics, the law of chance passages, and the logistic curve over a text's evidence."""
+    """Word statistics, the law of chance passages, and the logistic curve over the evidence."""
 
     lexicon: Lexicon
     chance: ChanceLaw
@@ -103,7 +111,7 @@ def fit_toxicity(
     with both labels is toxic. Without a toxic example, the model scores every text below one half.
     """
     examples = _examples(docs, labels, max_examples, max_bytes)
-    counted = examples.mapInArrow(_count_terms, "term bigint, n_harmless int, n_toxic int")
+    counted = examples.mapInArrow(_count_terms, "term bigint, n_harmless bigint, n_toxic bigint")
     totals = summarize(counted, ["term"], a="int(sum(n_harmless))", b="int(sum(n_toxic))")
     # A term that a single text has cannot outweigh the prior.
     columns = totals.where("a + b > 1").toArrow().sort_by("term").columns
@@ -153,7 +161,7 @@ def _verdicts(texts: pa.Array, model: ToxicityModel, max_p_value: float) -> pa.A
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
-    """The training sample. A text is in it only if it comes first under its id and all its marks."""
+    """The training sample: the texts that come first under their id and all their marks."""
 
     @F.arrow_udf("array<bigint>")
     def min_hashes(texts: pa.Array) -> pa.Array:
@@ -161,7 +169,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes:
 
     known = labels.select("doc_id", "toxic").dropna()
     verdicts = summarize(known, ["doc_id"], toxic="max(boolean(toxic))")
-    drawn = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    drawn = F.broadcast(fixed_sample(verdicts, F.xxhash64("doc_id"), max_examples))
     labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
     columns = {
         "text": text_or_empty(),
@@ -211,8 +219,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for terms in _terms(words.heads(8), words.hashes()):
             _, firsts = np.unique(terms + text, return_index=True)
             term, n_texts = np.unique(terms[firsts], return_counts=True)
-            n = n_texts.astype(np.int32)
-            yield pa.record_batch({"term": term, "n_harmless": n * (not toxic), "n_toxic": n * toxic})
+            counts = {"n_harmless": n_texts * (not toxic), "n_toxic": n_texts * toxic}
+            yield pa.record_batch({"term": term, **counts})
 
 
 def _calibrate(examples: DataFrame, lexicon: Lexicon) -> tuple[ChanceLaw, float, float]:

@@ -2,7 +2,8 @@
 
 Payloads are never shuffled. A first pass lists each capture's digest, an aggregate picks the
 original of each payload, and a second pass rewrites every file knowing which of its captures are
-revisits. A task streams one file at a time and holds one record of it.
+revisits. A task streams one file at a time and holds one record of it. Files are given as a table
+of their URIs, such as `files.list_files` returns.
 """
 
 import hashlib
@@ -13,7 +14,7 @@ from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,14 +47,13 @@ _ROWS_PER_BATCH = 256
 
 
 def convert_arc(
-    spark: SparkSession,
-    arc_folder: str,
+    files: DataFrame,
     warc_folder: str,
     precedence: str = "date",
     min_revisit_bytes: int = 0,
     compression_level: int = 1,
 ) -> DataFrame:
-    """Write one WARC file into the new `warc_folder` per ARC file, and report on each.
+    """Write one WARC file into the new `warc_folder` per ARC `file`, and report on each.
 
     ARC files may be of version 1 or 2, plain or gzipped. File descriptions become `warcinfo`
     records, HTTP and DNS captures `response` records, and all else `resource` records. Among the
@@ -62,8 +62,8 @@ def convert_arc(
     and ties go by file and offset. A capture that is cut off is marked so and never deduplicated.
     Bytes that belong to no record are skipped and counted. No files give no files.
     """
-    target = new_folder(spark, warc_folder)
-    responses = read_arc(spark, arc_folder).where(
+    target = new_folder(files.sparkSession, warc_folder)
+    responses = read_arc(files).where(
         f"record_type = 'response' AND NOT is_truncated AND payload_bytes >= {min_revisit_bytes}"
     )
     revisits = _revisits(responses.withColumn("rank", F.expr(precedence)))
@@ -79,12 +79,12 @@ def convert_arc(
                 counts[original is not None] += 1
         yield entry["file"], name, counts.total(), counts[True], captures.n_skipped_bytes
 
-    files = stored(_files(spark, arc_folder).join(revisits, "file", "left"), "revisits")
-    return stored(_map_files(one_task_each(files, "file"), rewrite, _REPORT), "conversion")
+    work = stored(files.select("file").join(revisits, "file", "left"), "revisits")
+    return stored(_map_files(one_task_each(work, "file"), rewrite, _REPORT), "conversion")
 
 
-def read_arc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the ARC files under `folder`, with the digest of its payload."""
+def read_arc(files: DataFrame) -> DataFrame:
+    """One row per record of each ARC `file`, with the digest of its payload."""
 
     def describe(entry: dict, stream: BinaryIO) -> Iterator[tuple]:
         for capture in ArcReader(stream):
@@ -94,11 +94,11 @@ def read_arc(spark: SparkSession, folder: str) -> DataFrame:
                 *(digest(capture.payload), capture.is_truncated),
             )
 
-    return _map_files(_files(spark, folder), describe, _CAPTURES)
+    return _map_files(files.select("file"), describe, _CAPTURES)
 
 
-def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
-    """One row per record of the WARC files under `folder`. A damaged record raises an error.
+def read_warc(files: DataFrame, with_payloads: bool = True) -> DataFrame:
+    """One row per record of each WARC `file`. A damaged record raises an error.
 
     `payload_digest` is computed from the stored payload. A revisit has none: it gives the digest
     that it declares, and in `refers_to` the `record_id` of the record that holds the payload.
@@ -119,12 +119,24 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
                 payload if with_payloads else None,
             )
 
-    records = _map_files(_files(spark, folder), describe, _RECORDS)
+    records = _map_files(files.select("file"), describe, _RECORDS)
     return records if with_payloads else records.drop("payload")
 
 
+def with_originals(records: DataFrame) -> DataFrame:
+    """Add to the rows of `read_warc` their `original`: the row that holds the payload.
+
+    That is the row itself unless it is a revisit, and null if the row it refers to is not there.
+    """
+    records = stored(records, "records")
+    holders = records.where("record_type <> 'revisit'").withColumn("original", F.struct("*"))
+    referred = holders.selectExpr("record_id AS refers_to", "original")
+    revisits = records.where("record_type = 'revisit'").join(referred, "refers_to", "left")
+    return holders.unionByName(revisits)
+
+
 def _revisits(responses: DataFrame) -> DataFrame:
-    """Per `file`, the `offset` and `original` of each response that an earlier `rank` makes a copy."""
+    """Per `file`, the `offset` and `original` of each response that is not first by `rank`."""
     claim = "struct(rank IS NULL AS is_last, rank, file, offset, target_uri, date) AS claim"
     claims = stored(responses.selectExpr("payload_digest", claim), "captures")
     originals = summarize_for_join(claims, ["payload_digest"], n="count(*)", original="min(claim)")
@@ -170,12 +182,6 @@ def _warc_name(arc_file: str) -> str:
     return f"{stem}-{hashlib.sha256(arc_file.encode()).hexdigest()[:12]}.warc.gz"
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    """The URI of each `file`, dealt to tasks by size. Spark does not read their content."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return listing.select(F.col("_metadata.file_path").alias("file"))
-
-
 def _map_files(
     files: DataFrame, function: Callable[[dict, BinaryIO], Iterator[tuple]], schema: str
 ) -> DataFrame:

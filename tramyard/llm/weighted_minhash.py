@@ -1,7 +1,7 @@
 """Improved consistent weighted sampling, and the weighted Jaccard similarity that it estimates.
 
-See Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching" (2010). Two vectors draw
-the same sample with a probability equal to sum(min(a, b)) / sum(max(a, b)).
+See Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching" (2010). Two vectors
+draw the same sample with a probability equal to sum(min(a, b)) / sum(max(a, b)).
 """
 
 import numpy as np
