@@ -8,7 +8,8 @@ R1, R2 = {"route_id": "R1"}, {"route_id": "R2"}
 
 def test_alert_selectors(report):
     tables = listings(listing(7, R1, R1, {"route_id": "r1", "stop_id": "S"}), listing(8))
-    tables |= {"routes": [R1 | {"route_name": "One"}], "stops": [{"stop_id": "S", "stop_name": "Dock"}]}
+    tables["routes"] = [R1 | {"route_name": "One"}]
+    tables["stops"] = [{"stop_id": "S", "stop_name": "Dock"}]
     assert report("alert_selectors", "alert_oid selector_oid route_name stop_name", **tables) == [
         (1, 1, "One", None),
         (1, 2, "One", None),

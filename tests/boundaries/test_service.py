@@ -41,7 +41,8 @@ def test_stop_headways(report):
 
 
 def test_prediction_accuracy(report):
-    said = [(-1800, 0), (-1799, -61), (-300, 60), (-300, 60), (-300, -90), (-299, 0), (-90, 7), (-90, 0)]
+    said = [(-1800, 0), (-1799, -61), (-300, 60), (-300, 60), (-300, -90)]
+    said += [(-299, 0), (-90, 7), (-90, 0)]
     tables = updates(
         *(update("seen", stop(1, at=at), feed_time=after(made)) for made, at in said),
         *(update("unseen", stop(1, at=0), feed_time=after(made)) for made in (-200, -91)),

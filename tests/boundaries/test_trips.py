@@ -31,8 +31,12 @@ def test_snapshot_trip_changes(report):
     states = [(1, None), (2, "V9"), (2, ""), (3, "V1"), (5, "V1")]
     tables = updates(*(update("A", load_id=n, vehicle_id=vehicle) for n, vehicle in states))
     columns = "load_id change_type vehicle_id"
-    found = report("snapshot_trip_changes", columns, feed_loads=loads(1, 2, 3, 4, 5), **tables)
-    assert found == [(1, "added", ""), (3, "changed", "V1"), (4, "removed", "V1"), (5, "added", "V1")]
+    assert report("snapshot_trip_changes", columns, feed_loads=loads(1, 2, 3, 4, 5), **tables) == [
+        (1, "added", ""),
+        (3, "changed", "V1"),
+        (4, "removed", "V1"),
+        (5, "added", "V1"),
+    ]
 
 
 def test_current_departure_board(report):
@@ -49,7 +53,8 @@ def test_current_departure_board(report):
         leaving(None, 0),
         leaving("fourth", 6),
     )
-    found = report("current_departure_board", "board_rank trip_id", feed_loads=loads(1, 2), **tables)
+    tables["feed_loads"] = loads(1, 2)
+    found = report("current_departure_board", "board_rank trip_id", **tables)
     assert found == [(1, None), (2, "z"), (3, "a")]
 
 

@@ -75,7 +75,8 @@ def test_a_load_dated_a_month_back_is_committed_and_archived_once(spark, tmp_pat
 
 def test_ingest_archives_logs_audits_pending_loads_and_moves_finished_files(spark, tmp_path):
     settings, source = tmp_path / "settings.toml", tmp_path / "landing/source_id=1"
-    folders = (f'{name} = "{tmp_path}/{name}"' for name in ("log_archive", "audit", "move_landed_to"))
+    names = "log_archive", "audit", "move_landed_to"
+    folders = (f'{name} = "{tmp_path}/{name}"' for name in names)
     settings.write_text("\n".join(["create_tables = true", *folders]))
     source.mkdir(parents=True)
     (source / "load_id=1.run.log").write_text("made-up log, già", encoding="utf-8")

@@ -67,9 +67,16 @@ def test_other_tables_and_constraints_are_left_alone(spark, database, connection
     assert contents == {"parents": [(2,)], "children": [(2,)], "timetable": [(9,)]}
 
 
-def test_feed_tables_get_keys_and_widths_and_are_swapped_in(spark, database, connection, monkeypatch):
+def test_feed_tables_get_keys_and_widths_and_are_swapped_in(
+    spark, database, connection, monkeypatch
+):
     execute, statements = Connection.execute, []
-    monkeypatch.setattr(Connection, "execute", lambda *call: statements.append(call) or execute(*call))
+
+    def note_and_execute(opened: Connection, sql: str) -> None:
+        statements.append(sql)
+        execute(opened, sql)
+
+    monkeypatch.setattr(Connection, "execute", note_and_execute)
     for oid in (1, 2):
         rows = {
             "alerts": [{"oid": oid, "cause": "🚋" * 20, "effect": ""}],
@@ -80,7 +87,7 @@ def test_feed_tables_get_keys_and_widths_and_are_swapped_in(spark, database, con
     exported = read_table(spark, database, "alerts")
     assert tuples(exported, "oid", "cause", "effect", "url") == [(2, "🚋" * 20, "", None)]
     assert connection.tables() == set(rows)
-    assert not [sql for _, sql in statements if sql.startswith(("INSERT", "DELETE"))]
+    assert not [sql for sql in statements if sql.startswith(("INSERT", "DELETE"))]
     refused = {
         "duplicate key": 'alerts ("oid") VALUES (2)',
         "foreign key": 'entity_selectors ("oid", "alert_id") VALUES (6, 1)',

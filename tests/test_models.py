@@ -143,7 +143,8 @@ def test_profiles_are_right_and_cluster_at_least_as_tightly_as_quartiles(spark,
     assert scatter("cluster_id") <= scatter("quartile")
     centres = routes.groupby("cluster_id")[BANDS].mean()
     for _, route in routes.iterrows():
-        assert ((centres - route[BANDS].astype(float)) ** 2).sum(axis=1).idxmin() == route.cluster_id
+        distances = ((centres - route[BANDS].astype(float)) ** 2).sum(axis=1)
+        assert distances.idxmin() == route.cluster_id
 
 
 def test_equal_profiles_share_a_cluster(spark):
@@ -235,7 +236,8 @@ def test_a_curved_path_is_learned_and_a_detour_is_told_from_a_glitch(
     spark, tmp_path, n_clean, metres
 ):
     mishaps = {"detour": {4: -400, 5: -450, 6: -400}, "glitch": {3: 6000, 4: -5000, 8: 500}}
-    folder = curved_route(tmp_path, mishaps | {f"T{n}": {} for n in range(n_clean)} | {"unknown": {}})
+    uneventful = {f"T{n}": {} for n in range(n_clean)} | {"unknown": {}}
+    folder = curved_route(tmp_path, mishaps | uneventful)
     assert worst_point(spark, folder) <= metres
 
     runs = learning.route_shape_inference(spark, folder)

@@ -85,7 +85,9 @@ def test_the_current_state_is_read_by_key_ranges(spark, sample_dir, as_if_large,
         ("ingest_append_history", "stop_time_updates", 8),
     ],
 )
-def test_the_largest_table_is_scanned_once(spark, awkward_dir, as_if_large, name, table, n_shuffles):
+def test_the_largest_table_is_scanned_once(
+    spark, awkward_dir, as_if_large, name, table, n_shuffles
+):
     steps = plan(JOBS[name](spark, awkward_dir))
     assert len(re.findall(rf"FileScan .*/{table}\.parquet", steps)) == 1
     assert steps.count("Exchange") <= n_shuffles

@@ -11,7 +11,12 @@ from tramyard.sources.protobuf import decoder
 HAS_ALL_FEEDS = " AND ".join(f"{feed} IS NOT NULL" for feed in FEEDS)
 
 # The fields of which any value can be stored, so that validation never looks at them.
-_NEVER_FAULTY = ("Event.delay", "Event.uncertainty", "VehiclePosition.position", "Selector.route_type")
+_NEVER_FAULTY = (
+    "Event.delay",
+    "Event.uncertainty",
+    "VehiclePosition.position",
+    "Selector.route_type",
+)
 
 
 def by_load(delivered: DataFrame) -> DataFrame:

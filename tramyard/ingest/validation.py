@@ -70,7 +70,7 @@ def violations(messages: DataFrame, options: FlattenOptions = FlattenOptions())
     """
     refused = ", ".join(_refused_values(table, options) for table in FEED_TABLES)
     return (
-        messages.selectExpr("load_id", "feed", "header_time", "posexplode(entity) AS (entity_pos, e)")
+        messages.selectExpr("*", "posexplode(entity) AS (entity_pos, e)")
         .selectExpr("load_id", "entity_pos", f"inline(concat({refused}))")
         .select("load_id", "table_name", "entity_pos", "child_pos", "column_name", "rule")
         .distinct()

@@ -67,7 +67,8 @@ class DelayModel:
 
         Refits weigh each run by the inverse of its error, which moves the fit from least squares
         towards least absolute error, so that a few breakdowns do not pull every prediction up. The
-        fewer the runs, the more the weights shrink. With none, the first delay is predicted to last.
+        fewer the runs, the more the weights shrink. With none, the first delay is predicted to
+        last.
         """
         runs = runs.selectExpr("*", "double(actual_delay - first_delay) AS drift")
         sums = {"gain": "sum(drift * to_go)", "exposure": "sum(to_go * to_go)"}

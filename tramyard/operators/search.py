@@ -19,7 +19,7 @@ _LABEL = ("search_id", "stop_id")
 
 
 def shortest_paths(links: DataFrame, origins: DataFrame, links_per_pass: int = 8) -> DataFrame:
-    """Each `stop_id` that `origins` lead to, its least `cost`, and the fewest `n_links` at that cost.
+    """Each `stop_id` that `origins` lead to, its least `cost`, and the fewest `n_links` at that.
 
     `links` go from `stop_id` to `to_stop_id` at a `cost` that is not negative. A pass follows them
     from the stops that have just got cheaper, with one join and one aggregate per link.

@@ -209,7 +209,7 @@ def _fill(rows: DataFrame, database: Database, table: str) -> None:
 def _publish(
     connection: Connection, tables: Mapping[str, DataFrame], staging: Mapping[str, str], schema: str
 ) -> None:
-    """Copy the staged rows into the tables that exist, and turn the others into the missing ones."""
+    """Copy staged rows into the tables that exist; other staging tables become the missing ones."""
     existing = connection.tables()
     for name, rows in tables.items():
         if name in existing:

@@ -59,7 +59,10 @@ class RouteDelayWindows(StreamJob):
         )
         start = utc_time("unix_seconds(window.start)")
         changed = windows.selectExpr(f"{start} AS window_start", "* EXCEPT (window)")
-        return changed.writeStream.outputMode("update").foreachBatch(self.table.merge)
+        # A repeated batch is merged again, since only reading it makes Spark save the state.
+        return changed.writeStream.outputMode("update").foreachBatch(
+            lambda batch, _: self.table.merge(batch)
+        )
 
     @staticmethod
     def _newest(versions: DataFrame) -> DataFrame:
