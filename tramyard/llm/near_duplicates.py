@@ -80,7 +80,10 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class, the one with the smallest `doc_id`, with all its columns."""
+    """One row of each of the `duplicate_classes`, unchanged: that with the smallest `doc_id`.
+
+    A null id comes last, and of repeated rows one stays. No rows give no rows.
+    """
     first = "min(struct(doc_id IS NULL, doc_id, row_key)).row_key"
     kept = summarize(_members(docs, similarity), ["root"], row_key=first).select("row_key")
     distinct = docs.select(whole_row(), row_key().alias("row_key")).dropDuplicates(["row_key"])

@@ -174,9 +174,10 @@ def _visits(
     index: VectorIndex, queries: DataFrame, blocks: _Blocks, n_visits: int, n_rows: int
 ) -> DataFrame:
     """Each query once per `block` with the `leaves` it visits there, `n_rows` rows at least."""
-    tree, sizes = index.tree, index.sizes
+    tree, sizes, width = index.tree, index.sizes, index.tree.value.centres.shape[1]
+    cells_per_query = width * (blocks.first + blocks.number).max() + n_visits
 
-    def route(vector: np.ndarray) -> list[dict]:
+    def route(vector: np.ndarray) -> dict[int, list[int]]:
         by_block, n_reached = {}, 0
         for n_visited, leaf in enumerate(tree.value.best_bins(vector), 1):
             for block in range(blocks.first[leaf], blocks.first[leaf] + blocks.number[leaf]):
@@ -184,13 +185,17 @@ def _visits(
             n_reached += sizes[leaf]
             if n_visited >= n_visits and n_reached >= n_rows:
                 break
-        return [{"block": block, "leaves": leaves} for block, leaves in by_block.items()]
+        return by_block
 
-    @F.arrow_udf("array<struct<block bigint, leaves array<bigint>>>")
-    def routes(embeddings: pa.Array) -> pa.Array:
-        return pa.array(map(route, _matrix(embeddings, tree.value.centres.shape[1])))
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in cut_by_size(np.full(len(batch), cells_per_query), _CELLS):
+                routes = enumerate(map(route, _matrix(batch["embedding"][part], width)))
+                query, block, leaves = zip(*((n, *stop) for n, r in routes for stop in r.items()))
+                visits = batch[part].take(pa.array(query)).append_column("block", pa.array(block))
+                yield visits.append_column("leaves", pa.array(leaves))
 
-    return queries.select("*", F.inline_outer(routes("embedding")))
+    return queries.mapInArrow(send, f"{queries.schema.toDDL()}, block bigint, leaves array<bigint>")
 
 
 def _hits(queries: pa.Table, rows: pa.Table, pairings: _Pairings, n_best: int) -> pa.Table:

@@ -180,6 +180,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes:
 
     claims = marked.selectExpr("turn", "octet_length(text) AS n_bytes", "posexplode(marks)")
     winners = summarize(claims, ["pos", "col"], winner="min(struct(turn, n_bytes))")
+    # At most one text per drawn id wins, which bounds the window.
     chosen = (
         summarize(winners.select("winner.*"), ["turn", "n_bytes"], n_won="count(*)")
         .where(f"n_won > {_N_MARKS}")
