@@ -113,9 +113,10 @@ def with_verdicts(loads: DataFrame, options: FlattenOptions, lenient: bool = Fal
 
 def _broken_rules(feed: str, options: FlattenOptions) -> dict[str, str]:
     """Per rule, whether any row of the snapshot in the column `feed` breaks it."""
-    per_entity = defaultdict(list)
-    for table in FEED_TABLES:
-        found = checks(table, options) if table.feed == feed else []
+    per_entity, found = defaultdict(list), []
+    for table in (table for table in FEED_TABLES if table.feed == feed):
+        # A value that children inherit need not be checked again for each of them.
+        found = [check for check in checks(table, options) if check not in found]
         for rule in {check.rule for check in found}:
             broken = _any_broken([check for check in found if check.rule == rule])
             in_children = f"exists({CHILDREN.get(feed)}, c -> {broken})"

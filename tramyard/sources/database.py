@@ -161,12 +161,15 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database
 def append_new_rows(
     spark: SparkSession, tables: Mapping[str, DataFrame], database: Database
 ) -> None:
-    """Add to the tables of these names the rows above their highest `oid`, all of them or none."""
+    """Add the rows above the highest `oid` in the tables of these names, all of them or none.
+
+    Those tables must hold nothing but rows of the same store, whose keys rise with every commit.
+    """
     with closing(Connection(spark, database)) as connection:
-        new = dict(tables)
-        for name in connection.tables().intersection(tables):
-            highest = f'SELECT coalesce(max("oid"), {-(2**63)}) FROM {database.schema}.{name}'
-            new[name] = tables[name].where(f"oid > {connection.number(highest)}")
+        existing = connection.tables().intersection(tables)
+        last_of = f'SELECT coalesce(max("oid"), {-(2**63)}) FROM {database.schema}.'
+        highest = max((connection.number(last_of + name) for name in existing), default=None)
+        new = {**tables, **{name: tables[name].where(f"oid > {highest}") for name in existing}}
         with _staged(connection, new, database) as staging, connection.transaction():
             _publish(connection, new, staging, database.schema)
 
