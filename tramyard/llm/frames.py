@@ -87,7 +87,7 @@ def with_position(rows: DataFrame, group: str, identity: Sequence[str], name: st
     Each group is counted in many ranges of that hash at once, so it may be of any size. The numbers
     do not depend on how the rows are partitioned.
     """
-    n_ranges = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     drawn = rows.select(
         whole_row(),
         F.col(group).alias("member_of"),
