@@ -32,7 +32,7 @@ def remove_boilerplate(
     feeds and are compared without the spaces, tabs and carriage returns around them; blank lines
     always stay. A null text stays null, and a text of nothing but boilerplate becomes empty. A row
     with a null site adds to no line's count, but is cleaned like any other. Ids may be null or
-    repeat.
+    repeat, and no rows give no rows.
 
     An article that many sites copy whole has only widespread lines too. `spare_copies` leaves texts
     alone of which nothing would remain, so that deduplicating documents can keep one of each.

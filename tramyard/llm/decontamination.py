@@ -50,7 +50,8 @@ def find_contamination(
     - `contaminated`: whether some words are hit, and at least one in `words_per_hit`.
 
     A null or empty text has no words, on either side. Each row is judged by itself, whatever its
-    id. An item without an id hits words, but is not listed.
+    id. An item without an id hits words, but is not listed. No items hit nothing, and no documents
+    give no rows.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
     item_files = stored(items.hint("rebalance"), "benchmark").inputFiles()

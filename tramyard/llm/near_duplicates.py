@@ -72,7 +72,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     smallest `doc_id`. Words are compared in lower case, without punctuation. A text of fewer words
     than a shingle is one shingle. A text without words matches only its exact copies, and null
     counts as empty. Rows with null or repeated ids are classed by their texts like any others; a
-    class with only null ids has a null `class_id`. Other columns are ignored.
+    class with only null ids has a null `class_id`. Other columns are ignored, and no rows give no
+    rows.
     """
     members = _members(docs, similarity)
     names = summarize_for_join(members, ["root"], class_id="min(doc_id)", class_size="count(*)")

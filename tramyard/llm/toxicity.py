@@ -124,8 +124,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_value: float = 0
 
     `passages` lists `start`, `end` (code points, end excluded) and `p_value` of every passage that
     is significant at `max_p_value`. Only `text` is looked at, so ids may be null or repeat. A null
-    or empty text has no passages and the lowest score. Other columns are kept, unless they have the
-    name of a new one.
+    or empty text scores like any other without passages. Other columns are kept, unless they have
+    the name of a new one, and no rows give no rows.
     """
     shared = broadcast_model(docs.sparkSession, model)
 
