@@ -39,7 +39,9 @@ def shortest_paths(links: DataFrame, origins: DataFrame, links_per_pass: int = 8
             ends = summarize(frontier.join(steps, "stop_id"), ["to_stop_id AS stop_id"], way=onward)
             frontier = ends.select("stop_id", "way.*")
         labels = written(_cheapest(best, frontier, ["stop_id"]), f"{folder}/{n_passes}")
-        best, frontier = labels.drop("improved"), labels.where("improved").drop("improved")
+        # Paths of fewer links have already been followed on within the pass.
+        unfinished = labels.where(f"improved AND n_links = {n_passes * links_per_pass}")
+        best, frontier = labels.drop("improved"), unfinished.drop("improved")
         if frontier.isEmpty():
             return best
 
