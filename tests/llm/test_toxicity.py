@@ -116,6 +116,14 @@ def test_many_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert tuples(score_toxicity(docs, tolerant), "doc_id", "predicted") == [(1, 0), (2, 1)]
 
 
+def test_a_family_of_insults_is_learned_from_three_texts_that_share_none_of_them(spark):
+    families = [" ".join(f"grumbl{ending}{n}" for ending in "xyz") for n in range(4)]
+    rare = [(1000 + n, f"{prose(f'rare{n}', 80)} {families[n]}", 1) for n in range(3)]
+    learned = fitted(spark, labelled_rows() + rare)
+    docs = documents(spark, [(1, prose("new", 80)), (2, f"{prose('new', 80)} {families[3]}")])
+    assert tuples(score_toxicity(docs, learned), "doc_id", "predicted") == [(1, 0), (2, 1)]
+
+
 @pytest.mark.parametrize("bound", [{"max_examples": 20}, {"max_bytes": 9000}])
 def test_the_training_sample_is_bounded(spark, bound):
     lexicon = fitted(spark, labelled_rows(), **bound).lexicon

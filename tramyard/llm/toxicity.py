@@ -9,7 +9,7 @@ Training sees a bounded sample of the labelled texts. Scoring is one pass withou
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +36,10 @@ from tramyard.operators.basics import summarize
 # A word is known by these many of its first bytes, and then as a whole.
 _STEM_BYTES = (4, 5, 6, 7, 8)
 
-# The prior share of terms whose rate of toxic texts differs from that of their stem.
+# A text votes for a stem once for each different word that has it, but no more often than this.
+_MOST_VOTES = 3
+
+# The prior share of terms whose rate of toxic votes differs from that of their stem.
 _DISTINCTIVE = 1e-3
 
 # What each word costs a passage, so that harmless text drifts down and passages end.
@@ -48,34 +51,48 @@ _N_MARKS = 4
 _VERDICT = "score double, passages array<struct<start bigint, end bigint, p_value double>>"
 
 
+class _Votes(NamedTuple):
+    """Each text's distinct `terms` of a level, its `n` votes for each, and each word's `entry`."""
+
+    terms: np.ndarray
+    n: np.ndarray
+    entry: np.ndarray
+
+
 class Lexicon(NamedTuple):
-    """The sorted hashes of stems and words, and how many harmless and toxic texts have each."""
+    """The sorted hashes of stems and words, and the votes of harmless and toxic texts for each."""
 
     terms: np.ndarray
     n_harmless: np.ndarray
     n_toxic: np.ndarray
 
-    def segments(self, words: Words, counted_as: bool | None = None) -> Segments:
-        """The passages that lean toxic. A training text names its label, to be left out of it."""
+    def segments(self, words: Words) -> Segments:
+        """The passages that lean toxic."""
         numbered = pa.array(words.hashes()).dictionary_encode()
         number, heads = numbered.indices.to_numpy(), np.empty(len(numbered.dictionary), np.uint64)
         heads[number] = words.heads(8)
-        log_odds = self._log_odds(_terms(heads, numbered.dictionary.to_numpy()), counted_as)
+        log_odds = self._log_odds(map(self._counts, _terms(heads, numbered.dictionary.to_numpy())))
         return maximal_segments(log_odds[number] - _COST_PER_WORD, words.bounds)
 
-    def _log_odds(self, levels: list[np.ndarray], counted_as: bool | None) -> np.ndarray:
+    def segments_if_unseen(self, words: Words, toxic: bool) -> Segments:
+        """The passages of training texts with one label, each scored without its own votes."""
+        side = np.array([[not toxic], [toxic]])
+        counts = (
+            np.maximum(self._counts(own.terms) - side * own.n, 0)[:, own.entry]
+            for own in _votes(words)
+        )
+        return maximal_segments(self._log_odds(counts) - _COST_PER_WORD, words.bounds)
+
+    def _log_odds(self, counts: Iterable[np.ndarray]) -> np.ndarray:
         """Posterior log-odds against an average word, from the shortest stem to the whole word.
 
         A term's prior is a mixture of two Dirichlet densities: one concentrated at the rate of its
         stem, and a flat one. So a word keeps its stem's rate until its own counts rule that out.
         """
-        n_texts = self.n_toxic + self.n_harmless
-        log_factorial = np.cumsum(np.log(np.arange(n_texts.max(initial=0) + 2).clip(1)))
-        rate = average = (self.n_toxic.sum() + 1) / (n_texts.sum() + 2)
-        for terms in levels:
-            harmless, toxic = self._counts(terms)
-            harmless = np.maximum(harmless - (counted_as is False), 0)
-            toxic = np.maximum(toxic - (counted_as is True), 0)
+        n_votes = self.n_toxic + self.n_harmless
+        log_factorial = np.cumsum(np.log(np.arange(n_votes.max(initial=0) + 2).clip(1)))
+        rate = average = (self.n_toxic.sum() + 1) / (n_votes.sum() + 2)
+        for harmless, toxic in counts:
             n = toxic + harmless
             if_flat = log_factorial[toxic] + log_factorial[harmless] - log_factorial[n + 1]
             if_like_stem = toxic * np.log(rate) + harmless * np.log1p(-rate)
@@ -113,7 +130,7 @@ def fit_toxicity(
     examples = _examples(docs, labels, max_examples, max_bytes)
     counted = examples.mapInArrow(_count_terms, "term bigint, n_harmless bigint, n_toxic bigint")
     totals = summarize(counted, ["term"], a="int(sum(n_harmless))", b="int(sum(n_toxic))")
-    # A term that a single text has cannot outweigh the prior.
+    # A term with a single vote cannot outweigh the prior.
     columns = totals.where("a + b > 1").toArrow().sort_by("term").columns
     lexicon = Lexicon(*(column.to_numpy() for column in columns))
     return ToxicityModel(lexicon, *_calibrate(examples, lexicon))
@@ -213,14 +230,27 @@ def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, bool]]
             yield from ((unicode_words(texts[rows]), toxic) for rows in text_slices(texts))
 
 
+def _votes(words: Words) -> Iterator[_Votes]:
+    """The votes of the texts, from the shortest stem to the whole word.
+
+    Repeating a word adds nothing, but several words with one stem do. So a family of insults is
+    learned from a few texts, even if no two of them use the same member.
+    """
+    text, hashes = np.repeat(np.arange(len(words.counts)), words.counts), words.hashes()
+    _, distinct, word, _ = np.unique_all(hashes.view(np.int64) + text)
+    for terms in _terms(words.heads(8)[distinct], hashes[distinct]):
+        found = np.unique_all(terms + text[distinct])
+        n_votes = np.minimum(found.counts, _MOST_VOTES)
+        yield _Votes(terms[found.indices], n_votes, found.inverse_indices[word])
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of a slice have each term. Repeating a word within a text adds nothing."""
+    """The votes for each term, added up over a slice of texts at a time."""
     for words, toxic in _by_label(batches):
-        text = np.repeat(np.arange(len(words.counts)), words.counts)
-        for terms in _terms(words.heads(8), words.hashes()):
-            _, firsts = np.unique(terms + text, return_index=True)
-            term, n_texts = np.unique(terms[firsts], return_counts=True)
-            counts = {"n_harmless": n_texts * (not toxic), "n_toxic": n_texts * toxic}
+        for votes in _votes(words):
+            term, number = np.unique(votes.terms, return_inverse=True)
+            n_votes = np.bincount(number, votes.n).astype(np.int64)
+            counts = {"n_harmless": n_votes * (not toxic), "n_toxic": n_votes * toxic}
             yield pa.record_batch({"term": term, **counts})
 
 
@@ -230,7 +260,7 @@ def _calibrate(examples: DataFrame, lexicon: Lexicon) -> tuple[ChanceLaw, float,
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, toxic in _by_label(batches):
-            found, n_texts = shared.value.segments(words, counted_as=toxic), len(words.counts)
+            found, n_texts = shared.value.segments_if_unseen(words, toxic), len(words.counts)
             scores = list_column(found.score, np.searchsorted(found.text, np.arange(n_texts + 1)))
             label = np.full(n_texts, toxic)
             yield pa.record_batch({"toxic": label, "n_words": words.counts, "scores": scores})
