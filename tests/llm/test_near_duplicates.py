@@ -11,6 +11,7 @@ import pytest
 
 from tests.compare import tuples
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
+from tramyard.llm import near_duplicates
 from tramyard.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from tramyard.llm.weighted_minhash import ENTRY, consistent_samples, weighted_jaccard
 
@@ -80,6 +81,30 @@ def test_a_group_that_is_a_third_of_the_corpus_stays_one_class(spark):
     assert tuples(kept, "doc_id") == [(0,), *((n,) for n in range(401, 1201))]
 
 
+def filled_form(number: int, n_own_words: int) -> str:
+    return " ".join([prose("form", 400), *(f"own{number}x{n}" for n in range(n_own_words))])
+
+
+def test_forms_with_too_much_of_their_own_are_never_compared_in_pairs(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("A tile was compared")
+
+    monkeypatch.setattr(near_duplicates, "_spanning_links", refuse)
+    texts = [filled_form(n, 14 + n % 5) for n in range(100)]
+    found = duplicate_classes(documents(spark, enumerate(texts)))
+    assert tuples(found, "doc_id", "class_id") == classes_of_all_pairs(texts)
+
+
+@pytest.mark.parametrize("fewest", [1, 8])
+def test_ruling_out_novel_forms_loses_no_link(spark, fewest):
+    texts = [filled_form(n, fewest + n % 24) for n in range(72)]
+    texts += [f"{text} signed" for text in texts[15:20]]
+    expected = classes_of_all_pairs(texts)
+    assert 5 < len({name for _, name in expected}) < 60
+    found = duplicate_classes(documents(spark, enumerate(texts)))
+    assert tuples(found, "doc_id", "class_id") == expected
+
+
 def test_odd_rows_are_classed_by_their_texts(spark):
     rows = [*ODD_ROWS, (8, "ONE!"), (9, ODD_ROWS[5][1] + " and a tail")]
     assert tuples(duplicate_classes(documents(spark, rows))) == [

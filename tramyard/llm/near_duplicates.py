@@ -5,7 +5,8 @@
 3. Each member of a bucket is verified against the bucket's most central text, its hub. That settles
    a group of near copies of any size in linear time.
 4. Where a bucket still holds several components, all its pairs across components are verified, in
-   tiles of bounded size that return only the links which join components.
+   tiles of bounded size that return only the links which join components. An exact bound first
+   rules out the texts with too much of their own to match any other, such as filled-in forms.
 
 So the classes are those of verifying every pair in every bucket, though no such pairs are listed.
 """
@@ -32,7 +33,10 @@ from tramyard.llm.weighted_minhash import (
 from tramyard.operators.basics import summarize, summarize_for_join
 from tramyard.operators.components import connected_components
 
-_VECTORS = "node binary, centrality double, size bigint, buckets array<bigint>, vector binary"
+_VECTORS = (
+    "node binary, centrality double, novelty double, size bigint, buckets array<bigint>, "
+    "vector binary"
+)
 _LINKS = "a binary, b binary"
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
@@ -64,6 +68,16 @@ class Similarity:
     def least(self) -> float:
         return self.threshold - _TOLERANCE
 
+    @property
+    def most_novelty(self) -> float:
+        """What the novelties of two near duplicates add up to at most.
+
+        A text's novelty is the weight of the shingles that only it has, over that of its others.
+        The former are in a pair's union but never in its intersection, which is no heavier than the
+        latter. So the similarity is at most `1 / (1 + novelty_a + novelty_b)`.
+        """
+        return 1 / (self.least - _TOLERANCE) - 1
+
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `class_id` and `class_size`.
@@ -104,10 +118,10 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sizes = n_bytes or 0, similarity.shingle_words, similarity.block_bytes
     vectors = stored(map_postings(texts, *sizes, sign, _VECTORS), "vectors")
 
-    bucketed = vectors.select("node", "centrality", "size", F.explode("buckets").alias("bucket"))
+    bucketed = vectors.select("node", "centrality", F.explode("buckets").alias("bucket"))
     around_hubs = connected_components(_hub_links(bucketed, vectors, similarity))
     bucketed = _labelled(vectors.drop("vector"), around_hubs, "node", "component").select(
-        "node", "centrality", "size", "component", F.explode("buckets").alias("bucket")
+        "node", "centrality", "novelty", "size", "component", F.explode("buckets").alias("bucket")
     )
     merged = connected_components(_tile_links(bucketed, vectors, similarity))
     rows = _labelled(_labelled(rows, around_hubs, "node", "part"), merged, "part", "root")
@@ -149,6 +163,7 @@ def _signed_vectors(postings: Postings, n_texts: int, similarity: Similarity) ->
     columns = {
         "node": postings.fingerprints(rows),
         "centrality": centrality / np.sqrt(np.diff(bounds)[rows]),
+        "novelty": total[rows] / shared[rows] - 1,
         "size": pa.array([len(vector) + _ENTRIES_PER_MEMBER for vector in vectors], pa.int64()),
         "buckets": list_column(keys.ravel(), np.arange(len(rows) + 1) * similarity.n_bands),
         "vector": pa.array([vector.tobytes() for vector in vectors], pa.binary()),
@@ -176,17 +191,21 @@ def _tile_links(bucketed: DataFrame, vectors: DataFrame, similarity: Similarity)
     """Links between the components that share a bucket, found by comparing all their members there.
 
     A neighbourhood's outsiders and insiders are each cut into chunks. A tile pairs a chunk of
-    outsiders with any later chunk; insiders are one component, and need not meet each other.
+    outsiders with any later chunk; insiders are one component, and need not meet each other. They
+    have a chunk even if there are none, so that the last chunk of outsiders is in a tile too.
     """
-    members = stored(_neighbourhoods(bucketed), "neighbourhoods")
+    members = stored(_neighbourhoods(bucketed, similarity), "neighbourhoods")
 
     def n_chunks(side: str) -> str:
         by_size = f"ceil(2 * sum(IF({side}, size, 0)) / {similarity.tile_entries})"
         return f"int(least({by_size}, count_if({side})))"
 
     chunk_counts = summarize_for_join(
-        members, ["anchor"], n_outer=n_chunks("NOT is_insider"), n_inner=n_chunks("is_insider")
-    )
+        members,
+        ["anchor"],
+        n_outer=n_chunks("NOT is_insider"),
+        n_inner=f"greatest({n_chunks('is_insider')}, 1)",
+    ).where("n_outer > 0")
     chunk = "IF(is_insider, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer))"
     partners = "sequence(0, n_outer + IF(is_insider, 0, n_inner) - 1)"
     tiled = (
@@ -210,22 +229,33 @@ def _tile_links(bucketed: DataFrame, vectors: DataFrame, similarity: Similarity)
     return stored(tiled.groupBy("anchor", "first", "second").applyInArrow(link, _LINKS), "links")
 
 
-def _neighbourhoods(bucketed: DataFrame) -> DataFrame:
+def _neighbourhoods(bucketed: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of the buckets that their hubs left unsettled, gathered by `anchor`.
 
     A bucket's anchor is the most central text of its largest component, whose members are the
-    insiders. Buckets with the same anchor hold much the same texts, and are searched as one.
+    insiders. Buckets with the same anchor hold much the same texts, and are searched as one. A
+    member is left out if it is too novel to match even the bucket's least novel text.
     """
     parts = summarize(
-        bucketed, ["bucket", "component"], n="count(*)", leader="max(struct(centrality, node))"
+        bucketed,
+        ["bucket", "component"],
+        n="count(*)",
+        leader="max(struct(centrality, node))",
+        least_novelty="min(novelty)",
     )
     buckets = summarize_for_join(
-        parts, ["bucket"], n_parts="count(*)", n="sum(n)", main="max(struct(n, leader, component))"
+        parts,
+        ["bucket"],
+        n_parts="count(*)",
+        n="sum(n)",
+        main="max(struct(n, leader, component))",
+        least_novelty="min(least_novelty)",
     )
     # A bucket of two has no pair without its hub.
     unsettled = buckets.where("n_parts > 1 AND n > 2")
     roles = "main.leader.node AS anchor", "component = main.component AS is_insider"
-    members = bucketed.join(unsettled, "bucket")
+    can_match = F.col("novelty") + F.col("least_novelty") <= similarity.most_novelty
+    members = bucketed.join(unsettled, "bucket").where(can_match)
     return members.selectExpr("node", "size", "component", *roles).distinct()
 
 
