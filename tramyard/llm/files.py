@@ -3,7 +3,7 @@
 import string
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -43,9 +43,18 @@ def open_file(uri: str) -> pa.NativeFile:
 
 @contextmanager
 def published(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that gets its name only when it is whole, so a task may fail or run twice."""
+    """Write a file that gets its name only when it is whole, so a task may fail or run twice.
+
+    A failed attempt removes its own draft. That of a lost executor stays, but is never listed.
+    """
     system, folder = FileSystem.from_uri(folder_uri)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
-        yield sink
+    sink = system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
+    try:
+        with sink:
+            yield sink
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
     system.move(draft, f"{folder}/{name}")
