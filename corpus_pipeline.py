@@ -21,8 +21,8 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many sources share. Whole copies are left to the next stage."""
-    return remove_boilerplate(docs, count_as=None, spare_copies=True)
+    """Take out the lines that many sources share, unless only copies of a few texts have them."""
+    return remove_boilerplate(docs, count_as=None, count_copies_once=True)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramyard.llm.families import copy_families
 from tramyard.llm.frames import fingerprint, row_key, stored, unpacked, whole_row, with_text
 from tramyard.operators.basics import summarize, summarize_for_join
 
@@ -23,7 +24,7 @@ def remove_boilerplate(
     site: Column | str = "source",
     sketch_bits: int = 10,
     count_as: str | None = "n_lines_removed",
-    spare_copies: bool = False,
+    count_copies_once: bool = False,
 ) -> DataFrame:
     """Take every line that occurs on `min_sites` or more sites out of all the texts.
 
@@ -34,25 +35,20 @@ def remove_boilerplate(
     with a null site adds to no line's count, but is cleaned like any other. Ids may be null or
     repeat, and no rows give no rows.
 
-    An article that many sites copy whole has only widespread lines too. `spare_copies` leaves texts
-    alone of which nothing would remain, so that deduplicating documents can keep one of each.
+    An article that many sites copy has only widespread lines too. With `count_copies_once`, a line
+    must also occur in `min_sites` families of copies. Exact and near copies then keep the article
+    and lose the same boilerplate, so that deduplicating documents can keep one of them.
     """
     lines = stored(line_occurrences(docs, site), "lines")
     widespread = stored(widespread_lines(lines, min_sites, sketch_bits), "boilerplate")
-    cuts = summarize_for_join(
-        lines.join(widespread, "line_hash", "semi"), ["row_key"], cut="collect_set(position)"
-    )
-    marked = (
-        docs.select(whole_row(), row_key().alias("row_key"))
-        .join(stored(cuts, "cuts"), "row_key", "left")
-        .select("row", "cut", F.split("row.text", "\n").alias("lines"))
-    )
+    unwanted = lines.join(widespread, "line_hash", "semi")
+    if count_copies_once:
+        unwanted = _in_many_families(docs, stored(unwanted, "widespread"), min_sites)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
-    remainder = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
-    is_cut = F.isnotnull("cut") & (remainder.rlike(r"[^ \t\r\n]") if spare_copies else True)
-    text = F.when(is_cut, remainder).otherwise(F.col("row.text"))
+    is_cut = F.isnotnull("cut")
+    text = F.when(is_cut, _lines_at(kept)).otherwise(F.col("row.text"))
     count = {count_as: F.when(is_cut, F.size("cut")).otherwise(0).cast("long")} if count_as else {}
-    return with_text(unpacked(marked, text=text, **count), F.col("text"))
+    return with_text(unpacked(_marked(docs, unwanted), text=text, **count), F.col("text"))
 
 
 def line_occurrences(docs: DataFrame, site: Column | str = "source") -> DataFrame:
@@ -85,3 +81,27 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) ->
     recounted = summarize(in_doubt, ["line_hash"], n_sites="count(DISTINCT site_hash)")
     confirmed = recounted.where(F.col("n_sites") >= min_sites).withColumn("is_exact", F.lit(True))
     return estimates.where(certain).withColumn("is_exact", F.lit(False)).unionByName(confirmed)
+
+
+def _in_many_families(docs: DataFrame, lines: DataFrame, min_families: int) -> DataFrame:
+    """Those of the occurrences `lines` whose line is in at least `min_families` families."""
+    holders = _marked(docs, lines).where("cut IS NOT NULL")
+    spread = _lines_at(F.sort_array("cut")).alias("spread")
+    families = copy_families(holders.select("row_key", "row.text", spread))
+    counts = summarize(lines.join(families, "row_key"), ["line_hash"], n="count(DISTINCT family)")
+    common = stored(counts.where(F.col("n") >= min_families), "across-families")
+    return lines.join(common, "line_hash", "semi")
+
+
+def _marked(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each `row` with its `row_key` and `lines`, and as `cut` the positions of the given ones."""
+    cuts = summarize_for_join(lines, ["row_key"], cut="collect_set(position)")
+    return (
+        docs.select(whole_row(), row_key().alias("row_key"))
+        .join(stored(cuts, "cuts"), "row_key", "left")
+        .withColumn("lines", F.split("row.text", "\n"))
+    )
+
+
+def _lines_at(positions: Column) -> Column:
+    return F.array_join(F.transform(positions, lambda position: F.get("lines", position)), "\n")
