@@ -20,7 +20,7 @@ _DOUBT_IN_ERRORS = 6
 
 def remove_boilerplate(
     docs: DataFrame,
-    min_sites: int = 8,
+    min_sites: int = 4,
     site: Column | str = "source",
     sketch_bits: int = 10,
     count_as: str | None = "n_lines_removed",

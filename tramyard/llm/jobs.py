@@ -24,7 +24,7 @@ CLEANED_LINES_SQL = """
     widespread AS (
         SELECT coalesce(list(line), []) AS lines
         FROM (SELECT line FROM lines WHERE line <> ''
-              GROUP BY line HAVING count(DISTINCT source) >= 8))
+              GROUP BY line HAVING count(DISTINCT source) >= 4))
     SELECT doc_id,
            if(text IS NULL, NULL, coalesce(array_to_string(kept, chr(10)), '')) AS text,
            coalesce(len(own) - len(kept), 0) AS n_lines_removed
