@@ -19,6 +19,7 @@ from tramyard.operators.components import connected_components
 from tramyard.operators.proximity import in_cell, in_nearby_cells
 from tramyard.operators.search import shortest_paths
 from tramyard.plans.statements import statement
+from tramyard.session import temporary_conf
 from tramyard.sources.dataset import Dataset
 
 few_examples = settings(max_examples=12, deadline=None, derandomize=True, database=None)
@@ -171,4 +172,13 @@ def test_hourly_reach_does_not_depend_on_how_the_network_is_cut(spark, sample_di
     data = Dataset(spark, sample_dir)
     tables = data["trip_updates"], data["stop_time_updates"], network.hub(data["route_stops"])
     expected = duck(sample_dir, statement("hourly_reach_from_hub"))
-    assert_same_rows(network.hourly_reach(data["feed_loads"], *tables, block_rows=40), expected)
+    with temporary_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(network.hourly_reach(data["feed_loads"], *tables), expected)
+
+
+def test_hourly_reach_hands_no_search_to_one_task(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.GroupedData.cogroup", None)
+    data = Dataset(spark, awkward_dir)
+    tables = data["trip_updates"], data["stop_time_updates"], network.hub(data["route_stops"])
+    expected = duck(awkward_dir, statement("hourly_reach_from_hub"))
+    assert_same_rows(network.hourly_reach(data["feed_loads"], *tables), expected)

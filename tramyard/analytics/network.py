@@ -1,19 +1,11 @@
 """Travel across the network, by the times that runs really took."""
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tramyard.analytics.arrivals import RUN, final_arrivals, segment_travel_times
 from tramyard.functions.times import HOUR, epoch_seconds, floor_to, utc_time
 from tramyard.operators.basics import summarize
-from tramyard.operators.search import BLOCK_ROWS, least_costs, shortest_paths
-
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tramyard.operators.search import earliest_arrivals, shortest_paths
 
 # The least time between reaching a stop and leaving it on a vehicle.
 BOARDING_SECONDS = 60
@@ -43,7 +35,6 @@ def hourly_reach(
     stop_updates: DataFrame,
     origin: DataFrame,
     horizon: int = 2 * HOUR,
-    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """How soon each stop could be reached from the one stop `origin`, with any number of changes.
 
@@ -63,26 +54,6 @@ def hourly_reach(
     )
     setting_out = starts.withColumn("stop_id", origin.scalar()).dropna()
     start = setting_out.selectExpr("search_id", "stop_id", "0L AS travel_seconds")
-    return least_costs(calls, start, _take_rides, RUN, block_rows).selectExpr(
+    return earliest_arrivals(calls, start, RUN, BOARDING_SECONDS).selectExpr(
         f"{utc_time('search_id')} AS start_hour", "stop_id", "travel_seconds"
     )
-
-
-def _take_rides(calls: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
-    """Within one block, board every run that can be caught and ride on, until nothing improves."""
-    calls = calls.sort_values("stop_sequence")
-    run = calls.groupby([*RUN]).ngroup().to_numpy()
-    stop, stop_ids = pd.factorize(calls.stop_id)
-    seconds = calls.seconds.to_numpy(float)
-    reached = np.full(len(stop_ids), np.inf)
-    reached[stop_ids.get_indexer(labels.stop_id)] = labels.travel_seconds
-    while True:
-        boarding = np.where(seconds >= reached[stop] + BOARDING_SECONDS, seconds, np.inf)
-        # Reported times can run backwards along a run, and a ride must not.
-        on_board = pd.Series(boarding).groupby(run).cummin().to_numpy() <= seconds
-        sooner = on_board & (seconds < reached[stop])
-        if not sooner.any():
-            found = np.isfinite(reached)
-            times = reached[found].astype(np.int64)
-            return pd.DataFrame({"stop_id": stop_ids[found], "travel_seconds": times})
-        np.minimum.at(reached, stop[sooner], seconds[sooner])

@@ -1,20 +1,13 @@
 """Least-cost searches over networks of any size, in passes that repeat until nothing improves."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from tramyard.operators.basics import summarize
-from tramyard.session import cached, scratch_folder, written
+from tramyard.session import scratch_folder, written
 
-BLOCK_ROWS = 500_000
-
-# From one block's rows and some labels, the best labels that the block alone leads to.
-BlockSearch = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
-
-_BLOCK = ("search_id", "block")
 _LABEL = ("search_id", "stop_id")
 
 
@@ -46,47 +39,31 @@ def shortest_paths(links: DataFrame, origins: DataFrame, links_per_pass: int = 8
             return best
 
 
-def least_costs(
-    network: DataFrame,
-    origins: DataFrame,
-    search: BlockSearch,
-    keep_together: Sequence[str],
-    block_rows: int = BLOCK_ROWS,
+def earliest_arrivals(
+    calls: DataFrame, origins: DataFrame, run: Sequence[str], boarding_seconds: int
 ) -> DataFrame:
-    """The cheapest label of every stop that can be reached, for many searches at once.
+    """The least `travel_seconds` to every `stop_id` that can be reached, for many searches at once.
 
-    Each search's network is cut into blocks of bounded size. In a pass, every block follows its own
-    rows as far as they lead from the stops that got cheaper, so the result is exact however it is
-    cut. A label has `search_id`, `stop_id` and then cost columns, which compare in their order.
-    `origins` holds the starting labels. `network` has `search_id`, the `stop_id` at which a row can
-    be entered, and whatever `search` needs; rows equal in `keep_together` share a block.
+    `origins` has `search_id`, `stop_id` and `travel_seconds`. `calls` has `search_id`, the `run`
+    columns, `stop_sequence`, `stop_id` and the `seconds` since that search set out. A pass boards
+    the runs that can be caught at the stops just reached sooner, and rides to their later stops.
     """
-    label_columns = origins.columns
-
-    def search_block(key: tuple, rows: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
-        found = labels if labels.empty else search(rows, labels).assign(search_id=key[0])
-        return found[label_columns]
-
-    folder = scratch_folder(network.sparkSession, "search")
-    network = written(network, f"{folder}/network")
-    sizes = summarize(network, ["search_id"], n_blocks=f"ceil(count(*) / {block_rows})")
-    block = f"pmod(xxhash64({', '.join(keep_together)}), n_blocks) AS block"
-    assigned = network.join(sizes, "search_id").selectExpr("*", block)
+    folder = scratch_folder(calls.sparkSession, "search")
+    calls = written(calls, f"{folder}/calls")
+    boarding = f"IF(seconds >= travel_seconds + {boarding_seconds}, seconds, NULL)"
+    along_run = f"PARTITION BY search_id, {', '.join(run)} ORDER BY stop_sequence"
 
-    with cached(assigned.repartition(*_BLOCK), keep_partitioning=True) as blocks:
-        entrances = blocks.selectExpr(*_LABEL, "block AS entrance").distinct()
-        best = frontier = origins
-        for n_passes in count(1):
-            offered = frontier.join(entrances, [*_LABEL])
-            paired = blocks.groupBy(*_BLOCK).cogroup(offered.groupBy("search_id", "entrance"))
-            found = paired.applyInPandas(search_block, best.schema)
-            labels = written(_cheapest(best, found, _LABEL), f"{folder}/{n_passes}")
-            best = labels.drop("improved")
-            # A search with a single block has nothing to learn from another pass.
-            divided = sizes.where("n_blocks > 1")
-            frontier = labels.where("improved").drop("improved").join(divided, "search_id", "semi")
-            if frontier.isEmpty():
-                return best
+    best = frontier = origins
+    for n_passes in count(1):
+        rides = calls.join(frontier, [*_LABEL], "left").selectExpr(
+            *_LABEL, "seconds", f"min({boarding}) OVER ({along_run}) AS boarded"
+        )
+        # Reported times can run backwards along a run, and a ride must not.
+        found = rides.where("boarded <= seconds").selectExpr(*_LABEL, "seconds AS travel_seconds")
+        labels = written(_cheapest(best, found, _LABEL), f"{folder}/{n_passes}")
+        best, frontier = labels.drop("improved"), labels.where("improved").drop("improved")
+        if frontier.isEmpty():
+            return best
 
 
 def _cheapest(best: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
