@@ -1,9 +1,12 @@
-"""TF-IDF vectors of word shingles, with exact document frequencies over the whole corpus.
+"""Word shingles, with exact document frequencies over the whole corpus.
 
 A row per shingle would shuffle many times the corpus. Instead texts are gathered into **blocks** of
 bounded size, and shingle hashes are cut into **ranges**. Each block sends each range one array with
 its counts; the range adds them up and sends each block one array of totals back. So a shingle costs
 about six bytes, and the most frequent one only one entry per block.
+
+With thousands of ranges those arrays would be tiny. So a block only addresses a few coarse ranges,
+where **pools** merge the counts of several senders and pass them on to finer ranges.
 """
 
 import hashlib
@@ -17,23 +20,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramyard.llm.arrays import (
-    binary_column,
-    flat_bytes,
-    ragged_range,
-    run_starts,
-    scramble,
-)
-from tramyard.llm.words import unicode_words
-
-_REQUESTS = "hash_range bigint, block bigint, shingles binary, counts binary"
-_REPLIES = "hash_range bigint, block bigint, totals binary"
-_COUNT = np.dtype("<u4")
+from tramyard.llm.arrays import bounds_of, ragged_range, run_starts, scramble
+from tramyard.llm.words import Words, unicode_words
+
+_REQUESTS = "hash_range bigint, sender bigint, shingles binary, counts binary"
+_REPLIES = "hash_range bigint, sender bigint, totals binary"
 _BYTES_PER_SHINGLE = 4
 
+# A block or pool sends to at most two to the power of this many ranges.
+FAN_BITS = 8
+
+Splitter = Callable[[pa.Array], Words]
+
 
 class Postings(NamedTuple):
-    """A block's texts, and an entry for each distinct shingle of each, ordered by `text`."""
+    """A block's texts, and an entry for each distinct shingle of each, by `text` and `shingle`."""
 
     texts: pa.Array
     text: np.ndarray
@@ -54,45 +55,37 @@ def map_postings(
     block_bytes: int,
     function: Callable[[Postings], pa.Table],
     schema: str,
+    split: Splitter = unicode_words,
 ) -> DataFrame:
     """Apply `function` to each block of the distinct values of `text`, which have `n_bytes`."""
     n_blocks = max(math.ceil(n_bytes / block_bytes), 1)
     range_bits = max((n_blocks // _BYTES_PER_SHINGLE).bit_length(), 1)
+    first_bits = min(range_bits, FAN_BITS)
 
     def ask(key: tuple, block: pa.Table) -> pa.Table:
-        _, shingle, _ = _sorted_postings(_texts_of(block), shingle_words)
+        _, shingle, _ = _sorted_postings(_texts_of(block), shingle_words, split)
         firsts = np.flatnonzero(run_starts(shingle))
-        distinct, counts = shingle[firsts], np.diff(firsts, append=len(shingle)).astype(_COUNT)
-        ranges, starts = np.unique(distinct >> 64 - range_bits, return_index=True)
-        bounds = np.append(starts, len(distinct))
-        packed = [_pack(distinct[start:end]) for start, end in zip(starts, bounds[1:])]
-        columns = {
-            "hash_range": ranges.astype(np.int64),
-            "block": pa.repeat(key[0], len(ranges)),
-            "shingles": pa.array(packed, pa.binary()),
-            "counts": binary_column(counts, bounds),
-        }
-        return pa.table(columns)
+        return _requests(shingle[firsts], np.diff(firsts, append=len(shingle)), key[0], first_bits)
 
     def apply(block: pa.Table, replies: pa.Table) -> pa.Table:
         own_texts = _texts_of(block)
-        text, shingle, n_times = _sorted_postings(own_texts, shingle_words)
-        totals, _ = flat_bytes(replies.sort_by("hash_range")["totals"].combine_chunks())
-        n_texts = totals.view(_COUNT)[np.cumsum(run_starts(shingle)) - 1]
+        text, shingle, n_times = _sorted_postings(own_texts, shingle_words, split)
+        n_texts = _in_order(replies)[np.cumsum(run_starts(shingle)) - 1]
         order = np.argsort(text.astype(np.min_scalar_type(len(own_texts))), kind="stable")
         return function(Postings(own_texts, *(x[order] for x in (text, shingle, n_times, n_texts))))
 
     # As an aggregate, this drops the copies of a text both before and after the shuffle.
     block_of_text = F.pmod(F.xxhash64("text"), F.lit(n_blocks)).alias("block")
     blocks = texts.groupBy(block_of_text).agg(F.collect_set("text").alias("texts")).groupBy("block")
-    requests = blocks.applyInArrow(ask, _REQUESTS)
-    replies = requests.groupBy("hash_range").applyInArrow(_answer, _REPLIES)
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(apply, schema)
+    replies = _totals(blocks.applyInArrow(ask, _REQUESTS), first_bits, range_bits)
+    return blocks.cogroup(replies.groupBy("sender")).applyInArrow(apply, schema)
 
 
-def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(
+    texts: pa.Array, shingle_words: int, split: Splitter = unicode_words
+) -> tuple[np.ndarray, np.ndarray]:
     """The text and 64-bit hash of every run of `shingle_words` words, or of all if fewer."""
-    words = unicode_words(texts)
+    words = split(texts)
     word_hashes = words.hashes()
     text, shift = ragged_range(np.maximum(words.counts - shingle_words + 1, words.counts > 0))
     starts, n_words = words.bounds[text] + shift, words.counts[text]
@@ -106,23 +99,76 @@ def _texts_of(block: pa.Table) -> pa.Array:
     return pc.list_flatten(block["texts"]).combine_chunks()
 
 
-def _sorted_postings(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, ...]:
+def _sorted_postings(
+    texts: pa.Array, shingle_words: int, split: Splitter
+) -> tuple[np.ndarray, ...]:
     """Text, shingle and number of occurrences, ordered by shingle."""
-    text, shingle = shingle_hashes(texts, shingle_words)
+    text, shingle = shingle_hashes(texts, shingle_words, split)
     order = np.argsort(shingle, kind="stable")
     text, shingle = text[order], shingle[order]
     firsts = np.flatnonzero(run_starts(shingle) | run_starts(text))
     return text[firsts], shingle[firsts], np.diff(firsts, append=len(text))
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Replace each count in the requests to one range by the total over all of them."""
-    shingles = np.concatenate([_unpack(packed) for packed in requests["shingles"].to_pylist()])
-    counts, bounds = flat_bytes(requests["counts"].combine_chunks())
-    _, number = np.unique(shingles, return_inverse=True)
-    totals = np.bincount(number, counts.view(_COUNT)).clip(max=np.iinfo(_COUNT).max)
-    answers = binary_column(totals.astype(_COUNT)[number], bounds // _COUNT.itemsize)
-    return requests.select(["hash_range", "block"]).append_column("totals", answers)
+def _totals(requests: DataFrame, bits: int, range_bits: int) -> DataFrame:
+    """The replies to `requests`, whose ranges are told apart by `bits` of the `range_bits`."""
+
+    def answer(received: pa.Table) -> pa.Table:
+        tally = _Tally(received)
+        return tally.replies(tally.counts)
+
+    if bits == range_bits:
+        return requests.groupBy("hash_range").applyInArrow(answer, _REPLIES)
+    finer_bits = min(bits + FAN_BITS, range_bits)
+
+    def pass_on(key: tuple, received: pa.Table) -> pa.Table:
+        tally = _Tally(received)
+        return _requests(tally.shingles, tally.counts, key[1], finer_bits)
+
+    def hand_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        return _Tally(received).replies(_in_order(replies))
+
+    pool = F.col("sender") % 2 ** (range_bits - bits)
+    pools = requests.withColumn("pool", pool).groupBy("hash_range", "pool")
+    replies = _totals(pools.applyInArrow(pass_on, _REQUESTS), finer_bits, range_bits)
+    addressed = replies.withColumn("coarse_range", F.shiftright("hash_range", finer_bits - bits))
+    return pools.cogroup(addressed.groupBy("coarse_range", "sender")).applyInArrow(
+        hand_back, _REPLIES
+    )
+
+
+def _requests(shingles: np.ndarray, counts: np.ndarray, sender: pa.Scalar, bits: int) -> pa.Table:
+    """Ascending distinct `shingles` and their `counts`, in one row for each range."""
+    ranges, starts = np.unique(shingles >> 64 - bits, return_index=True)
+    parts = list(map(slice, starts, [*starts[1:], None]))
+    columns = {
+        "hash_range": ranges.astype(np.int64),
+        "sender": pa.repeat(sender, len(ranges)),
+        "shingles": pa.array([_pack(shingles[part]) for part in parts], pa.binary()),
+        "counts": pa.array([_pack_counts(counts[part]) for part in parts], pa.binary()),
+    }
+    return pa.table(columns)
+
+
+class _Tally:
+    """The distinct `shingles` of some requests, ascending, with their summed `counts`."""
+
+    def __init__(self, requests: pa.Table):
+        asked = [_unpack(packed.as_buffer()) for packed in requests["shingles"]]
+        self._addresses = requests.select(["hash_range", "sender"])
+        self._bounds = bounds_of([len(shingles) for shingles in asked])
+        self.shingles, self._number = np.unique(np.concatenate(asked), return_inverse=True)
+        self.counts = np.bincount(self._number, _all_counts(requests["counts"])).astype(np.int64)
+
+    def replies(self, totals: np.ndarray) -> pa.Table:
+        """For each request, the `totals` of the shingles that it asked about."""
+        numbers = np.split(self._number, self._bounds[1:-1])
+        answers = pa.array([_pack_counts(totals[asked]) for asked in numbers], pa.binary())
+        return self._addresses.append_column("totals", answers)
+
+
+def _in_order(replies: pa.Table) -> np.ndarray:
+    return _all_counts(replies.sort_by("hash_range")["totals"])
 
 
 def _pack(ascending: np.ndarray) -> bytes:
@@ -131,5 +177,16 @@ def _pack(ascending: np.ndarray) -> bytes:
     return gaps.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def _unpack(packed: pa.Buffer) -> np.ndarray:
     return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<u8").cumsum()
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """The number of bytes that the greatest count needs, and then each count in as many."""
+    width = np.min_scalar_type(counts.max()).itemsize
+    return bytes([width]) + counts.astype(f"<u{width}").tobytes()
+
+
+def _all_counts(column: pa.ChunkedArray) -> np.ndarray:
+    rows = [np.frombuffer(packed, f"<u{packed[0]}", offset=1) for packed in column.to_pylist()]
+    return np.concatenate(rows, dtype=np.int64)

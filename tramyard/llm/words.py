@@ -10,6 +10,8 @@ from tramyard.llm.arrays import binary_column, bounds_of, flat_bytes, ragged_ran
 
 # Lower-cases A to Z, and turns every other ASCII character but digits and letters into a zero.
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
+# Lower-cases A to Z, turns ASCII white space into a zero, and zero into a byte that UTF-8 lacks.
+_UNSPACED = bytes(0 if bytes([byte]).isspace() else byte or 0xFF for byte in range(256)).lower()
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -57,16 +59,26 @@ class Words(NamedTuple):
 
 def ascii_words(texts: pa.Array) -> Words:
     """Runs of ASCII letters, digits and any other characters than ASCII, with A to Z lowered."""
-    data, bounds = flat_bytes(texts)
-    text_starts = bounds + np.arange(len(bounds))
-    spaced = np.insert(data, bounds[1:], 0).tobytes() + bytes(8)
-    folded = np.frombuffer(spaced.translate(_FOLDED), np.uint8)
-    edges = np.flatnonzero(np.diff(folded != 0, prepend=False))
-    starts, ends = edges[0::2].copy(), edges[1::2].copy()
-    return Words(folded, starts, ends, np.searchsorted(starts, text_starts), text_starts)
+    return _runs(texts, _FOLDED)
+
+
+def spaced_words(texts: pa.Array) -> Words:
+    """Runs of anything but ASCII white space, punctuation included, with A to Z lowered."""
+    return _runs(texts, _UNSPACED)
 
 
 def unicode_words(texts: pa.Array) -> Words:
     """Runs of letters, digits and marks of any script, in lower case."""
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")
     return ascii_words(pc.utf8_lower(spaced))
+
+
+def _runs(texts: pa.Array, folding: bytes) -> Words:
+    """The runs of bytes that `folding` does not turn into a zero."""
+    data, bounds = flat_bytes(texts)
+    text_starts = bounds + np.arange(len(bounds))
+    spaced = np.insert(data, bounds[1:], ord(" ")).tobytes() + b" " * 8
+    folded = np.frombuffer(spaced.translate(folding), np.uint8)
+    edges = np.flatnonzero(np.diff(folded != 0, prepend=False))
+    starts, ends = edges[0::2].copy(), edges[1::2].copy()
+    return Words(folded, starts, ends, np.searchsorted(starts, text_starts), text_starts)
