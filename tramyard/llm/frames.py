@@ -27,6 +27,11 @@ def fingerprint(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def content_key(value: Column | str) -> Column:
+    """Two independent 64-bit hashes of a value of any type, to join on in its place."""
+    return F.array(*(F.xxhash64(F.lit(seed), value) for seed in (1, 2)))
+
+
 def row_key() -> Column:
     """A fingerprint of `doc_id` and `text`, which tells rows apart where ids are null or repeat."""
     doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))

@@ -3,17 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramyard.llm.alignment import SCORES, align_tokens, groups_as_text, link_counts, score_links
 from tramyard.llm.boilerplate import remove_boilerplate
 from tramyard.llm.decontamination import find_contamination
 from tramyard.llm.frames import read_table, stored
+from tramyard.llm.jaccard_join import linked_components
 from tramyard.llm.near_duplicates import duplicate_classes
 from tramyard.llm.neighbours import build_index, search
 from tramyard.llm.packing import cut_pieces, pack
 from tramyard.llm.secret_scan import BASE_RULES, scan_secrets
 from tramyard.llm.sharding import assign_shards, shard_of
+from tramyard.llm.spelled_tokens import load_pair
 from tramyard.llm.token_files import read_token_files, write_token_files
 from tramyard.llm.tokens import load_vocabulary
 from tramyard.llm.toxicity import fit_toxicity, score_toxicity
+from tramyard.llm.whitening import whiten
 from tramyard.session import scratch_folder
 
 # What `cleaned_lines` returns, in DuckDB SQL and with exact counts throughout.
@@ -147,6 +151,55 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and its component among those that are 80 % alike."""
+    return linked_components(read_table(spark, data_dir, "documents"))
+
+
+def alignment_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers line up on each document, and how well the corpus supports those links."""
+    tokenizers = load_pair("byte_bpe_50k.json", "piece_bpe_32k.model", tokenizer_dir)
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), tokenizers)
+    digest = F.when(F.col("n_groups") > 0, F.sha2(groups_as_text(), 256)).otherwise("")
+    return score_links(aligned, link_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", *SCORES, digest.alias("groups_sha256")
+    )
+
+
+def whitened_components(spark: SparkSession, data_dir: str, n_components: int = 8) -> DataFrame:
+    """The first whitened components of each embedding, taken in fixed point with a large offset.
+
+    `deviation` is the exact squared distance from the mean times `n` squared, or null if that does
+    not fit 64 bits. Vectors that take no part in whitening, or exceed fixed point, have no rows.
+    """
+    fixed = "transform(embedding, c -> IF(abs(c) < 9e15, floor(1024 * double(c)) + 100000, NULL))"
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{fixed} AS x")
+    rows, model, identity_error = whiten(vectors, "x", n_components)
+
+    n = model.moments.n
+    # n * x - sum, from the sum's quotient and remainder, stays small where the sum would not.
+    means = [divmod(int(total), n) for total in model.moments.sums]
+    whole, rest = (F.lit([mean[part] for mean in means]).cast("array<bigint>") for part in (0, 1))
+    scaled = F.zip_with("x", whole, lambda x, q: F.try_multiply(F.try_subtract(x, q), F.lit(n)))
+    deviation = F.aggregate(
+        F.zip_with(scaled, rest, F.try_subtract),
+        F.lit(0).cast("bigint"),
+        lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)),
+    )
+    measured = rows.where("whitened IS NOT NULL").withColumn("deviation", deviation)
+    return measured.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
