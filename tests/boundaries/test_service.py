@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from tests.boundaries.rows import loads, route, stop, update, updates
+from tests.boundaries.rows import T, loads, route, stop, update, updates
 from tests.builders import after
 
 
@@ -90,3 +90,22 @@ def test_hourly_reach_from_hub(report):
     tables |= {"feed_loads": loads(1), "route_stops": route("A", "B")}
     found = report("hourly_reach_from_hub", "stop_id travel_seconds", **tables)
     assert found == [("A", 0), ("B", 100), ("C", 7200)]
+
+
+def test_missed_connections(report):
+    def call(route_id: str, planned: int, delay: int | None = 0, **fields) -> dict:
+        arrival = stop(1, "S", planned + (delay or 0), arrival_delay=delay, **fields)
+        return update(f"{route_id}{planned}{delay}", arrival, route_id=route_id)
+
+    tables = updates(
+        call("feeder", 0, 100),
+        *(call("too soon", 119), call("too late", 901), call("no delay", 500, None)),
+        *(call("soonest", 120), call("soonest", 300), call("latest", 900)),
+        *(call("caught", 160), call("missed", 159), call("waits", 130, departure_time=T + 160)),
+        *(call("tie", 200, -50), call("tie", 200, 50)),
+    )
+    found = report("missed_connections", "from_route_id to_route_id n_missed", **tables)
+    assert {onward: missed for feeder, onward, missed in found if feeder == "feeder"} == {
+        **dict.fromkeys(["soonest", "missed", "tie"], 1),
+        **dict.fromkeys(["latest", "caught", "waits"], 0),
+    }

@@ -144,3 +144,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_connections_of_a_single_stop_are_spread_over_all_tasks(spark, as_if_large):
+    rows = spark.range(20_000).selectExpr("'hot' AS k", "id * 50 AS t")
+    events = rows.selectExpr("*", "t % 100 AS route")
+    found = ordered.first_ahead(rows, events, ["k"], "route", "t", 120, 900)
+    placed = found.selectExpr("spark_partition_id() AS task", "match.t - t AS wait")
+    assert tuples(placed.groupBy("wait").count()) == [(150, 19_997), (200, 19_996)]
+    assert max(n for _, n in tuples(placed.groupBy("task").count())) < 0.4 * 40_000

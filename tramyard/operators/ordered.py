@@ -118,6 +118,38 @@ def with_previous(
     )
 
 
+def first_ahead(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    kind: str,
+    order: str,
+    soonest: int,
+    latest: int,
+    slot_bits: int = 7,
+) -> DataFrame:
+    """Give each row as `match` the first event of each `kind` that is `soonest` to `latest` ahead.
+
+    `order` is an integer column of both sides, and unique per key and kind in `events`. An event is
+    the first for the rows in one stretch, which begins where the previous event's ends. Stretches
+    and rows meet in an equi-join on slots of `2 ** slot_bits`, so nothing is ranked afterwards.
+    """
+    entry = ", ".join(name for name in events.columns if name not in keys)
+    stretches = with_previous(events, [*keys, kind], order, latest - soonest).selectExpr(
+        *keys,
+        f"struct({entry}) AS match",
+        f"greatest({order} - {latest}, previous.{order} - {soonest} + 1) AS _first",
+        f"{order} - {soonest} AS _last",
+    )
+    slots = f"sequence({_chunk('_first', slot_bits)}, {_chunk('_last', slot_bits)})"
+    return (
+        rows.selectExpr("*", f"{_chunk(order, slot_bits)} AS _slot")
+        .join(stretches.selectExpr("*", f"explode({slots}) AS _slot"), [*keys, "_slot"])
+        .where(f"{order} BETWEEN _first AND _last")
+        .select(*rows.columns, "match")
+    )
+
+
 def merge_spans(
     spans: DataFrame, keys: Sequence[str], /, max_gap: int = 0, **combiners: str
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramyard.analytics import arrivals, network, service, sketches
+from tramyard.analytics import arrivals, connections, network, service, sketches
 from tramyard.session import scratch_folder, written
 from tramyard.sources.dataset import Dataset
 
@@ -25,6 +25,12 @@ def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.headways(data["trip_updates"], data["stop_time_updates"])
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often delays break the planned changes between routes, per stop and pair of routes."""
+    data = Dataset(spark, data_dir)
+    return connections.missed_connections(data["trip_updates"], data["stop_time_updates"])
+
+
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each source's arrival predictions were, by how far ahead they were made."""
     data = Dataset(spark, data_dir)

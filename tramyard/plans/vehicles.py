@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramyard.analytics import vehicles
+from tramyard.analytics import passages, vehicles
 from tramyard.sources.dataset import Dataset
 
 
@@ -33,6 +33,12 @@ def trip_position_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.positions_as_of(data["trip_updates"], data["vehicle_positions"])
 
 
+def observed_stop_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each run really passed the stops of its route, also between two positions."""
+    data = Dataset(spark, data_dir)
+    return passages.stop_passages(data["vehicle_positions"], data["route_stops"], data["stops"])
+
+
 def speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A congestion map: the speed of vehicles in service by map cell and hour of day."""
     return vehicles.speed_grid(Dataset(spark, data_dir)["vehicle_positions"])
