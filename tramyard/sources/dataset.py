@@ -1,16 +1,21 @@
 """A folder of Parquet tables, read with their declared schemas."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.schemas import SCHEMAS
 from tramyard.storage.feed_store import FeedStore
+from tramyard.storage.table_set import View
+from tramyard.storage.timetable import TIMETABLE_SCHEMAS, Timetable
 
 
 class Dataset:
     """The tables of a folder by name: `Dataset(spark, folder)["trip_updates"]`.
 
     A table is `<folder>/<name>.parquet`, one file or a folder of them. If `folder` is the root of a
-    feed store, the store's tables are read from it instead, all as of the same commit.
+    feed store, the store's tables are read from it instead, all as of the same commit. The same
+    goes for a timetable that has been loaded there.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -20,11 +25,18 @@ class Dataset:
 
     def paths(self, table: str) -> list[str]:
         """Where the files of a table are."""
-        if table in self._stored.tables:
-            return self._stored.folders(table)
-        return [f"{self._folder}/{table}.parquet"]
+        view = self._view_with(table)
+        return view.folders(table) if view else [f"{self._folder}/{table}.parquet"]
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table in self._stored.tables:
-            return self._stored.read(table)
+        if view := self._view_with(table):
+            return view.read(table)
         return self._spark.read.schema(SCHEMAS[table]).parquet(*self.paths(table))
+
+    def _view_with(self, table: str) -> View | None:
+        view = self._timetable if table in TIMETABLE_SCHEMAS else self._stored
+        return view if table in view.tables else None
+
+    @cached_property
+    def _timetable(self) -> View:
+        return Timetable(self._spark, self._folder).view()
