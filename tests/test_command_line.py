@@ -10,7 +10,7 @@ from tests.builders import NOON, files, table
 from tests.compare import tuples
 from tramyard import cli
 from tramyard.plans.catalog import JOBS
-from tramyard.sources.landing import read_landing, write_landing
+from tramyard.sources.landing import read_landing, stream_landing, write_landing
 from tramyard.storage.archive import AuditArchive, FileArchive, LogArchive
 from tramyard.storage.feed_store import FeedStore
 
@@ -31,6 +31,9 @@ def test_a_scan_takes_only_finished_snapshot_files(spark, tmp_path):
     scanned = read_landing(spark, str(landing)).drop("path")
 
     assert tuples(scanned) == [(7, -2, "trip", NOON, snapshot["content"])]
+    streamed = stream_landing(spark, str(landing)).drop("path").writeStream.format("memory")
+    streamed.trigger(availableNow=True).start(queryName="landed").awaitTermination()
+    assert tuples(spark.table("landed")) == tuples(scanned)
 
 
 def test_ingest_twice_then_replay_and_report(spark, tmp_path):
@@ -48,6 +51,7 @@ def test_ingest_twice_then_replay_and_report(spark, tmp_path):
     for arriving in ([], files(1) + files(2)[:1], files(2)[1:]):
         write_landing(table(spark, "feed_files", arriving), landing)
         cli.main(["ingest", str(settings), landing, store])
+    cli.main(["compact", str(settings), store])
     cli.main(["replay", str(settings), rebuilt, "--first", "2025-01-01T00:00+01:00"])
     cli.main(["run", "route_delay_ranking", store, "--save", report])
 
@@ -75,7 +79,7 @@ def test_a_load_dated_a_month_back_is_committed_and_archived_once(spark, tmp_pat
 
 def test_ingest_archives_logs_audits_pending_loads_and_moves_finished_files(spark, tmp_path):
     settings, source = tmp_path / "settings.toml", tmp_path / "landing/source_id=1"
-    names = "log_archive", "audit", "move_landed_to"
+    names = "file_archive", "log_archive", "audit", "move_landed_to"
     folders = (f'{name} = "{tmp_path}/{name}"' for name in names)
     settings.write_text("\n".join(["create_tables = true", *folders]))
     source.mkdir(parents=True)
@@ -95,8 +99,8 @@ def test_ingest_archives_logs_audits_pending_loads_and_moves_finished_files(spar
 
     logs = LogArchive(spark, f"{tmp_path}/log_archive").read()
     assert tuples(logs, "load_id", "log_text") == [(1, "made-up log, già")]
-    assert [path.name for path in source.iterdir()] == ["load_id=2.feed=vehicle.pb"]
-    assert len(list((tmp_path / "move_landed_to").rglob("load_id=*"))) == 6
+    assert not list(source.iterdir())
+    assert len(list((tmp_path / "move_landed_to").rglob("load_id=*"))) == 7
     assert FeedStore(spark, f"{tmp_path}/store").view().read("feed_loads").count() == 2
 
 

@@ -1,4 +1,4 @@
-"""Exporting, against a Derby database that only this process can see."""
+"""Exporting and loading, against a Derby database that only this process can see."""
 
 from contextlib import closing
 from dataclasses import replace
@@ -7,8 +7,9 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import alert, files, frame, table
+from tests.builders import alert, files, frame, table, trip
 from tests.compare import tuples
+from tramyard.ingest.database_loader import load_database
 from tramyard.ingest.job import ingest
 from tramyard.ingest.settings import Settings
 from tramyard.sources.database import (
@@ -18,7 +19,9 @@ from tramyard.sources.database import (
     export_tables,
     read_table,
 )
+from tramyard.storage.feed_database import FAULTS, LEDGER, FeedDatabase
 from tramyard.storage.feed_store import FeedStore
+from tramyard.storage.table_set import MissingTableError
 
 SCHEMA = "oid bigint, note string, speed double, seen timestamp_ntz"
 
@@ -131,3 +134,83 @@ def test_rows_that_a_repeated_task_wrote_twice_are_not_delivered(spark, database
 def test_a_schema_name_cannot_carry_sql():
     with pytest.raises(ValueError, match="plain schema name"):
         Database("jdbc:derby:memory:unused", "transit; DROP TABLE alerts")
+
+
+def load(spark, database: Database, rows: list[dict], **changes):
+    settings = replace(Settings(create_tables=True, database=database), **changes)
+    return load_database(table(spark, "feed_files", rows), settings)
+
+
+def held(spark, database: Database, name: str, *columns: str) -> list[tuple]:
+    return tuples(FeedDatabase(spark, database).read(name), *columns)
+
+
+def test_only_new_loads_are_sent_and_the_tables_guard_themselves(spark, database, connection):
+    longest = "🚋" * 4000
+    first = files(5, alert=[alert(description_text={"translation": [{"text": longest}]})])
+    first += files(6, trip=[], alert=[], vehicle=[]) + files(7, trip=[trip("x")]) + files(1)[:2]
+
+    assert load(spark, database, first)[:3] == (2, 2, 1)
+    second = load(spark, database, first + files(1))
+
+    assert second == (1, 1, 0, dict.fromkeys(second.rows, 1))
+    assert held(spark, database, LEDGER.name, "load_id") == [(1,), (5,), (6,)]
+    assert held(spark, database, "alerts", "description_text") == [(None,), (longest,)]
+    faults = held(spark, database, FAULTS.name, "load_id", "reason")
+    assert faults == [(1, "vehicle:missing"), (7, "trip:entity_id")]
+    refused = {
+        "duplicate key": 'alerts ("oid") SELECT "oid" FROM transit.alerts',
+        "foreign key": 'stop_time_updates ("oid", "trip_update_id") VALUES (-1, -1)',
+        "truncation": f"""alerts ("oid", "cause") VALUES (-1, '{"🚋" * 21}')""",
+    }
+    for complaint, insert in refused.items():
+        with pytest.raises(Py4JJavaError, match=complaint):
+            connection.execute(f"INSERT INTO transit.{insert}")
+
+
+def test_replacing_is_one_transaction_with_the_new_rows(spark, database, connection, monkeypatch):
+    load(spark, database, files(2) + files(3, source_id=2))
+    tables, copy = connection.tables(), Connection.copy
+
+    def die_at_the_vehicles(opened: Connection, source: str, target: str, columns) -> None:
+        if target == "vehicle_positions":
+            raise OSError("made-up loss of the connection")
+        copy(opened, source, target, columns)
+
+    offered = files(4) + files(5, alert=[]) + files(1, source_id=2)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Connection, "copy", die_at_the_vehicles)
+        load(spark, database, offered, replace=True)
+    assert connection.tables() == tables
+    for name in (LEDGER.name, "trip_updates"):
+        assert held(spark, database, name, "load_id") == [(2,), (3,)]
+
+    load(spark, database, offered, replace=True)
+
+    assert held(spark, database, "trip_updates", "load_id") == [(3,), (5,)]
+    assert held(spark, database, "alerts", "load_id") == [(3,)]
+    parents = held(spark, database, "trip_updates", "oid")
+    assert held(spark, database, "stop_time_updates", "trip_update_id") == parents
+
+
+def test_two_stores_feed_a_database_that_was_filled_by_an_export(spark, database, tmp_path):
+    exported = table(spark, "trip_updates", [{"oid": 1, "load_id": 1, "source_id": 1}])
+    export_tables(spark, {"trip_updates": exported}, database)
+    for name, rows in (("east", files(1) + files(2)), ("west", files(3, source_id=2))):
+        settings = Settings(create_tables=True, database=database)
+        ingest(FeedStore(spark, f"{tmp_path}/{name}"), settings, table(spark, "feed_files", rows))
+
+    trips = held(spark, database, "trip_updates", "load_id", "oid")
+    assert [load_id for load_id, _ in trips] == [1, 2, 3]
+    children = held(spark, database, "stop_time_updates", "trip_update_id")
+    assert children == [(oid,) for _, oid in trips[1:]]
+
+
+def test_no_database_table_is_created_while_creating_is_off(spark, database, connection, tmp_path):
+    store = FeedStore(spark, str(tmp_path))
+    store.ensure_tables(create=True)
+    with pytest.raises(MissingTableError, match="schema transit lacks"):
+        load(spark, database, files(1), create_tables=False)
+    with pytest.raises(MissingTableError, match="schema transit lacks"):
+        ingest(store, Settings(database=database), table(spark, "feed_files", files(1)))
+    assert not connection.tables()

@@ -95,15 +95,18 @@ def test_compaction_keeps_children_beside_their_parents(spark, loader):
     assert_holds(store, 3)
 
 
-def test_merged_parts_are_merged_again_only_with_their_equals(loader):
-    n_parts = []
-    for load_id in range(4):
-        load(loader, messages(load_id))
-        for _ in range(2):
-            maintenance.compact(loader.store)
-        n_parts.append(len(loader.store.view().parts("stop_time_updates")))
-    assert n_parts == [1, 1, 2, 1]
-    assert_holds(loader.store, 0, 1, 2, 3)
+def test_compaction_rewrites_only_the_dates_that_have_several_parts(loader):
+    load(loader, messages(0, at=after(-DAY)) + messages(1))
+    load(loader, messages(2))
+    before = set(loader.store.view().parts("stop_time_updates"))
+
+    for _ in range(2):
+        maintenance.compact(loader.store)
+
+    view = loader.store.view()
+    kept = before.intersection(view.parts("stop_time_updates"))
+    assert (view.number, [part[-10:] for part in kept]) == (3, ["2025-03-09"])
+    assert_holds(loader.store, 0, 1, 2)
 
 
 def test_jobs_on_a_store_work_on_a_copy_of_it(spark, loader):

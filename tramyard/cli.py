@@ -9,15 +9,25 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+from tramyard.ingest.database_loader import load_database
+from tramyard.ingest.drain import drain_landing
 from tramyard.ingest.job import replay_archive
+from tramyard.ingest.journal import run_summaries
+from tramyard.ingest.loader import LoadResult
+from tramyard.ingest.maintenance import compact
 from tramyard.ingest.settings import Settings
+from tramyard.ingest.timetable import load_timetable
 from tramyard.plans.catalog import JOBS
 from tramyard.plans.upkeep import database_export
 from tramyard.session import get_session
 from tramyard.sources.database import Database
+from tramyard.sources.landing import read_landing
+from tramyard.sources.text_tables import UnusableFileError
 from tramyard.storage.feed_store import FeedStore
+from tramyard.storage.space import unused_folders
+from tramyard.storage.sql_names import NameTakenError
 from tramyard.storage.table_set import ConcurrentWriteError, MissingTableError
-from tramyard.streaming.ingestion import IngestStream
+from tramyard.storage.timetable import Timetable
 
 
 def _jobs(_args: argparse.Namespace) -> None:
@@ -42,10 +52,39 @@ def _run(args: argparse.Namespace) -> None:
 
 def _ingest(args: argparse.Namespace) -> None:
     """Load the files that are new in a landing folder into a store."""
-    store = FeedStore(get_session(), args.store)
-    job = IngestStream(store, Settings.from_toml(args.settings), str(store.root / "_ingest"))
-    files = job.landed(args.landing)
-    (job.keep_polling(files) if args.watch else job.start(files)).awaitTermination()
+    store, settings = FeedStore(get_session(), args.store), Settings.from_toml(args.settings)
+    _report(drain_landing(store, settings, args.landing, lambda: args.watch))
+
+
+def _load(args: argparse.Namespace) -> None:
+    """Load the snapshots in a landing folder straight into a database that lacks them."""
+    files = read_landing(get_session(), args.landing)
+    _report(load_database(files, Settings.from_toml(args.settings)))
+
+
+def _report(result: LoadResult) -> None:
+    rows = ", ".join(f"{n_rows} {table}" for table, n_rows in result.rows.items())
+    print(f"{result.committed} loads committed, {result.rejected} rejected: {rows}")
+
+
+def _runs(args: argparse.Namespace) -> None:
+    """Show the latest runs of the ingest job on a store."""
+    summaries = run_summaries(FeedStore(get_session(), args.store).view())
+    summaries.orderBy("run_no", ascending=False).show(args.last, truncate=40)
+
+
+def _timetable(args: argparse.Namespace) -> None:
+    """Replace a store's timetable by the files in the setting timetable_folder."""
+    folder = Settings.from_toml(args.settings).timetable_folder
+    if not folder:
+        raise SystemExit(f"tramyard: {args.settings} names no timetable_folder")
+    load_timetable(Timetable(get_session(), args.store), folder)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the small files of a store into few."""
+    store, settings = FeedStore(get_session(), args.store), Settings.from_toml(args.settings)
+    compact(store, settings.target_file_bytes)
 
 
 def _replay(args: argparse.Namespace) -> None:
@@ -63,9 +102,10 @@ def _export(args: argparse.Namespace) -> None:
 
 def _unused(args: argparse.Namespace) -> None:
     """List the folders of a store that no table has used for a while, and that can be deleted."""
-    store, grace = FeedStore(get_session(), args.store), timedelta(hours=args.grace_hours)
-    for folder in store.unused_folders(grace):
-        print(folder)
+    spark, grace = get_session(), timedelta(hours=args.grace_hours)
+    for tables in (FeedStore(spark, args.store), Timetable(spark, args.store)):
+        for unused in unused_folders(tables, grace).toLocalIterator():
+            print(unused.folder)
 
 
 def _utc_time(text: str) -> datetime:
@@ -93,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", metavar="FOLDER", help="keep the tables that the job writes here")
     ingest = command(_ingest, "settings", "landing", "store")
     ingest.add_argument("--watch", action="store_true", help="keep polling instead of stopping")
+    command(_load, "settings", "landing")
+    command(_runs, "store").add_argument("--last", type=int, default=20, help="how many runs")
+    command(_timetable, "settings", "store")
+    command(_compact, "settings", "store")
     replay = command(_replay, "settings", "store")
     replay.add_argument("--first", type=_utc_time, help="earliest fetch time, ISO format, UTC")
     replay.add_argument("--last", type=_utc_time, help="latest fetch time, ISO format, UTC")
@@ -111,5 +155,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tramyard").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (MissingTableError, ConcurrentWriteError) as error:
+    except (MissingTableError, ConcurrentWriteError, NameTakenError, UnusableFileError) as error:
         raise SystemExit(f"tramyard: {error}") from error

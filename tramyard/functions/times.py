@@ -1,6 +1,7 @@
 """UTC time arithmetic on `timestamp_ntz` that never consults the session's time zone."""
 
 import re
+from datetime import UTC, datetime
 
 from tramyard.functions.fields import literal
 
@@ -25,6 +26,11 @@ _TOKENS = {
 _TOKEN = re.compile(f"({'|'.join(_TOKENS)})")
 
 
+def utc_now() -> datetime:
+    """The time of this machine's clock, as the tables hold times."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def epoch_seconds(time: str) -> str:
     """Whole seconds since 1970, the fraction dropped."""
     return f"bigint(CAST({time} AS TIMESTAMP_NTZ) - {EPOCH})"

@@ -1,13 +1,12 @@
-"""Remove stored snapshots and merge small files.
+"""Take over history, remove stored snapshots and merge small files.
 
 Whatever removes rows decides snapshot by snapshot, on an inventory with one row per snapshot. Parts
 that lose nothing are not touched, parts that lose everything are dropped without reading their
 children, and only the rest are written again.
 """
 
-import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -17,13 +16,40 @@ from tramyard.functions.fields import literal
 from tramyard.functions.times import EPOCH
 from tramyard.operators.basics import summarize, summarize_for_join, union_all
 from tramyard.schemas import FEED_TABLES, PARENT_TABLES, FeedTable
-from tramyard.session import cached, run_all
+from tramyard.session import cached, materialize, run_all
+from tramyard.storage.compaction import TARGET_FILE_BYTES, rewrite, scattered
 from tramyard.storage.feed_store import FEED_DATE, SNAPSHOT, FeedStore
-from tramyard.storage.table_set import ADOPTED, PART_NAME, Change, View, partition_value
+from tramyard.storage.table_set import ADOPTED, PART_NAME, Change, View
 
 # Adds the boolean `keep` to an inventory of `table_name`, `source_id`, `load_id` and `feed_time`.
 Policy = Callable[[DataFrame], DataFrame]
 
+# A load that was rejected though all its feeds had come. No further file would change that.
+IS_REFUSED = "(NOT accepted AND NOT exists(reasons, reason -> endswith(reason, ':missing')))"
+
+
+def import_loads(store: FeedStore, loads: DataFrame, tables: Mapping[str, DataFrame]) -> View:
+    """Commit those of the `loads` that are new, with their rows in the five `tables`, keys and all.
+
+    This is for history that was flattened elsewhere, whose keys must not be in the store yet.
+    """
+    change = store.begin()
+    new = materialize(loads.join(change.base.read("feed_loads"), "load_id", "anti"))
+    writes = [partial(change.append, "feed_loads", new)]
+    for table in FEED_TABLES:
+        rows = tables[table.parent or table.name].join(new, "load_id", "semi")
+        if table.parent:
+            rows = _children_of(rows, table, tables[table.name])
+        writes.append(partial(change.append, table.name, rows, FEED_DATE))
+    run_all(store.spark, writes)
+    change.counters.pop("next_oid", None)
+    return change.commit()
+
+
+def _children_of(parents: DataFrame, table: FeedTable, rows: DataFrame) -> DataFrame:
+    dated_parents = parents.selectExpr(f"oid AS {table.parent_key}", "feed_time")
+    return rows.join(dated_parents, table.parent_key)
+
 
 def remove_snapshots(change: Change, policy: Policy, until: datetime | None = None) -> None:
     """Take the snapshots that `policy` does not keep, with their children, out of the five tables.
@@ -63,8 +89,7 @@ def remove_snapshots(change: Change, policy: Policy, until: datetime | None = No
 def _rewrite(change: Change, table: FeedTable, parts: set[str], kept: DataFrame) -> None:
     rows = change.base.read(table.parent or table.name, parts).join(kept, [*SNAPSHOT], "semi")
     if table.parent:
-        dated_parents = rows.selectExpr(f"oid AS {table.parent_key}", "feed_time")
-        rows = change.base.read(table.name, parts).join(dated_parents, table.parent_key)
+        rows = _children_of(rows, table, change.base.read(table.name, parts))
     change.append(table.name, rows, FEED_DATE, label="kept")
 
 
@@ -73,6 +98,12 @@ def current_loads(loads: DataFrame) -> DataFrame:
     return summarize(loads, ["source_id"], load_id="max(load_id)")
 
 
+def newest_loads(new: DataFrame, committed: DataFrame) -> DataFrame:
+    """The newest of the `new` loads of each source that has no newer one among the `committed`."""
+    known = union_all(loads.select("source_id", "load_id") for loads in (committed, new))
+    return current_loads(known).join(committed, "load_id", "anti")
+
+
 def _keep_current_or(inventory: DataFrame, view: View, condition: str) -> DataFrame:
     current = current_loads(view.read("feed_loads")).selectExpr("load_id", "true AS is_current")
     return inventory.join(current, "load_id", "left").selectExpr(
@@ -80,6 +111,13 @@ def _keep_current_or(inventory: DataFrame, view: View, condition: str) -> DataFr
     )
 
 
+def keep_current_loads(store: FeedStore) -> View:
+    """Let each source's current load replace all its others, even if it has no rows."""
+    change = store.begin()
+    remove_snapshots(change, lambda rows: _keep_current_or(rows, change.base, "false"))
+    return change.commit()
+
+
 def expire_history(store: FeedStore, interval: str = "7 days") -> datetime | None:
     """Remove snapshots dated more than `interval` before the newest load, and return that cutoff.
 
@@ -123,37 +161,31 @@ def decided_loads(view: View) -> DataFrame:
     return union_all(view.read(table).select("load_id") for table in ("feed_loads", "faulty_loads"))
 
 
-def compact(store: FeedStore, min_parts: int = 2) -> None:
-    """Merge a partition's parts wherever `min_parts` of them have been merged equally often.
+def settled_loads(view: View) -> DataFrame:
+    """The `load_id` of every load that waits for no file: it was committed, or is refused."""
+    refused = view.read("faulty_loads").where(IS_REFUSED)
+    return union_all(loads.select("load_id") for loads in (view.read("feed_loads"), refused))
+
+
+def compact(store: FeedStore, target_bytes: int = TARGET_FILE_BYTES, min_parts: int = 2) -> None:
+    """Rewrite every partition that has `min_parts` or more into files of about `target_bytes`.
 
-    So the number of parts, and of times that a row is rewritten, grows only with the logarithm of
-    the number of commits. Waiting files whose load has since been decided are let go.
+    It is one commit, and no row changes. Only the waiting files of settled loads are let go, which
+    loading passes over anyway: what becomes of a load never depends on whether this has run.
     """
     change = store.begin()
-    base, writes = change.base, []
+    base = change.base
     parents = {table.name: table.parent for table in FEED_TABLES if table.parent}
-    partition = f"substring_index({PART_NAME}, '=', -1) AS partition_value"
-    for table in store.schemas:
-        for merges, crowded in _crowded_parts(base.parts(parents.get(table, table)), min_parts):
-            if parts := crowded.intersection(base.parts(table)):
-                rows = base.read(table, parts).selectExpr("*", partition)
-                if table == "waiting_files":
-                    rows = rows.join(decided_loads(base), "load_id", "anti")
-                change.drop(table, parts)
-                label = f"merged{merges + 1}"
-                writes.append(partial(change.append, table, rows, "partition_value", label))
-    if writes:
-        run_all(store.spark, writes)
-        change.commit()
 
+    def still_waiting(files: DataFrame) -> DataFrame:
+        return files.join(settled_loads(base), "load_id", "anti")
 
-def _crowded_parts(parts: list[str], min_parts: int) -> Iterable[tuple[int, set[str]]]:
-    """The parts that are due to be merged, by the number of merges they have been through."""
-    peers, crowded = defaultdict(set), defaultdict(set)
-    for part in set(parts) - {ADOPTED}:
-        merged = re.match(r"merged(\d+)-", part)
-        peers[int(merged[1]) if merged else 0, partition_value(part)].add(part)
-    for (merges, _), group in peers.items():
-        if len(group) >= min_parts:
-            crowded[merges] |= group
-    return crowded.items()
+    rewrites = []
+    for table in store.schemas:
+        # Children are rewritten with their parents, so that their parts keep the same names.
+        if parts := scattered(base.parts(parents.get(table, table)), min_parts):
+            thinning = [still_waiting] if table == "waiting_files" else []
+            rewrites.append(partial(rewrite, change, table, parts, target_bytes, *thinning))
+    if rewrites:
+        run_all(store.spark, rewrites)
+        change.commit()

@@ -9,6 +9,7 @@ from pkgutil import resolve_name
 from tramyard.ingest.flatten import FlattenOptions
 from tramyard.sources.database import Database
 from tramyard.storage.archive import HOURLY
+from tramyard.storage.compaction import TARGET_FILE_BYTES
 from tramyard.storage.feed_store import FeedStore
 
 # Called after a commit with the store and the configured interval.
@@ -23,22 +24,28 @@ class Settings:
     replace: keep only each source's newest load instead of its whole history.
     drop_bad_rows: set aside only faulty rows, instead of every load that has a fault.
     flatten: how fields become column values.
-    routines, interval: what to call after a commit, and the interval to pass.
+    catalog_schema: the schema of Spark's catalog in which SQL finds the five tables, if any.
+    routines, scripts, interval: functions and SQL files to run after a commit, and their interval.
     file_archive, log_archive, audit, quarantine: folders of the time-partitioned tables.
     folder_template: their layout, made of %Y %m %d %H %M %S %f and plain text.
     database: where to deliver the five tables after each commit, if anywhere.
     move_landed_to: where to move landed files once they are loaded and archived, if anywhere.
-    wait_at_most: an interval after which a stream decides on a load without its missing feeds.
+    timetable_folder: where the text files of the static timetable are published.
+    wait_at_most: an interval after which a waiting load is decided without its missing feeds.
     poll_seconds: the pause between two looks for new files, when running continuously.
+    files_per_batch: about how many landed files are loaded in one commit.
     parallel_writes: how many tables are written at the same time.
-    compact_after: how many small parts a partition may gather before they are merged.
+    target_file_bytes: the size of the files that compaction writes.
+    compact_after: for a job that never stops, the parts at which it compacts a partition itself.
     """
 
     create_tables: bool = False
     replace: bool = False
     drop_bad_rows: bool = False
     flatten: FlattenOptions = FlattenOptions()
+    catalog_schema: str | None = None
     routines: tuple[Routine, ...] = ()
+    scripts: tuple[str, ...] = ()
     interval: str = "7 days"
     file_archive: str | None = None
     log_archive: str | None = None
@@ -47,10 +54,19 @@ class Settings:
     folder_template: str = HOURLY
     database: Database | None = None
     move_landed_to: str | None = None
+    timetable_folder: str | None = None
     wait_at_most: str | None = None
     poll_seconds: float = 30
+    files_per_batch: int = 100_000
     parallel_writes: int = 10
-    compact_after: int = 30
+    target_file_bytes: int = TARGET_FILE_BYTES
+    compact_after: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.scripts and not self.catalog_schema:
+            raise ValueError("Scripts read the tables by name, so they need catalog_schema")
+        if self.move_landed_to and not self.file_archive:
+            raise ValueError("Only archived files are moved, so move_landed_to needs file_archive")
 
     @classmethod
     def from_toml(cls, path: str) -> "Settings":
@@ -58,5 +74,6 @@ class Settings:
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         values["flatten"] = FlattenOptions(**values.get("flatten", {}))
         values["routines"] = tuple(map(resolve_name, values.get("routines", ())))
+        values["scripts"] = tuple(values.get("scripts", ()))
         values["database"] = Database(**values["database"]) if "database" in values else None
         return cls(**values)

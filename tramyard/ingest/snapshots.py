@@ -23,16 +23,20 @@ def by_load(delivered: DataFrame) -> DataFrame:
     """One row per load, with a struct column per feed that is null if the feed was not delivered.
 
     Copies collapse before the shuffle. From here on a load is checked, keyed and flattened within
-    its own row, so its snapshots are never shuffled once decoding has made them large.
+    its own row, so its snapshots are never shuffled once decoding has made them large. Of several
+    files for one feed, the newest that has any content counts.
     """
     details = ", ".join(name for name in delivered.columns if name not in ("load_id", "source_id"))
+    chosen = f"first(struct({details}))"
+    if "content" in delivered.columns:
+        chosen = f"max_by(struct({details}), struct(length(content) > 0, fetched_at, path))"
     return summarize(
         delivered,
         ["load_id"],
         source_id="min(source_id)",
         first_fetched_at="min(fetched_at)",
         loaded_at="max(fetched_at)",
-        **{feed: f"first(struct({details})) FILTER (WHERE feed = '{feed}')" for feed in FEEDS},
+        **{feed: f"{chosen} FILTER (WHERE feed = '{feed}')" for feed in FEEDS},
     )
 
 

@@ -45,10 +45,6 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def size(self) -> int:
-        """The bytes of this file, or of all files in this folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def modified_at(self) -> datetime:
         milliseconds = self._system.getFileStatus(self._path).getModificationTime()
         return datetime.fromtimestamp(milliseconds / 1000, UTC)
@@ -96,6 +92,9 @@ class OwnFolders:
     def add(self, folder: Location) -> None:
         self._folders[str(folder)] = folder
 
+    def paths(self) -> set[str]:
+        return set(self._folders)
+
     def remove(self, path: str) -> None:
         """Delete the folder at `path` if this run wrote it, and otherwise leave it alone."""
         folder = self._folders.pop(path, None)

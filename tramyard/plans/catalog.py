@@ -11,6 +11,7 @@ from tramyard.plans import (
     learning,
     loading,
     monitors,
+    operations,
     quality,
     service,
     trips,
@@ -18,7 +19,10 @@ from tramyard.plans import (
     vehicles,
 )
 
-_MODULES = (loading, files, upkeep, quality, trips, service, alerts, vehicles, monitors, learning)
+_MODULES = (
+    *(loading, files, upkeep, operations),
+    *(quality, trips, service, alerts, vehicles, monitors, learning),
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

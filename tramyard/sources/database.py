@@ -2,14 +2,16 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tramyard.locations import Location
 from tramyard.schemas import FEED_TABLES, FeedTable
@@ -62,7 +64,6 @@ class Database:
             **self.properties,
             "url": self.url,
             "dbtable": f"{self.schema}.{table}",
-            "numPartitions": str(self.connections),
         }
 
 
@@ -75,6 +76,7 @@ class Connection:
             properties.setProperty(key, value)
         self._jdbc = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
         self.spark = spark
+        self.database = database
         self._schema = database.schema
         self._is_derby = database.url.startswith("jdbc:derby:")
 
@@ -107,15 +109,20 @@ class Connection:
         keys = _names(self._jdbc.getMetaData().getPrimaryKeys(None, *stored), "PK_NAME")
         return any(name.startswith(_OWN_KEY) for name in keys)
 
-    def create(self, name: str, definition: FeedTable) -> None:
-        """Create a table with the widths of `definition`, but for now without keys."""
+    def create(self, name: str, definition: FeedTable, *keys: str) -> None:
+        """Create a table with the widths of `definition` and these key constraints."""
         columns = []
         for column in definition.columns:
             # Derby counts UTF-16 units, and refuses the nulls that Spark sends to a VARCHAR.
             layout, units = ("CLOB({})", 2) if self._is_derby else ("VARCHAR({})", 1)
             kind = layout.format(units * column.width) if column.width else _SQL_TYPES[column.type]
-            columns.append(f'"{column.name}" {kind}' + " NOT NULL" * (column.name == "oid"))
-        self.execute(f"CREATE TABLE {self._schema}.{name} ({', '.join(columns)})")
+            columns.append(f'"{column.name}" {kind}' + " NOT NULL" * (not columns))
+        self.execute(f"CREATE TABLE {self._schema}.{name} ({', '.join([*columns, *keys])})")
+
+    def copy(self, source: str, target: str, columns: Sequence[str]) -> None:
+        listed = ", ".join(f'"{column}"' for column in columns)
+        rows = f"SELECT {listed} FROM {self._schema}.{source}"
+        self.execute(f"INSERT INTO {self._schema}.{target} ({listed}) {rows}")
 
     def rename(self, table: str, name: str) -> None:
         layout = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
@@ -150,77 +157,67 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database
     parents before their children, so that foreign keys hold throughout.
     """
     with closing(Connection(spark, database)) as connection:
-        with _staged(connection, tables, database) as staging, connection.transaction():
+        with staged(connection, tables, _DEFINITIONS) as staging, connection.transaction():
+            for table in (staging[name].table for name in tables if name in _DEFINITIONS):
+                key = f'CONSTRAINT {_OWN_KEY}{table} PRIMARY KEY ("oid")'
+                connection.execute(f"ALTER TABLE {database.schema}.{table} ADD {key}")
             existing = [name for name in tables if name in connection.tables()]
             clear = "DROP TABLE" if all(map(connection.is_own, existing)) else "DELETE FROM"
             for name in reversed(existing):
                 connection.execute(f"{clear} {database.schema}.{name}")
-            _publish(connection, tables, staging, database.schema)
+            _publish(connection, tables, staging)
 
 
-def append_new_rows(
-    spark: SparkSession, tables: Mapping[str, DataFrame], database: Database
-) -> None:
-    """Add the rows above the highest `oid` in the tables of these names, all of them or none.
+class Staged(NamedTuple):
+    """A staging `table` and the number of rows in it."""
 
-    Those tables must hold nothing but rows of the same store, whose keys rise with every commit.
-    """
-    with closing(Connection(spark, database)) as connection:
-        existing = connection.tables().intersection(tables)
-        last_of = f'SELECT coalesce(max("oid"), {-(2**63)}) FROM {database.schema}.'
-        highest = max((connection.number(last_of + name) for name in existing), default=None)
-        new = {**tables, **{name: tables[name].where(f"oid > {highest}") for name in existing}}
-        with _staged(connection, new, database) as staging, connection.transaction():
-            _publish(connection, new, staging, database.schema)
+    table: str
+    n_rows: int
 
 
 @contextmanager
-def _staged(
-    connection: Connection, tables: Mapping[str, DataFrame], database: Database
-) -> Iterator[dict[str, str]]:
+def staged(
+    connection: Connection, tables: Mapping[str, DataFrame], definitions: Mapping[str, FeedTable]
+) -> Iterator[dict[str, Staged]]:
     """Fill a staging table for each of `tables`, and drop those that are still there afterwards."""
-    suffix = uuid.uuid4().hex[:12]
+    database, suffix = connection.database, uuid.uuid4().hex[:12]
     staging = {name: f"{name}_{suffix}" for name in tables}
-    defined = {staging[name]: _DEFINITIONS[name] for name in tables if name in _DEFINITIONS}
     connection.ensure_schema()
     try:
-        for name, definition in defined.items():
-            connection.create(name, definition)
-        run_all(connection.spark, [partial(_fill, tables[n], database, staging[n]) for n in tables])
-        for name in defined:
-            key = f'CONSTRAINT {_OWN_KEY}{name} PRIMARY KEY ("oid")'
-            connection.execute(f"ALTER TABLE {database.schema}.{name} ADD {key}")
-        yield staging
+        for name in tables.keys() & definitions.keys():
+            connection.create(staging[name], definitions[name])
+        fills = [partial(_fill, rows, database, staging[name]) for name, rows in tables.items()]
+        yield dict(zip(tables, run_all(connection.spark, fills)))
     finally:
         for name in connection.tables().intersection(staging.values()):
             connection.execute(f"DROP TABLE {database.schema}.{name}")
 
 
-def _fill(rows: DataFrame, database: Database, table: str) -> None:
+def _fill(rows: DataFrame, database: Database, table: str) -> Staged:
     """Write and count. A task lost just after its commit runs again and leaves its rows twice."""
-    expected, target = rows.count(), f"{database.schema}.{table}"
+    target = f"{database.schema}.{table}"
     with closing(Connection(rows.sparkSession, database)) as connection:
         for _ in range(_STAGING_ATTEMPTS):
-            rows.write.save(format="jdbc", mode="append", **database.options(table))
-            if connection.number(f"SELECT count(*) FROM {target}") == expected:
-                break
+            sent = Observation()
+            counted = rows.coalesce(database.connections).observe(sent, F.count("*").alias("n"))
+            counted.write.save(format="jdbc", mode="append", **database.options(table))
+            n_rows = connection.number(f"SELECT count(*) FROM {target}")
+            if n_rows == sent.get["n"]:
+                return Staged(table, n_rows)
             connection.execute(f"TRUNCATE TABLE {target}")
-        else:
-            raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+    raise RuntimeError(f"{table} does not hold as many rows as were written to it")
 
 
 def _publish(
-    connection: Connection, tables: Mapping[str, DataFrame], staging: Mapping[str, str], schema: str
+    connection: Connection, tables: Mapping[str, DataFrame], staging: Mapping[str, Staged]
 ) -> None:
     """Copy staged rows into the tables that exist; other staging tables become the missing ones."""
-    existing = connection.tables()
+    existing, schema = connection.tables(), connection.database.schema
     for name, rows in tables.items():
         if name in existing:
-            columns = ", ".join(f'"{column}"' for column in rows.columns)
-            staged = f"SELECT {columns} FROM {schema}.{staging[name]}"
-            connection.execute(f"INSERT INTO {schema}.{name} ({columns}) {staged}")
+            connection.copy(staging[name].table, name, rows.columns)
             continue
-        connection.rename(staging[name], name)
+        connection.rename(staging[name].table, name)
         if name in _DEFINITIONS and (table := _DEFINITIONS[name]).parent in tables:
             link = f'FOREIGN KEY ("{table.parent_key}") REFERENCES {schema}.{table.parent}'
             if connection.is_own(table.parent):
@@ -237,6 +234,7 @@ def read_table(spark: SparkSession, database: Database, table: str, key: str = "
                 for bound in ("min", "max")
             )
         options |= {"partitionColumn": key, "lowerBound": str(low), "upperBound": str(high)}
+        options["numPartitions"] = str(database.connections)
     return spark.read.load(format="jdbc", **options)
 
 

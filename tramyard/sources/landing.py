@@ -8,6 +8,8 @@ load then needs no folders, which makes polling cheaper. A poller writes under a
 renames to `.pb` or `.log` when the file is whole.
 """
 
+import math
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,22 +18,110 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.feeds import FEEDS
+from tramyard.functions.fields import literal
 from tramyard.functions.times import EPOCH
 from tramyard.locations import Location
+from tramyard.schemas import SCHEMAS
 from tramyard.session import temporary_conf
+from tramyard.sources.listing import list_tree
+
+# What a log file has in place of a feed.
+LOG = "log"
 
 _SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _OPTIONS = {"pathGlobFilter": "*.pb", "recursiveFileLookup": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LOG = "log"
 _PLACE = (
     r"/source_id=(-?\d+)/load_id=(-?\d+)[/.]"
-    rf"(?:feed=({'|'.join(FEEDS)})[/.][^/]*pb|[^/]*\.{_LOG})$"
+    rf"(?:feed=({'|'.join(FEEDS)})(?:[/.][^/]*)?\.pb|[^/]*\.{LOG})$"
 )
 
 # Left to itself, Spark passes over files that are dated a week before the newest one it has read.
 _ANY_AGE = "3650000d"
 
+# A task reads about this much, counting each file as no less than it costs to open.
+_BYTES_PER_TASK = 64 << 20
+_BYTES_TO_OPEN = 256 << 10
+_BYTES_PER_BATCH = 8 << 20
+
+# A file's place, and the size and microsecond by which a task sees that it has not changed.
+_AS_LISTED = "place", f"array(n_bytes, timestampdiff(MICROSECOND, {EPOCH}, fetched_at)) AS state"
+
+
+class LandingFolder:
+    """A landing folder that executors list, read and clear, empty files included.
+
+    Clearing moves files to the same place under `move_to`, a folder elsewhere on the same file
+    system. Nothing is deleted or overwritten, so emptied folders stay.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, move_to: str | None = None):
+        self._root = Location(spark, root)
+        self._move_to = Location(spark, move_to).uri() if move_to else None
+        if move_to and f"{self._move_to}/".startswith(f"{self._root.uri()}/"):
+            raise ValueError(f"{move_to} lies in the landing folder")
+
+    def files(self) -> DataFrame:
+        """The snapshots and logs as rows of `feed_files`, with `place` and `n_bytes` for content.
+
+        `fetched_at` is when a file was written. Hidden files and those outside the layout are
+        passed over.
+        """
+        visible = list_tree(self._root).where("NOT place RLIKE '/[._]'")
+        located = visible.selectExpr("*", f"{literal(self._root.qualified())} || place AS path")
+        return _identified(located, "modified_at AS fetched_at", "place", "n_bytes")
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Rows of `feed_files` for `listed` files, but none for one that has since changed."""
+        address = self._root.uri()
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = fs.FileSystem.from_uri(address)
+            for batch in batches:
+                first, contents, n_held = 0, [], 0
+                for end, file in enumerate(batch["listed"].to_pylist(), 1):
+                    now, content = system.get_file_info(base + file["place"]), None
+                    if now.is_file and [now.size, now.mtime_ns // 1000] == file["state"]:
+                        with system.open_input_stream(now.path, compression=None) as stream:
+                            content = stream.read()
+                    contents.append(content)
+                    n_held += len(content or b"")
+                    if n_held >= _BYTES_PER_BATCH or end == len(batch):
+                        rows = batch[first:end].drop_columns("listed")
+                        yield rows.append_column("content", pa.array(contents, pa.binary()))
+                        first, contents, n_held = end, [], 0
+
+        (cost,) = listed.selectExpr(f"sum(greatest(n_bytes, {_BYTES_TO_OPEN}))").first()
+        dealt = listed.repartition(math.ceil((cost or 1) / _BYTES_PER_TASK), "place")
+        details = f"struct({', '.join(_AS_LISTED)}) AS listed"
+        files = dealt.selectExpr("load_id", "source_id", "feed", "path", "fetched_at", details)
+        return files.mapInArrow(read_files, SCHEMAS["feed_files"]).where("content IS NOT NULL")
+
+    def clear(self, listed: DataFrame) -> int:
+        """Move those of the `listed` files that are still as they were, and return how many.
+
+        A task that runs again finds its files gone and passes over them.
+        """
+        addresses = self._root.uri(), self._move_to
+
+        def move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (system, base), (_, target_base) = map(fs.FileSystem.from_uri, addresses)
+            n_moved = 0
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                now = system.get_file_info(base + file["place"])
+                if now.is_file and [now.size, now.mtime_ns // 1000] == file["state"]:
+                    target = target_base + file["place"]
+                    if system.get_file_info(target).type != fs.FileType.NotFound:
+                        target += f".{uuid.uuid4().hex}"
+                    system.create_dir(target.rpartition("/")[0])
+                    system.move(now.path, target)
+                    n_moved += 1
+            yield pa.record_batch({"n": [n_moved]})
+
+        n_tasks = listed.sparkSession.sparkContext.defaultParallelism
+        dealt = listed.selectExpr(*_AS_LISTED).repartition(n_tasks, "place")
+        return dealt.mapInArrow(move_files, "n bigint").selectExpr("sum(n)").first()[0] or 0
+
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty `.pb` file as a row of `feed_files`; `fetched_at` is when it was written.
@@ -45,48 +135,38 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
         return _as_feed_files(spark.read.load(folder, "binaryFile", _SCHEMA, **_OPTIONS))
 
 
-def stream_landing(
-    spark: SparkSession,
-    folder: str,
-    with_logs: bool = False,
-    move_to: str | None = None,
-    files_per_batch: int = 100_000,
-) -> DataFrame:
-    """The same rows as a stream, in which each path appears once, however old its file is.
-
-    `with_logs` adds the log files as rows that `split_logs` takes out again. With `move_to`, a
-    folder elsewhere on the same file system, Spark moves the files of a finished batch there when
-    the next batch starts.
-    """
+def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+    """The same rows as a stream, in which each path appears once, however old its file is."""
     options = _OPTIONS | {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
-    if with_logs:
-        options["pathGlobFilter"] = f"*.{{pb,{_LOG}}}"
-    if move_to:
-        options |= {"cleanSource": "archive", "sourceArchiveDir": move_to}
     return _as_feed_files(spark.readStream.load(folder, "binaryFile", _SCHEMA, **options))
 
 
 def split_logs(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of `feed_files` and of `run_logs` among landed files."""
-    logs = landed.where(f"feed = '{_LOG}'").selectExpr(
+    logs = landed.where(f"feed = '{LOG}'").selectExpr(
         "load_id",
         "source_id",
         "substring_index(path, '/', -1) AS log_name",
         "fetched_at AS closed_at",
         "make_valid_utf8(string(content)) AS log_text",
     )
-    return landed.where(f"feed <> '{_LOG}'"), logs
+    return landed.where(f"feed <> '{LOG}'"), logs
 
 
 def _as_feed_files(found: DataFrame) -> DataFrame:
+    time = f"{EPOCH} + unix_micros(modificationTime) * INTERVAL '0.000001' SECOND"
+    return _identified(found, f"{time} AS fetched_at", "content")
+
+
+def _identified(found: DataFrame, *columns: str) -> DataFrame:
+    """The load, source and feed that each `path` stands for, followed by it and `columns`."""
     source, load, feed = (f"regexp_extract(path, r'{_PLACE}', {group})" for group in (1, 2, 3))
     return found.selectExpr(
         f"try_cast({load} AS BIGINT) AS load_id",
         f"try_cast({source} AS BIGINT) AS source_id",
-        f"coalesce(nullif({feed}, ''), '{_LOG}') AS feed",
+        f"coalesce(nullif({feed}, ''), '{LOG}') AS feed",
         "path",
-        f"{EPOCH} + unix_micros(modificationTime) * INTERVAL '0.000001' SECOND AS fetched_at",
-        "content",
+        *columns,
     ).where("load_id IS NOT NULL AND source_id IS NOT NULL")
 
 

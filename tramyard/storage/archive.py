@@ -130,7 +130,8 @@ class FileArchive(Archive):
     """Every fetched file, byte for byte, under a name that carries the time it was fetched."""
 
     schema = f"{SCHEMAS['feed_files']}, archive_name string"
-    key = ("load_id", "feed")
+    # A feed that is fetched again for the same load, say after an empty download, is a new file.
+    key = ("load_id", "feed", "path", "fetched_at")
     time_column = "fetched_at"
 
     def add(self, rows: DataFrame) -> None:
@@ -144,7 +145,7 @@ class LogArchive(Archive):
     """The log of every run, under its own name."""
 
     schema = SCHEMAS["run_logs"]
-    key = ("load_id",)
+    key = ("load_id", "log_name", "closed_at")
     time_column = "closed_at"
 
     def add(self, rows: DataFrame) -> None:

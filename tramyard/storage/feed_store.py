@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.operators.basics import summarize, union_all
 from tramyard.schemas import FEED_TABLES, SCHEMAS
+from tramyard.storage.sql_names import SqlNames
 from tramyard.storage.table_set import TableSet, View
 
 # The five tables are partitioned by this. A child row is in the part named like its parent's.
@@ -14,6 +15,8 @@ FEED_DATE = "date(feed_time)"
 # What the rows of one stored snapshot have in common.
 SNAPSHOT = ("source_id", "load_id", "feed_time")
 
+JOURNAL_COUNTS = ("n_stored", "n_rejected", *(f"n_{table.name}" for table in FEED_TABLES))
+
 STORE_SCHEMAS = {
     **{table.name: table.schema for table in FEED_TABLES},
     "feed_loads": SCHEMAS["feed_loads"],
@@ -24,6 +27,14 @@ STORE_SCHEMAS = {
     ),
     "waiting_files": SCHEMAS["feed_files"],
     "routine_failures": "commit_number bigint, routine string, error string, failed_at timestamp",
+    "landed_files": (
+        "load_id bigint, source_id bigint, feed string, path string, fetched_at timestamp_ntz, "
+        "n_bytes bigint, commit_number bigint, outcome string"
+    ),
+    "run_journal": (
+        "run_no int, commit_number bigint, event string, started_at timestamp_ntz, "
+        f"recorded_at timestamp_ntz, {' bigint, '.join(JOURNAL_COUNTS)} bigint, error string"
+    ),
 }
 
 
@@ -33,8 +44,10 @@ class FeedStore(TableSet):
     - `feed_loads`: every committed load, even one whose feeds were empty;
     - `faulty_loads`: what was wrong with a load, and whether it was accepted all the same;
     - `dropped_rows`: the rows that a lenient load set aside;
-    - `waiting_files`: files that a stream delivered before the rest of their load;
-    - `routine_failures`: errors raised by post-load routines.
+    - `waiting_files`: files that were delivered before the rest of their load;
+    - `routine_failures`: errors raised by post-load routines;
+    - `landed_files`: every file taken from a landing folder, with what became of its load;
+    - `run_journal`: the runs of the ingest job, with their batches and failures.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -50,6 +63,25 @@ class FeedStore(TableSet):
             change.adopt(table, folders[table])
         return change.commit()
 
+    def name_tables(self, schema: str, create: bool) -> None:
+        """Offer the five tables to plain SQL as `<schema>.<table>`.
+
+        The store remembers the schema, so that whatever job commits next moves the names on.
+        """
+        self.ensure_tables(create)
+        change = self.begin()
+        SqlNames(self.spark, schema).attach(change.base, create)
+        if change.catalog_schema != schema:
+            change.catalog_schema = schema
+            change.commit()
+
+    def publish(self, base: View, state: dict) -> View:
+        view = super().publish(base, state)
+        has_changed = any(base.parts(table.name) != view.parts(table.name) for table in FEED_TABLES)
+        if view.catalog_schema and has_changed:
+            SqlNames(self.spark, view.catalog_schema).follow(view)
+        return view
+
 
 def row_counts(view: View, by: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """`n_rows` per `table_name` and the expressions `by`, which may use the snapshot columns.

@@ -1,26 +1,21 @@
 """A Parquet table that batches are merged into."""
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramyard.storage.table_set import KEEP_COMMITS, Change, TableSet, View, partition_value
+from tramyard.storage.compaction import scattered
+from tramyard.storage.table_set import KEEP_COMMITS, Change, TableSet
 
 _TABLE = "rows"
 
-# Parts are compacted this many at a time or more, and only if that makes each of them at least
-# `_LEAST_GROWTH` times as large. So a row is rewritten only a few times in its life.
-_FAN_IN = 8
-_LEAST_GROWTH = 4
-
 
 class MergedTable:
     """A table whose merges only append their own rows. Versions of a row are resolved on reading.
 
     `resolve` reduces any set of versions to what they amount to, and must not care how they were
-    grouped or ordered before. It is applied to each batch, to the small parts that are compacted
-    now and then, and to the whole when it is read.
+    grouped or ordered before. It is applied to each batch, by `compact`, and to the whole when it
+    is read.
 
     `locality` is an expression that is the same for all versions of a row. Choose one, such as a
     date, that takes few values in any one batch. Its values are hashed into `n_buckets`, which must
@@ -70,31 +65,21 @@ class MergedTable:
             if batch_id < last:
                 raise ValueError(f"{self._tables.root} is at batch {last}, past {batch_id}")
             change.counters["batch_id"] = batch_id
-        view = self._replace(change, [], self._resolve(incoming))
-        if due := self._due_for_compaction(change.base, view):
-            self._replace(self._tables.begin(), due, self._resolve(view.read(_TABLE, due)))
+        self._replace(change, [], self._resolve(incoming))
+
+    def compact(self) -> None:
+        """Rewrite the buckets that have had several merges. Call it between two merges."""
+        change = self._tables.begin(create=True)
+        if parts := scattered(change.base.parts(_TABLE)):
+            self._replace(change, parts, self._resolve(change.base.read(_TABLE, parts)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by `rows`, which may be computed from it."""
         change = self._tables.begin(create=True)
         self._replace(change, change.base.parts(_TABLE), rows)
 
-    def _replace(self, change: Change, parts: Iterable[str], rows: DataFrame) -> View:
+    def _replace(self, change: Change, parts: Iterable[str], rows: DataFrame) -> None:
         change.drop(_TABLE, parts)
         change.append(_TABLE, rows, self._bucket)
-        view = change.commit()
+        change.commit()
         self._tables.free_space(KEEP_COMMITS)
-        return view
-
-    def _due_for_compaction(self, before: View, after: View) -> list[str]:
-        """The small parts of the buckets that have just grown, where there are enough of them."""
-        by_bucket, due, old = defaultdict(set), [], set(before.parts(_TABLE))
-        for part in after.parts(_TABLE):
-            by_bucket[partition_value(part)].add(part)
-        for parts in by_bucket.values():
-            if len(parts) >= _FAN_IN and not parts <= old:
-                sizes = {part: (self._tables.root / _TABLE / part).size() for part in parts}
-                while sizes and _LEAST_GROWTH * max(sizes.values()) > sum(sizes.values()):
-                    del sizes[max(sizes, key=sizes.get)]
-                due += sizes if len(sizes) >= _FAN_IN else []
-        return due

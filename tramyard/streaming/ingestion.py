@@ -1,33 +1,34 @@
 """Ingestion from a stream of files."""
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tramyard.ingest.job import ingest
+from tramyard.ingest.job import decide_overdue, ingest, open_targets
+from tramyard.ingest.journal import Run, journaled
+from tramyard.ingest.loader import LoadResult
 from tramyard.ingest.settings import Settings
 from tramyard.session import cached
-from tramyard.sources.landing import split_logs, stream_landing
+from tramyard.sources.landing import split_logs
 from tramyard.storage.feed_store import FeedStore
 from tramyard.streaming.base import StreamJob
 
 
 class IngestStream(StreamJob):
-    """Runs the ingestion job on every micro-batch of files.
+    """Runs the ingestion job on every micro-batch of files, as part of `run` if there is one.
 
     A load's files may come in different batches, in any order, and across restarts: the early ones
     wait in the store, in the same commit as everything else. Since the store knows which loads it
     has decided, a batch that is repeated after a crash changes nothing.
     """
 
-    def __init__(self, store: FeedStore, settings: Settings, folder: str):
+    def __init__(self, store: FeedStore, settings: Settings, folder: str, run: Run | None = None):
         super().__init__(store.spark, folder)
         self.store = store
         self.settings = settings
-
-    def landed(self, landing: str) -> DataFrame:
-        """The stream of a landing folder, with logs and moving as the settings ask."""
-        with_logs = bool(self.settings.log_archive)
-        return stream_landing(self.spark, landing, with_logs, self.settings.move_landed_to)
+        self._run = run
+        self._one_writer = threading.Lock()
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         self.store.ensure_tables(self.settings.create_tables)
@@ -37,6 +38,32 @@ class IngestStream(StreamJob):
         """Start without an end, looking for new files as often as the settings say."""
         return self.start(files, poll_seconds=self.settings.poll_seconds)
 
+    def decide_overdue(self) -> None:
+        """Decide on the loads that have waited too long. Spark starts no batch without files."""
+        with self._one_writer:
+            decide_overdue(self.store, self.settings, self._run)
+
     def _ingest(self, landed: DataFrame, _batch_id: int) -> None:
-        with cached(landed):
-            ingest(self.store, self.settings, *split_logs(landed), wait_for_feeds=True)
+        with self._one_writer, cached(landed):
+            files, logs = split_logs(landed)
+            ingest(self.store, self.settings, files, logs, wait_for_feeds=True, run=self._run)
+
+
+def ingest_stream(
+    store: FeedStore, settings: Settings, files: DataFrame, folder: str, endless: bool = False
+) -> LoadResult:
+    """One journaled run over a stream of `feed_files`; returns what it committed.
+
+    Progress is saved in `folder`. The run takes what has arrived or, if `endless`, keeps polling.
+    """
+    open_targets(store, settings)
+    with journaled(store) as run:
+        job = IngestStream(store, settings, folder, run)
+        query = job.keep_polling(files) if endless else job.start(files)
+        try:
+            while not query.awaitTermination(settings.poll_seconds):
+                job.decide_overdue()
+        finally:
+            query.stop()
+        job.decide_overdue()
+    return run.totals

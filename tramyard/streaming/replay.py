@@ -13,17 +13,24 @@ from tramyard.streaming.base import StreamJob
 class Replay:
     """File streams that receive all rows of `tables` in several deliveries.
 
-    Rows are dealt to deliveries by a hash of `key`, so they arrive in no particular order.
+    Rows are dealt to deliveries by a hash of `key`, so they arrive in no particular order, unless
+    the expression `delivery` gives each its number.
     """
 
-    def __init__(self, tables: Sequence[DataFrame], key: Sequence[str], n_deliveries: int = 3):
+    def __init__(
+        self,
+        tables: Sequence[DataFrame],
+        key: Sequence[str] = (),
+        n_deliveries: int = 3,
+        delivery: str | None = None,
+    ):
         spark = tables[0].sparkSession
         self._folders = [Location(spark, scratch_folder(spark, "replay")) for _ in tables]
         self._n_deliveries = n_deliveries
-        delivery = f"pmod(xxhash64({', '.join(key)}), {n_deliveries}) AS delivery"
+        delivery = delivery or f"pmod(xxhash64({', '.join(key)}), {n_deliveries})"
         self.streams, writes = [], []
         for table, folder in zip(tables, self._folders):
-            writer = table.selectExpr("*", delivery).write.partitionBy("delivery")
+            writer = table.selectExpr("*", f"{delivery} AS delivery").write.partitionBy("delivery")
             writes.append(partial(writer.parquet, str(folder / "outbox")))
             (folder / "inbox").make()
             reader = spark.readStream.schema(table.schema)
