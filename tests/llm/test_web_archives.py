@@ -132,3 +132,20 @@ def test_converting_again_gives_the_same_bytes_and_damage_is_noticed(spark, craw
 def test_no_files_give_no_files(spark, tmp_path):
     assert convert_arc(list_files(spark, str(tmp_path)), f"{tmp_path}/warc").isEmpty()
     assert read_warc(list_files(spark, f"{tmp_path}/warc")).isEmpty()
+
+
+def test_a_damaged_gzip_file_gives_up_its_whole_records_and_stops_no_other(spark, tmp_path):
+    line = "http://example.org/long 192.0.2.1 19961104142103 text/html"
+    records = [*VERSION_1[:2], record(line, HEAD + bytes(range(256)) * 9000)]
+    whole = b"".join(map(gzip.compress, records))
+    contents = {"corrupt": whole + b"\x1f\x8bno member", "cut": whole[:-60], "sound": whole}
+    (tmp_path / "crawl").mkdir()
+    for name, content in contents.items():
+        (tmp_path / f"crawl/{name}.arc.gz").write_bytes(content)
+
+    report = convert_arc(list_files(spark, f"{tmp_path}/crawl"), f"{tmp_path}/warc")
+
+    found = tuples(report, "source", "n_records", "is_damaged")
+    assert [row[1:] for row in found] == [(3, True), (3, True), (3, False)]
+    [cut] = [member for member in members(tmp_path / "warc") if "WARC-Truncated" in member]
+    assert len(cut["block"]) > 2_000_000 and cut["block"] in records[-1]

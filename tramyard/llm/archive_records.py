@@ -6,6 +6,7 @@ import io
 import ipaddress
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
@@ -28,6 +29,7 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _VISIBLE_ASCII = bytes(range(ord("!"), ord("~") + 1))
 _LINE_BYTES = 1 << 24
 _READ_BYTES = 1 << 20
+_GZIP_STEP_BYTES = 1 << 16
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -96,12 +98,44 @@ class ArcReader:
             yield Capture(offset, fields.groupdict(), *split_http(content))
 
 
-def decompressed(source: pa.NativeFile) -> BinaryIO:
-    """The bytes of a file, which may be any number of gzip members."""
+class _GzipMembers(io.RawIOBase):
+    """The bytes of gzip members, which simply end where the file is cut off or corrupt."""
+
+    def __init__(self, source: pa.NativeFile):
+        self._source, self._unread, self._member = source, b"", None
+        self.is_damaged = False
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflated = b""
+        while not (inflated or self.is_damaged):
+            packed = self._unread or self._source.read(_GZIP_STEP_BYTES)
+            if not (packed or self._member):
+                break
+            member = self._member or zlib.decompressobj(16 + zlib.MAX_WBITS)
+            try:
+                inflated = member.decompress(packed, len(buffer))
+                self.is_damaged = not (packed or inflated or member.eof)
+            except zlib.error:
+                self.is_damaged = True
+            self._unread = member.unused_data if member.eof else member.unconsumed_tail
+            self._member = None if member.eof else member
+        buffer[: len(inflated)] = inflated
+        return len(inflated)
+
+
+def decompressed(source: pa.NativeFile) -> io.BufferedReader:
+    """The bytes of a file, which may be any number of gzip members, as far as they are sound."""
     is_gzip = source.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     source.seek(0)
-    raw = pa.CompressedInputStream(source, "gzip") if is_gzip else source
-    return io.BufferedReader(raw, _READ_BYTES)
+    return io.BufferedReader(_GzipMembers(source) if is_gzip else source, _READ_BYTES)
+
+
+def is_damaged(stream: io.BufferedReader) -> bool:
+    """Whether a `decompressed` stream has ended early."""
+    return isinstance(stream.raw, _GzipMembers) and stream.raw.is_damaged
 
 
 def split_http(content: bytes) -> tuple[bytes, bytes]:

@@ -25,6 +25,7 @@ from tramyard.llm.archive_records import (
     Capture,
     decompressed,
     digest,
+    is_damaged,
     record_id,
     split_http,
     warc_record,
@@ -42,7 +43,10 @@ _RECORDS = (
     "record_id string, record_type string, target_uri string, date string, refers_to string, "
     "http_head string, payload_bytes bigint, payload_digest string, payload binary"
 )
-_REPORT = "source string, file string, n_records bigint, n_revisits bigint, n_skipped_bytes bigint"
+_REPORT = (
+    "source string, file string, n_records bigint, n_revisits bigint, n_skipped_bytes bigint, "
+    "is_damaged boolean"
+)
 _ROWS_PER_BATCH = 256
 
 
@@ -60,7 +64,8 @@ def convert_arc(
     responses with equal payloads of `min_revisit_bytes` or more, the first by `precedence`, an
     expression over `read_arc`, stays one and the others become `revisit` records. Null comes last,
     and ties go by file and offset. A capture that is cut off is marked so and never deduplicated.
-    Bytes that belong to no record are skipped and counted. No files give no files.
+    Bytes that belong to no record are skipped and counted. A gzipped file that is cut off or
+    corrupt is converted up to there and reported as `is_damaged`. No files give no files.
     """
     target = new_folder(files.sparkSession, warc_folder)
     responses = read_arc(files).where(
@@ -77,7 +82,8 @@ def convert_arc(
                 record = _converted(capture, entry["file"], original)
                 sink.write(zlib.compress(record, compression_level, wbits=16 + zlib.MAX_WBITS))
                 counts[original is not None] += 1
-        yield entry["file"], name, counts.total(), counts[True], captures.n_skipped_bytes
+        flaws = captures.n_skipped_bytes, is_damaged(stream)
+        yield entry["file"], name, counts.total(), counts[True], *flaws
 
     work = stored(files.select("file").join(revisits, "file", "left"), "revisits")
     return stored(_map_files(one_task_each(work, "file"), rewrite, _REPORT), "conversion")
@@ -118,6 +124,8 @@ def read_warc(files: DataFrame, with_payloads: bool = True) -> DataFrame:
                 *(http_head.decode("latin-1"), len(payload), found),
                 payload if with_payloads else None,
             )
+        if is_damaged(stream):
+            raise ValueError(f"{entry['file']} is damaged")
 
     records = _map_files(files.select("file"), describe, _RECORDS)
     return records if with_payloads else records.drop("payload")
