@@ -10,6 +10,7 @@ and a **tile** joins a block with a bounded share of the queries that visit it.
 
 import math
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -49,11 +50,14 @@ def build_index(
     The sample is a fixed random choice of vectors with `sample_values` components in all, and
     `leaf_size` counts vectors of that sample. Rows take no part if the id is null or the vector is
     null, zero, or has a null or non-finite component. Shorter vectors count as padded with zeros.
-    Repeated rows are all indexed, other columns are ignored, and no rows give an empty index.
+    The tree has the median length; a longer vector finds its leaf by that many components and is
+    scored by all. Repeated rows are all indexed, other columns are ignored, and no rows give an
+    empty index.
     """
     usable = _usable(vectors)
-    width = usable.selectExpr("coalesce(max(size(embedding)), 1)").first()[0]
-    drawn = fixed_sample(usable, F.col("identity"), max(sample_values // width, 1)).toArrow()
+    width = usable.selectExpr("coalesce(int(median(size(embedding))), 1)").first()[0]
+    fitting = usable.withColumn("embedding", F.slice("embedding", 1, width))
+    drawn = fixed_sample(fitting, F.col("identity"), max(sample_values // width, 1)).toArrow()
     sample = _matrix(drawn["embedding"], width) if len(drawn) else np.zeros((1, width))
     tree = broadcast_model(vectors.sparkSession, KMeansTree.fit(sample, branching, leaf_size))
 
@@ -199,8 +203,27 @@ def _visits(
 
 
 def _hits(queries: pa.Table, rows: pa.Table, pairings: _Pairings, n_best: int) -> pa.Table:
-    """Each query's `n_best` rows among those that it is paired with."""
-    width = pc.max(pc.list_value_length(rows["embedding"])).as_py() or 1
+    """Each query's `n_best` rows of each class of lengths, among those that it is paired with.
+
+    Lengths in a class differ by less than half, so one long vector pads no others.
+    """
+    found = []
+    for (asked, query_at), (held, row_at) in product(_by_length(queries), _by_length(rows)):
+        renumbered = ((query_at[visitors], row_at[members]) for visitors, members in pairings)
+        within = [(query[query >= 0], row[row >= 0]) for query, row in renumbered]
+        found.append(_hits_of_class(asked, held, within, n_best))
+    return pa.concat_tables(found)
+
+
+def _by_length(rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Each class of `rows`, with every row's position in it or -1. No rows are one class."""
+    _, n_bits = np.frexp(_lengths(rows["embedding"]))
+    for is_member in [n_bits == value for value in np.unique(n_bits)] or [n_bits > 0]:
+        yield rows.filter(is_member), np.where(is_member, np.cumsum(is_member), 0) - 1
+
+
+def _hits_of_class(queries: pa.Table, rows: pa.Table, pairings: _Pairings, n_best: int) -> pa.Table:
+    width = min(_lengths(side["embedding"]).max(initial=1) for side in (queries, rows))
     asked, held = _matrix(queries["embedding"], width), _matrix(rows["embedding"], width)
     ids = rows["vec_id"].to_numpy()
     _, copy_of = np.unique(held.view(f"V{held.itemsize * width}").ravel(), return_inverse=True)
@@ -267,13 +290,18 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _lengths(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(embeddings).to_numpy()
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows of `width` doubles. Components beyond that would only meet zeros."""
-    lengths, values = pc.list_value_length(embeddings).to_numpy(), pc.list_flatten(embeddings)
-    filled = np.arange(max(width, lengths.max(initial=0))) < lengths[:, None]
-    matrix = np.zeros(filled.shape)
-    matrix[filled] = values.to_numpy()
-    return np.ascontiguousarray(matrix[:, :width])
+    lengths, values = _lengths(embeddings), pc.list_flatten(embeddings).to_numpy()
+    if lengths.max(initial=0) > width:
+        values = values[ragged_range(lengths)[1] < width]
+    matrix = np.zeros((len(lengths), width))
+    matrix[np.arange(width) < lengths[:, None]] = values
+    return matrix
 
 
 def _positions(keys: np.ndarray) -> dict[int, np.ndarray]:
