@@ -5,14 +5,14 @@ same bytes. Wherever tokens of both sides end, a text is cut; the tokens between
 **group**, and each token of side A is **linked** with each token of side B in its group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramyard.llm.arrays import (
@@ -23,7 +23,7 @@ from tramyard.llm.arrays import (
     run_starts,
     text_slices,
 )
-from tramyard.llm.frames import content_key, stored, text_or_empty, unpacked, whole_row
+from tramyard.llm.frames import content_key, stored, text_or_empty
 from tramyard.llm.shared_cuts import group_ends
 from tramyard.llm.spelled_tokens import ByteLevelSpeller, SentencePieceSpeller, TokenizerPair
 from tramyard.llm.tokens import ID_TYPE
@@ -100,7 +100,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_bits = 63 - 2 * _ID_BITS
         for batch in batches:
-            for _, links in _links_by_slice(*batch.columns):
+            for _, a, b in _slices(batch):
+                links = _links(a, b)
                 held = np.sort(links.pair << row_bits | links.row)
                 pairs, n_rows = np.unique(held[run_starts(held)] >> row_bits, return_counts=True)
                 yield pa.record_batch({"pair": pairs, "n": n_rows})
@@ -115,28 +116,41 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return stored(pairs.selectExpr("*", is_best), "link-counts")
 
 
-def score_links(aligned: DataFrame, counts: DataFrame, max_broadcast: int = 2_000_000) -> DataFrame:
-    """Add how well the `counts` of a corpus support the links of each row of `aligned`.
+def score_links(
+    aligned: DataFrame,
+    counts: DataFrame,
+    condense: Callable[[pa.Array], pa.Array] = lambda groups: groups,
+    max_broadcast: int = 2_000_000,
+) -> DataFrame:
+    """For each row of `aligned`, its id and sizes and how well a corpus's `counts` support it.
 
     `n_links` counts a row's links and `n_best` those of a best pair, and `count_sum` adds up the
     `n_documents` of each link's pair. A pair that `counts` lacks has 0, and so has a row without
-    tokens. Other columns are kept unless they have one of those names. Up to `max_broadcast` pairs
-    are sent to the executors; more are joined, with the same result.
+    tokens. `groups` is what `condense` makes of the groups as text, `a1,a2|b1;a3|b2,b3` in decimal
+    ids. Up to `max_broadcast` pairs are sent to the executors; more are joined, to the same result.
     """
     pairs = counts.selectExpr(_PAIR, "n_documents", "is_best")
-    rows = aligned.select(whole_row(), *TOKENS)
-    scored = (_looked_up if pairs.count() <= max_broadcast else _joined)(rows, pairs)
-    return unpacked(scored, **{name: F.coalesce(name, F.lit(0)) for name in SCORES})
+    is_small = pairs.count() <= max_broadcast
+    table = [column.to_numpy() for column in pairs.toArrow().columns] if is_small else None
+    shared = aligned.sparkSession.sparkContext.broadcast(table)
 
-
-def groups_as_text() -> Column:
-    """The groups of an aligned row as `a1,a2|b1;a3|b2,b3`, in decimal ids; '' without tokens."""
-
-    def spell(ids_a: pa.Array, ends_a: pa.Array, ids_b: pa.Array, ends_b: pa.Array) -> pa.Array:
-        spelled = [_as_text(a, b) for _, a, b in _sides_by_slice(ids_a, ends_a, ids_b, ends_b)]
-        return pa.chunked_array(spelled, pa.string()).combine_chunks()
-
-    return F.arrow_udf(spell, "string")(*TOKENS)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = _Lexicon(*shared.value) if is_small else None
+        for batch in batches:
+            for rows, a, b in _slices(batch):
+                scores = lexicon.scores(_links(a, b), len(rows)) if lexicon else {}
+                columns = {**dict(zip(rows.column_names, rows.columns)), **scores}
+                yield pa.record_batch(columns | {"groups": condense(_as_text(a, b))})
+
+    keys = [] if is_small else [content_key("ids_a").alias("key")]
+    chosen = aligned.select("doc_id", *_COUNTS, *keys, *TOKENS)
+    added = [f"{name} bigint" for name in SCORES if is_small]
+    schema = ", ".join([*map(" ".join, chosen.drop(*TOKENS).dtypes), *added, "groups string"])
+    described = chosen.mapInArrow(describe, schema)
+    if not is_small:
+        scores = _joined_scores(chosen.select("key", *TOKENS).dropDuplicates(["key"]), pairs)
+        described = described.join(scores, "key", "left").fillna(0, SCORES)
+    return described.select("doc_id", *_COUNTS, *SCORES, "groups")
 
 
 class _Side(NamedTuple):
@@ -169,63 +183,55 @@ class _Links(NamedTuple):
     n_times: np.ndarray
 
 
-def _sides_by_slice(*tokens: pa.Array) -> Iterator[tuple[slice, _Side, _Side]]:
-    ids_a, ends_a, ids_b, ends_b = tokens
-    for rows in text_slices(ends_a, _SLICE_TOKENS):
-        yield rows, _Side.of(ids_a[rows], ends_a[rows]), _Side.of(ids_b[rows], ends_b[rows])
+class _Lexicon:
+    """A corpus's pairs for looking up. An unknown one is found at -1, where each value is zero."""
+
+    def __init__(self, pairs: np.ndarray, n_documents: np.ndarray, is_best: np.ndarray):
+        self._index = pd.Index(pairs)
+        self._values = np.append(is_best, 0), np.append(n_documents, 0)
+
+    def scores(self, links: _Links, n_rows: int) -> dict[str, np.ndarray]:
+        found = self._index.get_indexer(links.pair)
+        row_bounds = np.searchsorted(links.row, np.arange(n_rows + 1))
+        weights = 1, *(values[found] for values in self._values)
+        sums = (np.diff(bounds_of(links.n_times * weight)[row_bounds]) for weight in weights)
+        return dict(zip(SCORES, sums))
 
 
-def _links_by_slice(*tokens: pa.Array) -> Iterator[tuple[slice, _Links]]:
+def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, _Side, _Side]]:
+    """A few aligned rows at a time, as their other columns and the tokens of both sides."""
+    for part in text_slices(batch["ends_a"], _SLICE_TOKENS):
+        a, b = (_Side.of(batch[f"ids_{side}"][part], batch[f"ends_{side}"][part]) for side in "ab")
+        yield batch[part].drop_columns(TOKENS), a, b
+
+
+def _links(a: _Side, b: _Side) -> _Links:
     """Only distinct ids are paired, so a long run without a cut costs no more than its tokens."""
-    for rows, a, b in _sides_by_slice(*tokens):
-        (group_a, id_a, times_a), (group_b, id_b, times_b) = a.distinct(), b.distinct()
-        n_partners = np.bincount(group_b)
-        left, place = ragged_range(n_partners[group_a])
-        group = group_a[left]
-        right = bounds_of(n_partners)[group] + place
-        row_of_group, _ = ragged_range(np.diff(a.groups_before()[a.bounds]))
-        pair = id_a[left] << _ID_BITS | id_b[right]
-        yield rows, _Links(row_of_group[group], pair, times_a[left] * times_b[right])
-
-
-def _looked_up(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    columns = [column.to_numpy() for column in pairs.toArrow().columns]
-    shared = rows.sparkSession.sparkContext.broadcast(columns)
-
-    def score(ids_a: pa.Array, ends_a: pa.Array, ids_b: pa.Array, ends_b: pa.Array) -> pa.Array:
-        known, n_documents, is_best = shared.value
-        # An unknown pair is found at -1, where these have a zero.
-        index, values = pd.Index(known), (np.append(is_best, 0), np.append(n_documents, 0))
-        sums = np.zeros((len(SCORES), len(ids_a)), np.int64)
-        for part, links in _links_by_slice(ids_a, ends_a, ids_b, ends_b):
-            found = index.get_indexer(links.pair)
-            row_bounds = np.searchsorted(links.row, np.arange(part.stop - part.start + 1))
-            for total, weight in zip(sums, (1, *(value[found] for value in values))):
-                total[part] = np.diff(bounds_of(links.n_times * weight)[row_bounds])
-        return pa.StructArray.from_arrays(list(sums), SCORES)
-
-    scores = F.arrow_udf(score, ", ".join(f"{name} bigint" for name in SCORES))
-    return rows.select("row", scores(*TOKENS).alias("scores")).select("row", "scores.*")
-
-
-def _joined(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    (group_a, id_a, times_a), (group_b, id_b, times_b) = a.distinct(), b.distinct()
+    n_partners = np.bincount(group_b)
+    left, place = ragged_range(n_partners[group_a])
+    group = group_a[left]
+    right = bounds_of(n_partners)[group] + place
+    row_of_group, _ = ragged_range(np.diff(a.groups_before()[a.bounds]))
+    pair = id_a[left] << _ID_BITS | id_b[right]
+    return _Links(row_of_group[group], pair, times_a[left] * times_b[right])
+
+
+def _joined_scores(keyed: DataFrame, pairs: DataFrame) -> DataFrame:
     def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, links in _links_by_slice(*batch.select(TOKENS).columns):
-                keys = batch["key"][part].take(links.row)
-                yield pa.record_batch({"key": keys, "pair": links.pair, "n": links.n_times})
-
-    keyed = rows.withColumn("key", content_key("ids_a"))
-    distinct = keyed.drop("row").dropDuplicates(["key"])
-    listed = distinct.mapInArrow(list_links, "key array<bigint>, pair bigint, n bigint")
-    scores = summarize_for_join(
+            for rows, a, b in _slices(batch):
+                row, pair, n_times = _links(a, b)
+                yield pa.record_batch({"key": rows["key"].take(row), "pair": pair, "n": n_times})
+
+    listed = keyed.mapInArrow(list_links, "key array<bigint>, pair bigint, n bigint")
+    return summarize_for_join(
         summarize(listed, ["key", "pair"], n="sum(n)").join(pairs, "pair", "left"),
         ["key"],
         n_links="sum(n)",
         n_best="sum(n) FILTER (WHERE is_best)",
         count_sum="sum(n * n_documents)",
     )
-    return keyed.join(scores, "key", "left")
 
 
 def _as_text(a: _Side, b: _Side) -> pa.Array:

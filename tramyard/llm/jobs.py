@@ -1,9 +1,12 @@
 """Ready-to-run jobs that apply each corpus operator to a folder of `<table>.parquet`."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramyard.llm.alignment import SCORES, align_tokens, groups_as_text, link_counts, score_links
+from tramyard.llm.alignment import align_tokens, link_counts, score_links
 from tramyard.llm.boilerplate import remove_boilerplate
 from tramyard.llm.decontamination import find_contamination
 from tramyard.llm.frames import read_table, stored
@@ -162,10 +165,13 @@ def alignment_report(
     """How two tokenizers line up on each document, and how well the corpus supports those links."""
     tokenizers = load_pair("byte_bpe_50k.json", "piece_bpe_32k.model", tokenizer_dir)
     aligned = align_tokens(read_table(spark, data_dir, "documents"), tokenizers)
-    digest = F.when(F.col("n_groups") > 0, F.sha2(groups_as_text(), 256)).otherwise("")
-    return score_links(aligned, link_counts(aligned)).select(
-        "doc_id", "n_a", "n_b", "n_groups", *SCORES, digest.alias("groups_sha256")
-    )
+
+    def digests(groups: pa.Array) -> pa.Array:
+        texts = groups.cast(pa.binary()).to_pylist()
+        return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in texts])
+
+    scored = score_links(aligned, link_counts(aligned), digests)
+    return scored.withColumnRenamed("groups", "groups_sha256")
 
 
 def whitened_components(spark: SparkSession, data_dir: str, n_components: int = 8) -> DataFrame:
