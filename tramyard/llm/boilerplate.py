@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramyard.llm.families import copy_families
+from tramyard.llm.families import in_many_families
 from tramyard.llm.frames import fingerprint, row_key, stored, unpacked, whole_row, with_text
 from tramyard.operators.basics import summarize, summarize_for_join
 
@@ -37,16 +37,16 @@ def remove_boilerplate(
 
     An article that many sites copy has only widespread lines too. With `count_copies_once`, a line
     must also occur in `min_sites` families of copies. Exact and near copies then keep the article
-    and lose the same boilerplate, so that deduplicating documents can keep one of them.
+    and lose the same boilerplate, so that deduplicating documents can keep one of them. Pages
+    with a few words of their own are no copies of each other, however long the notice they share.
     """
     lines = stored(line_occurrences(docs, site), "lines")
     widespread = stored(widespread_lines(lines, min_sites, sketch_bits), "boilerplate")
     unwanted = lines.join(widespread, "line_hash", "semi")
     if count_copies_once:
         unwanted = _in_many_families(docs, stored(unwanted, "widespread"), min_sites)
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
     is_cut = F.isnotnull("cut")
-    text = F.when(is_cut, _lines_at(kept)).otherwise(F.col("row.text"))
+    text = F.when(is_cut, _uncut_lines()).otherwise(F.col("row.text"))
     count = {count_as: F.when(is_cut, F.size("cut")).otherwise(0).cast("long")} if count_as else {}
     return with_text(unpacked(_marked(docs, unwanted), text=text, **count), F.col("text"))
 
@@ -85,17 +85,21 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) ->
 
 def _in_many_families(docs: DataFrame, lines: DataFrame, min_families: int) -> DataFrame:
     """Those of the occurrences `lines` whose line is in at least `min_families` families."""
-    holders = _marked(docs, lines).where("cut IS NOT NULL")
-    spread = _lines_at(F.sort_array("cut")).alias("spread")
-    families = copy_families(holders.select("row_key", "row.text", spread))
-    counts = summarize(lines.join(families, "row_key"), ["line_hash"], n="count(DISTINCT family)")
-    common = stored(counts.where(F.col("n") >= min_families), "across-families")
+    holders = _marked(docs, lines, line_hashes="collect_set(line_hash)").where("cut IS NOT NULL")
+    texts = holders.select(
+        "row_key",
+        fingerprint(F.col("row.text")).alias("node"),
+        "line_hashes",
+        _lines_at(F.sort_array("cut")).alias("spread"),
+        _uncut_lines().alias("own"),
+    )
+    common = stored(in_many_families(texts, min_families), "across-families")
     return lines.join(common, "line_hash", "semi")
 
 
-def _marked(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _marked(docs: DataFrame, lines: DataFrame, **more: str) -> DataFrame:
     """Each `row` with its `row_key` and `lines`, and as `cut` the positions of the given ones."""
-    cuts = summarize_for_join(lines, ["row_key"], cut="collect_set(position)")
+    cuts = summarize_for_join(lines, ["row_key"], cut="collect_set(position)", **more)
     return (
         docs.select(whole_row(), row_key().alias("row_key"))
         .join(stored(cuts, "cuts"), "row_key", "left")
@@ -105,3 +109,7 @@ def _marked(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _lines_at(positions: Column) -> Column:
     return F.array_join(F.transform(positions, lambda position: F.get("lines", position)), "\n")
+
+
+def _uncut_lines() -> Column:
+    return _lines_at(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut"))

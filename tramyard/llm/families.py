@@ -1,96 +1,94 @@
-"""Families of texts that are copies of each other, in Spark SQL alone.
+"""Tell the lines of many different texts from those of a few texts' copies, in Spark SQL alone.
 
-A text's sketch is its smallest shingle hashes, and the first few of them are its buckets. It is
-compared with two hubs of each bucket, so a family of any size takes linear time. Families are wider
-than classes of near duplicates, because a heavily edited copy still spreads its original's lines.
+The texts that hold a line are divided into **families**, one after the other. The text with the
+least content of its own, such as the original of copies, founds a family, and every remaining
+holder that is a copy of it joins. So each pass compares each holder with one text, by their whole
+sets of shingles, and a line is in many families if holders are left after a few passes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramyard.llm.frames import fingerprint, stored, text_or_empty
+from tramyard.llm.frames import stored
 from tramyard.operators.basics import summarize_for_join
-from tramyard.operators.components import connected_components
 
 _SHINGLE_WORDS = 3
-_SKETCH_SIZE = 256
-_N_BUCKETS = 16
 
-# Texts this similar are copies. It is below the 0.8 of near duplicates, for the sketches' error.
-_NEAR_COPY = 0.75
+# Texts are copies if they are this similar both as a whole and in their own content. That is wider
+# than near duplicates are, because a heavily edited copy still spreads its original's lines.
+EDITED_COPY = 1 / 3
 
-# So are texts this similar both as a whole and outside their widespread parts, which pages that
-# merely share a long notice are not.
-_EDITED_COPY = 1 / 3
+# So are texts this similar as a whole, unless each has more new shingles than an edited word makes.
+# An article with a comment is a copy, but two short pages with the same long notice are not.
+NEAR_COPY = 0.75
 
+_COMMON = "(met_own_a + met_spread_a)"
+_SIMILARITY = f"try_divide({_COMMON}, own_a + spread_a + own_b + spread_b - {_COMMON})"
+_IS_COPY = f"""
+    {_SIMILARITY} >= {EDITED_COPY}
+        AND try_divide(met_own_a + met_own_b, own_a + own_b) >= {EDITED_COPY}
+    OR {_SIMILARITY} >= {NEAR_COPY}
+        AND least(own_a - met_own_a, own_b - met_own_b) <= {_SHINGLE_WORDS}"""
 
-def copy_families(texts: DataFrame) -> DataFrame:
-    """The `family` of each `row_key`, from its `text` and the `spread` part that many sites have.
 
-    A family holds the texts that are joined by chains of copies. Words are compared in lower case,
-    without punctuation, and a text without words matches only its exact copies.
+def in_many_families(texts: DataFrame, min_families: int) -> DataFrame:
+    """The `line_hash` of each line whose holders make up at least `min_families` families.
+
+    A row of `texts` has a `row_key`, a `node` that equal texts share, the `line_hashes` of its
+    widespread lines, those lines as the text `spread`, and its other lines as the text `own`. Words
+    are compared in lower case, without punctuation. Repeated rows count once, a text without words
+    matches only its exact copies, and no rows give no rows.
     """
-    words = texts.select(
-        "row_key",
-        fingerprint(text_or_empty()).alias("node"),
-        _words("text").alias("words"),
-        _words("spread").alias("spread"),
-    )
-    sketched = words.select(
-        "row_key", "node", _sketch("words").alias("sketch"), _sketch("spread").alias("spread")
+    words = texts.withColumns({part: _words(part) for part in ("own", "spread")})
+    shingled = words.withColumns({part: _shingles(part) for part in ("own", "spread")})
+    sets = stored(shingled.withColumn("own", F.array_except("own", "spread")), "shingle-sets")
+    rank = "struct(size(spread) / (size + 1) AS share, size, node, row_key) AS holder"
+    holders = sets.selectExpr("*", "size(own) + size(spread) AS size").selectExpr(
+        "explode(line_hashes) AS line_hash", rank
     )
-    rows = stored(sketched.withColumn("spread", F.array_intersect("sketch", "spread")), "sketches")
-    sketches = stored(rows.drop("row_key").dropDuplicates(["node"]), "distinct-sketches")
-    components = connected_components(_copy_links(sketches))
-    members = rows.select("row_key", "node").distinct().join(components, "node", "left")
-    return stored(members.selectExpr("row_key", "coalesce(component, node) AS family"), "families")
+    for _ in range(min_families - 1):
+        holders = _outside_first_family(holders, sets)
+    return holders.select("line_hash").distinct()
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(F.make_valid_utf8(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _sketch(words: str) -> Column:
-    """The smallest hashes of the shingles, in order. Every word starts one, even the last."""
+def _shingles(words: str) -> Column:
+    """The distinct hashes of the shingles. Every word starts one, even the last."""
     shifted = (F.slice(words, start + 1, F.size(words)) for start in range(_SHINGLE_WORDS))
-    hashes = F.transform(F.arrays_zip(*shifted), lambda shingle: F.xxhash64(shingle))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SIZE)
-
+    return F.array_distinct(F.transform(F.arrays_zip(*shifted), lambda shingle: F.hash(shingle)))
+
+
+def _outside_first_family(holders: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each line's `holders` but for the one of the highest rank and its copies."""
+    founders = summarize_for_join(holders, ["line_hash"], founder="max(holder)")
+    facing = holders.join(founders, "line_hash").where("holder.node <> founder.node")
+    facing = facing.selectExpr("*", "holder.row_key AS key_a", "founder.row_key AS key_b")
+    sizes = "holder.size, founder.size"
+    pairs = facing.where(f"least({sizes}) >= {EDITED_COPY} * greatest({sizes})")
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(f"row_key AS key_{name}", f"struct(own, spread) AS {name}")
+
+    founding = sets.join(founders.select("founder.row_key"), "row_key", "semi")
+    compared = (
+        pairs.select("key_a", "key_b")
+        .distinct()
+        .join(side("a", sets), "key_a")
+        .join(stored(side("b", founding).dropDuplicates(["key_b"]), "founders"), "key_b")
+    )
+    copies = stored(_overlaps(compared), "overlaps").where(_IS_COPY)
+    others = facing.join(copies, ["key_a", "key_b"], "anti")
+    return stored(others.select(holders.columns), "holders")
 
-def _copy_links(sketches: DataFrame) -> DataFrame:
-    """The links from texts to those hubs of their buckets that they are copies of.
 
-    One hub is the most widespread text, such as the original of copies. The other is drawn anew for
-    each bucket, so that no one unrelated text can stand between the members of a family.
-    """
-    bucketed = sketches.selectExpr(
-        "node",
-        "try_divide(size(spread), size(sketch)) AS share",
-        "size(sketch) AS size",
-        f"explode(slice(sketch, 1, {_N_BUCKETS})) AS bucket",
-    )
-    hubs = summarize_for_join(
-        bucketed,
-        ["bucket"],
-        central="max(struct(share, size, node)).node",
-        drawn="max(struct(xxhash64(bucket, node), node)).node",
-    )
-    pairs = bucketed.join(hubs, "bucket").selectExpr(
-        "node AS a", "explode(array(central, drawn)) AS b"
+def _overlaps(pairs: DataFrame) -> DataFrame:
+    """The size of each part of the texts `a` and `b`, and how much of it the other text has."""
+    sizes = (f"size({side}.{part}) AS {part}_{side}" for side in "ab" for part in ("own", "spread"))
+    shared = (
+        f"size(array_intersect({side}.{part}, {other}.own || {other}.spread)) AS met_{part}_{side}"
+        for side, part, other in (("a", "own", "b"), ("b", "own", "a"), ("a", "spread", "b"))
     )
-    pairs = pairs.where("a <> b").distinct()
-    for side in "ab":
-        named = f"node AS {side}", f"sketch AS of_{side}", f"spread AS spread_{side}"
-        pairs = pairs.join(sketches.selectExpr(*named), side)
-
-    # The smallest hashes of a union are a fair sample of it, on which both sketches are complete.
-    sample = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, _SKETCH_SIZE)
-    own = F.array_union(F.array_except("of_a", "spread_a"), F.array_except("of_b", "spread_b"))
-
-    def similarity(shingles: Column) -> Column:
-        common = F.array_intersect(shingles, F.array_intersect("of_a", "of_b"))
-        return F.try_divide(F.size(common), F.size(shingles))
-
-    is_edited = similarity(F.array_intersect(sample, own)) >= _EDITED_COPY
-    least = F.when(is_edited, _EDITED_COPY).otherwise(_NEAR_COPY)
-    return pairs.where(similarity(sample) >= least).select("a", "b")
+    return pairs.selectExpr("key_a", "key_b", *sizes, *shared)
