@@ -21,7 +21,6 @@ from tramyard.feeds import FEEDS
 from tramyard.functions.fields import literal
 from tramyard.functions.times import EPOCH
 from tramyard.locations import Location
-from tramyard.schemas import SCHEMAS
 from tramyard.session import temporary_conf
 from tramyard.sources.listing import list_tree
 
@@ -45,7 +44,7 @@ _BYTES_TO_OPEN = 256 << 10
 _BYTES_PER_BATCH = 8 << 20
 
 # A file's place, and the size and microsecond by which a task sees that it has not changed.
-_AS_LISTED = "place", f"array(n_bytes, timestampdiff(MICROSECOND, {EPOCH}, fetched_at)) AS state"
+_AS_LISTED = "place", f"array(n_bytes, timestampdiff(MICROSECOND, {EPOCH}, modified_at)) AS state"
 
 
 class LandingFolder:
@@ -62,17 +61,16 @@ class LandingFolder:
             raise ValueError(f"{move_to} lies in the landing folder")
 
     def files(self) -> DataFrame:
-        """The snapshots and logs as rows of `feed_files`, with `place` and `n_bytes` for content.
+        """Each snapshot and log, with its load, source and feed, as `list_tree` lists it.
 
-        `fetched_at` is when a file was written. Hidden files and those outside the layout are
-        passed over.
+        Hidden files and those outside the layout are passed over.
         """
         visible = list_tree(self._root).where("NOT place RLIKE '/[._]'")
         located = visible.selectExpr("*", f"{literal(self._root.qualified())} || place AS path")
-        return _identified(located, "modified_at AS fetched_at", "place", "n_bytes")
+        return _identified(located, *visible.columns)
 
     def read(self, listed: DataFrame) -> DataFrame:
-        """Rows of `feed_files` for `listed` files, but none for one that has since changed."""
+        """Add the `content` of `listed` files, leaving out any that has since changed."""
         address = self._root.uri()
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +92,9 @@ class LandingFolder:
         (cost,) = listed.selectExpr(f"sum(greatest(n_bytes, {_BYTES_TO_OPEN}))").first()
         dealt = listed.repartition(math.ceil((cost or 1) / _BYTES_PER_TASK), "place")
         details = f"struct({', '.join(_AS_LISTED)}) AS listed"
-        files = dealt.selectExpr("load_id", "source_id", "feed", "path", "fetched_at", details)
-        return files.mapInArrow(read_files, SCHEMAS["feed_files"]).where("content IS NOT NULL")
+        schema = ", ".join([*map(" ".join, listed.dtypes), "content binary"])
+        files = dealt.selectExpr("*", details).mapInArrow(read_files, schema)
+        return files.where("content IS NOT NULL")
 
     def clear(self, listed: DataFrame) -> int:
         """Move those of the `listed` files that are still as they were, and return how many.

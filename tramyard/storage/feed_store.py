@@ -29,7 +29,8 @@ STORE_SCHEMAS = {
     "routine_failures": "commit_number bigint, routine string, error string, failed_at timestamp",
     "landed_files": (
         "load_id bigint, source_id bigint, feed string, path string, fetched_at timestamp_ntz, "
-        "n_bytes bigint, commit_number bigint, outcome string"
+        "modified_at timestamp_ntz, n_bytes bigint, sha256 string, commit_number bigint, "
+        "outcome string"
     ),
     "run_journal": (
         "run_no int, commit_number bigint, event string, started_at timestamp_ntz, "
