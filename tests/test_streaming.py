@@ -140,6 +140,18 @@ def test_a_late_reading_splits_an_alarm(spark, tmp_path):
     assert tuples(monitor.read(), *columns) == [(2, 4, 2, 300), (5, None, 1, 500)]
 
 
+def test_readings_in_order_are_never_read_again(spark, tmp_path, monkeypatch):
+    monitor = LateRunAlarms(spark, str(tmp_path))
+    feeder = Feeder(monitor, tmp_path, "feed_messages")
+    monkeypatch.setattr(monitor.readings, "versions", None)
+
+    feeder.feed([reading(1, 300), reading(2, 0), reading(3, 400), reading(4, 250)])
+    feeder.feed([reading(5, 241), reading(6, 240), reading(7, 300)])
+
+    alarms = tuples(monitor.read(), "opened_load_id", "cleared_load_id", "n_readings", "peak_delay")
+    assert alarms == [(1, 2, 1, 300), (3, 6, 3, 400), (7, None, 1, 300)]
+
+
 def test_a_late_report_joins_two_sessions_across_midnight(spark, tmp_path):
     monitor, midnight = VehicleSessions(spark, str(tmp_path)), 12 * 3600
     feeder = Feeder(monitor, tmp_path, "vehicle_positions")

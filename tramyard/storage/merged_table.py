@@ -20,6 +20,9 @@ class MergedTable:
     `locality` is an expression that is the same for all versions of a row. Choose one, such as a
     date, that takes few values in any one batch. Its values are hashed into `n_buckets`, which must
     stay the same for the life of the table.
+
+    Nobody else can write while a stream merges into the table, so every `compact_every` merges the
+    table is compacted as well.
     """
 
     def __init__(
@@ -30,9 +33,11 @@ class MergedTable:
         resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         locality: str = "0",
         n_buckets: int = 256,
+        compact_every: int = 120,
     ):
         self._tables = TableSet(spark, root, {_TABLE: schema})
         self._resolve = resolve
+        self._compact_every = compact_every
         self._bucket = f"pmod(xxhash64({locality}), {n_buckets})"
 
     def read(self) -> DataFrame:
@@ -65,10 +70,13 @@ class MergedTable:
             if batch_id < last:
                 raise ValueError(f"{self._tables.root} is at batch {last}, past {batch_id}")
             change.counters["batch_id"] = batch_id
+        n_merges = change.counters["n_merges"] = change.counters.get("n_merges", 0) + 1
         self._replace(change, [], self._resolve(incoming))
+        if n_merges % self._compact_every == 0:
+            self.compact()
 
     def compact(self) -> None:
-        """Rewrite the buckets that have had several merges. Call it between two merges."""
+        """Rewrite the buckets that have had several merges, each as its resolved rows."""
         change = self._tables.begin(create=True)
         if parts := scattered(change.base.parts(_TABLE)):
             self._replace(change, parts, self._resolve(change.base.read(_TABLE, parts)))

@@ -1,11 +1,13 @@
 """Live views of delay, from a stream of decoded snapshots."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tramyard.analytics.arrivals import IS_RUN, RUN
 from tramyard.functions.times import utc_time
-from tramyard.operators.basics import latest, summarize, summarize_for_join
+from tramyard.operators.basics import latest, summarize, summarize_for_join, union_all
 from tramyard.operators.ordered import last_before, look_back, sum_before
 from tramyard.session import cached
 from tramyard.storage.merged_table import MergedTable
@@ -75,7 +77,7 @@ class RouteDelayWindows(StreamJob):
 
 
 def late_run_alarms(readings: DataFrame, raise_at: int = 300, clear_at: int = 240) -> DataFrame:
-    """The alarms that each run's readings (`load_id`, `delay`) raise, taken in load order.
+    """The alarms that each run's readings (`load_id`, `delay`, `n` of them) raise, in load order.
 
     An alarm opens at a delay of `raise_at` or more and lasts until one of `clear_at` or less; the
     distance between the two keeps it from flapping. The readings that precede the same clearing one
@@ -86,14 +88,14 @@ def late_run_alarms(readings: DataFrame, raise_at: int = 300, clear_at: int = 24
         RUN,
         ["~load_id"],
         cleared_load_id=last_before(f"IF(delay <= {clear_at}, load_id, NULL)"),
-        n_later=sum_before("1"),
+        n_later=sum_before("n"),
     ).fillna({"n_later": 0})
     if_high = f"FILTER (WHERE delay >= {raise_at})"
     stretches = summarize(
         ahead.where(f"delay > {clear_at}"),
         [*RUN, "cleared_load_id"],
         opened_load_id=f"min(load_id) {if_high}",
-        n_readings=f"max(n_later) {if_high} - min(n_later) + 1",
+        n_readings=f"max(n_later + n) {if_high} - min(n_later)",
         peak_delay="max(delay)",
     )
     return stretches.where("opened_load_id IS NOT NULL")
@@ -102,21 +104,26 @@ def late_run_alarms(readings: DataFrame, raise_at: int = 300, clear_at: int = 24
 class LateRunAlarms(StreamJob):
     """One alarm for each spell in which a run is late.
 
-    A snapshot that arrives out of order can split or join earlier alarms. So every reading is kept,
-    bucketed by service day, and the alarms of the runs that a batch mentions are worked out afresh.
+    Each run's state is its last load and its open alarm, and a batch in order needs nothing else. A
+    snapshot that arrives out of order can split or join earlier alarms. For that, every reading is
+    kept, bucketed by service day, and the runs that it disturbs are worked out afresh.
     """
 
     _RUN_SCHEMA = "source_id bigint, trip_id string, trip_start_date string"
-    _ALARM_SCHEMA = (
-        f"{_RUN_SCHEMA}, opened_load_id bigint, cleared_load_id bigint, n_readings bigint, "
-        "peak_delay int, batch_id bigint"
-    )
+    _ALARM = "opened_load_id bigint, cleared_load_id bigint, n_readings bigint, peak_delay int"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema, day = f"{self._RUN_SCHEMA}, load_id bigint, delay int", "trip_start_date"
-        self.readings = MergedTable(spark, f"{folder}/readings", schema, _distinct, day)
-        self.alarms = MergedTable(spark, self.table_folder, self._ALARM_SCHEMA, self._newest, day)
+
+        def by_day(path: str, columns: str, resolve: Callable, **options: int) -> MergedTable:
+            schema = f"{self._RUN_SCHEMA}, {columns}"
+            return MergedTable(spark, path, schema, resolve, "trip_start_date", **options)
+
+        self.readings = by_day(f"{folder}/readings", "load_id bigint, delay int", _distinct)
+        versions = f"{self._ALARM}, batch_id bigint, afresh_in bigint"
+        self.alarms = by_day(self.table_folder, versions, self._newest)
+        state = "last_load_id bigint, open struct<load_id bigint, delay int, n bigint>"
+        self.runs = by_day(f"{folder}/runs", f"{state}, batch_id bigint", _state, compact_every=1)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         listed = (
@@ -135,19 +142,49 @@ class LateRunAlarms(StreamJob):
     def _update(self, listed: DataFrame, batch_id: int) -> None:
         with cached(summarize(listed, [*RUN, "load_id"], delay="min_by(delay, entity_pos)")) as new:
             self.readings.merge(new, batch_id)
-            readings = self.readings.versions(near=new).join(new, [*RUN], "semi")
-            alarms = late_run_alarms(_distinct(readings))
-            self.alarms.merge(alarms.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+            spans = summarize(new, RUN, first="min(load_id)", last="max(load_id)")
+            met = spans.join(_state(self.runs.versions(near=new)), [*RUN], "left")
+            is_afresh = "(first <= last_load_id) IS TRUE AS is_afresh"
+            with cached(met.drop("batch_id").selectExpr("*", is_afresh)) as runs:
+                self._advance(runs, new, batch_id)
+
+    def _advance(self, runs: DataFrame, new: DataFrame, batch_id: int) -> None:
+        """Merge the alarms and then the state, so that a repeated batch starts as this one did."""
+        disturbed, readings = runs.where("is_afresh"), new
+        if not disturbed.isEmpty():
+            history = self.readings.versions(near=disturbed).join(disturbed, [*RUN], "semi")
+            readings = _distinct(new.unionByName(history))
+        # An open alarm stands in for its readings as one reading at its peak.
+        carried = runs.where("NOT is_afresh AND open IS NOT NULL").select(*RUN, "open.*")
+        found = late_run_alarms(union_all([readings.selectExpr("*", "1L AS n"), carried]))
+
+        version = f"{batch_id}L AS batch_id"
+        with cached(found) as alarms:
+            afresh = f"IF(is_afresh, {batch_id}L, 0) AS afresh_in"
+            self.alarms.merge(alarms.join(runs, [*RUN]).selectExpr("*", version, afresh), batch_id)
+            summary = "struct(opened_load_id AS load_id, peak_delay AS delay, n_readings AS n)"
+            opened = alarms.where("cleared_load_id IS NULL").selectExpr(*RUN, f"{summary} AS open")
+            reached = runs.selectExpr(*RUN, "greatest(last, last_load_id) AS last_load_id", version)
+            self.runs.merge(reached.join(opened, [*RUN], "left"), batch_id)
 
     @staticmethod
     def _newest(alarms: DataFrame) -> DataFrame:
-        """Each run's alarms as they were last worked out. A run that had any always keeps some."""
-        last = summarize_for_join(alarms, RUN, batch_id="max(batch_id)")
-        return alarms.join(last, [*RUN, "batch_id"], "semi")
+        """The last version of each alarm that has been seen since its run was worked out afresh.
+
+        A run that had any alarms always keeps some, so its versions tell when that was.
+        """
+        fresh = summarize_for_join(alarms, RUN, afresh_in="max(afresh_in)")
+        since = alarms.drop("afresh_in").join(fresh, [*RUN]).where("batch_id >= afresh_in")
+        details = ["cleared_load_id", "n_readings", "peak_delay", "batch_id", "afresh_in"]
+        return latest(since, [*RUN, "opened_load_id"], ["batch_id"], details)
 
     def read(self) -> DataFrame:
-        return self.alarms.read().drop("batch_id")
+        return self.alarms.read().drop("batch_id", "afresh_in")
 
 
 def _distinct(readings: DataFrame) -> DataFrame:
     return readings.distinct()
+
+
+def _state(versions: DataFrame) -> DataFrame:
+    return latest(versions, RUN, ["batch_id"], ["last_load_id", "open", "batch_id"])
