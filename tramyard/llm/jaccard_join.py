@@ -56,6 +56,11 @@ class Resemblance:
         if not 0 < self.percent <= 100:
             raise ValueError("percent must be from 1 to 100")
 
+    @property
+    def weight(self) -> str:
+        """How much of a chunk a set takes, as SQL."""
+        return f"greatest(n_shared, {-(-self.chunk_shingles // self.chunk_sets)})"
+
 
 def linked_components(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_shingles`, `component_id` and `component_size`.
@@ -77,11 +82,12 @@ def linked_components(docs: DataFrame, resemblance: Resemblance = Resemblance())
     sets = stored(map_postings(texts, *sizes, order, _SETS, spaced_words), "sets")
 
     alone = sets.withColumn("component", F.col("node"))
-    near_hubs = _merged(alone, _seats_around_hubs(alone, resemblance), resemblance.percent)
-    settled = _merged(near_hubs, _seats_across(near_hubs, resemblance), resemblance.percent)
+    to_hubs = _links(alone, _seats_around_hubs(alone, resemblance), resemblance.percent)
+    near_hubs = _labelled(sets, to_hubs)
+    across = _links(near_hubs, _seats_across(near_hubs, resemblance), resemblance.percent)
+    settled = _labelled(sets, connected_components(to_hubs.union(across)))
 
-    found = rows.join(settled, "node").select("doc_id", "size", "component")
-    members = stored(found, "members")
+    members = stored(rows.join(settled, "node").select("doc_id", "size", "component"), "members")
     names = summarize_for_join(members, ["component"], first_id="min(doc_id)", n="count(*)")
     return members.join(names, "component").selectExpr(
         "doc_id",
@@ -91,6 +97,12 @@ def linked_components(docs: DataFrame, resemblance: Resemblance = Resemblance())
     )
 
 
+def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the `component` that `labels` gives a node, or else that node itself."""
+    labelled = sets.join(labels.toDF("node", "component"), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
 def _ordered_sets(postings: Postings, percent: int) -> pa.Table:
     """The `size` of each text's set and, if enough of it is in other texts, that part in order.
 
@@ -134,12 +146,20 @@ def _bucketed(sets: DataFrame, percent: int) -> DataFrame:
 def _seats_around_hubs(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """One tree for each chunk of the sets with the same hub. The hub sits in all of those trees."""
     bucketed = _bucketed(sets, resemblance.percent)
-    hubs = summarize_for_join(bucketed, ["bucket"], hub="max(struct(centrality, node))")
-    with_hubs = bucketed.join(hubs, "bucket").where("hub.node <> node")
-    members = summarize(with_hubs, ["node", "size", "n_shared"], anchor="max(hub).node")
-    chunked = _chunked(members.withColumn("is_insider", F.lit(False)), resemblance)
-    seated = "anchor", "chunk AS probing", "chunk AS probed", "chunk"
-    return chunked.selectExpr(*seated, "explode(array(node, anchor)) AS node").distinct()
+    n_chunks = f"ceil(sum({resemblance.weight}) / {resemblance.chunk_shingles})"
+    choice = f"struct(max(struct(centrality, node)) AS hub, {n_chunks} AS n_chunks)"
+    buckets = summarize_for_join(bucketed, ["bucket"], choice=choice, n="count(*)")
+    members = summarize(
+        bucketed.join(buckets, "bucket").where("choice.hub.node <> node"),
+        ["node"],
+        best="max(struct(choice, n, bucket))",
+    )
+    chunk = "pmod(xxhash64(node), best.choice.n_chunks)"
+    return members.selectExpr(
+        "best.bucket AS anchor",
+        *(f"{chunk} AS {name}" for name in ("probing", "probed", "chunk")),
+        "explode(array(node, best.choice.hub.node)) AS node",
+    ).distinct()
 
 
 def _seats_across(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -160,6 +180,10 @@ def _seats_across(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
         side.selectExpr("anchor", f"struct(chunk, bounds, sole_component) AS {name}")
         for side, name in ((chunks.where("has_outsiders"), "one"), (chunks, "other"))
     )
+    facing = (
+        f"struct({own}.chunk AS chunk, {opposite}.bounds AS partners)"
+        for own, opposite in (("one", "other"), ("other", "one"))
+    )
     sides = (
         one.join(other, "anchor")
         .where("one.chunk <= other.chunk")
@@ -170,9 +194,8 @@ def _seats_across(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
             "anchor",
             "one.chunk AS probing",
             "other.chunk AS probed",
-            "stack(2, one.chunk, other.bounds, other.chunk, one.bounds) AS (chunk, partners)",
+            f"inline(array_distinct(array({', '.join(facing)})))",
         )
-        .distinct()
     )
     seats = members.join(sides, ["anchor", "chunk"])
     fitting = seats.where("partners.least_size <= room AND size <= partners.most_room")
@@ -217,41 +240,38 @@ def _chunked(members: DataFrame, resemblance: Resemblance) -> DataFrame:
         f"shiftleft(bigint(is_insider), 62) + shiftleft(size, {draw_bits}) "
         f"+ pmod(xxhash64(node), {1 << draw_bits}) AS place"
     )
-    weight = f"greatest(n_shared, {-(-resemblance.chunk_shingles // resemblance.chunk_sets)})"
     placed = stored(members.selectExpr("*", place), "neighbours")
-    weighed = look_back(placed, ["anchor"], ["place", "node"], 12, before=sum_before(weight))
+    before = sum_before(resemblance.weight)
+    weighed = look_back(placed, ["anchor"], ["place", "node"], draw_bits - 8, before=before)
     chunk = f"coalesce(before, 0) DIV {resemblance.chunk_shingles} AS chunk"
     return stored(weighed.selectExpr("* EXCEPT (place, before)", chunk), "chunks")
 
 
-def _merged(sets: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
-    """`sets` with the `component` that each is in once the trees of `seats` have been traversed."""
+def _links(sets: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
+    """What the trees of `seats` merge: each component `a` with the most central one `b` there."""
 
     def traverse(tree: pa.Table) -> pa.Table:
-        return _mergers(tree, percent)
-
-    linkable = sets.where("size(buckets) > 0").select("node", "size", "component", "shingles")
-    trees = seats.join(linkable, "node").drop("node").groupBy(*_TREE)
-    merged = connected_components(trees.applyInArrow(traverse, _LINKS))
-    renamed = sets.join(merged.toDF("component", "merged_into"), "component", "left")
-    return renamed.withColumn("component", F.coalesce("merged_into", "component")).drop(
-        "merged_into"
-    )
+        most_central_first = [("centrality", "descending"), ("node", "descending")]
+        return _mergers(tree.sort_by(most_central_first), percent)
+
+    linkable = sets.where("size(buckets) > 0").drop("buckets", "n_shared")
+    trees = seats.join(linkable, "node").groupBy(*_TREE)
+    return stored(trees.applyInArrow(traverse, _LINKS), "links")
 
 
 def _mergers(seats: pa.Table, percent: int) -> pa.Table:
     """Store the `probed` chunk in a tree and send the `probing` one through it."""
     chunk = seats["chunk"].to_numpy()
     probes, members = (np.flatnonzero(chunk == seats[side][0].as_py()) for side in _TREE[1:])
-    components = seats["component"].combine_chunks().dictionary_encode()
-    before = after = components.indices.to_numpy()
+    components = seats["component"].combine_chunks()
+    before = after = components.dictionary_encode().indices.to_numpy()
     if len(probes) and len(members):
         data, bounds = flat_bytes(seats["shingles"].combine_chunks())
         sets = RankedSets(data.view(np.uint64), bounds // 8)
         tree, sizes = PrefixTree(sets, members), seats["size"].to_numpy()
         after = merge_similar(sets, tree, probes, sizes, before, percent)
-    merged_into = np.arange(len(components.dictionary))
-    merged_into[before] = after
-    moved = np.flatnonzero(merged_into != np.arange(len(merged_into)))
-    names = components.dictionary
-    return pa.table({"a": names.take(moved), "b": names.take(merged_into[moved])})
+    _, firsts = np.unique(before, return_index=True)
+    _, leaders, merged_into = np.unique(after, return_index=True, return_inverse=True)
+    moved = firsts[leaders[merged_into[firsts]] != firsts]
+    leading = leaders[merged_into[moved]]
+    return pa.table({"a": components.take(moved), "b": components.take(leading)})
