@@ -9,7 +9,9 @@ import pytest
 from tests.builders import NOON, files, table
 from tests.compare import tuples
 from tramyard import cli
+from tramyard.ingest.journal import Run
 from tramyard.plans.catalog import JOBS
+from tramyard.sources.database import embedded_database
 from tramyard.sources.landing import read_landing, stream_landing, write_landing
 from tramyard.storage.archive import AuditArchive, FileArchive, LogArchive
 from tramyard.storage.feed_store import FeedStore
@@ -104,6 +106,28 @@ def test_ingest_archives_logs_audits_pending_loads_and_moves_finished_files(spar
     assert FeedStore(spark, f"{tmp_path}/store").view().read("feed_loads").count() == 2
 
 
+def test_load_fills_a_database_without_a_store(spark, tmp_path, capsys):
+    settings, landing = tmp_path / "settings.toml", f"{tmp_path}/landing"
+    write_landing(table(spark, "feed_files", files(1) + files(2)[:1]), landing)
+    with embedded_database(spark, "transit") as database:
+        address = f'url = "{database.url}", schema = "transit", connections = 1'
+        settings.write_text(f"create_tables = true\ndatabase = {{ {address} }}")
+        cli.main(["load", str(settings), landing])
+    assert capsys.readouterr().out.startswith("1 loads committed, 1 rejected: 1 trip_updates")
+
+
+def test_runs_and_unused_folders_are_shown(spark, tmp_path, capsys):
+    store = FeedStore(spark, str(tmp_path))
+    store.ensure_tables(create=True)
+    Run(store)
+    store.begin().append("feed_loads", table(spark, "feed_loads", [{"load_id": 1}]))
+
+    cli.main(["runs", str(tmp_path)])
+    assert "running" in capsys.readouterr().out
+    cli.main(["unused", str(tmp_path), "--grace-hours", "0"])
+    assert capsys.readouterr().out.splitlines() == [*map(str, tmp_path.glob("feed_loads/*"))]
+
+
 def test_a_job_keeps_its_tables_in_the_output_folder(awkward_dir, tmp_path):
     cli.main(["run", "log_archive", awkward_dir, "--output", str(tmp_path)])
     assert (tmp_path / "year=2025").is_dir()

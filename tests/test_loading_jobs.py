@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows, duck, records
 from tests.loading_rules import TABLES, good_loads_in, header_time, loads_in
 from tramyard.feeds import FEEDS
-from tramyard.plans import files, loading, monitors
+from tramyard.plans import files, loading, monitors, operations
 from tramyard.plans.catalog import JOBS
 from tramyard.plans.statements import statement
 from tramyard.schemas import FEED_TABLES
@@ -207,3 +207,13 @@ def test_keys_are_unique_rise_in_file_order_and_link_children_to_parents(spark,
         assert row.table_name != following.table_name or row.oid < following.oid
     for row in rows:
         assert row.parent_oid == oids.get((parents[row.table_name], *row[1:3], -1))
+
+
+def test_the_database_holds_every_good_load_with_all_its_text(spark, data_dir):
+    def n_chars(load) -> int:
+        values = (value for rows in load.rows.values() for row in rows for value in row.values())
+        return sum(len(value) for value in values if isinstance(value, str))
+
+    loads = good_loads_in(data_dir)
+    expected = [identity(load) | load.sizes() | {"n_chars": n_chars(load)} for load in loads]
+    assert_same_rows(operations.database_load(spark, data_dir), expected)

@@ -17,5 +17,5 @@ def test_job_matches_its_statement(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables(spark, tmp_path, name):
-    rows_per_table = {"database_export": 5, "publish_after_failure": 15}
+    rows_per_table = {"database_export": 5, "publish_after_failure": 15, "ingest_run_journal": 4}
     assert len(JOBS[name](spark, write_dataset(tmp_path)).collect()) == rows_per_table.get(name, 0)
