@@ -2,10 +2,12 @@
 
 Each task indexes its texts a shard at a time and searches the index for every window of every
 benchmark item. The corpus is never shuffled. The benchmark is neither collected nor broadcast:
-tasks stream it in blocks from the shared folder, so it may be of any size. Matching is exact.
+it is split into words once, and tasks stream those in blocks from the shared folder, so it may be
+of any size. Matching is exact.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,7 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramyard.llm.arrays import SLICE_BYTES, list_column, ragged_range, text_slices
+from tramyard.llm.arrays import SLICE_BYTES, bounds_of, list_column, ragged_range, text_slices
 from tramyard.llm.files import open_file
 from tramyard.llm.fm_index import FmIndex
 from tramyard.llm.frames import stored, text_or_empty, unpacked, whole_row, with_text
@@ -25,7 +27,10 @@ _OVERLAP = (
     "n_words bigint, n_hit bigint, item_ids array<string>, "
     "spans array<struct<start bigint, end bigint>>"
 )
-_ITEMS_PER_BLOCK = 4096
+_ITEMS = "ids array<string>, vocabulary array<binary>, words array<int>, n_words array<bigint>"
+
+# Neighbouring windows are first searched for as one, by this many words that they all contain.
+_SHARED_WORDS = 4
 
 # The symbols of a shard: the index's own end, the end of a text, and from there on the words.
 _UNKNOWN, _END_OF_TEXT, _FIRST_WORD = range(3)
@@ -54,7 +59,7 @@ def find_contamination(
     give no rows.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
-    item_files = stored(items.hint("rebalance"), "benchmark").inputFiles()
+    item_files = stored(items.hint("rebalance").mapInArrow(_split, _ITEMS), "items").inputFiles()
 
     @F.arrow_udf(_OVERLAP)
     def overlap(texts: pa.Array) -> pa.Array:
@@ -90,11 +95,31 @@ def remove_spans(found: DataFrame, filler: str = "\n") -> DataFrame:
     return with_text(found, F.when(has_spans, rest).otherwise(F.col("text")))
 
 
-def _blocks(files: Sequence[str]) -> Iterator[pa.RecordBatch]:
+class _Items(NamedTuple):
+    """A block of items: their `words` as positions in `vocabulary`, and how many each has."""
+
+    ids: pa.Array
+    vocabulary: pa.Array
+    words: np.ndarray
+    n_words: np.ndarray
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of `_Items`."""
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            words = ascii_words(batch["text"][rows])
+            numbered = words.spellings().dictionary_encode()
+            block = batch["item_id"][rows], numbered.dictionary, numbered.indices, words.counts
+            yield pa.record_batch([list_column(x, [0, len(x)]) for x in block], _Items._fields)
+
+
+def _blocks(files: Sequence[str]) -> Iterator[_Items]:
     for uri in files:
         with open_file(uri) as source:
-            for batch in pq.ParquetFile(source).iter_batches(_ITEMS_PER_BLOCK, use_threads=False):
-                yield from (batch[rows] for rows in text_slices(batch["text"]))
+            for row in pq.ParquetFile(source).iter_batches(1, use_threads=False):
+                ids, vocabulary, *numbers = (column.flatten() for column in row.columns)
+                yield _Items(ids, vocabulary, *(column.to_numpy() for column in numbers))
 
 
 class _Shard:
@@ -108,7 +133,7 @@ class _Shard:
         self._index = FmIndex(np.insert(symbols, self._words.bounds[1:], _END_OF_TEXT))
         self._text_ends = self._words.bounds[1:] + np.arange(len(texts))
 
-    def overlap(self, benchmark: Iterator[pa.RecordBatch], window: int) -> pa.Array:
+    def overlap(self, benchmark: Iterator[_Items], window: int) -> pa.Array:
         """One struct of `_OVERLAP` per text."""
         words, n_texts = self._words, len(self._text_ends)
         # How many more occurrences cover each position than cover the one before it.
@@ -137,16 +162,29 @@ class _Shard:
         }
         return pa.record_batch(columns).to_struct_array()
 
+    def _possible_windows(
+        self, symbols: np.ndarray, n_words: np.ndarray, window: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Item and start of the windows in each run of neighbours whose shared words occur."""
+        n_windows = np.maximum(n_words - window + 1, n_words > 0)
+        per_run = max(window - _SHARED_WORDS + 1, 1)
+        item, nth = ragged_range(-(-n_windows // per_run))
+        first = bounds_of(n_words)[item] + nth * per_run
+        n_later = np.minimum(n_windows[item] - nth * per_run, per_run) - 1
+        n_shared = np.minimum(n_words, window)[item] - n_later
+        _, n_rows = self._index.search(symbols, first + n_later, n_shared)
+        run, shift = ragged_range((n_later + 1) * (n_rows > 0))
+        return item[run], first[run] + shift
+
     def _occurrences(
-        self, items: pa.RecordBatch, window: int
+        self, items: _Items, window: int
     ) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
         """Start and length of each occurrence of a window, and which `text` has which `item_id`."""
-        words = ascii_words(items["text"])
-        numbers = pc.index_in(words.spellings(), self._vocabulary)
-        symbols = pc.add(numbers, _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
-        item, shift = ragged_range(np.maximum(words.counts - window + 1, words.counts > 0))
-        lengths = np.minimum(words.counts, window)[item]
-        first_rows, n_rows = self._index.search(symbols, words.bounds[item] + shift, lengths)
+        numbers = pc.index_in(items.vocabulary, self._vocabulary)
+        symbols = pc.add(numbers, _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()[items.words]
+        item, firsts = self._possible_windows(symbols, items.n_words, window)
+        lengths = np.minimum(items.n_words, window)[item]
+        first_rows, n_rows = self._index.search(symbols, firsts, lengths)
 
         # Equal windows have the same rows and length, and are located once for all their items.
         present = np.flatnonzero(n_rows)
@@ -156,7 +194,7 @@ class _Shard:
         phrase, nth = ragged_range(n_rows[distinct])
         starts = self._index.locate(first_rows[distinct][phrase] + nth)
 
-        ids = items["item_id"].take(item[present]).to_numpy(zero_copy_only=False)
+        ids = items.ids.take(item[present]).to_numpy(zero_copy_only=False)
         owners = pd.DataFrame({"phrase": phrase_of, "item_id": ids}).dropna().drop_duplicates()
         places = pd.DataFrame({"phrase": phrase, "text": np.searchsorted(self._text_ends, starts)})
         found = places.drop_duplicates().merge(owners)[["text", "item_id"]]
