@@ -1,7 +1,9 @@
 """Segments against their definition, and the model on held-out texts. The insults are made up."""
 
+import math
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -128,3 +130,35 @@ def test_a_family_of_insults_is_learned_from_three_texts_that_share_none_of_them
 def test_the_training_sample_is_bounded(spark, bound):
     lexicon = fitted(spark, labelled_rows(), **bound).lexicon
     assert 10 < (lexicon.n_harmless + lexicon.n_toxic).max() <= 20
+
+
+def test_scores_follow_from_the_votes_word_by_word(spark, model):
+    def terms(word: str) -> list[tuple]:
+        return [(n_bytes, word.encode()[:n_bytes]) for n_bytes in (4, 5, 6, 7, 8, None)]
+
+    rows, votes = labelled_rows(), (Counter(), Counter())
+    for _, text, toxic in rows:
+        cast = Counter(term for word in set(text.split()) for term in terms(word))
+        votes[toxic].update({term: min(n_votes, 3) for term, n_votes in cast.items()})
+    known = {term: n_votes for term, n_votes in (votes[0] + votes[1]).items() if n_votes > 1}
+    average = (sum(votes[1][term] for term in known) + 1) / (sum(known.values()) + 2)
+
+    def log_odds(word: str) -> float:
+        rate = average
+        for term in filter(known.get, terms(word)):
+            n, n_toxic = known[term], votes[1][term]
+            if_own = 0.001 / ((n + 1) * math.comb(n, n_toxic))
+            if_like_stem = 0.999 * rate**n_toxic * (1 - rate) ** (n - n_toxic)
+            rate += if_own / (if_own + if_like_stem) * ((n_toxic + 1) / (n + 2) - rate)
+        return math.log(rate / (1 - rate) * (1 - average) / average)
+
+    def score(text: str) -> float:
+        gains, (density, decay) = [log_odds(word) - 0.1 for word in text.split()], model.chance
+        segments = best_segments(gains, 0, len(gains))
+        by_chance = [density * len(gains) * math.exp(-decay * gain) for *_, gain in segments]
+        surprise = sum(-math.log(-math.expm1(-expected)) for expected in by_chance)
+        return 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(surprise)))
+
+    texts = [row[:2] for row in rows[:15]] + [(900, "zorgles and a quaxxing"), (901, "")]
+    scored = tuples(score_toxicity(documents(spark, texts), model), "doc_id", "score")
+    assert scored == [(doc_id, pytest.approx(score(text), rel=1e-3)) for doc_id, text in texts]
