@@ -4,8 +4,9 @@ See Muja and Lowe, "Scalable Nearest Neighbor Algorithms for High Dimensional Da
 """
 
 import heapq
+import math
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -15,29 +16,46 @@ _LEAST_GAIN = 1e-4
 
 
 class KMeansTree(NamedTuple):
-    """Nodes in breadth-first order: those from `firsts[n]` to `firsts[n + 1]` are children of `n`.
+    """Nodes, of which 0 is the root. Those in the range `spans[n]` are the children of `n`.
 
     `reach` is how far beyond its centre a node's best vector is expected to lie, in any direction.
     """
 
     centres: np.ndarray
     reach: np.ndarray
-    firsts: np.ndarray
+    spans: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_size: int) -> "KMeansTree":
-        """Split `sample` until no leaf holds over `leaf_size` vectors, unless they are equal."""
+    def fit(
+        cls, sample: np.ndarray, branching: int, leaf_size: int, max_nodes: float = math.inf
+    ) -> "KMeansTree":
+        """Split `sample` until no leaf holds over `leaf_size` vectors, unless they are equal.
+
+        It is split level by level, and no further than `max_nodes` allow below the root.
+        """
         random = np.random.default_rng(0)
         centres, reach, firsts, waiting = [], [], [1], deque([sample])
         while waiting:
             members = waiting.popleft()
             centres.append(members.mean(axis=0))
             reach.append(np.sqrt(2 * np.log(len(members)) * members.var(axis=0).mean()))
-            parts = _clusters(members, min(branching, -(-len(members) // leaf_size)), random)
+            room = max_nodes + 1 - firsts[-1]
+            parts = _clusters(members, min(branching, -(-len(members) // leaf_size), room), random)
             children = parts if len(parts) > 1 else []
             waiting.extend(children)
             firsts.append(firsts[-1] + len(children))
-        return cls(np.array(centres), np.array(reach), np.array(firsts))
+        return cls(np.array(centres), np.array(reach), np.column_stack([firsts[:-1], firsts[1:]]))
+
+    def grafted(self, subtrees: Mapping[int, "KMeansTree"]) -> "KMeansTree":
+        """This tree with `subtrees` in the place of some leaves. Its nodes keep their numbers."""
+        top = KMeansTree(*map(np.copy, self))
+        parts, n_nodes = [top], len(top.reach)
+        for leaf, subtree in sorted(subtrees.items()):
+            moved = subtree._replace(spans=subtree.spans + n_nodes - 1)
+            top.centres[leaf], top.reach[leaf], top.spans[leaf] = (field[0] for field in moved)
+            parts.append(KMeansTree(*(field[1:] for field in moved)))
+            n_nodes += len(moved.reach) - 1
+        return KMeansTree(*map(np.concatenate, zip(*parts)))
 
     def leaves(self) -> Iterator[int]:
         """All leaves, depth first, so that near ones follow each other."""
@@ -56,7 +74,7 @@ class KMeansTree(NamedTuple):
             leaves[rows] = node
             if len(rows) and (children := self._children(node)):
                 nearest, _ = _nearest(vectors[rows], self.centres[children])
-                waiting.extend((child, rows[nearest == n]) for n, child in enumerate(children))
+                waiting.extend((children[n], rows[nearest == n]) for n in np.unique(nearest))
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
@@ -73,7 +91,7 @@ class KMeansTree(NamedTuple):
                 heapq.heappush(queue, entry)
 
     def _children(self, node: int) -> range:
-        return range(self.firsts[node], self.firsts[node + 1])
+        return range(*self.spans[node].tolist())
 
 
 def _clusters(

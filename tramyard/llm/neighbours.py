@@ -1,14 +1,16 @@
 """Approximate nearest neighbours by inner product, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and then gives every vector a leaf. A query visits leaves
-best bin first. How many is calibrated: the visits of some trial queries are widened until they
-reach the wanted share of their true neighbours, which brute force finds among all the vectors.
+The top of the tree is fitted on a bounded sample and gives every vector a leaf. Executors split the
+crowded leaves further, so the tree grows with the table. A query visits leaves best bin first. How
+many is calibrated: the visits of some trial queries are widened until they reach the wanted share
+of their true neighbours, which brute force finds among all the vectors.
 
 Neither vectors nor queries are broadcast. Neighbouring leaves make up **blocks** of bounded size,
 and a **tile** joins a block with a bounded share of the queries that visit it.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import product
 from typing import NamedTuple
@@ -26,6 +28,10 @@ from tramyard.llm.kmeans_tree import KMeansTree
 from tramyard.operators.basics import summarize_for_join
 
 _HITS = "query bigint, query_id bigint, vec_id bigint, leaf int, is_same boolean, score double"
+_SUBTREES = "leaf bigint, centres array<double>, reach array<double>, spans array<bigint>"
+
+# Leaves are about half full on average, and there are inner nodes as well.
+_NODES_PER_FULL_LEAF = 3
 
 # The most numbers in one working array of a task.
 _CELLS = 1 << 21
@@ -43,34 +49,89 @@ class VectorIndex(NamedTuple):
 
 
 def build_index(
-    vectors: DataFrame, branching: int = 32, leaf_size: int = 128, sample_values: int = 1 << 22
+    vectors: DataFrame,
+    branching: int = 32,
+    leaf_size: int = 128,
+    sample_values: int = 1 << 22,
+    tree_values: int = 1 << 23,
 ) -> VectorIndex:
-    """Index every row (`vec_id`, `embedding`) under a tree that is fitted on a sample.
-
-    The sample is a fixed random choice of vectors with `sample_values` components in all, and
-    `leaf_size` counts vectors of that sample. Rows take no part if the id is null or the vector is
-    null, zero, or has a null or non-finite component. Shorter vectors count as padded with zeros.
-    The tree has the median length; a longer vector finds its leaf by that many components and is
-    scored by all. Repeated rows are all indexed, other columns are ignored, and no rows give an
-    empty index.
+    """Index every row (`vec_id`, `embedding`) under a tree with leaves of about `leaf_size` rows.
+
+    The top of the tree is fitted on a fixed random sample with `sample_values` components in all.
+    Executors then split every leaf with over twice its due, each on a sample of that size at most,
+    until only leaves of equal vectors are crowded. That never takes the centres beyond
+    `tree_values` components: a table too large for this gets larger leaves.
+
+    Rows take no part if the id is null or the vector is null, zero, or has a null or non-finite
+    component. Shorter vectors count as padded with zeros. The tree has the median length; a longer
+    vector finds its leaf by that many components and is scored by all. Repeated rows are all
+    indexed, other columns are ignored, and no rows give an empty index.
     """
     usable = _usable(vectors)
     width = usable.selectExpr("coalesce(int(median(size(embedding))), 1)").first()[0]
+    n_sampled, max_nodes = (max(values // width, 1) for values in (sample_values, tree_values))
     fitting = usable.withColumn("embedding", F.slice("embedding", 1, width))
-    drawn = fixed_sample(fitting, F.col("identity"), max(sample_values // width, 1)).toArrow()
+    drawn = fixed_sample(fitting, F.col("identity"), n_sampled).toArrow()
     sample = _matrix(drawn["embedding"], width) if len(drawn) else np.zeros((1, width))
-    tree = broadcast_model(vectors.sparkSession, KMeansTree.fit(sample, branching, leaf_size))
+    index = _indexed(usable, KMeansTree.fit(sample, branching, leaf_size, max_nodes - 1))
+
+    leaf_rows = max(leaf_size, math.ceil(_NODES_PER_FULL_LEAF * index.sizes.sum() / max_nodes))
+    tried = np.empty(0, int)
+    while len(crowded := np.setdiff1d(np.flatnonzero(index.sizes > 2 * leaf_rows), tried)):
+        room, tried = max_nodes - len(index.sizes), np.union1d(tried, crowded)
+        if subtrees := _subtrees(index, crowded, branching, leaf_rows, n_sampled, room):
+            outgrown, index = index.tree, _indexed(index.rows, index.tree.value.grafted(subtrees))
+            outgrown.unpersist()
+    return index
+
+
+def _indexed(usable: DataFrame, fitted: KMeansTree) -> VectorIndex:
+    tree, width = broadcast_model(usable.sparkSession, fitted), fitted.centres.shape[1]
 
     @F.arrow_udf("int")
     def leaf_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(tree.value.leaf_of(_matrix(embeddings, width)))
 
     rows = stored(usable.withColumn("leaf", leaf_of("embedding")), "vector-index")
-    counts, sizes = rows.groupBy("leaf").count().toArrow(), np.zeros(len(tree.value.reach), int)
+    counts, sizes = rows.groupBy("leaf").count().toArrow(), np.zeros(len(fitted.reach), int)
     sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
     return VectorIndex(tree, rows, sizes)
 
 
+def _subtrees(
+    index: VectorIndex, leaves: np.ndarray, branching: int, leaf_rows: int, n_drawn: int, room: int
+) -> dict[int, KMeansTree]:
+    """A tree for each of `leaves` that can be split, fitted on up to about `n_drawn` of its rows.
+
+    The leaves share `room` for new nodes by their sizes, which bounds what the tasks return.
+    """
+    sizes, width = index.sizes[leaves], index.tree.value.centres.shape[1]
+    plans = {"leaf": leaves, "one_in": -(-sizes // n_drawn), "room": room * sizes // sizes.sum()}
+    by_leaf = index.rows.sparkSession.createDataFrame(pa.table(plans))
+    drawn = (
+        index.rows.join(F.broadcast(by_leaf), "leaf")
+        .where("room > 1 AND pmod(xxhash64(identity, leaf), one_in) = 0")
+        .select(*plans, "identity", F.slice("embedding", 1, width).alias("embedding"))
+        .dropDuplicates(["identity"])
+    )
+
+    def fit(members: pa.Table) -> pa.Table:
+        leaf, one_in, own_room = (members[name][0].as_py() for name in ("leaf", "one_in", "room"))
+        sample = _matrix(members.sort_by("identity")["embedding"], width)
+        # A thin sample is split only coarsely, and the next pass draws more from each part.
+        leaf_size = max(leaf_rows // one_in, min(leaf_rows, len(sample) // branching), 1)
+        subtree = KMeansTree.fit(sample, branching, leaf_size, own_room)
+        fields = {name: [field.ravel()] for name, field in subtree._asdict().items()}
+        return pa.table({"leaf": [leaf], **fields})
+
+    fitted = drawn.groupBy("leaf").applyInArrow(fit, _SUBTREES).where("size(reach) > 1").toArrow()
+    fields = ([cell.values.to_numpy() for cell in fitted[name]] for name in KMeansTree._fields)
+    return {
+        leaf: KMeansTree(centres.reshape(-1, width), reach, spans.reshape(-1, 2))
+        for leaf, centres, reach, spans in zip(fitted["leaf"].to_pylist(), *fields)
+    }
+
+
 def search(
     index: VectorIndex,
     queries: DataFrame,
@@ -128,9 +189,11 @@ def calibrate(index: VectorIndex, trials: pa.Table, k: int, recall: float) -> in
     answers, needed = _positions(truth["query"].to_numpy()), []
     vectors = _matrix(trials["embedding"], tree.centres.shape[1])
     for serial, vector in zip(trials["serial"].to_pylist(), vectors):
-        order, turn = list(tree.best_bins(vector)), np.zeros(len(index.sizes), int)
-        turn[order] = np.arange(len(order)) + 1
-        needed.extend(turn[true_leaves[answers.get(serial, [])]].tolist())
+        unfound = Counter(true_leaves[answers.get(serial, [])].tolist())
+        for turn, leaf in enumerate(tree.best_bins(vector), 1):
+            needed.extend([turn] * unfound.pop(leaf, 0))
+            if not unfound:
+                break
     return sorted(needed)[math.ceil(recall * len(needed)) - 1] if needed else 1
 
 
