@@ -13,7 +13,12 @@ from tests.compare import tuples
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tramyard.llm import near_duplicates
 from tramyard.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
-from tramyard.llm.weighted_minhash import ENTRY, consistent_samples, weighted_jaccard
+from tramyard.llm.weighted_minhash import (
+    ENTRY,
+    consistent_samples,
+    weighted_jaccard,
+    weighted_prefix,
+)
 
 
 def classes_of_all_pairs(texts: list[str]) -> list[tuple]:
@@ -123,3 +128,51 @@ def test_odd_rows_are_classed_by_their_texts(spark):
         (9, 4, 2),
         (2**63 - 1, 8, 2),
     ]
+
+
+def catalogue_pages(n_pages: int) -> list[str]:
+    """Pages of one template, whose four fields are each also filled in on a few other pages."""
+    chance, template = random.Random(6), prose("catalogue", 200)
+    choices = ([chance.randrange(n_pages // 4) for _ in range(4)] for _ in range(n_pages))
+    return [
+        " ".join([template, *(f"{prose(f'label{n}', 4)} a{n}x{v}" for n, v in enumerate(values))])
+        + f" {prose('closing', 4)}"
+        for values in choices
+    ]
+
+
+def test_similar_vectors_pass_the_bound_at_a_feature_of_both_prefixes():
+    chance, most, n_similar = np.random.default_rng(2), Similarity().most_novelty, 0
+    for _ in range(2000):
+        whole = np.zeros(20, ENTRY)
+        whole["feature"], whole["weight"] = np.arange(20), chance.gamma(1, 3, 20) + 0.01
+        left, right = (whole[chance.random(20) < 0.9] for _ in range(2))
+        right["weight"] *= chance.choice([1, 1.5], len(right), p=[0.9, 0.1])
+        if weighted_jaccard(left, right) >= 0.8:
+            a, b = (dict(zip(*weighted_prefix(vector, most))) for vector in (left, right))
+            assert any(a[feature] + b[feature] <= most for feature in a.keys() & b.keys())
+            n_similar += 1
+    assert n_similar > 500
+
+
+def test_regrouping_crowded_buckets_by_rare_shingles_loses_no_link(spark):
+    texts = catalogue_pages(160)
+    texts += [text.replace("a0x", "b0x") for text in texts[:30]]
+    expected = classes_of_all_pairs(texts)
+    assert 100 < len({name for _, name in expected}) <= 160
+    found = duplicate_classes(documents(spark, enumerate(texts)), Similarity(tile_entries=4000))
+    assert tuples(found, "doc_id", "class_id") == expected
+
+
+def test_tiles_grow_in_proportion_to_the_pages_of_a_template(spark, monkeypatch):
+    compare, n_sent = near_duplicates._spanning_links, spark.sparkContext.accumulator(0)
+
+    def counting(tile, least):
+        n_sent.add(len(tile))
+        return compare(tile, least)
+
+    monkeypatch.setattr(near_duplicates, "_spanning_links", counting)
+    for n_pages in (200, 800):
+        n_sent.value, pages = 0, documents(spark, enumerate(catalogue_pages(n_pages)))
+        assert duplicate_classes(pages, Similarity(tile_entries=8000)).count() == n_pages
+        assert 0 < n_sent.value < 10 * n_pages

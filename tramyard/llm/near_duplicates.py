@@ -7,8 +7,10 @@
 4. Where a bucket still holds several components, all its pairs across components are verified, in
    tiles of bounded size that return only the links which join components. An exact bound first
    rules out the texts with too much of their own to match any other, such as filled-in forms.
+5. Where those pairs would not fit one tile, an exact prefix filter first regroups the texts by
+   their rarest shingles. Pages of one template then meet only if they share what was filled in.
 
-So the classes are those of verifying every pair in every bucket, though no such pairs are listed.
+So every similar pair that shares a bucket ends in one class, though no such pairs are listed.
 """
 
 from collections.abc import Iterator
@@ -29,6 +31,7 @@ from tramyard.llm.weighted_minhash import (
     band_keys,
     consistent_samples,
     weighted_jaccard,
+    weighted_prefix,
 )
 from tramyard.operators.basics import summarize, summarize_for_join
 from tramyard.operators.components import connected_components
@@ -139,6 +142,7 @@ def _signed_vectors(postings: Postings, n_texts: int, similarity: Similarity) ->
 
     Shingles that no other text has can never match. Merging them into one feature changes no
     similarity, and a text in which they outweigh what the threshold allows needs no signature.
+    A vector lists its features from the rarest to the commonest.
     """
     text, n_own = postings.text, len(postings.texts)
     idf = np.log1p(1 / (postings.n_texts / n_texts + similarity.idf_smoothing))
@@ -154,7 +158,9 @@ def _signed_vectors(postings: Postings, n_texts: int, similarity: Similarity) ->
         own = slice(bounds[row], bounds[row + 1])
         private = entries[own][~is_shared[own]][:1]
         private["weight"] = total[row] - shared[row]
-        vectors.append(np.concatenate([entries[own][is_shared[own]], private]))
+        others = own.start + np.flatnonzero(is_shared[own])
+        rarest_first = others[np.lexsort([postings.shingle[others], postings.n_texts[others]])]
+        vectors.append(np.concatenate([private, entries[rarest_first]]))
         samples[number] = consistent_samples(vectors[-1], n_samples)
 
     # Highest for a text with many common shingles and few others, such as the original of copies.
@@ -194,7 +200,9 @@ def _tile_links(bucketed: DataFrame, vectors: DataFrame, similarity: Similarity)
     outsiders with any later chunk; insiders are one component, and need not meet each other. They
     have a chunk even if there are none, so that the last chunk of outsiders is in a tile too.
     """
-    members = stored(_neighbourhoods(bucketed, similarity), "neighbourhoods")
+    # A bucket of two has no pair without its hub.
+    members = stored(_neighbourhoods(bucketed, similarity, min_members=3), "neighbourhoods")
+    members = _uncrowded(members, vectors, similarity)
 
     def n_chunks(side: str) -> str:
         by_size = f"ceil(2 * sum(IF({side}, size, 0)) / {similarity.tile_entries})"
@@ -229,8 +237,36 @@ def _tile_links(bucketed: DataFrame, vectors: DataFrame, similarity: Similarity)
     return stored(tiled.groupBy("anchor", "first", "second").applyInArrow(link, _LINKS), "links")
 
 
-def _neighbourhoods(bucketed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the buckets that their hubs left unsettled, gathered by `anchor`.
+def _uncrowded(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """Regroup the `members` of the neighbourhoods whose outsiders do not fit one tile.
+
+    Each shingle of their prefixes is a bucket, in which all of a text's rarer shingles count as
+    novel. Two near duplicates pass that bound in the bucket of the rarest shingle they share.
+    """
+    outsiders = summarize_for_join(members.where("NOT is_insider"), ["anchor"], size="sum(size)")
+    crowded = stored(outsiders.where(f"size > {similarity.tile_entries}"), "crowded")
+    if crowded.isEmpty():
+        return members
+
+    @F.arrow_udf("struct<bucket array<bigint>, novelty array<double>>")
+    def prefix_of(packed: pa.Array) -> pa.Array:
+        found = (np.frombuffer(vector.as_buffer(), ENTRY) for vector in packed)
+        fields = zip(*(weighted_prefix(vector, similarity.most_novelty) for vector in found))
+        return pa.StructArray.from_arrays([pa.array(f) for f in fields], ["bucket", "novelty"])
+
+    texts = members.join(crowded, "anchor", "semi").select("node", "component").distinct()
+    kept = "node", "component", "centrality", "size"
+    prefixes = texts.join(vectors, "node").select(*kept, prefix_of("vector").alias("prefix"))
+    bucketed = stored(prefixes, "prefixes").selectExpr(
+        *kept, "inline(arrays_zip(prefix.bucket, prefix.novelty)) AS (bucket, novelty)"
+    )
+    regrouped = _neighbourhoods(bucketed, similarity, min_members=2)
+    roomy = members.join(crowded, "anchor", "anti")
+    return stored(roomy.unionByName(regrouped).distinct(), "regrouped")
+
+
+def _neighbourhoods(bucketed: DataFrame, similarity: Similarity, min_members: int) -> DataFrame:
+    """The members of the buckets with `min_members` and several components, gathered by `anchor`.
 
     A bucket's anchor is the most central text of its largest component, whose members are the
     insiders. Buckets with the same anchor hold much the same texts, and are searched as one. A
@@ -251,8 +287,7 @@ def _neighbourhoods(bucketed: DataFrame, similarity: Similarity) -> DataFrame:
         main="max(struct(n, leader, component))",
         least_novelty="min(least_novelty)",
     )
-    # A bucket of two has no pair without its hub.
-    unsettled = buckets.where("n_parts > 1 AND n > 2")
+    unsettled = buckets.where(f"n_parts > 1 AND n >= {min_members}")
     roles = "main.leader.node AS anchor", "component = main.component AS is_insider"
     can_match = F.col("novelty") + F.col("least_novelty") <= similarity.most_novelty
     members = bucketed.join(unsettled, "bucket").where(can_match)

@@ -51,6 +51,18 @@ def weighted_jaccard(left: np.ndarray, right: np.ndarray) -> float:
     return common / (left["weight"].sum(dtype=float) + right["weight"].sum(dtype=float) - common)
 
 
+def weighted_prefix(vector: np.ndarray, most_novelty: float) -> tuple[np.ndarray, np.ndarray]:
+    """The leading features up to `most_novelty`, and for each the weight before it over the rest.
+
+    If all vectors list their features in one order, the first one that two of them share bounds
+    their similarity by `1 / (1 + novelty_a + novelty_b)`.
+    """
+    rest = vector["weight"][::-1].cumsum(dtype=float)[::-1]
+    novelty = rest[0] / rest - 1
+    n_leading = np.searchsorted(novelty, most_novelty, side="right")
+    return vector["feature"][:n_leading].astype(np.int64), novelty[:n_leading]
+
+
 class VectorBatch:
     """Consecutive vectors, any of which can be compared with all of them in one pass."""
 
