@@ -62,9 +62,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
     The table outlives any executor, and Spark knows its true size when it plans a join with it.
     """
-    spark = rows.sparkSession
-    with temporary_conf(spark, _FREE_SHUFFLES):
-        return written(rows, f"{scratch_folder(spark, purpose)}/rows")
+    return stored_at(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+def stored_at(rows: DataFrame, folder: str) -> DataFrame:
+    """Like `stored`, in a new `folder` of the caller's choice."""
+    with temporary_conf(rows.sparkSession, _FREE_SHUFFLES):
+        return written(rows, folder)
 
 
 def fixed_sample(rows: DataFrame, draw: Column, n_rows: int) -> DataFrame:
