@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.llm.boilerplate import remove_boilerplate
 from tramyard.llm.decontamination import drop_contaminated
-from tramyard.llm.frames import read_table, stored
+from tramyard.llm.frames import read_table
 from tramyard.llm.jobs import packing_layout, training_labels
 from tramyard.llm.near_duplicates import drop_near_duplicates
+from tramyard.llm.stages import run_stages
 from tramyard.llm.toxicity import drop_toxic, fit_toxicity
 
 
@@ -49,9 +50,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is written as Parquet and read by the next.
+
+    With `work_dir` the results are kept there, and a rerun on the same input skips finished stages.
+    """
+    return run_stages(spark, STAGES, sf_dir, ["labels", "benchmark"], work_dir)
