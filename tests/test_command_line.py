@@ -9,7 +9,7 @@ import pytest
 from tests.builders import NOON, files, table
 from tests.compare import tuples
 from tramyard import cli
-from tramyard.ingest.journal import Run
+from tramyard.ingest.journal import Run, run_summaries
 from tramyard.plans.catalog import JOBS
 from tramyard.sources.database import embedded_database
 from tramyard.sources.landing import read_landing, stream_landing, write_landing
@@ -62,6 +62,20 @@ def test_ingest_twice_then_replay_and_report(spark, tmp_path):
     for root in (store, rebuilt):
         stops = FeedStore(spark, root).view().read("stop_time_updates")
         assert tuples(stops, "arrival_delay", "departure_delay") == [(60, None)] * 2
+    replays = run_summaries(FeedStore(spark, rebuilt).view())
+    assert tuples(replays, "status", "n_stored", "n_stop_time_updates") == [("completed", 2, 2)]
+
+
+def test_pending_shows_what_a_waiting_load_lacks(spark, tmp_path, capsys):
+    settings, landing, store = (f"{tmp_path}/{name}" for name in ("s.toml", "landing", "store"))
+    (tmp_path / "s.toml").write_text("create_tables = true")
+    write_landing(table(spark, "feed_files", files(4711)[:1] + files(4712)), landing)
+    cli.main(["ingest", settings, landing, store])
+
+    cli.main(["pending", store])
+
+    shown = capsys.readouterr().out
+    assert "4711" in shown and "[alert:missing, vehicle:missing]" in shown and "4712" not in shown
 
 
 def test_a_load_dated_a_month_back_is_committed_and_archived_once(spark, tmp_path):

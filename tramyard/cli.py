@@ -12,16 +12,17 @@ from pathlib import Path
 from tramyard.ingest.database_loader import load_database
 from tramyard.ingest.drain import drain_landing
 from tramyard.ingest.job import replay_archive
-from tramyard.ingest.journal import run_summaries
+from tramyard.ingest.journal import journaled, run_summaries
 from tramyard.ingest.loader import LoadResult
-from tramyard.ingest.maintenance import compact
+from tramyard.ingest.maintenance import compact, expire_history
+from tramyard.ingest.records import expire_records, pending_loads
 from tramyard.ingest.settings import Settings
 from tramyard.ingest.timetable import load_timetable
 from tramyard.plans.catalog import JOBS
 from tramyard.plans.upkeep import database_export
 from tramyard.session import get_session
 from tramyard.sources.database import Database
-from tramyard.sources.landing import read_landing
+from tramyard.sources.landing import LandingFolder, read_landing
 from tramyard.sources.text_tables import UnusableFileError
 from tramyard.storage.feed_store import FeedStore
 from tramyard.storage.space import unused_folders
@@ -87,10 +88,28 @@ def _compact(args: argparse.Namespace) -> None:
     compact(store, settings.target_file_bytes)
 
 
+def _expire(args: argparse.Namespace) -> None:
+    """Remove the history and the bookkeeping that are older than the setting interval."""
+    store, settings = FeedStore(get_session(), args.store), Settings.from_toml(args.settings)
+    expire_history(store, settings.interval)
+    listed = LandingFolder(store.spark, args.landing).files() if args.landing else None
+    removed = expire_records(store, settings.interval, still_landed=listed)
+    print("Removed", ", ".join(f"{n_rows} {table}" for table, n_rows in removed.items()))
+
+
+def _pending(args: argparse.Namespace) -> None:
+    """Show the loads of a store that have waited longest for a file."""
+    waiting = pending_loads(FeedStore(get_session(), args.store).view())
+    waiting.orderBy("last_fetched_at", "load_id").show(args.first, truncate=False)
+
+
 def _replay(args: argparse.Namespace) -> None:
     """Load archived files into a store."""
     store, step = FeedStore(get_session(), args.store), timedelta(hours=args.hours_per_commit)
-    replay_archive(store, Settings.from_toml(args.settings), args.first, args.last, step)
+    settings = Settings.from_toml(args.settings)
+    store.ensure_tables(settings.create_tables)
+    with journaled(store) as run:
+        _report(replay_archive(store, settings, args.first, args.last, step, run))
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -137,6 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_runs, "store").add_argument("--last", type=int, default=20, help="how many runs")
     command(_timetable, "settings", "store")
     command(_compact, "settings", "store")
+    expire = command(_expire, "settings", "store")
+    expire.add_argument("--landing", metavar="FOLDER", help="forget the files that have left it")
+    command(_pending, "store").add_argument("--first", type=int, default=20, help="how many loads")
     replay = command(_replay, "settings", "store")
     replay.add_argument("--first", type=_utc_time, help="earliest fetch time, ISO format, UTC")
     replay.add_argument("--last", type=_utc_time, help="latest fetch time, ISO format, UTC")

@@ -50,3 +50,20 @@ def rewrite(
         file = F.expr(f"int({slot}.first + pmod(xxhash64({', '.join(stored.columns)}), {slot}.n))")
         dealt = rows.repartitionById(sum(n_files.values()), file)
         change.write(table, dealt.sortWithinPartitions("part", stored.columns[0]), "compacted")
+
+
+def keep_rows(change: Change, table: str, keep: Callable[[DataFrame], DataFrame]) -> int:
+    """Remove the rows of `table` that the filter `keep` does not pass, and return their number.
+
+    Only the parts that lose some rows and keep others are written again. Adopted files stay whole.
+    """
+    parts = [part for part in change.base.parts(table) if part != ADOPTED]
+    if not parts:
+        return 0
+    rows = change.base.read(table, parts).selectExpr("*", f"{PART_NAME} AS part")
+    before, after = rows.selectExpr("part", "false AS kept"), keep(rows).selectExpr("part", "true")
+    counts = {"n_kept": "count_if(kept)", "n_lost": "sum(IF(kept, -1, 1))"}
+    losing = summarize(before.union(after), ["part"], **counts).where("n_lost > 0").collect()
+    change.drop(table, (row.part for row in losing))
+    rewrite(change, table, [row.part for row in losing if row.n_kept], thin_out=keep)
+    return sum(row.n_lost for row in losing)
