@@ -148,7 +148,8 @@ def test_replacing_leaves_each_source_its_newest_good_load(spark, data_dir, tmp_
     arrived = duck(data_dir, "SELECT DISTINCT * FROM feed_files WHERE content NOTNULL")
     assert_same_rows(archived, arrived)
     logs = LogArchive(spark, f"{tmp_path}/logs").read().drop("folder")
-    assert_same_rows(logs, duck(data_dir, "SELECT DISTINCT * FROM run_logs WHERE log_text NOTNULL"))
+    written = "SELECT DISTINCT *, NULL AS original FROM run_logs WHERE log_text NOTNULL"
+    assert_same_rows(logs, duck(data_dir, written))
 
 
 def test_a_restarted_stream_commits_each_good_load_once(spark, data_dir):

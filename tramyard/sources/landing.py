@@ -141,13 +141,17 @@ def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 100_
 
 
 def split_logs(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of `feed_files` and of `run_logs` among landed files."""
+    """The rows of `feed_files` and of `run_logs` among landed files.
+
+    A log that is not UTF-8 has U+FFFD for such bytes in its text, and all its bytes as `original`.
+    """
     logs = landed.where(f"feed = '{LOG}'").selectExpr(
         "load_id",
         "source_id",
         "substring_index(path, '/', -1) AS log_name",
         "fetched_at AS closed_at",
         "make_valid_utf8(string(content)) AS log_text",
+        "IF(is_valid_utf8(string(content)), NULL, content) AS original",
     )
     return landed.where(f"feed <> '{LOG}'"), logs
 

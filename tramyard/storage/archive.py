@@ -142,14 +142,18 @@ class FileArchive(Archive):
 
 
 class LogArchive(Archive):
-    """The log of every run, under its own name."""
+    """The log of every run, under its own name. One that is not UTF-8 keeps its `original` too."""
 
-    schema = SCHEMAS["run_logs"]
+    schema = f"{SCHEMAS['run_logs']}, original binary"
+    # The bytes of the log file, as SQL.
+    content = "coalesce(original, binary(log_text))"
     key = ("load_id", "log_name", "closed_at")
     time_column = "closed_at"
 
     def add(self, rows: DataFrame) -> None:
         """Archive the logs that exist, which includes empty and cut-off ones."""
+        if "original" not in rows.columns:
+            rows = rows.selectExpr("*", "binary(NULL) AS original")
         super().add(rows.where("log_text IS NOT NULL"))
 
 
