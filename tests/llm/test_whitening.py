@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import tuples
 from tramyard.llm import jobs
-from tramyard.llm.whitening import whiten
+from tramyard.llm.whitening import apply_whitening, load_whitening, save_whitening, whiten
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 UNUSABLE = [None, [], [None] * 10, [math.nan] * 10, [0.0] * 9 + [-math.inf], [1.0] * 100_000]
@@ -104,3 +104,30 @@ def test_components_without_variance_are_left_out(spark, tmp_path, vectors, expe
     table.write.parquet(f"{tmp_path}/embeddings.parquet")
     report = jobs.whitened_components(spark, str(tmp_path))
     assert tuples(report, "vec_id", "component", "deviation", "round(whitened, 9)") == expected
+
+
+def test_a_saved_model_whitens_vectors_that_it_has_not_seen(spark, tmp_path):
+    fit, unseen = cloud(50)[:40], cloud(50)[40:] * 2
+    model = whiten(frame(spark, EMBEDDINGS, list(enumerate(fit))), n_components=4).model
+    rows = [*enumerate(unseen), *((None, vector) for vector in UNUSABLE)]
+    clashing = dict.fromkeys(["key", "vector", "row", "whitened"], F.lit("mine"))
+    table = frame(spark, EMBEDDINGS, rows).withColumns(clashing)
+
+    save_whitening(spark, model, f"{tmp_path}/model")
+    loaded = load_whitening(spark, f"{tmp_path}/model")
+    result = apply_whitening(table, loaded)
+
+    np.testing.assert_equal(loaded, model)
+    assert result.columns == table.columns
+    assert tuples(result.where("vec_id IS NULL"), "whitened", "key") == [(None, "mine")] * 6
+    found = [row[1] for row in tuples(result.where("vec_id >= 0"), "vec_id", "whitened")]
+    assert_same_but_for_signs(np.array(found), plain_whitening(fit, unseen, 4)[0])
+    assert apply_whitening(table.limit(0), loaded).count() == 0
+
+
+@pytest.mark.parametrize(("fit", "expected"), [([], None), ([(1, [1.0, 2.0])] * 2, [])])
+def test_a_model_without_components_can_be_saved_and_applied(spark, tmp_path, fit, expected):
+    save_whitening(spark, whiten(frame(spark, EMBEDDINGS, fit)).model, f"{tmp_path}/model")
+    table = frame(spark, EMBEDDINGS, [(1, [3.0, 4.0])])
+    result = apply_whitening(table, load_whitening(spark, f"{tmp_path}/model"))
+    assert tuples(result, "whitened") == [(expected,)]

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -23,6 +23,11 @@ from tramyard.operators.basics import summarize
 # Below this share of the greatest variance, a component's own is lost in rounding.
 _LEAST_VARIANCE = 1e-10
 
+_SAVED = (
+    "place int, n bigint, total string, covariances array<double>, loadings array<double>, "
+    "variances array<double>"
+)
+
 
 class Moments(NamedTuple):
     """The total weight `n` of some vectors, their weighted `sums` and their `covariance` over `n`.
@@ -89,6 +94,42 @@ def whiten(
     return Whitened(unpacked(joined, whitened=F.col("vector")), model, float(error))
 
 
+def apply_whitening(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
+    """Add as `whitened` what `model` makes of vectors that it need not have seen, such as queries.
+
+    The result is null for a vector that is null or empty, holds a null or non-finite entry, or is
+    not of the model's length. Every row is returned, repeated ones too, with all its columns but an
+    earlier `whitened`. No rows give no rows.
+    """
+    fits = _is_sound(column) & (F.size(column) == len(model.components))
+    keyed = rows.select(whole_row(), F.when(fits, F.col(column)).alias("vector"))
+    keyed = keyed.withColumn("key", content_key("vector"))
+    distinct = keyed.where("vector IS NOT NULL").select("key", "vector").distinct()
+    results = stored(distinct.withColumn("vector", _transformed(distinct, model)), "whitened")
+    return unpacked(keyed.drop("vector").join(results, "key", "left"), whitened=F.col("vector"))
+
+
+def save_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Write `model` to a new Parquet table with a row per dimension. Nothing is rounded."""
+    moments, variances = model.moments, model.variances.tolist()
+    dimensions = zip(moments.sums, moments.covariance.tolist(), model.components.tolist())
+    rows = [
+        (place, moments.n, str(total), covariances, loadings, variances)
+        for place, (total, covariances, loadings) in enumerate(dimensions)
+    ]
+    spark.createDataFrame(rows, _SAVED).write.parquet(folder)
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The model that `save_whitening` wrote to `folder`."""
+    rows = sorted(spark.read.schema(_SAVED).parquet(folder).collect())
+    if not rows:
+        return fit_whitening(Moments(0, [], np.zeros((0, 0))))
+    _, counts, totals, covariance, components, variances = zip(*rows)
+    moments = Moments(counts[0], [*map(Fraction, totals)], np.array(covariance))
+    return Whitening(moments, np.array(variances[0]), np.array(components))
+
+
 def moments_of(weighted: DataFrame) -> Moments:
     """The moments of equally long `vector`s with a `weight`, centred before they are multiplied."""
     is_integral = isinstance(weighted.schema["vector"].dataType.elementType, IntegralType)
