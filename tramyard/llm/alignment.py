@@ -12,13 +12,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramyard.llm.arrays import (
     binary_column,
     bounds_of,
     flat_bytes,
+    list_column,
     ragged_range,
     run_starts,
     text_slices,
@@ -153,6 +154,32 @@ def score_links(
     return described.select("doc_id", *_COUNTS, *SCORES, "groups")
 
 
+def carried_over(values: Column | str, to_side: str = "b") -> Column:
+    """Turn an aligned row's array with a value per token of one side into one for the other side.
+
+    The values of a group are added up and shared equally among its tokens on `to_side`, `a` or `b`.
+    So a teacher's log-probabilities become targets for a student that give the bytes of every group
+    the same probability. A null value makes its own group's results NaN. An array that is null, or
+    not as long as its side's tokens, gives null; a row without tokens takes an empty array.
+    """
+    if to_side not in ("a", "b"):
+        raise ValueError("to_side must be 'a' or 'b'")
+
+    def carry(given: pa.Array, from_ends: pa.Array, to_ends: pa.Array) -> pa.Array:
+        fits = pc.equal(pc.list_value_length(given), pc.binary_length(from_ends)).fill_null(False)
+        (sources, _), (targets, bounds) = (flat_bytes(e.filter(fits)) for e in (from_ends, to_ends))
+        weights = given.filter(fits).flatten().to_numpy(zero_copy_only=False)
+        group = bounds_of(targets)[:-1]
+        shares = np.bincount(bounds_of(sources)[:-1], weights) / np.bincount(group)
+        is_kept = fits.to_numpy(zero_copy_only=False)
+        places = pa.array(bounds_of(is_kept)[:-1], mask=~is_kept)
+        return list_column(shares[group], bounds).take(places)
+
+    given = (F.col(values) if isinstance(values, str) else values).cast("array<double>")
+    from_side = "a" if to_side == "b" else "b"
+    return F.arrow_udf(carry, "array<double>")(given, f"ends_{from_side}", f"ends_{to_side}")
+
+
 class _Side(NamedTuple):
     """One side's tokens for some rows. Row `r` has those from `bounds[r]` to `bounds[r + 1]`."""
 
