@@ -127,7 +127,9 @@ def test_load_fills_a_database_without_a_store(spark, tmp_path, capsys):
         address = f'url = "{database.url}", schema = "transit", connections = 1'
         settings.write_text(f"create_tables = true\ndatabase = {{ {address} }}")
         cli.main(["load", str(settings), landing])
-    assert capsys.readouterr().out.startswith("1 loads committed, 1 rejected: 1 trip_updates")
+        assert capsys.readouterr().out.startswith("1 loads committed, 1 rejected: 1 trip_updates")
+        cli.main(["loads", str(settings)])
+        assert "completed" in capsys.readouterr().out
 
 
 def test_runs_and_unused_folders_are_shown(spark, tmp_path, capsys):

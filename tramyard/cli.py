@@ -9,7 +9,8 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
-from tramyard.ingest.database_loader import load_database
+from tramyard.ingest.database_drain import drain_to_database
+from tramyard.ingest.database_journal import database_runs
 from tramyard.ingest.drain import drain_landing
 from tramyard.ingest.job import replay_archive
 from tramyard.ingest.journal import journaled, run_summaries
@@ -22,8 +23,9 @@ from tramyard.plans.catalog import JOBS
 from tramyard.plans.upkeep import database_export
 from tramyard.session import get_session
 from tramyard.sources.database import Database
-from tramyard.sources.landing import LandingFolder, read_landing
+from tramyard.sources.landing import LandingFolder
 from tramyard.sources.text_tables import UnusableFileError
+from tramyard.storage.feed_database import FeedDatabase
 from tramyard.storage.feed_store import FeedStore
 from tramyard.storage.space import unused_folders
 from tramyard.storage.sql_names import NameTakenError
@@ -58,9 +60,23 @@ def _ingest(args: argparse.Namespace) -> None:
 
 
 def _load(args: argparse.Namespace) -> None:
-    """Load the snapshots in a landing folder straight into a database that lacks them."""
-    files = read_landing(get_session(), args.landing)
-    _report(load_database(files, Settings.from_toml(args.settings)))
+    """Load the files that are new in a landing folder straight into a database."""
+    settings = _with_database(args.settings)
+    _report(drain_to_database(get_session(), settings, args.landing, lambda: args.watch))
+
+
+def _loads(args: argparse.Namespace) -> None:
+    """Show the latest runs of the load job on a database."""
+    target = FeedDatabase(get_session(), _with_database(args.settings).database)
+    target.ensure_tables(create=False, with_runs=True)
+    database_runs(target).orderBy("run_no", ascending=False).show(args.last, truncate=40)
+
+
+def _with_database(path: str) -> Settings:
+    settings = Settings.from_toml(path)
+    if not settings.database:
+        raise SystemExit(f"tramyard: {path} names no database")
+    return settings
 
 
 def _report(result: LoadResult) -> None:
@@ -151,8 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet")
     run.add_argument("--output", metavar="FOLDER", help="keep the tables that the job writes here")
     ingest = command(_ingest, "settings", "landing", "store")
-    ingest.add_argument("--watch", action="store_true", help="keep polling instead of stopping")
-    command(_load, "settings", "landing")
+    for drain in (ingest, command(_load, "settings", "landing")):
+        drain.add_argument("--watch", action="store_true", help="keep polling instead of stopping")
+    command(_loads, "settings").add_argument("--last", type=int, default=20, help="how many runs")
     command(_runs, "store").add_argument("--last", type=int, default=20, help="how many runs")
     command(_timetable, "settings", "store")
     command(_compact, "settings", "store")

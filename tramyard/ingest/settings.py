@@ -7,7 +7,7 @@ from pathlib import Path
 from pkgutil import resolve_name
 
 from tramyard.ingest.flatten import FlattenOptions
-from tramyard.sources.database import Database
+from tramyard.sources.database import Database, call_statement
 from tramyard.storage.archive import HOURLY
 from tramyard.storage.compaction import TARGET_FILE_BYTES
 from tramyard.storage.feed_store import FeedStore
@@ -29,6 +29,8 @@ class Settings:
     file_archive, log_archive, audit, quarantine: folders of the time-partitioned tables.
     folder_template: their layout, made of %Y %m %d %H %M %S %f and plain text.
     database: where to deliver the five tables after each commit, if anywhere.
+    procedures: stored procedures of that database to call after a commit, with the interval.
+    run_log_archive: where runs without a store archive their own logs.
     move_landed_to: where to move landed files once they are loaded and archived, if anywhere.
     timetable_folder: where the text files of the static timetable are published.
     wait_at_most: an interval after which a waiting load is decided without its missing feeds.
@@ -53,6 +55,8 @@ class Settings:
     quarantine: str | None = None
     folder_template: str = HOURLY
     database: Database | None = None
+    procedures: tuple[str, ...] = ()
+    run_log_archive: str | None = None
     move_landed_to: str | None = None
     timetable_folder: str | None = None
     wait_at_most: str | None = None
@@ -67,6 +71,10 @@ class Settings:
             raise ValueError("Scripts read the tables by name, so they need catalog_schema")
         if self.move_landed_to and not self.file_archive:
             raise ValueError("Only archived files are moved, so move_landed_to needs file_archive")
+        if self.procedures and not self.database:
+            raise ValueError("Procedures run in the database, so they need the setting database")
+        for procedure in self.procedures:
+            call_statement(self.database.schema, procedure, self.interval)
 
     @classmethod
     def from_toml(cls, path: str) -> "Settings":
@@ -75,5 +83,6 @@ class Settings:
         values["flatten"] = FlattenOptions(**values.get("flatten", {}))
         values["routines"] = tuple(map(resolve_name, values.get("routines", ())))
         values["scripts"] = tuple(values.get("scripts", ()))
+        values["procedures"] = tuple(values.get("procedures", ()))
         values["database"] = Database(**values["database"]) if "database" in values else None
         return cls(**values)

@@ -67,6 +67,19 @@ class Database:
         }
 
 
+def call_statement(schema: str, procedure: str, interval: str) -> str:
+    """SQL that calls a procedure, of `schema` unless it names another, with an interval.
+
+    The interval is an untyped literal, so the procedure may declare it as text or as an interval.
+    """
+    if not re.fullmatch(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", procedure, re.ASCII):
+        raise ValueError(f"Not a plain procedure name: {procedure!r}")
+    if not re.fullmatch(r"[\w :.+-]+", interval, re.ASCII):
+        raise ValueError(f"Not a plain interval: {interval!r}")
+    name = procedure if "." in procedure else f"{schema}.{procedure}"
+    return f"CALL {name}('{interval}')"
+
+
 class Connection:
     """A single connection, for the statements that move no rows through Spark."""
 
