@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tramyard.functions.fields import literal
 from tramyard.functions.times import EPOCH
-from tramyard.operators.basics import summarize, summarize_for_join, union_all
+from tramyard.operators.basics import never_broadcast, summarize, summarize_for_join, union_all
 from tramyard.schemas import FEED_TABLES, PARENT_TABLES, FeedTable
 from tramyard.session import cached, materialize, run_all
 from tramyard.storage.compaction import TARGET_FILE_BYTES, rewrite, scattered
@@ -48,7 +48,7 @@ def import_loads(store: FeedStore, loads: DataFrame, tables: Mapping[str, DataFr
 
 def _children_of(parents: DataFrame, table: FeedTable, rows: DataFrame) -> DataFrame:
     dated_parents = parents.selectExpr(f"oid AS {table.parent_key}", "feed_time")
-    return rows.join(dated_parents, table.parent_key)
+    return rows.join(never_broadcast(dated_parents), table.parent_key)
 
 
 def remove_snapshots(change: Change, policy: Policy, until: datetime | None = None) -> None:
@@ -87,7 +87,8 @@ def remove_snapshots(change: Change, policy: Policy, until: datetime | None = No
 
 
 def _rewrite(change: Change, table: FeedTable, parts: set[str], kept: DataFrame) -> None:
-    rows = change.base.read(table.parent or table.name, parts).join(kept, [*SNAPSHOT], "semi")
+    stored = change.base.read(table.parent or table.name, parts)
+    rows = stored.join(never_broadcast(kept), [*SNAPSHOT], "semi")
     if table.parent:
         rows = _children_of(rows, table, change.base.read(table.name, parts))
     change.append(table.name, rows, FEED_DATE, label="kept")
@@ -150,7 +151,8 @@ def deduplicate_history(store: FeedStore) -> None:
         same_snapshot = ["table_name", "source_id", "feed_time"]
         firsts = summarize_for_join(inventory, same_snapshot, first_load_id="min(load_id)")
         original = f"load_id = first_load_id OR feed_time = {EPOCH}"
-        return _keep_current_or(inventory.join(firsts, same_snapshot), change.base, original)
+        compared = inventory.join(never_broadcast(firsts), same_snapshot)
+        return _keep_current_or(compared, change.base, original)
 
     remove_snapshots(change, keep_first)
     change.commit()

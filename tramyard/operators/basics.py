@@ -35,6 +35,15 @@ def latest(
     return summarize_for_join(rows, keys, _winner=winner).selectExpr(*keys, "_winner.*")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join with `rows` shuffle both of its sides, as both grow with the history.
+
+    Spark judges a side by its columns' share of the compressed files. Keys and times compress so
+    well that millions of rows pass for a small table, which the driver would then have to hold.
+    """
+    return rows.hint("merge")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls for the columns that a frame lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

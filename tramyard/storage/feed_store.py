@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramyard.operators.basics import summarize, union_all
+from tramyard.operators.basics import never_broadcast, summarize, union_all
 from tramyard.schemas import FEED_TABLES, SCHEMAS
 from tramyard.storage.sql_names import SqlNames
 from tramyard.storage.table_set import TableSet, View
@@ -96,7 +96,7 @@ def row_counts(view: View, by: Sequence[str], summed: Sequence[str] = ()) -> Dat
         rows = view.read(table.name).selectExpr("*", "1L AS n_rows")
         if table.parent:
             per_parent = summarize(rows, [f"{table.parent_key} AS oid"], n_rows="count(*)", **sums)
-            rows = view.read(table.parent).join(per_parent, "oid")
+            rows = view.read(table.parent).join(never_broadcast(per_parent), "oid")
         counts.append(rows.selectExpr(f"'{table.name}' AS table_name", *SNAPSHOT, "n_rows", *sums))
     totals = {name: f"sum({name})" for name in ("n_rows", *summed)}
     return summarize(union_all(counts), ["table_name", *by], **totals)
