@@ -11,6 +11,7 @@ from tramyard.storage.table_set import Change
 JOINING_CHILDREN = [
     "history_deduplicate",
     "history_retention",
+    "store_compact",
 ]
 
 
