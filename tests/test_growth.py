@@ -12,6 +12,7 @@ JOINING_CHILDREN = [
     "history_deduplicate",
     "history_retention",
     "store_compact",
+    "timetable_alignment",
 ]
 
 

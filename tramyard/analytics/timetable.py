@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tramyard.analytics.arrivals import stop_rows
 from tramyard.functions.fields import ascii_upper
 from tramyard.functions.times import service_start
-from tramyard.operators.basics import summarize, union_all
+from tramyard.operators.basics import never_broadcast, summarize, union_all
 
 
 def unknown_ids(
@@ -109,7 +109,7 @@ def align(trip_updates: DataFrame, stop_updates: DataFrame, route_stops: DataFra
     )
     next_report = "lead(place) OVER (PARTITION BY trip_oid ORDER BY place)"
     stretches = (
-        reports.join(scheduled, "trip_oid")
+        reports.join(never_broadcast(scheduled), "trip_oid")
         .join(timetable, ["route_id", "stop_sequence"])
         .selectExpr(
             "trip_oid",
