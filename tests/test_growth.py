@@ -1,10 +1,12 @@
 """What keeps the driver and each single task small while the history grows."""
 
 import re
+from functools import partial
 
 import pytest
 
 from tests.test_scaling import plan
+from tramyard.ingest import snapshots, validation
 from tramyard.plans.catalog import JOBS
 from tramyard.storage.table_set import Change
 
@@ -28,3 +30,30 @@ def test_parents_and_children_are_never_broadcast(spark, awkward_dir, monkeypatc
     plans.append(plan(JOBS[name](spark, awkward_dir)))
     joins = re.findall(r"(\w+Join) \[(?:oid|trip_oid|trip_update_id|alert_id)#", "".join(plans))
     assert set(joins) == {"SortMergeJoin"}
+
+
+def tasks_at(monkeypatch, module, step: str, job) -> int:
+    """How many tasks compute the result of the function `step`. The job is stopped there."""
+    counts, original = [], getattr(module, step)
+
+    def counted(*arguments):
+        counts.append(original(*arguments).rdd.getNumPartitions())
+        raise RuntimeError("Stopped on purpose")
+
+    monkeypatch.setattr(module, step, counted)
+    with pytest.raises(Exception, match="Stopped on purpose"):
+        job()
+    return counts[0]
+
+
+LOADING = [
+    "ingest_drop_bad_rows",
+]
+
+
+@pytest.mark.parametrize("name", LOADING)
+def test_more_payload_makes_more_tasks(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(snapshots, "_BYTES_PER_TASK", 2000, raising=False)
+    job = partial(JOBS[name], spark, awkward_dir)
+    n_tasks = tasks_at(monkeypatch, validation, "with_verdicts", job)
+    assert n_tasks > 2 * spark.sparkContext.defaultParallelism

@@ -5,11 +5,17 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tramyard.feeds import ENTITY_KINDS, FEEDS
-from tramyard.operators.basics import summarize
+from tramyard.operators.basics import summarize, tasks_for
 from tramyard.sources.protobuf import decoder
 
 HAS_ALL_FEEDS = " AND ".join(f"{feed} IS NOT NULL" for feed in FEEDS)
 
+# A task gets about this much payload, which takes several times the memory once it is decoded.
+_BYTES_PER_TASK = 16 << 20
+
+# The payload that an entity stands for, with its children, if it arrives already decoded.
+_BYTES_PER_ENTITY = 512
+
 # The fields of which any value can be stored, so that validation never looks at them.
 _NEVER_FAULTY = (
     "Event.delay",
@@ -22,16 +28,17 @@ _NEVER_FAULTY = (
 def by_load(delivered: DataFrame) -> DataFrame:
     """One row per load, with a struct column per feed that is null if the feed was not delivered.
 
-    Copies collapse before the shuffle. From here on a load is checked, keyed and flattened within
-    its own row, so its snapshots are never shuffled once decoding has made them large. Of several
-    files for one feed, the newest that has any content counts.
+    Loads are dealt to as many tasks as their payload calls for. From here on a load is checked,
+    keyed and flattened within its own row, so its snapshots are never shuffled once decoding has
+    made them large. Of several files for one feed, the newest that has any content counts.
     """
     details = ", ".join(name for name in delivered.columns if name not in ("load_id", "source_id"))
-    chosen = f"first(struct({details}))"
+    chosen, payload = f"first(struct({details}))", f"array_size(entity.id) * {_BYTES_PER_ENTITY}L"
     if "content" in delivered.columns:
         chosen = f"max_by(struct({details}), struct(length(content) > 0, fetched_at, path))"
+        payload = "length(content)"
     return summarize(
-        delivered,
+        delivered.repartition(tasks_for(delivered, payload, _BYTES_PER_TASK), "load_id"),
         ["load_id"],
         source_id="min(source_id)",
         first_fetched_at="min(fetched_at)",

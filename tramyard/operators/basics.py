@@ -1,11 +1,15 @@
 """Everyday aggregations, joins and unions."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# To keep idle cores busy, a task's share of the work is cut into at most this many pieces.
+_MOST_PIECES = 16
+
 
 def summarize(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Group by the expressions `by` and compute the named aggregate expressions."""
@@ -44,6 +48,17 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def tasks_for(rows: DataFrame, weight: str, per_task: int) -> int:
+    """How many tasks it takes for each to get at most about `per_task` of the summed `weight`.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that rows take. `rows`
+    is read once for the sum.
+    """
+    shares = (rows.selectExpr(f"sum({weight})").first()[0] or 1) / per_task
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(max(shares, min(shares * _MOST_PIECES, n_cores)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls for the columns that a frame lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
