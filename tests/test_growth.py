@@ -8,6 +8,7 @@ import pytest
 from tests.test_scaling import plan
 from tramyard.ingest import snapshots, validation
 from tramyard.plans.catalog import JOBS
+from tramyard.sources import landing
 from tramyard.storage.table_set import Change
 
 JOINING_CHILDREN = [
@@ -57,3 +58,12 @@ def test_more_payload_makes_more_tasks(spark, awkward_dir, monkeypatch, name):
     job = partial(JOBS[name], spark, awkward_dir)
     n_tasks = tasks_at(monkeypatch, validation, "with_verdicts", job)
     assert n_tasks > 2 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize(("n_bytes", "n_tasks"), [(100, 4), (1 << 20, 100)])
+def test_landed_files_get_more_tasks_than_cores_only_by_size(spark, tmp_path, n_bytes, n_tasks):
+    listed = spark.range(6400).selectExpr(
+        "string(id) AS place", f"{n_bytes}L AS n_bytes", "localtimestamp() AS modified_at"
+    )
+    read = landing.LandingFolder(spark, str(tmp_path)).read(listed)
+    assert read.rdd.getNumPartitions() == n_tasks
