@@ -3,12 +3,15 @@
 import re
 from functools import partial
 
+import pyarrow as pa
 import pytest
 
+from tests import wire
 from tests.test_scaling import plan
 from tramyard.ingest import snapshots, validation
 from tramyard.plans.catalog import JOBS
 from tramyard.sources import landing
+from tramyard.sources.protobuf import decoder
 from tramyard.storage.table_set import Change
 
 JOINING_CHILDREN = [
@@ -49,6 +52,7 @@ def tasks_at(monkeypatch, module, step: str, job) -> int:
 
 LOADING = [
     "ingest_drop_bad_rows",
+    "load_stop_time_updates",
 ]
 
 
@@ -67,3 +71,14 @@ def test_landed_files_get_more_tasks_than_cores_only_by_size(spark, tmp_path, n_
     )
     read = landing.LandingFolder(spark, str(tmp_path)).read(listed)
     assert read.rdd.getNumPartitions() == n_tasks
+
+
+def test_a_large_batch_is_decoded_and_handed_back_in_slices(spark):
+    payloads = [wire.encode({"entity": [{"id": f"{n:02d}" * 150_000}]}) for n in range(20)]
+    batch = pa.array([{"trip": payload, "alert": payload} for payload in payloads])
+
+    slices = list(decoder({"trip": (), "alert": ()}).func(iter([batch])))
+
+    assert [len(rows) for rows in slices] == [2] * 10
+    ids = [row["alert"]["entity"][0]["id"] for rows in slices for row in rows.to_pylist()]
+    assert ids == [f"{n:02d}" * 150_000 for n in range(20)]

@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tramyard.feeds import ENTITY_KINDS, FEEDS
 from tramyard.operators.basics import summarize, tasks_for
@@ -55,15 +56,15 @@ def decode_feeds(
     Entities keep only their id and the field of their feed's kind. Feeds that are not wanted
     `in_full` keep only what it takes to validate them.
     """
-    columns = {}
+    without = {}
     for feed in FEEDS:
-        without = [f"Entity.{kind}" for other, kind in ENTITY_KINDS.items() if other != feed]
-        without += () if feed in in_full else _NEVER_FAULTY
-        columns[f"decoded_{feed}"] = decoder(with_entities, without)(f"{feed}.content")
-    decoded = loads.withColumns(columns)
+        without[feed] = [f"Entity.{kind}" for other, kind in ENTITY_KINDS.items() if other != feed]
+        without[feed] += () if feed in in_full else _NEVER_FAULTY
+    payloads = F.struct(*(F.col(f"{feed}.content").alias(feed) for feed in FEEDS))
+    decoded = loads.withColumn("decoded", decoder(without, with_entities)(payloads))
     return decoded.selectExpr(
         *(name for name in loads.columns if name not in FEEDS),
-        *(f"decoded_{feed} AS {feed}" for feed in FEEDS),
+        *(f"decoded.{feed} AS {feed}" for feed in FEEDS),
         f"array_compact(array({', '.join(FEEDS)})) AS files",
     )
 

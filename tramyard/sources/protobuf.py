@@ -5,12 +5,13 @@ payload, and the parsed messages are then read field by field into Arrow columns
 """
 
 import sys
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from itertools import chain, compress, repeat
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from tramyard.feeds import ENUMERATIONS, MESSAGES, spark_type
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Parsed messages take many times the memory of their payloads, so few are held at once.
+# Parsed messages and their columns take many times the memory of the payloads. So however large
+# Spark makes a batch, only this much of it is decoded before the result is handed back.
 _SLICE_BYTES = 1 << 20
 
 _LARGEST_BIGINT = 2**63 - 1
@@ -33,32 +35,38 @@ _OUTLINE = (
 
 
 def decoder(
-    with_entities: bool = True, without: Collection[str] = ()
-) -> Callable[[Column | str], Column]:
-    """A function from a binary column to a struct that describes the snapshot in it.
+    without: Mapping[str, Collection[str]], with_entities: bool = True
+) -> Callable[[Column], Column]:
+    """A function from a struct of payloads, named as in `without`, to a struct of their snapshots.
 
-    The struct has `n_bytes` and a `status`: 'missing' for null or empty content, 'undecodable' for
+    A snapshot has `n_bytes` and a `status`: 'missing' for null or empty content, 'undecodable' for
     a broken wire format or text that is not UTF-8, and otherwise 'decoded'. Only then does it have
     `feed_version`, `header_time`, `n_entities` and the `entity` array, which is most of the cost.
     Absent fields are null, and unsigned values too large for a bigint become the largest bigint.
-    The fields in `without`, each as 'Message.field', are checked but not converted.
+    The fields that `without` has for a payload, each as 'Message.field', are checked but not
+    converted.
     """
-    entities = f", entity {spark_type('Entity', True, without)}" if with_entities else ""
-    result = StructType.fromDDL(_OUTLINE + entities)
-    struct, descriptor = to_arrow_type(result), _descriptor()
+    result, descriptor = StructType(), _descriptor()
+    for name, skipped in without.items():
+        entities = f", entity {spark_type('Entity', True, skipped)}" if with_entities else ""
+        result.add(name, StructType.fromDDL(_OUTLINE + entities))
+    fields = list(to_arrow_type(result))
 
     @F.arrow_udf(result)
-    def decode_snapshot(contents: pa.Array) -> pa.Array:
+    def decode_snapshots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parse = _parser(descriptor)
-        return pa.concat_arrays([_snapshots(part, parse, struct) for part in _slices(contents)])
+        for rows in chain.from_iterable(map(_slices, batches)):
+            columns = [_snapshots(rows.field(f.name).to_pylist(), parse, f.type) for f in fields]
+            yield pa.StructArray.from_arrays(columns, fields=fields)
 
     # It is deterministic, but saying otherwise stops Spark from running it again inside filters.
-    return decode_snapshot.asNondeterministic()
+    return decode_snapshots.asNondeterministic()
 
 
 def decode(files: DataFrame, with_entities: bool = True) -> DataFrame:
     """Replace the column `content` by the fields that `decoder` gives it."""
-    decoded = files.withColumn("content", decoder(with_entities)("content"))
+    snapshots = decoder({"content": ()}, with_entities)(F.struct("content"))
+    decoded = files.withColumn("content", snapshots["content"])
     return decoded.selectExpr("* EXCEPT (content)", "content.*")
 
 
@@ -102,15 +110,14 @@ def _parser(descriptor: bytes) -> Callable:
     return parse
 
 
-def _slices(batch: pa.Array) -> Iterator[list[bytes | None]]:
-    payloads, size = [], 0
-    for value in batch:
-        payloads.append(value.as_py())
-        size += len(payloads[-1] or b"")
-        if size >= _SLICE_BYTES:
-            yield payloads
-            payloads, size = [], 0
-    yield payloads
+def _slices(batch: pa.StructArray) -> Iterator[pa.StructArray]:
+    sizes = sum(pc.binary_length(payloads).fill_null(0).to_numpy() for payloads in batch.flatten())
+    first, n_held = 0, 0
+    for end, size in enumerate(sizes.tolist(), 1):
+        n_held += size
+        if n_held >= _SLICE_BYTES or end == len(batch):
+            yield batch[first:end]
+            first, n_held = end, 0
 
 
 def _snapshots(payloads: list[bytes | None], parse: Callable, struct: pa.StructType) -> pa.Array:
