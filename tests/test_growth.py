@@ -8,6 +8,7 @@ import pytest
 
 from tests import wire
 from tests.test_scaling import plan
+from tramyard.analytics import arrivals
 from tramyard.ingest import snapshots, validation
 from tramyard.plans.catalog import JOBS
 from tramyard.sources import landing
@@ -82,3 +83,15 @@ def test_a_large_batch_is_decoded_and_handed_back_in_slices(spark):
     assert [len(rows) for rows in slices] == [2] * 10
     ids = [row["alert"]["entity"][0]["id"] for rows in slices for row in rows.to_pylist()]
     assert ids == [f"{n:02d}" * 150_000 for n in range(20)]
+
+
+READING_PREDICTIONS = [
+    "stop_prediction_upsert",
+]
+
+
+@pytest.mark.parametrize("name", READING_PREDICTIONS)
+def test_more_predictions_make_more_tasks(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(arrivals, "_STOPS_PER_TASK", 40, raising=False)
+    n_tasks = tasks_at(monkeypatch, arrivals, "stop_rows", partial(JOBS[name], spark, awkward_dir))
+    assert n_tasks > 2 * spark.sparkContext.defaultParallelism

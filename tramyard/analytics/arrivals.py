@@ -6,7 +6,7 @@ poll; the last prediction for a stop, its final arrival, is the best record of w
 
 from pyspark.sql import DataFrame
 
-from tramyard.operators.basics import latest, summarize
+from tramyard.operators.basics import latest, never_broadcast, summarize, tasks_for
 from tramyard.operators.ordered import last_before, look_back
 
 RUN = ("source_id", "trip_id", "trip_start_date")
@@ -23,6 +23,9 @@ PLAUSIBLE_DELAY = "arrival_delay BETWEEN -3000 AND 3000"
 
 MAX_TRAVEL_SECONDS = 3600
 
+# A stop row takes a few bytes in a shuffle, but hundreds once a task sorts it with its run.
+_STOPS_PER_TASK = 400_000
+
 
 def stop_rows(trip_updates: DataFrame, stop_updates: DataFrame) -> DataFrame:
     """Every stop row with the columns of its trip update. `oid` is the stop row's."""
@@ -31,9 +34,14 @@ def stop_rows(trip_updates: DataFrame, stop_updates: DataFrame) -> DataFrame:
 
 
 def predictions(trip_updates: DataFrame, stop_updates: DataFrame) -> DataFrame:
-    """The stop rows of runs that name a stop sequence and an arrival time."""
+    """The stop rows of runs that name a stop sequence and an arrival time.
+
+    The stop rows are counted first, so that a longer history makes more tasks, not larger ones.
+    """
+    n_tasks = tasks_for(stop_updates, "1", _STOPS_PER_TASK)
+    runs = trip_updates.where(IS_RUN).repartition(n_tasks, "oid")
     timed = stop_updates.where("arrival_time > 0 AND stop_sequence > 0")
-    return stop_rows(trip_updates.where(IS_RUN), timed)
+    return stop_rows(never_broadcast(runs), timed.repartition(n_tasks, "trip_update_id"))
 
 
 def final_arrivals(trip_updates: DataFrame, stop_updates: DataFrame, *columns: str) -> DataFrame:
