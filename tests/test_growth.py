@@ -1,12 +1,15 @@
 """What keeps the driver and each single task small while the history grows."""
 
+import os
 import re
+from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
 import pytest
 
 from tests import wire
+from tests.compare import tuples
 from tests.test_scaling import plan
 from tramyard.analytics import arrivals
 from tramyard.ingest import snapshots, validation
@@ -95,3 +98,20 @@ def test_more_predictions_make_more_tasks(spark, awkward_dir, monkeypatch, name)
     monkeypatch.setattr(arrivals, "_STOPS_PER_TASK", 40, raising=False)
     n_tasks = tasks_at(monkeypatch, arrivals, "stop_rows", partial(JOBS[name], spark, awkward_dir))
     assert n_tasks > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_scan_leaves_the_listing_to_the_executors(spark, tmp_path):
+    load = tmp_path / "source_id=1/load_id=7"
+    load.mkdir(parents=True)
+    for name in ("feed=trip.pb", "run.log", "feed=vehicle.pb.part"):
+        (load / name).write_bytes(b"made up")
+    (load / "feed=alert.pb").touch()
+    # A time of day that the session's zone skips on that date.
+    os.utime(load / "feed=trip.pb", ns=(0, 1_741_487_400_123_456_789))
+    fetched_at = datetime(2025, 3, 9, 2, 30, 0, 123_000)
+
+    scanned = landing.read_landing(spark, str(load.parent))
+    (load / "feed=vehicle.pb.part").rename(load / "feed=vehicle.pb")
+
+    assert tuples(scanned) == [(7, 1, "trip", f"file:{load}/feed=trip.pb", fetched_at, b"made up")]
+    assert scanned.inputFiles() == []
