@@ -57,6 +57,7 @@ def tasks_at(monkeypatch, module, step: str, job) -> int:
 LOADING = [
     "ingest_drop_bad_rows",
     "load_stop_time_updates",
+    "ingest_once_restart",
 ]
 
 
