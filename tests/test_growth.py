@@ -58,6 +58,7 @@ LOADING = [
     "ingest_drop_bad_rows",
     "load_stop_time_updates",
     "ingest_once_restart",
+    "load_alerts",
 ]
 
 
