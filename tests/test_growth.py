@@ -59,6 +59,7 @@ LOADING = [
     "load_stop_time_updates",
     "ingest_once_restart",
     "load_alerts",
+    "ingest_run_journal",
 ]
 
 
