@@ -62,6 +62,7 @@ LOADING = [
     "ingest_run_journal",
     "ingest_replace_current",
     "load_entity_selectors",
+    "pending_load_expiry",
 ]
 
 
