@@ -64,6 +64,7 @@ LOADING = [
     "load_entity_selectors",
     "pending_load_expiry",
     "ingest_append_history",
+    "archive_replay",
 ]
 
 
