@@ -99,6 +99,7 @@ def test_a_large_batch_is_decoded_and_handed_back_in_slices(spark):
 READING_PREDICTIONS = [
     "stop_prediction_upsert",
     "prediction_accuracy",
+    "hourly_reach_from_hub",
 ]
 
 
