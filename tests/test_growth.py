@@ -100,6 +100,7 @@ READING_PREDICTIONS = [
     "stop_prediction_upsert",
     "prediction_accuracy",
     "hourly_reach_from_hub",
+    "fastest_times_from_hub",
 ]
 
 
