@@ -101,6 +101,7 @@ READING_PREDICTIONS = [
     "prediction_accuracy",
     "hourly_reach_from_hub",
     "fastest_times_from_hub",
+    "segment_travel_times",
 ]
 
 
