@@ -102,6 +102,7 @@ READING_PREDICTIONS = [
     "hourly_reach_from_hub",
     "fastest_times_from_hub",
     "segment_travel_times",
+    "vehicle_knock_on_delay",
 ]
 
 
