@@ -103,6 +103,7 @@ READING_PREDICTIONS = [
     "fastest_times_from_hub",
     "segment_travel_times",
     "vehicle_knock_on_delay",
+    "alert_delay_impact",
 ]
 
 
