@@ -104,6 +104,7 @@ READING_PREDICTIONS = [
     "segment_travel_times",
     "vehicle_knock_on_delay",
     "alert_delay_impact",
+    "route_punctuality_rollup",
 ]
 
 
