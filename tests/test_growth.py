@@ -11,7 +11,7 @@ import pytest
 from tests import wire
 from tests.compare import tuples
 from tests.test_scaling import plan
-from tramyard.analytics import arrivals
+from tramyard.analytics import alerts, arrivals
 from tramyard.ingest import snapshots, validation
 from tramyard.plans.catalog import JOBS
 from tramyard.sources import landing
@@ -115,6 +115,20 @@ def test_more_predictions_make_more_tasks(spark, awkward_dir, monkeypatch, name)
     assert n_tasks > 2 * spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("name", ["alert_delay_impact", "route_disruption_spans"])
+def test_no_task_holds_the_routes_of_all_alerts(spark, awkward_dir, monkeypatch, name):
+    plans, on_routes = [], alerts._on_routes
+
+    def watched(listings, selectors):
+        rows = on_routes(listings, selectors)
+        plans.append(plan(rows))
+        return rows
+
+    monkeypatch.setattr(alerts, "_on_routes", watched)
+    JOBS[name](spark, awkward_dir)
+    assert re.findall(r"(\w+Join) \[alert_id#", "".join(plans)) == ["SortMergeJoin"]
+
+
 def test_a_scan_leaves_the_listing_to_the_executors(spark, tmp_path):
     load = tmp_path / "source_id=1/load_id=7"
     load.mkdir(parents=True)

@@ -12,6 +12,7 @@ from tramyard.functions.times import epoch_seconds
 from tramyard.operators.basics import (
     latest,
     near_keys,
+    never_broadcast,
     summarize,
     summarize_for_join,
     union_all,
@@ -188,7 +189,7 @@ def _patterns(selectors: DataFrame) -> DataFrame:
 def _on_routes(listings: DataFrame, selectors: DataFrame) -> DataFrame:
     """Each listing once for every distinct route that its selectors name."""
     named = selectors.where("route_id <> ''").select("alert_id", "route_id").distinct()
-    return listings.join(named, "alert_id")
+    return listings.join(never_broadcast(named), "alert_id")
 
 
 def delay_impact(
