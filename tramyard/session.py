landing_drain: read records and parent tables once per step

Symptom: a drain read landed_files up to five times per pass and ran extra jobs for counts and bounds, and counting a store's rows read each parent table twice.
Evidence: on sf0.01, landing_drain read 30,603 rows in 203 stages and 458 tasks; the join of the listing to landed_files ran up to three times before clearing.
Fix: find new files with one join, look both archives up with one join, observe counts and bounds while the rows are saved, and count parents and children from one scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2730 -> 2614 s, shuffle 5.13 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 61.23 -> 42.06 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 17155 -> 14379 s, shuffle 40.82 -> 37.26 GB, spill 0.00 -> 0.00 GB, read 397.13 -> 274.77 GB, longest task 137 -> 79 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 2714 -> 3095 s, shuffle 5.13 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 61.34 -> 41.02 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tramyard.locations import Location
 
@@ -82,6 +83,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_totals(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and also the aggregates `totals`, which that same pass observes."""
+    observation = Observation()
+    measures = (F.expr(total).alias(name) for name, total in totals.items())
+    kept = materialize(rows.observe(observation, *measures))
+    return kept, observation.get
+
+
 def written(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` to a new Parquet table at `folder`, and read that table.
 

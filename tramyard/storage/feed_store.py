@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tramyard.operators.basics import never_broadcast, summarize, union_all
-from tramyard.schemas import FEED_TABLES, SCHEMAS
+from tramyard.schemas import FEED_TABLES, PARENT_TABLES, SCHEMAS, FeedTable
 from tramyard.storage.sql_names import SqlNames
 from tramyard.storage.table_set import TableSet, View
 
@@ -88,20 +88,31 @@ def row_counts(view: View, by: Sequence[str], summed: Sequence[str] = ()) -> Dat
     """`n_rows` per `table_name` and the expressions `by`, which may use the snapshot columns.
 
     Child rows count under their parent's source, load and feed time. The columns in `summed` are
-    added up in the same pass.
+    added up in the same pass. Each table is read once.
     """
-    counts = []
-    for table in FEED_TABLES:
-        sums = {name: f"sum({name})" for name in summed if name in table.column_names}
-        rows = view.read(table.name).selectExpr("*", "1L AS n_rows")
-        if table.parent:
-            per_parent = summarize(rows, [f"{table.parent_key} AS oid"], n_rows="count(*)", **sums)
-            rows = view.read(table.parent).join(never_broadcast(per_parent), "oid")
-        counts.append(rows.selectExpr(f"'{table.name}' AS table_name", *SNAPSHOT, "n_rows", *sums))
+    counts = [_counts_per_parent(view, parent, summed) for parent in PARENT_TABLES]
     totals = {name: f"sum({name})" for name in ("n_rows", *summed)}
     return summarize(union_all(counts), ["table_name", *by], **totals)
 
 
+def _counts_per_parent(view: View, parent: FeedTable, summed: Sequence[str]) -> DataFrame:
+    """For each row of `parent`, one that counts it and one that counts its children, if any."""
+    rows = view.read(parent.name)
+    own = (name if name in parent.column_names else "NULL" for name in summed)
+    entries = [[f"'{parent.name}'", "1L", *own]]
+    for child in (table for table in FEED_TABLES if table.parent == parent.name):
+        sums = {name: f"sum({name})" for name in summed if name in child.column_names}
+        key = f"{child.parent_key} AS oid"
+        per_parent = summarize(view.read(child.name), [key], n_rows="count(*)", **sums)
+        rows = rows.join(never_broadcast(per_parent.alias(child.name)), "oid", "left")
+        theirs = (f"{child.name}.{name}" if name in sums else "NULL" for name in summed)
+        entries.append([f"'{child.name}'", f"{child.name}.n_rows", *theirs])
+    values = ", ".join(value for entry in entries for value in entry)
+    names = ", ".join(["table_name", "n_rows", *summed])
+    stacked = rows.selectExpr(*SNAPSHOT, f"stack({len(entries)}, {values}) AS ({names})")
+    return stacked.where("n_rows IS NOT NULL")
+
+
 def with_table_sizes(
     rows: DataFrame, view: View, key: str, summed: Sequence[str] = ()
 ) -> DataFrame:
