@@ -1,5 +1,6 @@
 """How often loading and upkeep read their input. Logs and broken payloads are made up."""
 
+import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
@@ -8,7 +9,13 @@ from tests.compare import tuples
 from tests.test_drain import Site
 from tests.test_scaling import plan
 from tramyard.ingest import drain
+from tramyard.ingest.journal import RunLogs, journal_row
+from tramyard.ingest.keys import BLOCK_SIZE
+from tramyard.ingest.loader import Loader
+from tramyard.ingest.settings import Settings
+from tramyard.storage.compaction import rewrite
 from tramyard.storage.feed_store import FeedStore, row_counts
+from tramyard.storage.table_set import Change, View, partition_value
 
 
 def counted(rows: DataFrame, n_read: Accumulator) -> DataFrame:
@@ -86,3 +93,93 @@ def test_children_count_under_each_parent_that_has_their_key(spark, tmp_path):
         *(("stop_time_updates", load, 2, 10, None) for load in (7, 8)),
         ("stop_time_updates", None, 1, None, None),
     }
+
+
+@pytest.mark.parametrize("patience", [None, "1 hour"])
+def test_a_batch_is_read_to_plan_to_decode_and_to_keep_early_files(spark, tmp_path, patience):
+    store = store_of(spark, tmp_path, feed_loads=[{"load_id": 1}])
+    n_read = spark.sparkContext.accumulator(0)
+    batch = counted(table(spark, "feed_files", [*files(2), *files(3)[:2]]), n_read)
+
+    result = Loader(store, Settings(wait_at_most=patience)).load_files(batch, wait_for_feeds=True)
+
+    assert result.committed == 1
+    assert n_read.value == 3 * 5
+
+
+@pytest.mark.parametrize("patience", [None, "1 hour"])
+def test_empty_batches_null_ids_and_repeated_files_are_planned_for(spark, tmp_path, patience):
+    store = store_of(spark, tmp_path)
+    loader, unnamed = Loader(store, Settings(wait_at_most=patience)), files(None)[:1]
+    blank = files(9)[0] | {"content": None, "fetched_at": None}
+    batches = [], [*files(5) * 2, *files(-3)[:2], blank, *unnamed], [*files(5), files(-3)[2]]
+
+    results = [loader.load_files(table(spark, "feed_files", rows), True) for rows in batches]
+
+    view = store.view()
+    assert [result.committed for result in results] == [0, 1, 1]
+    keys = tuples(view.read("trip_updates"), "load_id", f"oid DIV {BLOCK_SIZE}")
+    assert keys == [(-3, 3), (5, 2)]
+    assert tuples(view.read("waiting_files"), "load_id") == [(None,), (-3,), (-3,), (9,)]
+
+
+def test_a_batch_looks_its_committed_and_refused_loads_up_once(spark, tmp_path, monkeypatch):
+    store, broken = store_of(spark, tmp_path), files(2)[2] | {"content": b"garbage"}
+
+    def load(rows: list[dict]) -> tuple:
+        return Loader(store, Settings()).load_files(table(spark, "feed_files", rows), True)[:3]
+
+    def watched(view: View, name: str) -> DataFrame:
+        return counted(read(view, name), n_read) if name == "feed_loads" else read(view, name)
+
+    assert load([*files(1), *files(2)[:2]]) == (1, 0, 0)
+    assert load([broken, *files(3)[:2]]) == (0, 1, 1)
+    read, n_read = View.read, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(View, "read", watched)
+
+    assert load([*files(1), files(2)[2], files(3)[2]]) == (1, 0, 0)
+    assert tuples(store.view().read("waiting_files"), "load_id") == [(2,), (2,), (3,), (3,)]
+    assert n_read.value == 1
+
+
+def test_the_log_of_a_run_is_put_together_once_per_attempt(spark, tmp_path):
+    logs, n_read = RunLogs(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    events = journal_row(spark, 1, 1, "started", NOON)
+    for attempt in (events, events, events.where("false")):
+        logs.add_events(counted(attempt, n_read))
+    assert tuples(logs.read(), "run_no", "closed_at") == [(1, NOON)]
+    assert n_read.value == 2
+
+
+def test_compaction_starts_no_job_ahead_of_its_write(spark, tmp_path, monkeypatch):
+    change = store_of(spark, tmp_path, alerts=[{"oid": 1}]).begin()
+    context, written = spark.sparkContext, []
+    monkeypatch.setattr(Change, "write", lambda _change, name, *_rest: written.append(name))
+    context.setLocalProperty("spark.jobGroup.id", "sizing")
+    try:
+        rewrite(change, "alerts", change.base.parts("alerts"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert written == ["alerts"]
+    assert context.statusTracker().getJobIdsForGroup("sizing") == []
+
+
+def test_compaction_sizes_each_partition_and_keeps_null_and_repeated_rows(spark, tmp_path):
+    store = store_of(spark, tmp_path / "città 1")
+    rows = [{"oid": None}, *({"oid": n, "feed_time": NOON} for n in range(5000))]
+    for _ in range(2):
+        change = store.begin()
+        change.append("alerts", table(spark, "alerts", rows), "date(feed_time)")
+        before = change.commit()
+    n_bytes = sum(file.stat().st_size for file in tmp_path.rglob(f"part={NOON.date()}/*.parquet"))
+
+    change = store.begin()
+    for name in ("alerts", "entity_selectors"):
+        rewrite(change, name, before.parts("alerts"), target_bytes=n_bytes // 3 + 1)
+    view = change.commit()
+
+    written = {partition_value(p): view.read("alerts", [p]) for p in view.parts("alerts")}
+    n_files = {value: len(part.inputFiles()) for value, part in written.items()}
+    assert n_files == {str(NOON.date()): 2, "__HIVE_DEFAULT_PARTITION__": 1}
+    assert tuples(view.read("alerts")) == tuples(before.read("alerts"))
+    assert view.parts("entity_selectors") == []

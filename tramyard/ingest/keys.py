@@ -5,6 +5,8 @@ block, a snapshot's rows are counted in file order, every entity followed by its
 is known from the load's own row, a child knows its parent's, and load ids may be anything.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from tramyard.feeds import ENTITY_KINDS, FEEDS
@@ -22,12 +24,29 @@ _ENTITY_OID = "first_oid + e.key_offset"
 _ROW_OID = f"{_ENTITY_OID} + child_pos + 1"
 
 
-def key_blocks(delivered: DataFrame, start: int = 1, known: DataFrame | None = None) -> DataFrame:
+class IdRange(NamedTuple):
+    """The lowest and the highest `load_id` of some rows, or None if they have none."""
+
+    low: int | None
+    high: int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "IdRange":
+        return cls(*rows.selectExpr("min(load_id)", "max(load_id)").first())
+
+
+def key_blocks(
+    delivered: DataFrame,
+    start: int = 1,
+    known: DataFrame | None = None,
+    id_range: IdRange | None = None,
+) -> DataFrame:
     """Each distinct `load_id` that is not `known`, with the `first_oid` of its block, from `start`.
 
-    The ids are numbered in a fixed number of ranges at once, however far apart they lie.
+    The ids are numbered in a fixed number of ranges at once, however far apart they lie. Giving
+    their `id_range` saves a pass over them.
     """
-    low, high = delivered.selectExpr("min(load_id)", "max(load_id)").first()
+    low, high = id_range or IdRange.of(delivered)
     range_bits = 0 if low is None else ((high - low) // _N_RANGES).bit_length()
     ids = delivered.select("load_id").distinct()
     new = ids if known is None else ids.join(known, "load_id", "anti")

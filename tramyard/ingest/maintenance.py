@@ -164,9 +164,10 @@ def decided_loads(view: View) -> DataFrame:
 
 
 def settled_loads(view: View) -> DataFrame:
-    """The `load_id` of every load that waits for no file: it was committed, or is refused."""
+    """The `load_id` of every load that waits for no file: it `is_committed`, or is refused."""
+    committed = view.read("feed_loads").selectExpr("load_id", "true AS is_committed")
     refused = view.read("faulty_loads").where(IS_REFUSED)
-    return union_all(loads.select("load_id") for loads in (view.read("feed_loads"), refused))
+    return union_all([committed, refused.selectExpr("load_id", "false AS is_committed")])
 
 
 def compact(store: FeedStore, target_bytes: int = TARGET_FILE_BYTES, min_parts: int = 2) -> None:

@@ -93,7 +93,7 @@ def _give_up_loads(change: Change, cutoff: str) -> DataFrame:
     undecided = stale.join(decided_loads(change.base), "load_id", "anti")
     if not undecided.isEmpty():
         change.append("faulty_loads", undecided.selectExpr("*", "false AS accepted"))
-    return union_all([stale.select("load_id"), settled_loads(change.base)])
+    return union_all(loads.select("load_id") for loads in (stale, settled_loads(change.base)))
 
 
 def _past_loads(view: View, cutoff: str) -> DataFrame:

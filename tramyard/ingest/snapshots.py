@@ -26,20 +26,24 @@ _NEVER_FAULTY = (
 )
 
 
-def by_load(delivered: DataFrame) -> DataFrame:
+def by_load(delivered: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """One row per load, with a struct column per feed that is null if the feed was not delivered.
 
     Loads are dealt to as many tasks as their payload calls for. From here on a load is checked,
     keyed and flattened within its own row, so its snapshots are never shuffled once decoding has
     made them large. Of several files for one feed, the newest that has any content counts.
+
+    The payload is read once more to weigh it, unless `sizes` has rows whose `n_bytes` cover it.
     """
     details = ", ".join(name for name in delivered.columns if name not in ("load_id", "source_id"))
     chosen, payload = f"first(struct({details}))", f"array_size(entity.id) * {_BYTES_PER_ENTITY}L"
     if "content" in delivered.columns:
         chosen = f"max_by(struct({details}), struct(length(content) > 0, fetched_at, path))"
         payload = "length(content)"
+    if sizes is None:
+        sizes = delivered.selectExpr(f"{payload} AS n_bytes")
     return summarize(
-        delivered.repartition(tasks_for(delivered, payload, _BYTES_PER_TASK), "load_id"),
+        delivered.repartition(tasks_for(sizes, "n_bytes", _BYTES_PER_TASK), "load_id"),
         ["load_id"],
         source_id="min(source_id)",
         first_fetched_at="min(fetched_at)",

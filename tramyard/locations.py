@@ -45,6 +45,10 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def n_bytes(self) -> int:
+        """The size of this file or of all files in this folder, none of which is opened."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def modified_at(self) -> datetime:
         milliseconds = self._system.getFileStatus(self._path).getModificationTime()
         return datetime.fromtimestamp(milliseconds / 1000, UTC)

@@ -53,12 +53,15 @@ class Archive:
         in_step = takewhile(lambda pair: pair[0] == pair[1], zip(pieces, _LEVEL_NAMES))
         self._calendar = [_LEVEL_NAMES[token] for token, _ in in_step]
 
-    def add(self, rows: DataFrame) -> None:
-        """Append the rows whose key is new. Repeating a call, even after a crash, is harmless."""
+    def add(self, rows: DataFrame, span: tuple[datetime, datetime] | None = None) -> None:
+        """Append the rows whose key is new. Repeating a call, even after a crash, is harmless.
+
+        Giving the `span` from their first to their last time saves a pass over them.
+        """
         columns = no_rows(self.spark, self.schema).columns
         new = rows.selectExpr(*columns).dropDuplicates([*self.key])
         if self.root.names():
-            first, last = rows.selectExpr(
+            first, last = span or rows.selectExpr(
                 f"min({self.time_column})", f"max({self.time_column})"
             ).first()
             if first is None:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramyard.functions.fields import literal
+from tramyard.locations import Location
 from tramyard.operators.basics import summarize
-from tramyard.storage.table_set import ADOPTED, PART_NAME, Change, partition_value
+from tramyard.storage.table_set import ADOPTED, PART_NAME, Change, View, partition_value
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -34,22 +35,30 @@ def rewrite(
     is written by a task of its own, in the order of the table's first column. `thin_out` may take
     rows out, and must return them with the column `part` that they come with.
     """
-    if not change.base.folders(table, parts):
+    n_files = _files_per_partition(change.base, table, parts, target_bytes)
+    if not n_files:
         return
     stored, part = change.base.read(table, parts), f"substring_index({PART_NAME}, '=', -1) AS part"
-    files = stored.selectExpr(part, "_metadata.file_path", "_metadata.file_size").distinct()
-    sizes = summarize(files, ["part"], n=f"greatest(sum(file_size) DIV {target_bytes}, 1)")
-    n_files = dict(sizes.collect())
     change.drop(table, parts)
-    if n_files:
-        slots = ", ".join(
-            f"{literal(value)}, struct({end - n} AS first, {n} AS n)"
-            for (value, n), end in zip(n_files.items(), accumulate(n_files.values()))
-        )
-        rows, slot = thin_out(stored.selectExpr("*", part)), f"map({slots})[part]"
-        file = F.expr(f"int({slot}.first + pmod(xxhash64({', '.join(stored.columns)}), {slot}.n))")
-        dealt = rows.repartitionById(sum(n_files.values()), file)
-        change.write(table, dealt.sortWithinPartitions("part", stored.columns[0]), "compacted")
+    slots = ", ".join(
+        f"{literal(value)}, struct({end - n} AS first, {n} AS n)"
+        for (value, n), end in zip(n_files.items(), accumulate(n_files.values()))
+    )
+    rows, slot = thin_out(stored.selectExpr("*", part)), f"map({slots})[part]"
+    file = F.expr(f"int({slot}.first + pmod(xxhash64({', '.join(stored.columns)}), {slot}.n))")
+    dealt = rows.repartitionById(sum(n_files.values()), file)
+    change.write(table, dealt.sortWithinPartitions("part", stored.columns[0]), "compacted")
+
+
+def _files_per_partition(
+    view: View, table: str, parts: Collection[str], target_bytes: int
+) -> dict[str, int]:
+    """How many files each partition of `parts` calls for, by its value as `PART_NAME` spells it."""
+    sizes = Counter()
+    for path in view.folders(table, parts):
+        folder = Location(view.table_set.spark, path)
+        sizes[partition_value(folder.uri())] += folder.n_bytes()
+    return {value: max(n_bytes // target_bytes, 1) for value, n_bytes in sizes.items()}
 
 
 def keep_rows(change: Change, table: str, keep: Callable[[DataFrame], DataFrame]) -> int:
