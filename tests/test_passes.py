@@ -9,10 +9,12 @@ from tests.compare import tuples
 from tests.test_drain import Site
 from tests.test_scaling import plan
 from tramyard.ingest import drain
+from tramyard.ingest.job import ingest
 from tramyard.ingest.journal import RunLogs, journal_row
 from tramyard.ingest.keys import BLOCK_SIZE
 from tramyard.ingest.loader import Loader
 from tramyard.ingest.settings import Settings
+from tramyard.storage.archive import FileArchive
 from tramyard.storage.compaction import rewrite
 from tramyard.storage.feed_store import FeedStore, row_counts
 from tramyard.storage.table_set import Change, View, partition_value
@@ -123,6 +125,21 @@ def test_empty_batches_null_ids_and_repeated_files_are_planned_for(spark, tmp_pa
     assert tuples(view.read("waiting_files"), "load_id") == [(None,), (-3,), (-3,), (9,)]
 
 
+def test_a_batch_that_may_wait_is_read_once_to_load_and_archive_it(spark, tmp_path):
+    store, n_read = store_of(spark, tmp_path / "store"), spark.sparkContext.accumulator(0)
+    settings = Settings(wait_at_most="1 hour", file_archive=str(tmp_path / "archive"))
+    rows = [*files(5) * 2, *files(3)[:2] * 2, files(9)[0] | {"content": None}, files(None)[0]]
+    batches = [counted(table(spark, "feed_files", offered), n_read) for offered in ([], rows)]
+
+    results = [ingest(store, settings, batch, wait_for_feeds=True) for batch in batches]
+
+    assert [result.committed for result in results] == [0, 1]
+    assert tuples(store.view().read("waiting_files"), "load_id") == [(None,), (3,), (3,), (9,)]
+    assert FileArchive(spark, settings.file_archive).read().count() == 6
+    assert not any(batch.is_cached for batch in batches)
+    assert n_read.value == len(rows)
+
+
 def test_a_batch_looks_its_committed_and_refused_loads_up_once(spark, tmp_path, monkeypatch):
     store, broken = store_of(spark, tmp_path), files(2)[2] | {"content": b"garbage"}
 

@@ -45,8 +45,10 @@ class IngestStream(StreamJob):
 
     def _ingest(self, landed: DataFrame, _batch_id: int) -> None:
         with self._one_writer, cached(landed):
-            files, logs = split_logs(landed)
-            ingest(self.store, self.settings, files, logs, wait_for_feeds=True, run=self._run)
+            batch = split_logs(landed)
+            ingest(
+                self.store, self.settings, *batch, wait_for_feeds=True, run=self._run, cache=False
+            )
 
 
 def ingest_stream(
