@@ -14,6 +14,7 @@ from tramyard.ingest.journal import RunLogs, journal_row
 from tramyard.ingest.keys import BLOCK_SIZE
 from tramyard.ingest.loader import Loader
 from tramyard.ingest.settings import Settings
+from tramyard.schemas import FEED_TABLES
 from tramyard.storage.archive import FileArchive
 from tramyard.storage.compaction import rewrite
 from tramyard.storage.feed_store import FeedStore, row_counts
@@ -140,6 +141,32 @@ def test_a_batch_that_may_wait_is_read_once_to_load_and_archive_it(spark, tmp_pa
     assert n_read.value == len(rows)
 
 
+def test_only_the_five_tables_are_written_from_the_decoded_snapshots(spark, tmp_path, monkeypatch):
+    store, plans, write = store_of(spark, tmp_path), {}, Change.write
+
+    def watched(change, name, rows, *labels, **totals):
+        plans[name] = plan(rows)
+        return write(change, name, rows, *labels, **totals)
+
+    monkeypatch.setattr(Change, "write", watched)
+    broken = [*files(2)[:2], files(2)[2] | {"content": b"garbage"}]
+    blank = [*files(3)[:2], files(3)[2] | {"content": None}]
+    batches = [], [*files(1) * 2, *broken * 2, *blank, *files(None)]
+    loader = Loader(store, Settings())
+
+    results = [loader.load_files(table(spark, "feed_files", rows), True) for rows in batches]
+
+    view = store.view()
+    assert [result[:3] for result in results] == [(0, 0, 0), (1, 2, 1)]
+    # The null id sorts first, and so takes up a block of keys.
+    assert view.counters["next_oid"] == 1 + 2 * BLOCK_SIZE
+    assert tuples(view.read("feed_loads"), "load_id") == [(1,)]
+    assert tuples(view.read("faulty_loads"), "load_id") == [(2,), (3,)]
+    assert tuples(view.read("waiting_files"), "load_id") == [(None,)] * 3 + [(3,)] * 3
+    from_snapshots = {name for name, text in plans.items() if "InMemoryTableScan" in text}
+    assert from_snapshots == {feed_table.name for feed_table in FEED_TABLES}
+
+
 def test_a_batch_looks_its_committed_and_refused_loads_up_once(spark, tmp_path, monkeypatch):
     store, broken = store_of(spark, tmp_path), files(2)[2] | {"content": b"garbage"}
 
